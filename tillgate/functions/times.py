@@ -30,8 +30,8 @@ def slot_start(time: Column, minutes: int) -> Column:
     if minutes < 1 or 60 % minutes:
         raise ValueError(f"an hour cannot be cut into slots of {minutes} minutes")
     midnight = time.cast("date").cast("timestamp_ntz")
-    elapsed = F.timestamp_diff("MINUTE", midnight, time).cast("int")
-    return midnight + F.make_dt_interval(mins=elapsed - elapsed % minutes)
+    minute = F.minute(time)
+    return midnight + F.make_dt_interval(hours=F.hour(time), mins=minute - minute % minutes)
 
 
 def date_span(date: str) -> tuple[Column, Column]:

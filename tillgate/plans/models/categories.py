@@ -1,8 +1,8 @@
 """Proposing a category from a price and a quantity.
 
-The model is the commonest category in each cell of three ever coarser grids. A row is answered by
-the finest of its cells that has seen enough sales. Training is a single aggregation, and the
-number of cells is bounded by the range of the number types, not by the data.
+The model is the commonest category in each cell of a fine grid, of a coarse one and overall. A row
+is answered by the finest of its cells that has seen enough sales. Training takes a single scan, and
+the number of cells is bounded by the range of the number types, not by the data.
 """
 
 from collections.abc import Sequence
@@ -16,8 +16,8 @@ from tillgate.operators.reshape import stacked
 from tillgate.sinks.output import OutputFolder
 from tillgate.sources.tables import read_table
 
-MODEL_GRIDS = ("fine", "octave", "overall")
-BASELINE_GRIDS = ("octave", "overall")
+MODEL_GRIDS = ("fine", "octave")
+BASELINE_GRIDS = ("octave",)
 
 _BANDS_PER_OCTAVE = 4
 _MIN_FINE_SALES = 40
@@ -27,6 +27,7 @@ def train_categories(fact: DataFrame) -> DataFrame:
     """The ``prediction`` of each ``grid`` and ``cell``. Ties go to the lowest category id."""
     cells = _cells()
     layers = {grid: {"cell": F.col(grid)} for grid in cells}
+    layers["overall"] = {"cell": F.lit(0).cast("long")}
     commonest = F.min(F.struct(-F.col("sales"), "category_id"))["category_id"]
     return (
         fact.where(F.col("category_id").isNotNull())
@@ -49,7 +50,8 @@ def predict_categories(
     for grid in grids:
         answers = model.where(F.col("grid") == grid).select("cell", F.col("prediction").alias(grid))
         answered = join_lookup(answered.withColumn("cell", _cells()[grid]), answers, ["cell"])
-    return answered.select(*rows.columns, F.coalesce(*grids).alias(name))
+    overall = model.where(F.col("grid") == "overall").select("prediction").scalar()
+    return answered.select(*rows.columns, F.coalesce(*grids, overall).alias(name))
 
 
 def predict_missing_category(
@@ -88,11 +90,7 @@ def _cells() -> dict[str, Column]:
     octaves = F.log2("price")
     # From 0 for a single unit up to 63; a missing or zero quantity gets a band of its own.
     size = F.coalesce(F.ceil(F.log2(F.abs(F.col("quantity").cast("double")))), F.lit(99))
-    return {
-        "fine": F.floor(octaves * _BANDS_PER_OCTAVE) * 100 + size,
-        "octave": F.floor(octaves),
-        "overall": F.lit(0).cast("long"),
-    }
+    return {"fine": F.floor(octaves * _BANDS_PER_OCTAVE) * 100 + size, "octave": F.floor(octaves)}
 
 
 def _accuracy(prediction: str) -> Column:

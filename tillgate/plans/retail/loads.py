@@ -59,7 +59,7 @@ def run_load(
         lookups_for: supplies the lookups, given the run that has begun.
         mode: by default 'initial' until such a load has succeeded, and 'daily' from then on.
     """
-    mode = mode or (DAILY if warehouse.run_log().initial_load_done() else INITIAL)
+    mode = mode or warehouse.run_log().next_mode()
     run = RunReport(run_time or dt.datetime.now(), run_date, mode)
     due = due_transactions(transactions, mode, run_date)
     try:

@@ -71,9 +71,10 @@ class RunLog:
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def initial_load_done(self) -> bool:
+    def next_mode(self) -> str:
+        """'initial' until such a load has succeeded, and 'daily' from then on."""
         succeeded = (F.col("mode") == INITIAL) & (F.col("status") == "success")
-        return not self.read().where(succeeded).isEmpty()
+        return INITIAL if self.read().where(succeeded).isEmpty() else DAILY
 
     def record(self, reports: Sequence[RunReport]) -> DataFrame:
         """Store ``reports``, all or none, and return them as stored."""

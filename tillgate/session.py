@@ -10,15 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load generates more classes than the 100 that Spark keeps, and the next run needs the same.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Jobs need no special settings and run on any other session too."""
-    builder = SparkSession.builder.appName("tillgate").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("tillgate")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
