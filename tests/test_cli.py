@@ -57,9 +57,9 @@ def test_retail_loads_from_a_landing_folder_and_a_user_address(spark, tmp_path,
 def test_toll_archives_are_processed_once_each(tmp_path, output):
     landing = tmp_path / "landing"
     for day, line in (("mon", b"a"), ("tue", b"b")):
-        land(landing / day / "tolldata.tgz", builders.archive(("vehicle-data.csv", line)))
+        land(landing / day / "delivery.tgz", builders.archive(("vehicle-data.csv", line)))
         assert run("toll-archives", "--landing", landing, "--output", output, "--retries", 0) == 0
-    assert stored_text(output) == {"mon%2Ftolldata.tgz": b"A,,\n", "tue%2Ftolldata.tgz": b"B,,\n"}
+    assert stored_text(output) == {"mon%2Fdelivery.tgz": b"A,,\n", "tue%2Fdelivery.tgz": b"B,,\n"}
 
 
 def test_toll_files_are_consolidated(tmp_path, output):

@@ -87,7 +87,7 @@ def test_all_changes_of_a_repeated_key_are_rejected(spark):
     changes = [(1, "a"), (1, "a"), (None, "b"), (None, "c"), (2, None)]
     accepted, rejected = screen_changes(frame(spark, "k int, v string", changes), ["k"])
     assert_same_rows(accepted, [(2, None)])
-    assert_same_rows(rejected, [(1, 2), (None, 2)])
+    assert_same_rows(rejected, changes[:4])
 
 
 def test_bloom_table_has_no_false_negatives_and_few_false_positives(spark):

@@ -78,7 +78,7 @@ def test_the_scheduled_load_takes_the_history_once_and_then_the_day(spark, shop,
     prices = spark.read.parquet(f"{output}/quarantine/unreadable_prices")
     assert_same_rows(prices.select("price", "run"), [("4,50", "initial-2023-07-17")])
     rejected = spark.read.parquet(f"{output}/quarantine/rejected_changes")
-    assert_same_rows(rejected.drop("run"), [("category", july(17), 5, 2)])
+    assert_same_rows(rejected.select("id", "label"), [(5, "This"), (5, "That")])
 
 
 def test_a_missing_workbook_is_reported_and_leaves_the_first_load_open(spark, shop, output):

@@ -108,7 +108,7 @@ def test_master_changes_build_on_each_other(spark, output, deliver):
     deliver(job, SHEET_ROW, changes((1, "b", 1), (1, None, 2), (2, None, 2), (3, "x", 2), (3, "x", 2)))
     lookups = deliver(job, SHEET_ROW, changes((2, "c", 3), (None, "d", 3)), replay=False)
     assert_same_rows(lookups.select("id", "label"), [(1, "b"), (1, "b"), (2, "c"), (None, "d")])
-    assert_same_rows(job.rejected_changes().read(), [("category", july(2), 3, 2)])
+    assert_same_rows(job.rejected_changes().read(), changes((3, "x", 2)) * 2)
 
 
 def test_each_archive_is_appended_once_and_a_bad_one_stops_nothing(spark, output, deliver):

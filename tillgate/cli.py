@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tillgate.jobs import JOBS
 from tillgate.plans.master.changes import SHEET_ROW, initial_rows, read_sheet_rows
 from tillgate.plans.master.files import WorkbookError
-from tillgate.plans.retail.database import RetailDatabase
+from tillgate.plans.retail.database import DatabaseWarehouse, RetailDatabase
 from tillgate.plans.retail.loads import RetailSources, load_landed
 from tillgate.plans.retail.lookups import Lookups
 from tillgate.plans.retail.warehouse import Warehouse
@@ -85,7 +85,10 @@ def run_job(options: argparse.Namespace) -> None:
 def load_retail(options: argparse.Namespace) -> None:
     """Run the scheduled retail load: the history until that has succeeded, then the day."""
     spark = build_session()
-    warehouse = Warehouse(spark, options.output)
+    if options.database:
+        warehouse = DatabaseWarehouse(spark, _database(options.database, options), options.output)
+    else:
+        warehouse = Warehouse(spark, options.output)
     mode = warehouse.run_log().next_mode()
     sources = RetailSources(
         _transactions(spark, options, mode),
@@ -130,10 +133,13 @@ def run_stream(options: argparse.Namespace) -> None:
 def _transactions(spark: SparkSession, options: argparse.Namespace, mode: str) -> DataFrame:
     if not options.transactions.startswith("jdbc:"):
         return spark.read.schema(TRANSACTION).parquet(options.transactions)
+    source = _database(options.transactions, options)
+    return materialize(source.read_due(spark, mode, options.run_date))
+
+
+def _database(url: str, options: argparse.Namespace) -> RetailDatabase:
     login = {key: os.environ[name] for key, name in _LOGIN_VARIABLES.items() if name in os.environ}
-    connection = Database(options.transactions, login)
-    database = RetailDatabase(connection, split_source_on=options.split_on)
-    return materialize(database.read_due(spark, mode, options.run_date))
+    return RetailDatabase(Database(url, login), split_source_on=options.split_on)
 
 
 def _user_responses(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -170,6 +176,7 @@ def _build_parser() -> argparse.ArgumentParser:
     sub = command("retail", load_retail, landing="initial/ and daily/ with the master files")
     sub.add_argument("--run-date", **date, default=dt.date.today(), help="default: today")
     sub.add_argument("--transactions", required=True, help="Parquet path or JDBC address")
+    sub.add_argument("--database", help="JDBC address that receives staging, fact and mart")
     sub.add_argument("--split-on", default="received_at", help="column that divides a JDBC read")
     users = sub.add_mutually_exclusive_group(required=True)
     users.add_argument("--user-responses", help="Parquet path of saved user service answers")

@@ -23,6 +23,10 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._hadoop.mkdirs(self._path(path))
 
+    def discard_on_exit(self, path: str) -> None:
+        """Have a folder that this application made removed when the application ends."""
+        self._hadoop.deleteOnExit(self._path(path))
+
     def last_match(self, pattern: str) -> str | None:
         """The last path, in name order, that matches the glob ``pattern``."""
         matches = self._hadoop.globStatus(self._path(pattern))

@@ -57,15 +57,23 @@ def split_fields(line: Column, delimiter: str) -> Column:
     return F.split(line, re.escape(delimiter), -1)
 
 
-def cut_fields(line: Column, delimiter: str, first: int, last: int) -> Column:
-    """Fields ``first`` to ``last`` (counted from 1), still separated by ``delimiter``.
+def count_fields(line: Column, delimiter: str) -> Column:
+    """How many fields ``split_fields`` would give, without building them."""
+    return F.length(line) - F.length(F.replace(line, F.lit(delimiter))) + 1
+
 
-    A short line gives those of the fields that it has. A line without the delimiter is kept whole.
-    """
+def field_range(line: Column, delimiter: str, first: int, last: int) -> Column:
+    """Those of fields ``first`` to ``last`` (from 1) that exist, still joined by ``delimiter``."""
+    up_to_last = F.substring_index(line, delimiter, last)
     if first == 1:
-        return F.substring_index(line, delimiter, last)
-    kept = F.slice(split_fields(line, delimiter), first, last - first + 1)
-    return F.when(line.contains(delimiter), F.array_join(kept, delimiter)).otherwise(line)
+        return up_to_last
+    return F.substr(up_to_last, F.length(F.substring_index(line, delimiter, first - 1)) + 2)
+
+
+def cut_fields(line: Column, delimiter: str, first: int, last: int) -> Column:
+    """Like ``field_range``, except that a line without the delimiter is kept whole."""
+    kept = field_range(line, delimiter, first, last)
+    return F.when(line.contains(delimiter), kept).otherwise(line)
 
 
 def _is_ascii(text: Column) -> Column:

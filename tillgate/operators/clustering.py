@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 Point = tuple[float, ...]
 
+_MAX_PASSES = 300
+# Differences beyond this many decimals come from the order in which sums were taken.
+_DIGITS = 10
+
 
 def fit_centres(
     points: DataFrame, features: Sequence[str], k: int, *, settled: float = 0.995, seed: int = 1
@@ -23,21 +27,22 @@ def fit_centres(
     if points.isEmpty():
         return []
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(points)
-    model = KMeans(k=k, seed=seed, tol=1e-3).fit(vectors)
-    centres = [tuple(centre.tolist()) for centre in model.clusterCenters()]
+    found = KMeans(k=k, seed=seed, tol=1e-3).fit(vectors).clusterCenters()
+    centres = sorted({tuple(centre.round(_DIGITS + 2).tolist()) for centre in found})
 
-    while True:
+    for _ in range(_MAX_PASSES):
         means, farthest = _cluster_means(points, features, centres)
         if len(means) < k and farthest is not None:
             centres = [*(centres[cluster - 1] for cluster in means), farthest]
             continue
-        order = sorted(means, key=means.get)
+        order = sorted(means, key=lambda cluster: [round(x, _DIGITS) for x in means[cluster]])
         centres = [centres[cluster - 1] for cluster in order]
         moved = [means[cluster] for cluster in order]
         stays = nearest_centre(features, centres) == nearest_centre(features, moved)
         if points.agg(F.avg(stays.cast("double"))).first()[0] >= settled:
             return centres
         centres = moved
+    raise RuntimeError(f"the clusters did not settle in {_MAX_PASSES} passes")
 
 
 def nearest_centre(features: Sequence[str], centres: Sequence[Point]) -> Column:
@@ -69,4 +74,4 @@ def _cluster_means(
     )
     worst, *farthest = max(row.outlier for row in clusters)
     means = {row.cluster: tuple(row.mean) for row in clusters}
-    return means, tuple(farthest) if worst > 0 else None
+    return means, tuple(farthest) if round(worst**0.5, _DIGITS) else None

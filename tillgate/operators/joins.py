@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillgate.session import materialize, shuffle_partitions
+from tillgate.session import in_one_wave, materialize, shuffle_partitions
 
-_HOT_KEYS_TRACKED = 1000
+_MAX_HOT_KEYS = 1000
+_KEYS_TRACKED = 3000
 _MIN_SALTS = 64
 
 
@@ -28,9 +29,9 @@ def join_lookup(
     *,
     skewed_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` with ``lookup`` on equally named ``keys``, null matching null.
+    """Join ``rows`` with ``lookup`` on ``keys`` of equal name and type, null matching null.
 
-    A lookup that passes the session's size check is broadcast, so ``rows`` is not shuffled at
+    Spark broadcasts a lookup that passes the session's size check, so ``rows`` is not shuffled at
     all. Otherwise one pass over the keys finds the hot ones. Their rows are salted across all
     partitions and only their lookup rows are replicated.
 
@@ -41,18 +42,21 @@ def join_lookup(
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined as {how!r}")
-    if fits_broadcast(lookup):
-        return join_null_safe(rows, F.broadcast(lookup), keys, how)
-    hot = _hot_key_hashes(rows if skewed_like is None else skewed_like, keys)
+    if any(rows.schema[key].dataType != lookup.schema[key].dataType for key in keys):
+        raise TypeError(f"the two sides differ in the types of {', '.join(keys)}")
+
+    key_hash = F.xxhash64(*keys)
+    scanned = rows if skewed_like is None else skewed_like
+    hot = [] if fits_broadcast(lookup) else _hot_values(scanned, key_hash)
     if not hot:
-        return join_null_safe(rows, lookup, keys, how)
+        return _join_on_hash(rows, lookup, keys, how)
 
     spread = max(_MIN_SALTS, shuffle_partitions(rows.sparkSession))
-    salts = F.when(F.xxhash64(*keys).isin(hot), spread).otherwise(1)
+    salts = F.when(key_hash.isin(hot), spread).otherwise(1)
     # The salt depends on the row's values alone, so a retried task routes it the same way.
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts).cast("int"))
     replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_null_safe(salted, replicated, [*keys, "_salt"], how).drop("_salt")
+    return _join_on_hash(salted, replicated, [*keys, "_salt"], how).drop("_salt")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -71,9 +75,27 @@ def measured(lookup: DataFrame) -> DataFrame:
     return lookup if fits_broadcast(lookup) else materialize(lookup)
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that would fill over half a shuffle partition, from a fixed-size sketch."""
-    frequent = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(_HOT_KEYS_TRACKED))
-    total, candidates = rows.agg(F.count("*"), frequent).first()
+def _hot_values(rows: DataFrame, value: Column) -> list[int]:
+    """The values that would fill over half a shuffle partition, from a fixed-size sketch.
+
+    A value that it misses holds about a thousandth of the rows at most, and is joined unsalted.
+    """
+    frequent = F.call_function("approx_top_k", value, F.lit(_MAX_HOT_KEYS), F.lit(_KEYS_TRACKED))
+    total, candidates = in_one_wave(rows).agg(F.count("*"), frequent).first()
     threshold = total / shuffle_partitions(rows.sparkSession) / 2
-    return [key_hash for key_hash, count in candidates if count > threshold]
+    return [candidate for candidate, count in candidates if count > threshold]
+
+
+def _join_on_hash(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Like ``join_null_safe``: pair rows by the hash of their keys, then check the keys themselves.
+
+    Spark probes and sorts a single long several times faster than a null-safe or text key. The
+    check is a CASE so that it stays a filter on the pairs and is not made a join key again.
+    """
+    renamed = {key: f"_right_{key}" for key in keys}
+    ours, theirs = ([f"`{name}`" for name in names] for names in (keys, renamed.values()))
+    tests = [f"xxhash64({', '.join(ours)}) = xxhash64({', '.join(theirs)})"] + [
+        f"CASE WHEN {a} IS NULL THEN {b} IS NULL ELSE {a} = {b} END" for a, b in zip(ours, theirs)
+    ]
+    condition = F.expr(" AND ".join(tests))
+    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

@@ -10,7 +10,7 @@ from tillgate.operators.joins import join_lookup, join_null_safe
 
 
 class Screened(NamedTuple):
-    """Changes that can be applied, and the keys (with their ``copies``) that cannot."""
+    """The changes that can be applied, and those that cannot."""
 
     accepted: DataFrame
     rejected: DataFrame
@@ -22,9 +22,10 @@ def screen_changes(changes: DataFrame, keys: Sequence[str]) -> Screened:
     grouped = changes.groupBy(*keys).agg(
         F.count("*").alias("copies"), *(F.max(name).alias(name) for name in values)
     )
+    repeated = grouped.where(F.col("copies") > 1).select(*keys)
     return Screened(
         accepted=grouped.where(F.col("copies") == 1).select(*changes.columns),
-        rejected=grouped.where(F.col("copies") > 1).select(*keys, "copies"),
+        rejected=join_lookup(changes, repeated, keys, "left_semi"),
     )
 
 

@@ -20,10 +20,19 @@ _SALE_TRAITS = {
 
 def new_invoices(transactions: DataFrame, fact: DataFrame) -> DataFrame:
     """The invoice numbers that the fact lacks. Rows without a number form one, always new, row."""
-    incoming = transactions.groupBy("invoice_no").agg(
-        F.count("*").alias("new_rows"), F.min("received_at").alias("first_received_at")
+    stored = fact.dropna(subset="invoice_no").select("invoice_no", F.lit(True).alias("stored"))
+    return (
+        transactions.select("invoice_no", "received_at", F.lit(False).alias("stored"))
+        .unionByName(stored, allowMissingColumns=True)
+        .groupBy("invoice_no")
+        .agg(
+            F.count("*").alias("new_rows"),
+            F.min("received_at").alias("first_received_at"),
+            F.bool_or("stored").alias("stored"),
+        )
+        .where(~F.col("stored"))
+        .drop("stored")
     )
-    return incoming.join(fact.select("invoice_no").distinct(), "invoice_no", "left_anti")
 
 
 def invoice_conflicts(transactions: DataFrame) -> DataFrame:

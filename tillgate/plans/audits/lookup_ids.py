@@ -1,6 +1,5 @@
 """Lookup ids that would multiply transactions or leave them without a label."""
 
-from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,10 +63,8 @@ def audit_unmatched_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def _read_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """``dimension``, ``id`` and ``label`` of all lookups. A user's label keeps both names apart."""
     lookups = Lookups.from_tables(spark, data_dir)
-    names = F.to_json(F.struct("first_name", "last_name")).alias("label")
-    tables: Mapping[str, DataFrame] = {
-        **{name: lookups.of(name) for name in DIMENSIONS},
-        "user": read_table(spark, data_dir, "master_user").select("id", names),
-    }
+    users = read_table(spark, data_dir, "master_user")
+    tables = {name: lookups.of(name).withColumn("label", F.array("label")) for name in DIMENSIONS}
+    tables["user"] = users.select("id", F.array("first_name", "last_name").alias("label"))
     tagged = (rows.withColumn("dimension", F.lit(name)) for name, rows in tables.items())
     return reduce(DataFrame.unionByName, tagged)

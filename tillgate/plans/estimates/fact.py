@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillgate.functions.prices import line_amount
 from tillgate.operators.bloom import build_bloom_table, probe_bloom_table
+from tillgate.session import in_one_wave
 from tillgate.sinks.output import OutputFolder
 from tillgate.sources.tables import read_table
 
@@ -41,7 +42,7 @@ def amount_quantiles(fact: DataFrame) -> DataFrame:
     quantiles = F.percentile_approx(line_amount(), list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     named = (F.col("quantiles")[index].alias(name) for index, name in enumerate(_QUANTILES))
     return (
-        fact.dropna(subset="quantity")
+        in_one_wave(fact.dropna(subset="quantity"))
         .groupBy("category")
         .agg(F.count("*").alias("row_count"), quantiles.alias("quantiles"))
         .select("category", "row_count", *named)

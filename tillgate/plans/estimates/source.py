@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillgate.operators.reshape import stacked
 from tillgate.schemas import DIMENSIONS, SALE_COLUMNS
+from tillgate.session import in_one_wave
 from tillgate.sources.tables import read_table
 
 # 2**14 registers give a HyperLogLog sketch a standard error of 0.8%.
@@ -29,7 +30,7 @@ def profile(rows: DataFrame) -> DataFrame:
         }
         for name in rows.columns
     }
-    return rows.select(stacked("column_name", figures))
+    return in_one_wave(rows).select(stacked("column_name", figures))
 
 
 def hot_ids(rows: DataFrame, share: float = 0.01) -> DataFrame:
@@ -42,7 +43,8 @@ def hot_ids(rows: DataFrame, share: float = 0.01) -> DataFrame:
         for name in rows.columns
     }
     return (
-        rows.select(stacked("column_name", sketches))
+        in_one_wave(rows)
+        .select(stacked("column_name", sketches))
         .select("column_name", "total", F.inline("top").alias("id", "rows_estimate"))
         .where(F.col("rows_estimate") >= cut_off * F.col("total"))
         .drop("total")

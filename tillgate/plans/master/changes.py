@@ -21,7 +21,6 @@ from tillgate.sources.tables import read_table
 
 SHEET_ROW = columns(dimension=TEXT, id=LONG, label=TEXT, change_date=DATE)
 STORED_LOOKUP = columns(dimension=TEXT, id=LONG, label=TEXT, changed_on=DATE)
-REJECTED_CHANGE = columns(dimension=TEXT, change_date=DATE, id=LONG, copies=LONG)
 
 _ENTRY = ("dimension", "id")
 _ENTRY_ON_DAY = ("dimension", "change_date", "id")

@@ -74,10 +74,10 @@ def predict_missing_category(
     proposed = folder.replace(
         "proposed_categories", predict_categories(sales, model, "predicted_category_id")
     )
-    judged = predict_categories(
+    scored = predict_categories(
         proposed.dropna(subset="category_id"), model, "baseline", BASELINE_GRIDS
     )
-    accuracy = judged.agg(
+    accuracy = scored.agg(
         _accuracy("predicted_category_id").alias("model_accuracy"),
         _accuracy("baseline").alias("baseline_accuracy"),
     )

@@ -1,4 +1,4 @@
-"""A forecast of daily revenue by gender, judged on weeks that the model has not seen."""
+"""A forecast of daily revenue by gender, scored on weeks that the model has not seen."""
 
 import datetime as dt
 
@@ -90,13 +90,13 @@ def forecast_gender_revenue(
     daily = materialize(daily_revenue(read_table(spark, data_dir, "stored_fact")))
     model = folder.replace("models/weekday_trends", fit_weekday_trends(daily, cutoff))
     actual = daily.toDF("gender", "forecast_date", "actual")
-    judged = (
+    scored = (
         join_null_safe(forecast_days(model, cutoff, weeks), actual, ["gender", "forecast_date"])
         .fillna({"actual": 0.0})
         .select(*actual.columns, "baseline", "forecast")
     )
-    folder.replace("reports/forecast_errors", judged.agg(_rmse("forecast"), _rmse("baseline")))
-    return judged
+    folder.replace("reports/forecast_errors", scored.agg(_rmse("forecast"), _rmse("baseline")))
+    return scored
 
 
 def _rmse(name: str) -> Column:

@@ -19,8 +19,10 @@ from tillgate.plans.master.files import LandedMasters, WorkbookError
 from tillgate.plans.retail.loads import RetailSources
 from tillgate.plans.retail.lookups import Lookups
 from tillgate.plans.retail.run_log import DAILY, RunReport
-from tillgate.plans.retail.warehouse import Warehouse
-from tillgate.sources.tables import read_table
+from tillgate.plans.retail.warehouse import LoadTarget, Warehouse
+from tillgate.schemas import FACT
+from tillgate.session import concurrently
+from tillgate.sources.tables import literal_rows, read_table
 
 
 class CaughtUp(NamedTuple):
@@ -42,7 +44,7 @@ def catch_up(
     transactions: DataFrame,
     lookups: Lookups,
     sheet_rows: DataFrame,
-    warehouse: Warehouse,
+    warehouse: LoadTarget,
     days: Sequence[dt.date],
     faults: Mapping[dt.date, WorkbookError] | None = None,
 ) -> CaughtUp:
@@ -50,22 +52,28 @@ def catch_up(
 
     A day listed in ``faults`` loads nothing and is reported as an error; later days go on.
     """
-    days, faults = sorted(days), faults or {}
-    good_days = [day for day in days if day not in faults]
-    fact = warehouse.fact().read()
-    staged = appended = fact.limit(0)
-
-    if good_days:
-        run = f"{DAILY}-{days[0]}-to-{days[-1]}"
-        changes = daily_changes(sheet_rows, good_days)
-        warehouse.quarantine("rejected_changes", run, changes.rejected)
+    run_time, days, faults = dt.datetime.now(), sorted(days), faults or {}
+    run = f"{DAILY}-{days[0]}-to-{days[-1]}"
+    staged = appended = literal_rows(warehouse.spark, [], FACT)
+
+    if good_days := [day for day in days if day not in faults]:
+        accepted, rejected = daily_changes(sheet_rows, good_days)
         due = transactions.where(F.col("invoice_date").isin(good_days))
-        staged = warehouse.stage(due, lookups.updated_per_day(changes.accepted), run)
+        staged, _ = concurrently(
+            warehouse.spark,
+            lambda: warehouse.stage(due, lookups.updated_per_day(accepted), run),
+            lambda: warehouse.quarantine("rejected_changes", run, rejected),
+        )
         appended = warehouse.append_unseen(first_turn_rows(staged, "invoice_no", "invoice_date"))
-    warehouse.mart().rebuild()
+    staged_on, appended_on, final_rows, _ = concurrently(
+        warehouse.spark,
+        lambda: _rows_per_day(staged),
+        lambda: _rows_per_day(appended),
+        warehouse.count_fact,
+        warehouse.rebuild_mart,
+    )
 
-    run_time, fact_rows, reports = dt.datetime.now(), fact.count(), []
-    staged_on, appended_on = _rows_per_day(staged), _rows_per_day(appended)
+    fact_rows, reports = final_rows - sum(appended_on.values()), []
     for day in days:
         fact_rows += appended_on.get(day, 0)
         fault = faults.get(day)
@@ -85,7 +93,7 @@ def catch_up(
 
 
 def catch_up_landed(
-    sources: RetailSources, warehouse: Warehouse, days: Sequence[dt.date]
+    sources: RetailSources, warehouse: LoadTarget, days: Sequence[dt.date]
 ) -> CaughtUp:
     """``catch_up`` from landed files. A day whose workbooks are unusable is an error."""
     masters = LandedMasters(sources.files, days)

@@ -12,7 +12,8 @@ from tillgate.plans.master.changes import daily_changes
 from tillgate.plans.master.files import LandedMasters, WorkbookError
 from tillgate.plans.retail.lookups import Lookups
 from tillgate.plans.retail.run_log import DAILY, INITIAL, RunReport
-from tillgate.plans.retail.warehouse import Warehouse
+from tillgate.plans.retail.warehouse import LoadTarget, Warehouse
+from tillgate.session import concurrently
 from tillgate.sources.tables import read_table
 
 
@@ -42,10 +43,23 @@ def due_transactions(transactions: DataFrame, mode: str, run_date: dt.date) -> D
     return transactions.where({INITIAL: date < run_date, DAILY: date == run_date}[mode])
 
 
+def with_day_applied(
+    lookups: Lookups, sheet_rows: DataFrame, warehouse: LoadTarget, run: RunReport
+) -> Lookups:
+    """Upsert the run date's changes from ``sheet_rows``, and quarantine the rejected ones."""
+    accepted, rejected = daily_changes(sheet_rows, [run.run_date])
+    updated, _ = concurrently(
+        warehouse.spark,
+        lambda: lookups.updated(accepted),
+        lambda: warehouse.quarantine("rejected_changes", run.name, rejected),
+    )
+    return updated
+
+
 def run_load(
     transactions: DataFrame,
     lookups_for: Callable[[RunReport], Lookups],
-    warehouse: Warehouse,
+    warehouse: LoadTarget,
     run_date: dt.date,
     run_time: dt.datetime | None = None,
     mode: str | None = None,
@@ -65,25 +79,25 @@ def run_load(
     try:
         staged = warehouse.stage(due, lookups_for(run), run.name)
         appended = warehouse.append_unseen(staged)
-        mart = warehouse.mart().rebuild()
+        staged_rows, appended_rows, fact_rows, total = concurrently(
+            warehouse.spark,
+            staged.count,
+            appended.count,
+            warehouse.count_fact,
+            lambda: warehouse.rebuild_mart().agg(F.sum("total_transactions")).first()[0],
+        )
     except Exception as error:
         path = error.path if isinstance(error, WorkbookError) else None
         warehouse.run_log().record([replace(run, error=str(error), failed_path=path)])
         raise
-    report = replace(
-        run,
-        staged_rows=staged.count(),
-        row_processed=appended.count(),
-        fact_rows=warehouse.fact().read().count(),
-        mart_total=mart.agg(F.sum("total_transactions")).first()[0],
-    )
+    report = RunReport(run.run_time, run_date, mode, staged_rows, appended_rows, fact_rows, total)
     warehouse.run_log().record([report])
     return report
 
 
 def load_landed(
     sources: RetailSources,
-    warehouse: Warehouse,
+    warehouse: LoadTarget,
     run_date: dt.date,
     run_time: dt.datetime | None = None,
     mode: str | None = None,
@@ -102,11 +116,7 @@ def load_landed(
         if fault := masters.fault(*days):
             raise fault
         lookups = Lookups.from_files(masters, sources.responses)
-        if not days:
-            return lookups
-        changes = daily_changes(masters.sheet_rows(), days)
-        warehouse.quarantine("rejected_changes", run.name, changes.rejected)
-        return lookups.updated(changes.accepted)
+        return with_day_applied(lookups, masters.sheet_rows(), warehouse, run) if days else lookups
 
     return run_load(sources.transactions, lookups_for, warehouse, run_date, run_time, mode)
 
@@ -179,6 +189,6 @@ def retail_append_new_invoices(
 
 def stage_all_dates(warehouse: Warehouse, data_dir: str) -> DataFrame:
     """Stage the whole source table, labelled from the master tables."""
-    spark = warehouse.folder.spark
+    spark = warehouse.spark
     transactions = read_table(spark, data_dir, "customer_transaction")
     return warehouse.stage(transactions, Lookups.from_tables(spark, data_dir), "all-dates")

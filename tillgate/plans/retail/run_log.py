@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillgate.schemas import DATE, DOUBLE, INT, LONG, TEXT, columns
 from tillgate.sinks.atomic import Load
@@ -15,6 +14,10 @@ from tillgate.sources.tables import literal_rows
 INITIAL = "initial"
 DAILY = "daily"
 
+# The log's writes are named by kind, so that the next mode is known without reading any report.
+_INITIAL_SUCCESS = "initial success"
+_OTHER = "other runs"
+
 _TIME_FORMAT = "%Y-%m-%d %H:%M:%S"
 _REPORT = columns(
     run_no=INT,
@@ -73,12 +76,13 @@ class RunLog:
 
     def next_mode(self) -> str:
         """'initial' until such a load has succeeded, and 'daily' from then on."""
-        succeeded = (F.col("mode") == INITIAL) & (F.col("status") == "success")
-        return INITIAL if self.read().where(succeeded).isEmpty() else DAILY
+        return DAILY if self._table.includes(Load(_INITIAL_SUCCESS)) else INITIAL
 
     def record(self, reports: Sequence[RunReport]) -> DataFrame:
         """Store ``reports``, all or none, and return them as stored."""
-        runs_before = self._table.last_load("runs") or 0
+        runs_before = max(self._table.last_load(kind) or 0 for kind in (_INITIAL_SUCCESS, _OTHER))
+        ends_initial = any(report.mode == INITIAL and report.error is None for report in reports)
+        load = Load(_INITIAL_SUCCESS if ends_initial else _OTHER, runs_before + len(reports))
         rows = [
             {
                 **asdict(report),
@@ -89,5 +93,4 @@ class RunLog:
             }
             for run_no, report in enumerate(reports, start=runs_before + 1)
         ]
-        as_one_file = literal_rows(self._table.spark, rows, _REPORT).coalesce(1)
-        return self._table.append(as_one_file, Load("runs", runs_before + len(rows)))
+        return self._table.append(literal_rows(self._table.spark, rows, _REPORT).coalesce(1), load)

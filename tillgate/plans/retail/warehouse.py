@@ -1,5 +1,6 @@
 """The tables that the retail loads write, and the steps that all loads share."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import Self
 
@@ -7,25 +8,61 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillgate.operators.new_rows import unseen_rows
 from tillgate.plans.marts.gender import GenderMart
-from tillgate.plans.retail import transform
 from tillgate.plans.retail.lookups import Lookups
 from tillgate.plans.retail.run_log import RunLog
+from tillgate.plans.retail.transform import as_fact_rows, stage, unreadable_prices
 from tillgate.schemas import FACT
+from tillgate.session import concurrently
 from tillgate.sinks.atomic import AtomicTable, Load
 from tillgate.sinks.output import OutputFolder
 from tillgate.sources.tables import table_path
 
 
-class Warehouse:
-    """Staging table, fact, revenue-by-gender mart, quarantine and run log under one folder.
+class LoadTarget(ABC):
+    """Where a load writes. Staging table, quarantine and run log lie under the folder ``root``.
 
     The object holds no state. Every call opens the tables afresh, so a new process that is given
     the same folder carries on where the last one stopped.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
+        self.spark = spark
         self.folder = OutputFolder(spark, root)
 
+    def run_log(self) -> RunLog:
+        return RunLog(self.folder)
+
+    def quarantine(self, reason: str, run: str, rows: DataFrame) -> None:
+        """Set rows aside. Repeating a ``run`` replaces its own rows and keeps those of others."""
+        self.folder.replace(f"quarantine/{reason}/run={run}", rows)
+
+    def stage(
+        self, transactions: DataFrame, lookups: Lookups, run: str, within: Sequence[str] = ()
+    ) -> DataFrame:
+        """Quarantine unreadable prices and replace the staging table. Returns it as stored."""
+        staged, _ = concurrently(
+            self.spark,
+            lambda: self.folder.replace("staging", stage(transactions, lookups, within)),
+            lambda: self.quarantine("unreadable_prices", run, unreadable_prices(transactions)),
+        )
+        return staged
+
+    @abstractmethod
+    def append_unseen(self, staged: DataFrame) -> DataFrame:
+        """Append, all or nothing, the staged rows whose invoice the fact lacks. Returns them."""
+
+    @abstractmethod
+    def count_fact(self) -> int:
+        """The number of rows in the fact."""
+
+    @abstractmethod
+    def rebuild_mart(self) -> DataFrame:
+        """Replace the revenue-by-gender mart by the totals of the whole fact, and return it."""
+
+
+class Warehouse(LoadTarget):
+    """A load target that keeps the fact and its mart as Parquet tables in the same folder."""
+
     @classmethod
     def from_stored_fact(cls, spark: SparkSession, data_dir: str, root: str | None = None) -> Self:
         """A warehouse whose fact, if it is new, starts as a copy of the table ``stored_fact``."""
@@ -39,26 +76,15 @@ class Warehouse:
     def mart(self) -> GenderMart:
         return GenderMart(self.folder, self.fact())
 
-    def run_log(self) -> RunLog:
-        return RunLog(self.folder)
-
-    def quarantine(self, reason: str, run: str, rows: DataFrame) -> None:
-        """Set rows aside. Repeating a ``run`` replaces its own rows and keeps those of others."""
-        self.folder.replace(f"quarantine/{reason}/run={run}", rows)
-
-    def stage(
-        self, transactions: DataFrame, lookups: Lookups, run: str, within: Sequence[str] = ()
-    ) -> DataFrame:
-        """Quarantine unreadable prices and replace the staging table. Returns it as stored."""
-        self.quarantine("unreadable_prices", run, transform.unreadable_prices(transactions))
-        return self.folder.replace("staging", transform.stage(transactions, lookups, within))
-
     def append_unseen(self, staged: DataFrame, load: Load | None = None) -> DataFrame:
-        """Append, all or nothing, the staged rows whose invoice the fact lacks. Returns them.
-
-        Rows without an invoice number are new every time. Naming the ``load`` is the only way to
-        keep a repeat from appending them again.
-        """
+        """Rows without an invoice number are new every time, unless the same ``load`` repeats."""
         fact = self.fact()
-        unseen = unseen_rows(transform.as_fact_rows(staged), fact.read(), "invoice_no")
-        return fact.append(unseen, load)
+        if fact.includes(load):
+            return fact.rows_of(load)
+        return fact.append(unseen_rows(as_fact_rows(staged), fact.read(), "invoice_no"), load)
+
+    def count_fact(self) -> int:
+        return self.fact().read().count()
+
+    def rebuild_mart(self) -> DataFrame:
+        return self.mart().rebuild()

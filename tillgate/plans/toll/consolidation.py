@@ -14,7 +14,7 @@ from tillgate.sources.text_lines import read_numbered_lines
 
 def extract_fields(lines: DataFrame, file: TollFile) -> DataFrame:
     """The kept fields of every line of one file, as comma text."""
-    return lines.where(file.owns_line()).select(
+    return layout.unpad(lines.where(file.owns_line())).select(
         "delivery_id", "line_no", layout.extract(file).alias("extracted")
     )
 
@@ -23,7 +23,7 @@ def consolidate(lines: DataFrame, delivery: str = "delivery_id") -> DataFrame:
     """The three extracts of each delivery side by side, to the end of its longest file."""
     files_present = F.count("*").cast("int").alias("files_present")
     return layout.align(
-        lines, [delivery, "line_no"], layout.by_file(layout.extract), files_present
+        layout.unpad(lines), [delivery, "line_no"], layout.by_file(layout.extract), files_present
     ).select(delivery, "line_no", layout.join_pieces().alias("line"), "files_present")
 
 

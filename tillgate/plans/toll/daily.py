@@ -1,11 +1,13 @@
 """The daily toll run: each archive is processed once, and a run that fails is tried again."""
 
+import hashlib
 import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from tillgate.operators.joins import measured
 from tillgate.plans.toll.archives import archive_lines, archive_outcomes, stage_archives
 from tillgate.schemas import INT, LONG, TEXT, columns
 from tillgate.sinks.atomic import AtomicTable
@@ -14,6 +16,7 @@ from tillgate.sinks.text import digest_lines, write_lines
 from tillgate.sources.tables import literal_rows
 
 _RETRY_DELAY_SECONDS = 5 * 60
+_EMPTY_OUTPUT = {"line_count": 0, "size_bytes": 0, "sha256": hashlib.sha256().hexdigest()}
 _FAILED_ATTEMPT = columns(run_no=INT, attempt=INT, error=TEXT)
 
 
@@ -61,10 +64,9 @@ class TollStore:
         ledger = self.ledger()
         runs = [self.run_path(run_no) for run_no in range(1, ledger.version + 1)]
         digests = digest_lines(ledger.spark, runs, self._entry["archive_id"])
-        without_lines = {"line_count": F.lit(0), "size_bytes": F.lit(0), "sha256": F.sha2(F.lit(""), 256)}
         figures = (
-            F.when(F.col("status") == "done", F.coalesce(name, empty)).alias(name)
-            for name, empty in without_lines.items()
+            F.when(F.col("status") == "done", F.coalesce(name, F.lit(empty))).alias(name)
+            for name, empty in _EMPTY_OUTPUT.items()
         )
         described = ledger.read().join(digests, "archive_id", "left")
         return described.select("archive_id", "status", *figures)
@@ -73,7 +75,9 @@ class TollStore:
         write_lines(lines, self.run_path(run_no), "archive_id", "line_no")
 
     def _attempt(self, archives: DataFrame, ledger: AtomicTable, run_no: int) -> DataFrame:
-        new = archives.join(ledger.read(), "archive_id", "left_anti")
+        # Ids are compared first, so that the archives' bytes stay out of the ledger's shuffle.
+        new_ids = archives.select("archive_id").join(ledger.read(), "archive_id", "left_anti")
+        new = archives.join(measured(new_ids), "archive_id", "left_semi")
         unpacked = stage_archives(new, self.folder)
         self.write_run(self.folder.replace("latest_run", archive_lines(unpacked)), run_no)
         return ledger.append(archive_outcomes(unpacked).withColumn("run_no", F.lit(run_no)))

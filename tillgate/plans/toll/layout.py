@@ -32,26 +32,15 @@ class TollFile:
     def owns_line(self) -> Column:
         return F.col("file_name") == self.name
 
-    def fields(self, line: Column) -> Column:
-        """All fields of a line, as an array."""
-        return text.split_fields(self._unpadded(line), self.delimiter)
-
-    def kept_fields(self, fields: Column) -> Column:
-        """Those of the kept fields that exist among ``fields``."""
-        return F.slice(fields, self.first, self.last - self.first + 1)
-
-    def cut(self, line: Column) -> Column:
-        """The kept fields as text in the file's own format, or a line without a delimiter whole."""
-        return text.cut_fields(self._unpadded(line), self.delimiter, self.first, self.last)
+    def kept(self, line: Column) -> Column:
+        """Those of the kept fields that a line has, still in the file's own format."""
+        return text.field_range(line, self.delimiter, self.first, self.last)
 
     def record_no(self, line: Column) -> Column:
         """The number that opens a line, after any spaces, if the delimiter directly follows it."""
         opening = rf"\A *+([0-9]{{1,18}}){re.escape(self.delimiter)}"
         return F.regexp_extract(line, opening, 1).try_cast("long")
 
-    def _unpadded(self, line: Column) -> Column:
-        return text.squeeze_spaces(line) if self.padded else line
-
 
 # Kept: record number, time, vehicle number and vehicle type.
 VEHICLE = TollFile("vehicle", "vehicle-data.csv", ",", 1, 4)
@@ -66,12 +55,12 @@ PARTS = tuple(file.part for file in TOLL_FILES)
 
 
 def extract(file: TollFile) -> Column:
-    """A line's kept fields as comma text.
+    """The kept fields of a line's ``unpadded`` text, joined by commas.
 
     Only plaza lines lose their carriage returns. In them a space separates fields like a tab, so
     a value with a space in it becomes two fields.
     """
-    kept = file.cut(F.col("line"))
+    kept = text.cut_fields(F.col("unpadded"), file.delimiter, file.first, file.last)
     if file is PLAZA:
         return text.blanks_to(text.strip_carriage_returns(kept), ",")
     if file is PAYMENT:
@@ -93,6 +82,13 @@ def of_toll_files(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("file_name").isin(*FILE_NAMES))
 
 
+def unpad(lines: DataFrame) -> DataFrame:
+    """Add ``unpadded``: the line with exactly one delimiter between any two fields."""
+    is_padded = F.col("file_name").isin([file.name for file in TOLL_FILES if file.padded])
+    line = F.col("line")
+    return lines.withColumn("unpadded", F.when(is_padded, text.squeeze_spaces(line)).otherwise(line))
+
+
 def align(lines: DataFrame, keys: Sequence[str], value: Column, *extra: Column) -> DataFrame:
     """One row per key, with each file's ``value`` in the column named after its ``part``."""
     sides = {file.part: file.owns_line() for file in TOLL_FILES}

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillgate.functions.text import upper_ascii
+from tillgate.functions.text import count_fields, upper_ascii
 from tillgate.operators.joins import join_lookup, measured
 from tillgate.plans.toll import layout
 from tillgate.plans.toll.consolidation import publish
@@ -41,31 +41,25 @@ def delivery_summary(lines: DataFrame) -> DataFrame:
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The lines that would shift or lose columns in the output, each with its first ``reason``."""
-    line, fields = F.col("line"), F.col("fields")
+    text, field_count = F.col("unpadded"), F.col("field_count")
 
     def reason(file: TollFile) -> Column:
-        too_short = F.when(F.size(fields) == 1, "no_delimiter").when(
-            F.size(fields) < file.last, "too_few_fields"
+        too_short = F.when(field_count == 1, "no_delimiter").when(
+            field_count < file.last, "too_few_fields"
         )
         if file is VEHICLE:
-            return too_short.when(line.contains('"'), "quoted")
-        kept = F.array_join(file.kept_fields(fields), "")
-        return too_short.when(kept.contains(" ") | kept.contains(","), "value_splits")
+            return too_short.when(text.contains('"'), "quoted")
+        separators = "[" + ", ".replace(file.delimiter, "") + "]"
+        return too_short.when(file.kept(text).rlike(separators), "value_splits")
 
-    # Exploding a list of one reason or none splits each line once. A filter on the reason would
-    # be pushed below the split, and repeat it for every test.
-    any_reason = F.explode(F.array_compact(F.array(layout.by_file(reason))))
+    # Exploding one reason or none keeps the same rows as a filter. A filter would be pushed below
+    # the projections, and so unpad and count each line again for every test.
+    if_any = F.explode(F.when(F.col("reason").isNotNull(), F.array("reason")))
     return (
-        layout.of_toll_files(lines)
-        .withColumn("fields", layout.by_file(lambda file: file.fields(line)))
-        .select(
-            "delivery_id",
-            "file_name",
-            "line_no",
-            any_reason.alias("reason"),
-            F.size(fields).alias("field_count"),
-            line,
-        )
+        layout.unpad(layout.of_toll_files(lines))
+        .withColumn("field_count", layout.by_file(lambda file: count_fields(text, file.delimiter)))
+        .withColumn("reason", layout.by_file(reason))
+        .select("delivery_id", "file_name", "line_no", if_any.alias("reason"), field_count, "line")
     )
 
 
@@ -87,7 +81,7 @@ def realign(lines: DataFrame) -> DataFrame:
     candidate = F.struct("line_no", layout.by_file(layout.extract).alias("piece"))
     files_present = sum(F.col(part).isNotNull().cast("int") for part in PARTS)
     return (
-        layout.align(numbered, _RECORD, candidate, F.count("*").alias("lines"))
+        layout.align(layout.unpad(numbered), _RECORD, candidate, F.count("*").alias("lines"))
         .select(
             *_RECORD,
             *(F.col(part)["line_no"].alias(f"{part}_line_no") for part in PARTS),

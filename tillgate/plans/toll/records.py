@@ -7,7 +7,7 @@ from tillgate.functions.text import split_fields, strip_carriage_returns, upper_
 from tillgate.functions.times import parse_clock_text, slot_start
 from tillgate.operators.joins import join_lookup
 from tillgate.plans.toll.archives import archive_lines, stage_archives
-from tillgate.plans.toll.layout import PAYMENT, PLAZA, VEHICLE, align, by_file
+from tillgate.plans.toll.layout import PAYMENT, PLAZA, VEHICLE, align, by_file, unpad
 from tillgate.session import materialize
 from tillgate.sinks.output import OutputFolder
 from tillgate.sources.tables import read_table
@@ -26,10 +26,11 @@ def typed_records(lines: DataFrame) -> DataFrame:
 
     Each file is split by its own delimiter, so a stray space or comma shifts no other column.
     """
-    cleaned = lines.withColumn("line", strip_carriage_returns(F.col("line"))).withColumn(
-        "line", upper_ascii(F.col("line"))
-    )
-    kept = by_file(lambda file: file.kept_fields(file.fields(F.col("line"))))
+    cleaned = unpad(lines.withColumn("line", strip_carriage_returns(F.col("line"))))
+    kept = by_file(lambda file: file.kept(F.col("unpadded")))
+    split = {
+        file.part: split_fields(upper_ascii(F.col(file.part)), file.delimiter) for file in _FIELDS
+    }
     fields = (
         F.nullif(F.get(file.part, index), F.lit("")).alias(name)
         for file, names in _FIELDS.items()
@@ -37,6 +38,7 @@ def typed_records(lines: DataFrame) -> DataFrame:
     )
     return (
         align(cleaned, ["delivery_id", "line_no"], kept)
+        .withColumns(split)
         .select("delivery_id", "line_no", *fields)
         .withColumns({name: _digits(F.col(name)) for name in ("record_no", "axles", "plaza_id")})
         .withColumn("passed_at", parse_clock_text(F.col("passed_at")))

@@ -3,16 +3,21 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillgate.filesystem import FileSystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Recording the Python call site of every expression triples the time it takes to build a plan.
+    # Recording the Python call site of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load generates more classes than the 100 that Spark keeps, and the next run needs the same.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -50,13 +55,14 @@ def fresh_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a table in the shared folder.
+    """Compute ``rows`` once, into a table in the shared folder that lasts as long as the session.
 
     Unlike a cache, the table outlives lost executors, can be read column by column and tells
     the optimizer its true size.
     """
     path = fresh_folder(rows.sparkSession)
     rows.write.parquet(path)
+    FileSystem(rows.sparkSession, path).discard_on_exit(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -65,6 +71,25 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def in_one_wave(rows: DataFrame) -> DataFrame:
+    """Merge a scan's many splits, without a shuffle, into just enough tasks to fill the cluster.
+
+    Each task of a sketch aggregate hands one sketch to the task that merges them all.
+    """
+    spark = rows.sparkSession
+    return rows.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Run independent Spark actions side by side, so that a small one leaves no cores idle.
+
+    Waits for all of them, then returns their results or raises the first one's error.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` inside the block, except those that the session sets itself."""

@@ -71,10 +71,14 @@ class AtomicTable:
         last = self.last_load(load.writer) if load else None
         return last is not None and load.number <= last
 
+    def rows_of(self, load: Load) -> DataFrame:
+        """The rows that ``load`` wrote; none if the table has been replaced since."""
+        return self._read(part for part in self._parts if (part.writer, part.number) == load)
+
     def append(self, rows: DataFrame, load: Load | None = None) -> DataFrame:
         """Add ``rows``, unless ``load`` is included already. Returns that load's stored rows."""
         if self.includes(load):
-            return self._read(part for part in self._parts if (part.writer, part.number) == load)
+            return self.rows_of(load)
         self._publish(self._write(rows), load, replace=False)
         return self._read(self._parts[-1:])
 

@@ -7,6 +7,12 @@ from pyspark.sql.types import StructType
 from tillgate.session import batched_listing, fresh_folder, shuffle_partitions
 from tillgate.sinks.atomic import AtomicTable
 
+# For output of many small files. On a mounted disk, Hadoop's hidden checksum files double them.
+NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 class OutputFolder:
     """Named tables under ``root``; without a root, under a new folder in shared storage.
@@ -38,7 +44,7 @@ class OutputFolder:
         (
             rows.repartition(shuffle_partitions(self.spark), column)
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
+            .options(partitionOverwriteMode="static", **NO_CHECKSUM_FILES)
             .partitionBy(column)
             .parquet(self.path(name))
         )

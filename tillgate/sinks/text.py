@@ -13,6 +13,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tillgate.schemas import LONG, TEXT, columns
 from tillgate.session import batched_listing, shuffle_partitions
+from tillgate.sinks.output import NO_CHECKSUM_FILES
 
 _LINES_PER_FILE = 1_000_000
 _DIGESTS_PER_BATCH = 10_000
@@ -31,6 +32,7 @@ def write_lines(lines: DataFrame, path: str, group: str, order: str) -> None:
         .drop(order)
         .write.mode("overwrite")
         .options(partitionOverwriteMode="static", maxRecordsPerFile=_LINES_PER_FILE)
+        .options(**NO_CHECKSUM_FILES)
         .partitionBy(group)
         .text(path, lineSep="\n")
     )

@@ -13,6 +13,7 @@ from tillgate.plans.audits.arrivals import days_late
 from tillgate.plans.retail.lookups import Lookups
 from tillgate.plans.retail.warehouse import Warehouse
 from tillgate.schemas import DATE, DOUBLE, LONG, SALE_COLUMNS, TEXT, TIME, TRANSACTION, columns
+from tillgate.session import concurrently
 from tillgate.sinks.atomic import AtomicTable, Load
 from tillgate.streaming.job import POLL_MINUTES, RunningAggregate, StatefulJob, StreamJob
 
@@ -36,22 +37,25 @@ class RetailLoad(StreamJob):
     name = "retail_load"
 
     def __init__(self, warehouse: Warehouse, read_lookups: Callable[[], Lookups]):
-        super().__init__(warehouse.folder.spark, warehouse.folder.root)
+        super().__init__(warehouse.spark, warehouse.folder.root)
         self.warehouse = warehouse
         self._read_lookups = read_lookups
 
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals.select("*", poll_start())
+
     def store(self, batch: DataFrame, load: Load) -> None:
-        staged = self.warehouse.stage(
-            batch.select("*", poll_start()),
-            self._read_lookups(),
-            run=f"batch-{load.number}",
-            within=["poll_start"],
-        )
-        first_polls = first_turn_rows(staged, "invoice_no", "poll_start")
-        appended = self.warehouse.append_unseen(first_polls, load)
-        self.warehouse.mart().refresh()
+        if not self.warehouse.fact().includes(load):
+            run = f"batch-{load.number}"
+            staged = self.warehouse.stage(batch, self._read_lookups(), run, within=["poll_start"])
+            self.warehouse.append_unseen(first_turn_rows(staged, "invoice_no", "poll_start"), load)
+        appended = self.warehouse.fact().rows_of(load)
         report = appended.agg(F.lit(load.number).alias("batch_no"), F.count("*").alias("new_rows"))
-        self.batch_reports().append(report, load)
+        concurrently(
+            self.warehouse.spark,
+            self.warehouse.mart().refresh,
+            lambda: self.batch_reports().append(report, load),
+        )
 
     def read(self) -> DataFrame:
         return self.warehouse.fact().read()
@@ -77,7 +81,15 @@ class DistinctTransactions(StatefulJob):
     }
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals.select(*SALE_COLUMNS).dropDuplicates()
+        # dropDuplicates would shuffle all copies of a row to one task; an aggregate merges them
+        # first. In a stream current_timestamp is the batch's time, and the same in a replay.
+        in_first_batch = F.min("batch_time") == F.max("batch_time")
+        return (
+            arrivals.withColumn("batch_time", F.current_timestamp())
+            .groupBy(*SALE_COLUMNS)
+            .agg(in_first_batch.alias("is_new"))
+            .where("is_new")
+        )
 
 
 class ArrivalReport(RunningAggregate):

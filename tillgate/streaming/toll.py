@@ -52,7 +52,7 @@ class TollLineJoin(StreamJob):
         pieces = (
             F.when(file.owns_line(), layout.extract(file)).alias(file.part) for file in TOLL_FILES
         )
-        return layout.of_toll_files(arrivals).select(
+        return layout.unpad(layout.of_toll_files(arrivals)).select(
             "delivery_id", "line_no", "received_at", *pieces
         )
 
