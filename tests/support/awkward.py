@@ -1,4 +1,4 @@
-"""Input tables in which nearly every row is a special case. All content is made up for the tests."""
+"""Input tables in which nearly every row is a special case. All of it is made up for the tests."""
 
 import datetime as dt
 import gzip

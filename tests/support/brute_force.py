@@ -1,4 +1,4 @@
-"""Plain single-machine versions of the jobs that SQL cannot state, to compare the real ones with."""
+"""Plain single-machine versions of the jobs that SQL cannot state, for comparison."""
 
 import datetime as dt
 import gzip

@@ -37,7 +37,7 @@ def test_run_stores_the_result_of_a_read_only_job(spark, awkward_dir, output):
 
 
 def test_retail_loads_from_a_landing_folder_and_a_user_address(spark, tmp_path, output, capsys):
-    landing, users, sales = tmp_path / "landing", tmp_path / "users.json", tmp_path / "sales.parquet"
+    landing, users, sales = (tmp_path / name for name in ("landing", "users.json", "sales.parquet"))
     land(landing / "initial/Master_Data.xlsx", builders.master_workbook(category=[(1, "Books")]))
     land(landing / "initial/Master_Gender.xml", builders.gender_xml((1, "Female")))
     land(users, builders.users_body((1, "Ana", "Lee")).encode())
@@ -50,8 +50,8 @@ def test_retail_loads_from_a_landing_folder_and_a_user_address(spark, tmp_path,
     printed = capsys.readouterr()
     assert "initial load" in printed.out
     assert "missing file: daily/2023-07-17/Master_Data.xlsx" in printed.err
-    fact = Warehouse(spark, output).fact().read()
-    assert_same_rows(fact.select("full_name", "gender", "category"), [("Ana Lee", "Female", "Books")])
+    fact = Warehouse(spark, output).fact().read().select("full_name", "gender", "category")
+    assert_same_rows(fact, [("Ana Lee", "Female", "Books")])
 
 
 def test_toll_archives_are_processed_once_each(tmp_path, output):

@@ -36,7 +36,8 @@ def test_a_refresh_after_a_rewrite_starts_over(spark, output):
 
 def test_reloading_a_day_leaves_the_files_of_other_days_alone(spark, tmp_path, output):
     stored = [sale("A", 1, 1.0), sale("B", 2, 2.0), sale("C", 3, 3.0), sale("D", None, 4.0)]
-    schema = mart_daily_mall_revenue(spark, write_tables(tmp_path, stored_fact=stored), output).schema
+    data_dir = write_tables(tmp_path, stored_fact=stored)
+    schema = mart_daily_mall_revenue(spark, data_dir, output).schema
     first_day = Path(output, "marts/daily_mall_revenue/invoice_date=2023-07-01")
     files_before = sorted(first_day.iterdir())
 

@@ -47,6 +47,11 @@ def test_a_lookup_join_refuses_to_keep_unmatched_lookup_rows(spark):
         join_lookup(spark.range(1), spark.range(1), ["id"], "full")
 
 
+def test_a_lookup_join_refuses_keys_that_would_hash_differently(spark):
+    with pytest.raises(TypeError, match="id"):
+        join_lookup(spark.range(1), frame(spark, "id int", [(0,)]), ["id"])
+
+
 def test_new_rows_are_decided_by_exact_key_and_null_is_always_new(spark):
     stored = frame(spark, "k string, n int", [("a", 0), ("a", 0), ("", 0), (None, 0), ("z", 0)])
     incoming = [("a", 1), ("", 1), ("A", 1), ("A", 1), ("a ", 1), (None, 1)]

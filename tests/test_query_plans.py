@@ -1,12 +1,13 @@
 """The properties of the physical plans on which the jobs' behaviour at scale rests."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import DataFrame
 
 from tests.support.builders import july
-from tillgate.operators.new_rows import stored_keys
+from tillgate.operators import new_rows
 from tillgate.plans.marts.gender import revenue_by_gender
 from tillgate.plans.marts.revenue import top_customers
 from tillgate.plans.retail.loads import due_transactions
@@ -48,17 +49,16 @@ def test_enriching_with_small_lookups_does_not_shuffle(spark, sample_dir, table)
 def test_only_the_lookup_that_is_too_large_is_salted(spark, sample_dir, table):
     small = Lookups.from_tables(spark, sample_dir)
     users = spark.range(10**9).selectExpr("id", "'someone' AS label")
-    plan = plan_of(enrich(table("customer_transaction"), Lookups(users, small.genders, small.sheets)))
+    plan = plan_of(enrich(table("customer_transaction"), replace(small, users=users)))
     assert plan.count("BroadcastHashJoin") == 4
     assert ["user_id" in keys and "_salt" in keys for keys in shuffle_keys(plan)] == [True, True]
 
 
-def test_a_large_fact_is_narrowed_to_the_keys_in_question(table, configure):
-    configure("spark.sql.autoBroadcastJoinThreshold", 10_000)
-    fact = table("stored_fact")
-    incoming = fact.where("invoice_date = '2022-01-01'")
-    known = stored_keys(fact, incoming, "invoice_no")
-    assert 0 < known.count() <= incoming.count()
+def test_a_large_fact_is_narrowed_to_the_incoming_keys_before_any_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(new_rows, "measured", lambda rows: rows)
+    fact, incoming = (spark.range(size).selectExpr("string(id) AS k") for size in (10**10, 10))
+    plan = plan_of(new_rows.stored_keys(fact, incoming, "k"))
+    assert re.search(r"BroadcastHashJoin .* LeftSemi.*\n(.*(Project|Filter).*\n)*.*Range", plan)
 
 
 def test_the_mart_reads_three_columns(table):

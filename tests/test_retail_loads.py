@@ -5,9 +5,10 @@ import pytest
 from tests.support import brute_force
 from tests.support.builders import gender_xml, july, master_workbook, sale, users_body, write_tables
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, sql_tables
+from tillgate.jobs import JOBS
 from tillgate.plans.marts.gender import revenue_by_gender
 from tillgate.plans.master.files import WorkbookError
-from tillgate.plans.retail import catch_up, drills, loads, maintenance, transform
+from tillgate.plans.retail import catch_up, drills, loads, transform
 from tillgate.plans.retail.loads import RetailSources, load_landed
 from tillgate.plans.retail.lookups import Lookups
 from tillgate.plans.retail.warehouse import Warehouse
@@ -107,7 +108,7 @@ def test_the_daily_load_adds_the_day_to_the_stored_fact(spark, data_dir):
 def test_a_repeated_run_appends_only_the_rows_without_a_number(spark, awkward_dir, output):
     first, second, third = sorted(loads.retail_auto_load(spark, awkward_dir, output).collect())
     keyless = spark.read.parquet(f"{output}/staging").where("invoice_no is null").count()
-    assert [run[:2] for run in (first, second, third)] == [(1, "initial"), (2, "daily"), (3, "daily")]
+    assert (first[:2], second[:2], third[:2]) == ((1, "initial"), (2, "daily"), (3, "daily"))
     assert first.staged_rows == first.row_processed == first.fact_rows
     assert second.staged_rows == third.staged_rows
     assert third.row_processed == third.fact_rows - second.fact_rows == keyless > 0
@@ -157,13 +158,10 @@ def test_a_killed_load_shows_no_partial_append_and_records_no_success(spark, awk
         assert reader.run_log().next_mode() == "initial"
 
 
-@pytest.mark.parametrize(
-    "job",
-    [maintenance.fact_merge_corrections, maintenance.fact_relabel, maintenance.fact_compact_reloads],
-)
-def test_rewriting_the_fact_twice_equals_rewriting_it_once(spark, awkward_dir, output, job):
-    once = rows_of(job(spark, awkward_dir, output))
-    assert_same_rows(job(spark, awkward_dir, output), once)
+@pytest.mark.parametrize("name", ["fact_merge_corrections", "fact_relabel", "fact_compact_reloads"])
+def test_rewriting_the_fact_twice_equals_rewriting_it_once(spark, awkward_dir, output, name):
+    once = rows_of(JOBS[name](spark, awkward_dir, output))
+    assert_same_rows(JOBS[name](spark, awkward_dir, output), once)
 
 
 def test_validation_puts_every_row_on_exactly_one_side(spark, awkward_dir, output):

@@ -67,7 +67,7 @@ def test_an_invoice_loads_from_its_first_poll_and_a_replay_adds_nothing(
         sale(None, price="4", received_at=at(1, 5)),
     ]
     deliver(job, TRANSACTION, first)
-    later = [sale("A", price="92", received_at=at(9, 0)), sale("B", price="5", received_at=at(9, 0))]
+    later = [sale("A", 9, "92", received_at=at(9, 0)), sale("B", 9, "5", received_at=at(9, 0))]
     fact = deliver(job, TRANSACTION, later, replay=False)
 
     expected = [("old", 1.0), ("A", 2.0), ("A", 3.0), (None, 4.0), (None, 4.0), ("B", 5.0)]
@@ -105,10 +105,11 @@ def test_master_changes_build_on_each_other(spark, output, deliver):
     def changes(*rows):
         return [("category", id_, label, july(day)) for id_, label, day in rows]
 
-    deliver(job, SHEET_ROW, changes((1, "b", 1), (1, None, 2), (2, None, 2), (3, "x", 2), (3, "x", 2)))
+    repeated = changes((3, "x", 2), (3, "x", 2))
+    deliver(job, SHEET_ROW, changes((1, "b", 1), (1, None, 2), (2, None, 2)) + repeated)
     lookups = deliver(job, SHEET_ROW, changes((2, "c", 3), (None, "d", 3)), replay=False)
     assert_same_rows(lookups.select("id", "label"), [(1, "b"), (1, "b"), (2, "c"), (None, "d")])
-    assert_same_rows(job.rejected_changes().read(), changes((3, "x", 2)) * 2)
+    assert_same_rows(job.rejected_changes().read(), repeated)
 
 
 def test_each_archive_is_appended_once_and_a_bad_one_stops_nothing(spark, output, deliver):
@@ -122,7 +123,8 @@ def test_each_archive_is_appended_once_and_a_bad_one_stops_nothing(spark, output
 
 def test_lines_wait_for_their_partners_and_leave_when_complete(spark, output, deliver):
     job, schema = toll.TollLineJoin(spark, output), INPUT_TABLES["toll_lines"]
-    early = [(1, VEHICLE.name, n, "a", at(1, 0)) for n in (1, 2)] + [(1, PLAZA.name, 1, "", at(1, 5))]
+    early = [(1, VEHICLE.name, n, "a", at(1, 0)) for n in (1, 2)]
+    early.append((1, PLAZA.name, 1, "", at(1, 5)))
     assert deliver(job, schema, early).count() == 0
     records = deliver(job, schema, [(1, PAYMENT.name, 1, "c", at(30, 0))])
     assert_same_rows(records, [(1, 1, "A,,C", at(30, 0))])

@@ -109,7 +109,8 @@ def test_repeated_deliveries_are_found_however_they_were_packed(spark, data_dir)
 
 
 def test_the_payment_mix_counts_only_lines_of_nine_fields(spark, data_dir, output):
-    split = [line.split(",") for lines in archive_outputs(data_dir).values() for line in lines or []]
+    outputs = archive_outputs(data_dir).values()
+    split = [line.split(",") for lines in outputs for line in lines or []]
     pairs = Counter((fields[5], fields[7]) for fields in split if len(fields) == 9)
     plazas = Counter(plaza for plaza, _ in pairs.elements())
     assert_same_rows(
@@ -183,7 +184,7 @@ def test_unpacked_files_give_the_same_lines_as_their_archive(spark, tmp_path, ou
         ("toll_realign_by_record", "line"),
     ],
 )
-def test_the_text_export_holds_the_returned_lines_in_order(spark, awkward_dir, output, name, column):
+def test_the_text_export_is_the_returned_lines_in_order(spark, awkward_dir, output, name, column):
     result = JOBS[name](spark, awkward_dir, output)
     expected = defaultdict(bytes)
     for delivery_id, _, line in sorted(rows_of(result.select(*result.columns[:2], column))):

@@ -185,7 +185,7 @@ def _build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--page-size", type=int, default=100)
 
     sub = command("toll-archives", load_toll_archives, landing="the archives")
-    sub.add_argument("--retries", type=int, default=1, help="tries after a failure, 5 minutes apart")
+    sub.add_argument("--retries", type=int, default=1, help="further tries, 5 minutes apart")
 
     command("toll-files", load_toll_files, landing="one folder per delivery")
 

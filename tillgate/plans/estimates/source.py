@@ -34,7 +34,7 @@ def profile(rows: DataFrame) -> DataFrame:
 
 
 def hot_ids(rows: DataFrame, share: float = 0.01) -> DataFrame:
-    """Per column, every id that holds ``share`` of the rows, and none that holds under half that."""
+    """Per column, every id that holds ``share`` of the rows, and none with under half of that."""
     cut_off = 0.75 * share
     at_most = int(1 / cut_off) + 1
     sketch_size = (F.lit(at_most), F.lit(at_most * _TRACKED_PER_ANSWER))

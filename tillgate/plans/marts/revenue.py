@@ -89,8 +89,10 @@ def revenue_subtotals(fact: DataFrame) -> DataFrame:
         return F.when(F.grouping(axis) == 0, axis)
 
     # A cube copies each input row eight times, so it gets the finest groups, not the fact rows.
-    finest = fact.groupBy(F.trunc("invoice_date", "month").alias("month"), "gender", "category").agg(
-        F.count("*").alias("row_count"), revenue().alias("revenue")
+    finest = (
+        fact.withColumn("month", F.trunc("invoice_date", "month"))
+        .groupBy(*axes)
+        .agg(F.count("*").alias("row_count"), revenue().alias("revenue"))
     )
     return (
         finest.cube(*axes)

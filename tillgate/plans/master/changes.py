@@ -92,7 +92,7 @@ def label_history(sheet_rows: DataFrame) -> DataFrame:
 
 
 def current_labels(sheet_rows: DataFrame) -> DataFrame:
-    """Exactly one ``label``, the latest, for each ``dimension`` and non-null ``id`` that has one."""
+    """The latest ``label``, exactly one, of each ``dimension`` and non-null ``id`` that has one."""
     latest = F.max(F.struct("change_date", "label"))["label"]
     return _labels_by_day(sheet_rows).groupBy(*_ENTRY).agg(latest.alias("label"))
 

@@ -20,7 +20,7 @@ def buying_habits(fact: DataFrame) -> DataFrame:
 
 
 def assign_segments(habits: DataFrame, segments: int = 5) -> DataFrame:
-    """Add a ``segment``, numbered from the least to the most active. Reads ``habits`` repeatedly."""
+    """Add a ``segment``, numbered from least to most active. Reads ``habits`` repeatedly."""
     centres = fit_centres(habits, _FEATURES, segments)
     return habits.withColumn("segment", nearest_centre(_FEATURES, centres))
 

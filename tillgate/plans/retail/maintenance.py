@@ -14,7 +14,7 @@ from tillgate.schemas import FACT, SHEET_DIMENSIONS
 
 
 def relabel(fact: DataFrame, sheet_rows: DataFrame) -> DataFrame:
-    """The fact with the current label of each sheet id. Where there is none, the stored one stays."""
+    """The fact with the current label of each sheet id, or the stored one if there is none."""
     labels = recode_categories(current_labels(sheet_rows))
     rows = fact
     for dimension in SHEET_DIMENSIONS:

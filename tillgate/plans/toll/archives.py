@@ -29,7 +29,7 @@ def archive_outcomes(unpacked: Unpacked) -> DataFrame:
     A missing plaza or payment file is a problem, but only leaves fields empty.
     """
     missing = F.col("missing")
-    lacks = F.when(F.array_size(missing) > 0, F.concat(F.lit("lacks "), F.array_join(missing, ", ")))
+    lacks = F.when(F.array_size(missing) > 0, F.concat_ws(" ", F.lit("lacks"), missing))
     status = F.when(~F.array_contains(missing, VEHICLE.name), "done").otherwise("failed")
     return unpacked.archives().select(
         "archive_id", status.alias("status"), F.coalesce("damage", lacks).alias("problem")

@@ -45,7 +45,7 @@ def publish(lines: DataFrame, folder: OutputFolder, name: str) -> DataFrame:
 
 
 def read_delivery_folders(spark: SparkSession, landing: str) -> DataFrame:
-    """Toll lines from files ``<landing>/<delivery_id>/<file_name>``; the id is the folder's name."""
+    """Toll lines from the files ``<landing>/<delivery_id>/<file_name>``, the id being text."""
     names = F.split("path", "/")
     folder, file = (
         F.url_decode(F.replace(F.element_at(names, n), F.lit("+"), F.lit("%2B"))) for n in (-2, -1)

@@ -60,7 +60,7 @@ class TollStore:
             time.sleep(retry_delay)
 
     def describe_outputs(self) -> DataFrame:
-        """Read the stored text back: each archive's line count, size and SHA-256, unless it failed."""
+        """Each archive's status and, read back from its text, its line count, size and SHA-256."""
         ledger = self.ledger()
         runs = [self.run_path(run_no) for run_no in range(1, ledger.version + 1)]
         digests = digest_lines(ledger.spark, runs, self._entry["archive_id"])

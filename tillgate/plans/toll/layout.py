@@ -85,8 +85,8 @@ def of_toll_files(lines: DataFrame) -> DataFrame:
 def unpad(lines: DataFrame) -> DataFrame:
     """Add ``unpadded``: the line with exactly one delimiter between any two fields."""
     is_padded = F.col("file_name").isin([file.name for file in TOLL_FILES if file.padded])
-    line = F.col("line")
-    return lines.withColumn("unpadded", F.when(is_padded, text.squeeze_spaces(line)).otherwise(line))
+    unpadded = F.when(is_padded, text.squeeze_spaces(F.col("line"))).otherwise(F.col("line"))
+    return lines.withColumn("unpadded", unpadded)
 
 
 def align(lines: DataFrame, keys: Sequence[str], value: Column, *extra: Column) -> DataFrame:

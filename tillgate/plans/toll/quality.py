@@ -1,4 +1,4 @@
-"""Joining by position trusts every file to be whole and in step. These jobs check and repair that."""
+"""Joining by position trusts the files to be whole and in step. These jobs check and repair it."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -37,7 +37,7 @@ class OutputFolder:
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def replace_partitioned(self, name: str, rows: DataFrame, column: str) -> None:
-        """Like ``replace``, with a folder ``<column>=<value>`` per value that can be replaced alone.
+        """Like ``replace``, with one separately replaceable folder ``<column>=<value>`` each.
 
         Meant for aggregates, where the rows of one value make a file of modest size.
         """
@@ -50,7 +50,7 @@ class OutputFolder:
         )
 
     def read(self, name: str, schema: StructType) -> DataFrame:
-        """A plain Parquet table, partitioned or not, with its columns in the order of ``schema``."""
+        """A plain Parquet table, partitioned or not, in the column order of ``schema``."""
         with batched_listing(self.spark):
             stored = self.spark.read.schema(schema).parquet(self.path(name))
         return stored.select(*schema.fieldNames())

@@ -56,7 +56,7 @@ class Unpacked:
         return Unpacked(self.rows.where(~F.array_contains("missing", member)))
 
     def archives(self) -> DataFrame:
-        """One row per archive: its ``damage``, or else the expected members that are ``missing``."""
+        """One row per archive: its ``damage``, or else its ``missing`` expected members."""
         return self.rows.where(F.col("member").isNull()).select(*self._keys, "damage", "missing")
 
     def members(self) -> DataFrame:
