@@ -1,6 +1,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.support import builders
 from tests.support.builders import sale, stored_text
@@ -54,6 +55,14 @@ def test_retail_loads_from_a_landing_folder_and_a_user_address(spark, tmp_path,
     assert_same_rows(fact, [("Ana Lee", "Female", "Books")])
 
 
+def test_a_source_that_cannot_be_opened_still_leaves_a_report(spark, tmp_path, output):
+    nowhere = tmp_path / "nowhere"
+    sources = ("--landing", nowhere, "--transactions", nowhere, "--user-responses", nowhere)
+    with pytest.raises(AnalysisException, match="nowhere"):
+        run("retail", *sources, "--output", output)
+    assert_same_rows(Warehouse(spark, output).run_log().read().select("status"), [("error",)])
+
+
 def test_toll_archives_are_processed_once_each(tmp_path, output):
     landing = tmp_path / "landing"
     for day, line in (("mon", b"a"), ("tue", b"b")):

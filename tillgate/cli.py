@@ -14,8 +14,9 @@ from tillgate.jobs import JOBS
 from tillgate.plans.master.changes import SHEET_ROW, initial_rows, read_sheet_rows
 from tillgate.plans.master.files import WorkbookError
 from tillgate.plans.retail.database import DatabaseWarehouse, RetailDatabase
-from tillgate.plans.retail.loads import RetailSources, load_landed
+from tillgate.plans.retail.loads import RetailSources, failure_recorded, load_landed
 from tillgate.plans.retail.lookups import Lookups
+from tillgate.plans.retail.run_log import RunReport
 from tillgate.plans.retail.warehouse import Warehouse
 from tillgate.plans.toll.consolidation import transform_text_files
 from tillgate.plans.toll.daily import TollStore
@@ -86,16 +87,17 @@ def load_retail(options: argparse.Namespace) -> None:
     """Run the scheduled retail load: the history until that has succeeded, then the day."""
     spark = build_session()
     if options.database:
-        warehouse = DatabaseWarehouse(spark, _database(options.database, options), options.output)
+        warehouse = DatabaseWarehouse(spark, _database(options.database), options.output)
     else:
         warehouse = Warehouse(spark, options.output)
-    mode = warehouse.run_log().next_mode()
-    sources = RetailSources(
-        _transactions(spark, options, mode),
-        landed_files(spark, options.landing),
-        _user_responses(spark, options),
-    )
-    print(load_landed(sources, warehouse, options.run_date, mode=mode).message)
+    run = RunReport(dt.datetime.now(), options.run_date, warehouse.run_log().next_mode())
+    with failure_recorded(warehouse, run):
+        sources = RetailSources(
+            _transactions(spark, options.transactions, run),
+            landed_files(spark, options.landing),
+            _user_responses(spark, options),
+        )
+    print(load_landed(sources, warehouse, run.run_date, run.run_time, run.mode).message)
 
 
 def load_toll_archives(options: argparse.Namespace) -> None:
@@ -130,16 +132,15 @@ def run_stream(options: argparse.Namespace) -> None:
     job.start(arrivals, every=options.every).awaitTermination()
 
 
-def _transactions(spark: SparkSession, options: argparse.Namespace, mode: str) -> DataFrame:
-    if not options.transactions.startswith("jdbc:"):
-        return spark.read.schema(TRANSACTION).parquet(options.transactions)
-    source = _database(options.transactions, options)
-    return materialize(source.read_due(spark, mode, options.run_date))
+def _transactions(spark: SparkSession, location: str, run: RunReport) -> DataFrame:
+    if location.startswith("jdbc:"):
+        return materialize(_database(location).read_due(spark, run.mode, run.run_date))
+    return spark.read.schema(TRANSACTION).parquet(location)
 
 
-def _database(url: str, options: argparse.Namespace) -> RetailDatabase:
+def _database(url: str) -> RetailDatabase:
     login = {key: os.environ[name] for key, name in _LOGIN_VARIABLES.items() if name in os.environ}
-    return RetailDatabase(Database(url, login), split_source_on=options.split_on)
+    return RetailDatabase(Database(url, login))
 
 
 def _user_responses(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -177,7 +178,6 @@ def _build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--run-date", **date, default=dt.date.today(), help="default: today")
     sub.add_argument("--transactions", required=True, help="Parquet path or JDBC address")
     sub.add_argument("--database", help="JDBC address that receives staging, fact and mart")
-    sub.add_argument("--split-on", default="received_at", help="column that divides a JDBC read")
     users = sub.add_mutually_exclusive_group(required=True)
     users.add_argument("--user-responses", help="Parquet path of saved user service answers")
     users.add_argument("--user-url", help="user service address; may hold {offset} and {limit}")

@@ -52,6 +52,11 @@ def lower_ascii(text: Column) -> Column:
     )
 
 
+def unescape_path(path: Column) -> Column:
+    """Decode the percent escapes in a file path. Unlike in a web form, "+" stands for itself."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def split_fields(line: Column, delimiter: str) -> Column:
     """All fields of ``line``, empty ones included. Quotes do not protect a delimiter."""
     return F.split(line, re.escape(delimiter), -1)

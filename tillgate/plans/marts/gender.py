@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillgate.functions.prices import revenue
+from tillgate.operators.joins import join_null_safe
 from tillgate.schemas import DOUBLE, TEXT, columns
 from tillgate.sinks.atomic import AtomicTable, Load
 from tillgate.sinks.output import OutputFolder
@@ -49,6 +50,18 @@ class GenderMart:
         )
         return self._table.replace(totals, self._latest)
 
+    def with_fact_counts(self) -> DataFrame:
+        """For reconciling: each gender's fact rows, those without a number, and its mart total."""
+        counts = (
+            self._fact.read()
+            .groupBy("gender")
+            .agg(
+                F.count("*").alias("fact_rows"),
+                F.count_if(F.col("invoice_no").isNull()).alias("keyless_rows"),
+            )
+        )
+        return join_null_safe(counts, self.read(), ["gender"])
+
     @property
     def _latest(self) -> Load:
         return Load("fact", self._fact.version)

@@ -1,6 +1,7 @@
 """Master data as it lands: a workbook of three sheets and an XML list of genders."""
 
 import datetime as dt
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,8 @@ DAILY_WORKBOOK = "daily/%s/Master_Data.xlsx"
 _SHEET_PREFIX = "master_"
 _HEADER_ROW = 2
 
+_log = logging.getLogger(__name__)
+
 
 class WorkbookError(RuntimeError):
     """A workbook that a load needs is missing, unreadable or lacks one of its sheets."""
@@ -35,17 +38,24 @@ class LandedMasters:
     """The initial master files and the workbooks of ``days``, decoded once for a load."""
 
     def __init__(self, files: DataFrame, days: Sequence[dt.date] = ()):
-        path = F.col("path")
         workbooks = [INITIAL_WORKBOOK, *(DAILY_WORKBOOK % day for day in days)]
-        sheets = decode_workbooks(files.where(path.isin(workbooks)))
-        genders = decode_genders(files.where(path == INITIAL_GENDERS))
+        sheets = decode_workbooks(files.where(F.col("path").isin(workbooks)))
+        genders = decode_genders(files.where(F.col("path") == INITIAL_GENDERS))
         self._rows = materialize(sheets.unionByName(genders, allowMissingColumns=True))
 
-        verdicts = self._rows.where(F.col("sheet_name").isNotNull() & F.col("row_no").isNull())
-        found = verdicts.select("path", "problem").collect()
-        self._faults = dict.fromkeys(set(workbooks) - {row.path for row in found}, "missing file")
+        # One row per sheet and one for the gender list, however long the lists are.
+        verdicts = self._rows.where("(row_no IS NULL AND position IS NULL) OR position = 1")
+        found = set(verdicts.select("path", "problem").collect())
+        landed = {path for path, _ in found}
+        self._faults = dict.fromkeys(set(workbooks) - landed, "missing file")
         self._faults.update(row for row in found if row.problem in (UNREADABLE, ABSENT_SHEET))
 
+        if INITIAL_GENDERS not in landed:
+            found.add((INITIAL_GENDERS, "missing or without entries"))
+        for path, problem in found:
+            if problem and path not in self._faults:
+                _log.warning("%s: %s; rows will load without those labels", path, problem)
+
     def fault(self, day: dt.date | None = None) -> WorkbookError | None:
         """Why the load of ``day`` cannot run (the initial workbook first), or None if it can."""
         for path in (INITIAL_WORKBOOK, DAILY_WORKBOOK % day if day else None):

@@ -1,7 +1,8 @@
 """The first load, the daily load and the scheduled entry point that chooses between them."""
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,17 @@ def due_transactions(transactions: DataFrame, mode: str, run_date: dt.date) -> D
     return transactions.where({INITIAL: date < run_date, DAILY: date == run_date}[mode])
 
 
+@contextmanager
+def failure_recorded(warehouse: LoadTarget, run: RunReport) -> Iterator[None]:
+    """Leave an error report for ``run`` if the block fails, and let the error pass."""
+    try:
+        yield
+    except Exception as error:
+        path = error.path if isinstance(error, WorkbookError) else None
+        warehouse.run_log().record([replace(run, error=str(error), failed_path=path)])
+        raise
+
+
 def with_day_applied(
     lookups: Lookups, sheet_rows: DataFrame, warehouse: LoadTarget, run: RunReport
 ) -> Lookups:
@@ -76,7 +88,7 @@ def run_load(
     mode = mode or warehouse.run_log().next_mode()
     run = RunReport(run_time or dt.datetime.now(), run_date, mode)
     due = due_transactions(transactions, mode, run_date)
-    try:
+    with failure_recorded(warehouse, run):
         staged = warehouse.stage(due, lookups_for(run), run.name)
         appended = warehouse.append_unseen(staged)
         staged_rows, appended_rows, fact_rows, total = concurrently(
@@ -86,10 +98,6 @@ def run_load(
             warehouse.count_fact,
             lambda: warehouse.rebuild_mart().agg(F.sum("total_transactions")).first()[0],
         )
-    except Exception as error:
-        path = error.path if isinstance(error, WorkbookError) else None
-        warehouse.run_log().record([replace(run, error=str(error), failed_path=path)])
-        raise
     report = RunReport(run.run_time, run_date, mode, staged_rows, appended_rows, fact_rows, total)
     warehouse.run_log().record([report])
     return report

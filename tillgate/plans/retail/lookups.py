@@ -54,8 +54,8 @@ class Lookups:
 
     @classmethod
     def from_files(cls, masters: LandedMasters, responses: DataFrame) -> "Lookups":
-        users = usable_users(user_elements(responses))
-        return cls.initial(users, masters.genders(), masters.sheet_rows())
+        users = usable_users(user_elements(responses)).select("id", "first_name", "last_name")
+        return cls.initial(measured(users), masters.genders(), masters.sheet_rows())
 
     def updated(self, accepted: DataFrame) -> "Lookups":
         """With one day's accepted changes upserted into the sheets."""

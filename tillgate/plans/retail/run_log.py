@@ -93,4 +93,4 @@ class RunLog:
             }
             for run_no, report in enumerate(reports, start=runs_before + 1)
         ]
-        return self._table.append(literal_rows(self._table.spark, rows, _REPORT).coalesce(1), load)
+        return self._table.append(literal_rows(self._table.spark, rows, _REPORT), load)

@@ -46,10 +46,8 @@ def publish(lines: DataFrame, folder: OutputFolder, name: str) -> DataFrame:
 
 def read_delivery_folders(spark: SparkSession, landing: str) -> DataFrame:
     """Toll lines from the files ``<landing>/<delivery_id>/<file_name>``, the id being text."""
-    names = F.split("path", "/")
-    folder, file = (
-        F.url_decode(F.replace(F.element_at(names, n), F.lit("+"), F.lit("%2B"))) for n in (-2, -1)
-    )
+    file = F.substring_index("path", "/", -1)
+    folder = F.substring_index(F.substring_index("path", "/", -2), "/", 1)
     pattern = "{" + ",".join(layout.FILE_NAMES) + "}"
     return read_numbered_lines(spark, landing, pattern).select(
         folder.alias("delivery_id"), file.alias("file_name"), "line_no", "line"

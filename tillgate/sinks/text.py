@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+from tillgate.functions.text import unescape_path
 from tillgate.schemas import LONG, TEXT, columns
 from tillgate.session import batched_listing, shuffle_partitions
 from tillgate.sinks.output import NO_CHECKSUM_FILES
@@ -70,7 +71,7 @@ def digest_lines(spark: SparkSession, paths: list[str], group: StructField) -> D
         files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
     layout = r"=([^/]*)/part-([0-9]+)-[^/]*c([0-9]+)\.txt\z"
     escaped_key, task_no, file_no = (F.regexp_extract("path", layout, n) for n in (1, 2, 3))
-    key = F.url_decode(F.replace(escaped_key, F.lit("+"), F.lit("%2B"))).cast(group.dataType)
+    key = unescape_path(escaped_key).cast(group.dataType)
     return (
         files.select(key.alias(group.name), "path", "content")
         .repartition(group.name)

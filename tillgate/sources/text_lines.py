@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillgate.functions.text import unescape_path
 from tillgate.operators.joins import measured
 from tillgate.session import batched_listing, materialize
 
@@ -23,7 +24,7 @@ def read_numbered_lines(spark: SparkSession, folder: str, pattern: str = "*") ->
     # Both uses below must see the same counter values, so the scan is stored before they do.
     scanned = materialize(
         text.select(
-            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_path").alias("address"),
             F.col("_metadata.file_size").alias("file_size"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("counter"),
@@ -32,20 +33,21 @@ def read_numbered_lines(spark: SparkSession, folder: str, pattern: str = "*") ->
         )
     )
 
-    whole_file = Window.partitionBy("path")
+    whole_file = Window.partitionBy("address")
     lines_so_far = F.sum("lines").over(whole_file.orderBy("block"))
     # The reader drops a leading byte order mark; the bytes that no line accounts for betray it.
     had_mark = F.sum("bytes").over(whole_file) < F.col("file_size")
     blocks = (
-        scanned.groupBy("path", "file_size", "block")
+        scanned.groupBy("address", "file_size", "block")
         .agg(
             F.count("*").alias("lines"),
             F.sum("line_size").alias("bytes"),
             F.max("counter").alias("last_counter"),
         )
         .select(
-            "path",
+            "address",
             "block",
+            unescape_path(F.col("address")).alias("path"),
             (lines_so_far - F.col("last_counter")).alias("shift"),
             had_mark.alias("had_mark"),
         )
@@ -55,6 +57,6 @@ def read_numbered_lines(spark: SparkSession, folder: str, pattern: str = "*") ->
     line = F.when(
         F.col("had_mark") & (line_no == 1), F.concat(F.lit(_BYTE_ORDER_MARK), "line")
     ).otherwise(F.col("line"))
-    return scanned.join(measured(blocks), ["path", "block"]).select(
+    return scanned.join(measured(blocks), ["address", "block"]).select(
         "path", line_no.alias("line_no"), line.alias("line")
     )
