@@ -63,12 +63,13 @@ def test_a_source_that_cannot_be_opened_still_leaves_a_report(spark, tmp_path, o
     assert_same_rows(Warehouse(spark, output).run_log().read().select("status"), [("error",)])
 
 
-def test_toll_archives_are_processed_once_each(tmp_path, output):
+def test_an_archive_is_processed_once_and_again_when_it_is_replaced(tmp_path, output):
     landing = tmp_path / "landing"
-    for day, line in (("mon", b"a"), ("tue", b"b")):
-        land(landing / day / "delivery.tgz", builders.archive(("vehicle-data.csv", line)))
+    land(landing / "north/kept.tgz", builders.archive(("vehicle-data.csv", b"a")))
+    for line in (b"b", b"c"):
+        land(landing / "daily.tgz", builders.archive(("vehicle-data.csv", line)))
         assert run("toll-archives", "--landing", landing, "--output", output, "--retries", 0) == 0
-    assert stored_text(output) == {"mon%2Fdelivery.tgz": b"A,,\n", "tue%2Fdelivery.tgz": b"B,,\n"}
+    assert sorted(stored_text(output).values()) == [b"A,,\n", b"B,,\n", b"C,,\n"]
 
 
 def test_toll_files_are_consolidated(tmp_path, output):

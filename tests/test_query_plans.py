@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from tests.support.builders import july
 from tillgate.operators import new_rows
+from tillgate.operators.joins import join_lookup
 from tillgate.plans.marts.gender import revenue_by_gender
 from tillgate.plans.marts.revenue import top_customers
 from tillgate.plans.retail.loads import due_transactions
@@ -54,6 +55,16 @@ def test_only_the_lookup_that_is_too_large_is_salted(spark, sample_dir, table):
     assert ["user_id" in keys and "_salt" in keys for keys in shuffle_keys(plan)] == [True, True]
 
 
+@pytest.mark.usefixtures("nothing_fits_broadcast")
+def test_a_mass_of_exact_copies_is_split_at_run_time(spark, configure):
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 1000)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1000)
+    rows = spark.range(500_000, numPartitions=4).selectExpr("if(id < 100, id, 7) AS id")
+    counted = join_lookup(rows, spark.range(50), ["id"], "left_anti").groupBy().count()
+    assert counted.collect() == [(50,)]
+    assert "skew=true" in plan_of(counted)
+
+
 def test_a_large_fact_is_narrowed_to_the_incoming_keys_before_any_shuffle(spark, monkeypatch):
     monkeypatch.setattr(new_rows, "measured", lambda rows: rows)
     fact, incoming = (spark.range(size).selectExpr("string(id) AS k") for size in (10**10, 10))

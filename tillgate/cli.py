@@ -19,7 +19,7 @@ from tillgate.plans.retail.lookups import Lookups
 from tillgate.plans.retail.run_log import RunReport
 from tillgate.plans.retail.warehouse import Warehouse
 from tillgate.plans.toll.consolidation import transform_text_files
-from tillgate.plans.toll.daily import TollStore
+from tillgate.plans.toll.daily import TollStore, landed_archives
 from tillgate.schemas import FACT, INPUT_TABLES, TEXT, TRANSACTION
 from tillgate.session import build_session, materialize
 from tillgate.sinks.output import OutputFolder
@@ -103,9 +103,8 @@ def load_retail(options: argparse.Namespace) -> None:
 def load_toll_archives(options: argparse.Namespace) -> None:
     """Run the toll job on those .tgz archives of a folder that it has not processed yet."""
     spark = build_session()
-    archives = landed_files(spark, options.landing, "*.{tgz,tar.gz}")
-    store = TollStore(spark, options.output, id_type=TEXT)
-    entries = store.process_new(archives.withColumnRenamed("path", "archive_id"), options.retries)
+    archives = landed_archives(spark, options.landing)
+    entries = TollStore(spark, options.output, id_type=TEXT).process_new(archives, options.retries)
     entries.groupBy("status").count().show()
 
 

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tillgate.plans.audits import arrivals, funnel, invoices, labels, lookup_ids
+from tillgate.plans.audits import arrivals, funnel, invoices, labels, lookup_ids, prices
 from tillgate.plans.estimates import fact, source
 from tillgate.plans.marts import refresh, revenue
 from tillgate.plans.master import changes, files, users
@@ -40,6 +40,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         changes.master_cumulative_upsert,
         changes.master_label_history,
         changes.master_change_report,
+        changes.audit_stale_labels,
         refresh.retail_gender_mart,
         refresh.retail_mart_preview,
         refresh.mart_incremental_refresh,
@@ -58,6 +59,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         lookup_ids.audit_unmatched_ids,
         labels.audit_label_drift,
         labels.recode_label_variants,
+        prices.propose_price_repairs,
         funnel.retail_load_funnel,
         archives.toll_archive_etl,
         archives.toll_unpack_archives,
@@ -74,6 +76,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         records.toll_typed_records,
         records.toll_plaza_hourly_traffic,
         records.toll_payment_mix,
+        records.toll_repeated_passages,
         source.approx_source_profile,
         source.approx_hot_keys,
         fact.approx_distinct_customers,

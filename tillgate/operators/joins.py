@@ -15,7 +15,10 @@ _MIN_SALTS = 64
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join on equally named ``keys``, null matching null. The keys are those of ``left``."""
+    """Join on equally named ``keys``, null matching null. The keys are those of ``left``.
+
+    For sides that are aggregated by these keys. If a key may be hot, use ``join_lookup``.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
@@ -33,7 +36,8 @@ def join_lookup(
 
     Spark broadcasts a lookup that passes the session's size check, so ``rows`` is not shuffled at
     all. Otherwise one pass over the keys finds the hot ones. Their rows are salted across all
-    partitions and only their lookup rows are replicated.
+    partitions and only their lookup rows are replicated. Exact copies of a row share a salt; if
+    they overfill a partition, adaptive execution splits it.
 
     Args:
         how: "left", "inner", "left_semi" or "left_anti".

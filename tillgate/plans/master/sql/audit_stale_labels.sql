@@ -1,0 +1,12 @@
+WITH history AS ({{master_label_history}})
+SELECT t.dimension, t.id,
+       coalesce(c.label, i.label) AS loaded_label, v.label AS valid_label, count(*) AS transactions,
+       min(t.invoice_date) AS first_date, max(t.invoice_date) AS last_date
+FROM ({{transaction_ids}}) t
+JOIN history v ON v.dimension = t.dimension AND v.id = t.id
+              AND t.invoice_date >= v.valid_from AND coalesce(t.invoice_date < v.valid_to, true)
+LEFT JOIN (FROM history WHERE valid_from IS NULL) i ON i.dimension = t.dimension AND i.id = t.id
+LEFT JOIN ({{accepted_changes}}) c
+       ON c.dimension = t.dimension AND c.id = t.id AND c.change_date = t.invoice_date
+WHERE coalesce(c.label, i.label) IS DISTINCT FROM v.label
+GROUP BY ALL

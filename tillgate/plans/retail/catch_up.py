@@ -75,20 +75,10 @@ def catch_up(
 
     fact_rows, reports = final_rows - sum(appended_on.values()), []
     for day in days:
-        fact_rows += appended_on.get(day, 0)
-        fault = faults.get(day)
-        reports.append(
-            RunReport(
-                run_time,
-                day,
-                DAILY,
-                staged_rows=staged_on.get(day, 0),
-                row_processed=appended_on.get(day, 0),
-                fact_rows=fact_rows,
-                error=fault and str(fault),
-                failed_path=fault and fault.path,
-            )
-        )
+        new_rows = appended_on.get(day, 0)
+        fact_rows += new_rows
+        report = RunReport(run_time, day, DAILY, staged_on.get(day, 0), new_rows, fact_rows)
+        reports.append(report.failed(faults[day]) if day in faults else report)
     return CaughtUp(appended, warehouse.run_log().record(reports))
 
 

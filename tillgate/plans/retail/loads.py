@@ -3,14 +3,14 @@
 import datetime as dt
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillgate.plans import FIRST_RUN_DATE
 from tillgate.plans.master.changes import daily_changes
-from tillgate.plans.master.files import LandedMasters, WorkbookError
+from tillgate.plans.master.files import LandedMasters
 from tillgate.plans.retail.lookups import Lookups
 from tillgate.plans.retail.run_log import DAILY, INITIAL, RunReport
 from tillgate.plans.retail.warehouse import LoadTarget, Warehouse
@@ -50,8 +50,7 @@ def failure_recorded(warehouse: LoadTarget, run: RunReport) -> Iterator[None]:
     try:
         yield
     except Exception as error:
-        path = error.path if isinstance(error, WorkbookError) else None
-        warehouse.run_log().record([replace(run, error=str(error), failed_path=path)])
+        warehouse.run_log().record([run.failed(error)])
         raise
 
 

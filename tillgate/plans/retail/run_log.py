@@ -2,10 +2,11 @@
 
 import datetime as dt
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
 
+from tillgate.plans.master.files import WorkbookError
 from tillgate.schemas import DATE, DOUBLE, INT, LONG, TEXT, columns
 from tillgate.sinks.atomic import Load
 from tillgate.sinks.output import OutputFolder
@@ -48,6 +49,11 @@ class RunReport:
     error: str | None = None
     failed_path: str | None = None
 
+    def failed(self, error: Exception) -> "RunReport":
+        """This report, turned into that of a run that ``error`` stopped."""
+        path = error.path if isinstance(error, WorkbookError) else None
+        return replace(self, error=str(error), failed_path=path)
+
     @property
     def name(self) -> str:
         """The same for all runs that read the same transactions."""

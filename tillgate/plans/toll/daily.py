@@ -13,6 +13,7 @@ from tillgate.schemas import INT, LONG, TEXT, columns
 from tillgate.sinks.atomic import AtomicTable
 from tillgate.sinks.output import OutputFolder
 from tillgate.sinks.text import digest_lines, write_lines
+from tillgate.sources.landing import landed_files
 from tillgate.sources.tables import literal_rows
 
 _RETRY_DELAY_SECONDS = 5 * 60
@@ -20,6 +21,15 @@ _EMPTY_OUTPUT = {"line_count": 0, "size_bytes": 0, "sha256": hashlib.sha256().he
 _FAILED_ATTEMPT = columns(run_no=INT, attempt=INT, error=TEXT)
 
 
+def landed_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The archives below ``folder``, with a text ``archive_id`` made of path and modification time.
+
+    So an archive that is replaced every day under the same name is new every day.
+    """
+    archive_id = F.concat_ws("-", "path", F.unix_millis("modified_at")).alias("archive_id")
+    return landed_files(spark, folder, "*.{tgz,tar.gz}").select(archive_id, "content")
+
+
 class TollStore:
     """Text output by run and archive, with a ledger of the archives that have been dealt with.
 

@@ -55,6 +55,22 @@ def hourly_traffic(records: DataFrame) -> DataFrame:
     )
 
 
+def repeated_passages(records: DataFrame) -> DataFrame:
+    """The passages (plaza, vehicle and time) recorded more than once, and the copy to keep."""
+    passage = ["plaza_id", "vehicle_no", "passed_at"]
+    return (
+        records.dropna(subset=passage)
+        .groupBy(*passage)
+        .agg(
+            F.count("*").alias("copies"),
+            (F.min("delivery_id") < F.max("delivery_id")).alias("across_deliveries"),
+            F.min(F.struct("delivery_id", "line_no")).alias("first"),
+        )
+        .where(F.col("copies") > 1)
+        .select(*passage, "copies", "across_deliveries", "first.*")
+    )
+
+
 def count_payments(final_lines: DataFrame) -> DataFrame:
     """Passages per ``plaza`` and ``payment_code``. Lines without nine fields count under nulls."""
     fields = F.col("fields")
@@ -92,6 +108,11 @@ def toll_plaza_hourly_traffic(
     return OutputFolder(spark, output).replace("marts/plaza_hourly_traffic", mart)
 
 
+def toll_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find passages that would be billed twice, within one delivery or across several."""
+    return repeated_passages(typed_records(read_table(spark, data_dir, "toll_lines")))
+
+
 def toll_payment_mix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild the mart of each plaza's passages by payment code from packed archives."""
     folder = OutputFolder(spark, output)
