@@ -12,7 +12,7 @@ from tillgate.schemas import INPUT_TABLES
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies: a Parquet file, or a folder of them."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+    return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
