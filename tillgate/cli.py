@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillgate.jobs import JOBS
+from tillgate.plans import FIRST_RUN_DATE
 from tillgate.plans.master.changes import SHEET_ROW, initial_rows, read_sheet_rows
 from tillgate.plans.master.files import WorkbookError
 from tillgate.plans.retail.database import DatabaseWarehouse, RetailDatabase
@@ -170,7 +171,7 @@ def _build_parser() -> argparse.ArgumentParser:
     sub = command("run", run_job)
     sub.add_argument("job", choices=JOBS, metavar="JOB")
     sub.add_argument("--tables", required=True, help="folder that holds the input tables")
-    sub.add_argument("--run-date", **date)
+    sub.add_argument("--run-date", **date, help=f"default: {FIRST_RUN_DATE}")
     sub.add_argument("--last-date", **date, help="end of the range that starts at --run-date")
 
     sub = command("retail", load_retail, landing="initial/ and daily/ with the master files")

@@ -27,7 +27,7 @@ def fit_centres(
     if points.isEmpty():
         return []
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(points)
-    found = KMeans(k=k, seed=seed, tol=1e-3).fit(vectors).clusterCenters()
+    found = KMeans(k=k, seed=seed, tol=1e-3, maxIter=_MAX_PASSES).fit(vectors).clusterCenters()
     centres = sorted({tuple(centre.round(_DIGITS + 2).tolist()) for centre in found})
 
     for _ in range(_MAX_PASSES):

@@ -53,6 +53,7 @@ def invoice_conflicts(transactions: DataFrame) -> DataFrame:
         .drop("varies")
     )
     counts = (F.count_distinct(F.struct(trait)).alias(name) for trait, name in _SALE_TRAITS.items())
+    # The time tells the lines of one huge sale apart, so that a salt can spread them.
     rows = transactions.select("invoice_no", *_SALE_TRAITS, "received_at")
     return (
         join_lookup(rows, measured(conflicting), ["invoice_no"], "left_semi")

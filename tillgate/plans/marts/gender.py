@@ -5,35 +5,47 @@ from pyspark.sql import functions as F
 
 from tillgate.functions.prices import revenue
 from tillgate.operators.joins import join_null_safe
-from tillgate.schemas import DOUBLE, TEXT, columns
+from tillgate.schemas import DOUBLE, LONG, TEXT, columns
 from tillgate.sinks.atomic import AtomicTable, Load
 from tillgate.sinks.output import OutputFolder
 
-_MART = columns(gender=TEXT, total_transactions=DOUBLE)
+_TOTALS = columns(gender=TEXT, total_transactions=DOUBLE, fact_rows=LONG)
+
+
+def gender_totals(fact: DataFrame) -> DataFrame:
+    """Revenue and rows per gender label as stored in the fact; null is a label of its own."""
+    return fact.groupBy("gender").agg(
+        revenue().alias("total_transactions"), F.count("*").alias("fact_rows")
+    )
 
 
 def revenue_by_gender(fact: DataFrame) -> DataFrame:
-    """Revenue per gender label as stored in the fact; null is a label of its own."""
-    return fact.groupBy("gender").agg(revenue().alias("total_transactions"))
+    """The mart's rows: ``gender`` and ``total_transactions``."""
+    return gender_totals(fact).drop("fact_rows")
 
 
 class GenderMart:
     """The stored mart. It remembers which version of ``fact``, and so which loads, it includes."""
 
     def __init__(self, folder: OutputFolder, fact: AtomicTable):
-        self._table = folder.atomic("marts/revenue_by_gender", _MART)
+        self._table = folder.atomic("marts/revenue_by_gender", _TOTALS)
         self._fact = fact
 
     def read(self) -> DataFrame:
+        return self.totals().drop("fact_rows")
+
+    def totals(self) -> DataFrame:
+        """The mart with the ``fact_rows`` behind each total, which spare reports a count."""
         return self._table.read()
 
     def rebuild(self) -> DataFrame:
         """Replace the mart by the totals of the whole fact, even if it is up to date."""
         load = None if self._table.includes(self._latest) else self._latest
-        return self._table.replace(revenue_by_gender(self._fact.read()), load)
+        self._table.replace(gender_totals(self._fact.read()), load)
+        return self.read()
 
     def refresh(self) -> DataFrame:
-        """Add the loads that the mart lacks, reading only their rows.
+        """Replace the mart by one that includes the loads it lacks, reading only their rows.
 
         No load counts twice, and none is missed if a run died between its append and this step.
         A new mart, or one whose fact has been rewritten, is rebuilt instead.
@@ -42,13 +54,10 @@ class GenderMart:
         new_rows = None if included is None else self._fact.appended_since(included)
         if new_rows is None:
             return self.rebuild()
-        totals = (
-            self.read()
-            .unionByName(revenue_by_gender(new_rows))
-            .groupBy("gender")
-            .agg(F.sum("total_transactions").alias("total_transactions"))
-        )
-        return self._table.replace(totals, self._latest)
+        sums = (F.sum(name).alias(name) for name in ("total_transactions", "fact_rows"))
+        totals = self.totals().unionByName(gender_totals(new_rows)).groupBy("gender").agg(*sums)
+        self._table.replace(totals, self._latest)
+        return self.read()
 
     def with_fact_counts(self) -> DataFrame:
         """For reconciling: each gender's fact rows, those without a number, and its mart total."""

@@ -16,7 +16,7 @@ from tillgate.operators.new_rows import first_turn_rows
 from tillgate.plans import FIRST_RUN_DATE
 from tillgate.plans.master.changes import daily_changes, read_sheet_rows
 from tillgate.plans.master.files import LandedMasters, WorkbookError
-from tillgate.plans.retail.loads import RetailSources
+from tillgate.plans.retail.loads import RetailSources, close_books
 from tillgate.plans.retail.lookups import Lookups
 from tillgate.plans.retail.run_log import DAILY, RunReport
 from tillgate.plans.retail.warehouse import LoadTarget, Warehouse
@@ -65,12 +65,11 @@ def catch_up(
             lambda: warehouse.quarantine("rejected_changes", run, rejected),
         )
         appended = warehouse.append_unseen(first_turn_rows(staged, "invoice_no", "invoice_date"))
-    staged_on, appended_on, final_rows, _ = concurrently(
+    staged_on, appended_on, (final_rows, _) = concurrently(
         warehouse.spark,
         lambda: _rows_per_day(staged),
         lambda: _rows_per_day(appended),
-        warehouse.count_fact,
-        warehouse.rebuild_mart,
+        lambda: close_books(warehouse),
     )
 
     fact_rows, reports = final_rows - sum(appended_on.values()), []

@@ -67,6 +67,12 @@ def with_day_applied(
     return updated
 
 
+def close_books(warehouse: LoadTarget) -> tuple[int, float | None]:
+    """Bring the mart up to date, and return the fact's number of rows and its total revenue."""
+    rows, total = warehouse.replace_mart().groupBy().sum("fact_rows", "total_transactions").first()
+    return rows or 0, total
+
+
 def run_load(
     transactions: DataFrame,
     lookups_for: Callable[[RunReport], Lookups],
@@ -75,7 +81,7 @@ def run_load(
     run_time: dt.datetime | None = None,
     mode: str | None = None,
 ) -> RunReport:
-    """Stage the due transactions, append the unseen invoices, rebuild the mart and report.
+    """Stage the due transactions, append the unseen invoices, replace the mart and report.
 
     Success is recorded last, so a run that stops anywhere can simply be started again. A failure
     is recorded too, and then raised.
@@ -90,12 +96,8 @@ def run_load(
     with failure_recorded(warehouse, run):
         staged = warehouse.stage(due, lookups_for(run), run.name)
         appended = warehouse.append_unseen(staged)
-        staged_rows, appended_rows, fact_rows, total = concurrently(
-            warehouse.spark,
-            staged.count,
-            appended.count,
-            warehouse.count_fact,
-            lambda: warehouse.rebuild_mart().agg(F.sum("total_transactions")).first()[0],
+        staged_rows, appended_rows, (fact_rows, total) = concurrently(
+            warehouse.spark, staged.count, appended.count, lambda: close_books(warehouse)
         )
     report = RunReport(run.run_time, run_date, mode, staged_rows, appended_rows, fact_rows, total)
     warehouse.run_log().record([report])

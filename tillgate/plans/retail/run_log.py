@@ -75,7 +75,7 @@ class RunLog:
     """The stored reports of a warehouse, numbered from 1 in the order of their runs."""
 
     def __init__(self, folder: OutputFolder):
-        self._table = folder.atomic("run_log", _REPORT)
+        self._table = folder.log("run_log", _REPORT)
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -52,12 +52,8 @@ class LoadTarget(ABC):
         """Append, all or nothing, the staged rows whose invoice the fact lacks. Returns them."""
 
     @abstractmethod
-    def count_fact(self) -> int:
-        """The number of rows in the fact."""
-
-    @abstractmethod
-    def rebuild_mart(self) -> DataFrame:
-        """Replace the revenue-by-gender mart by the totals of the whole fact, and return it."""
+    def replace_mart(self) -> DataFrame:
+        """Make the revenue-by-gender mart match the fact. Returns the ``gender_totals``."""
 
 
 class Warehouse(LoadTarget):
@@ -83,8 +79,7 @@ class Warehouse(LoadTarget):
             return fact.rows_of(load)
         return fact.append(unseen_rows(as_fact_rows(staged), fact.read(), "invoice_no"), load)
 
-    def count_fact(self) -> int:
-        return self.fact().read().count()
-
-    def rebuild_mart(self) -> DataFrame:
-        return self.mart().rebuild()
+    def replace_mart(self) -> DataFrame:
+        mart = self.mart()
+        mart.refresh()
+        return mart.totals()

@@ -45,7 +45,7 @@ class TollStore:
         return self.folder.atomic("ledger", self._entry)
 
     def failed_attempts(self) -> AtomicTable:
-        return self.folder.atomic("reports/failed_attempts", _FAILED_ATTEMPT)
+        return self.folder.log("reports/failed_attempts", _FAILED_ATTEMPT)
 
     def run_path(self, run_no: int) -> str:
         return self.folder.path(f"text/run={run_no}")

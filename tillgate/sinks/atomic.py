@@ -131,3 +131,14 @@ class AtomicTable:
         self._replaced_in: int = state.get("replaced_in", 0)
         self._parts = [_Part(*part) for part in state.get("parts", [])]
         self._loads: dict[str, int] = state.get("loads", {})
+
+
+class AtomicLog(AtomicTable):
+    """A small table that grows by a few rows at a time, and now and then merges its folders."""
+
+    max_folders = 30
+
+    def append(self, rows: DataFrame, load: Load | None = None) -> DataFrame:
+        if len(self.folders()) >= self.max_folders and not self.includes(load):
+            self.replace(self.read().hint("rebalance"))
+        return super().append(rows, load)

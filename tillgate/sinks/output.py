@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillgate.session import batched_listing, fresh_folder, shuffle_partitions
-from tillgate.sinks.atomic import AtomicTable
+from tillgate.sinks.atomic import AtomicLog, AtomicTable
 
 # For output of many small files. On a mounted disk, Hadoop's hidden checksum files double them.
 NO_CHECKSUM_FILES = {
@@ -31,6 +31,10 @@ class OutputFolder:
         """Open the latest version of an all-or-nothing table."""
         return AtomicTable(self.spark, self.path(name), schema)
 
+    def log(self, name: str, schema: StructType) -> AtomicLog:
+        """Open an all-or-nothing table of reports that every run adds to."""
+        return AtomicLog(self.spark, self.path(name), schema)
+
     def replace(self, name: str, rows: DataFrame, **options: str) -> DataFrame:
         """Make ``rows`` the whole of a plain Parquet table, and return them as stored."""
         rows.write.mode("overwrite").options(**options).parquet(self.path(name))

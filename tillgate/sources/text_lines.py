@@ -57,6 +57,7 @@ def read_numbered_lines(spark: SparkSession, folder: str, pattern: str = "*") ->
     line = F.when(
         F.col("had_mark") & (line_no == 1), F.concat(F.lit(_BYTE_ORDER_MARK), "line")
     ).otherwise(F.col("line"))
-    return scanned.join(measured(blocks), ["address", "block"]).select(
+    # Every line has its block. A left join makes sure that the lines are never the broadcast side.
+    return scanned.join(measured(blocks), ["address", "block"], "left").select(
         "path", line_no.alias("line_no"), line.alias("line")
     )

@@ -30,4 +30,4 @@ class MasterUpsert(StreamJob):
         return changes.open_stored_lookups(self.folder, self._initial).read()
 
     def rejected_changes(self) -> AtomicTable:
-        return self.folder.atomic("reports/rejected_changes_by_batch", changes.SHEET_ROW)
+        return self.folder.log("reports/rejected_changes_by_batch", changes.SHEET_ROW)

@@ -61,7 +61,7 @@ class RetailLoad(StreamJob):
         return self.warehouse.fact().read()
 
     def batch_reports(self) -> AtomicTable:
-        return self.folder.atomic("reports/batches", columns(batch_no=LONG, new_rows=LONG))
+        return self.folder.log("reports/batches", columns(batch_no=LONG, new_rows=LONG))
 
 
 class DistinctTransactions(StatefulJob):

@@ -33,7 +33,7 @@ class TollArchives(StreamJob):
         return self._lines().read()
 
     def problems(self) -> AtomicTable:
-        return self.folder.atomic("reports/archive_problems_by_batch", _ARCHIVE_PROBLEM)
+        return self.folder.log("reports/archive_problems_by_batch", _ARCHIVE_PROBLEM)
 
     def _lines(self) -> AtomicTable:
         return self.folder.atomic("archive_lines", _ARCHIVE_LINE)
