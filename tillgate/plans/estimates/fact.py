@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillgate.functions.prices import line_amount
+from tillgate.functions.sketches import estimate_distinct
 from tillgate.operators.bloom import build_bloom_table, probe_bloom_table
 from tillgate.session import in_one_wave
 from tillgate.sinks.output import OutputFolder
@@ -33,7 +34,7 @@ def estimate_customers(sketches: DataFrame) -> DataFrame:
     mall, month = F.col("shopping_mall_id"), F.col("month")
     return sketches.groupingSets([[mall, month], [mall]], mall, month).agg(
         F.sum("row_count").alias("row_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("customers"),
+        estimate_distinct(F.hll_union_agg("sketch")).alias("customers"),
     )
 
 

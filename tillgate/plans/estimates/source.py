@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillgate.functions.sketches import estimate_distinct
 from tillgate.operators.reshape import stacked
 from tillgate.schemas import DIMENSIONS, SALE_COLUMNS
 from tillgate.session import in_one_wave
@@ -20,7 +21,7 @@ def profile(rows: DataFrame) -> DataFrame:
     def distinct_values(name: str) -> Column:
         # Hashed first, because the sketch takes no dates and would ignore the empty string.
         hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
-        return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _REGISTER_BITS))
+        return estimate_distinct(F.hll_sketch_agg(hashed, _REGISTER_BITS))
 
     figures = {
         name: {
