@@ -9,8 +9,9 @@ from tests.support.compare import assert_same_rows
 from tillgate.cli import main
 from tillgate.jobs import JOBS
 from tillgate.plans.retail.warehouse import Warehouse
-from tillgate.schemas import TRANSACTION
+from tillgate.schemas import TEXT, TRANSACTION
 from tillgate.streaming.retail import ArrivalReport
+from tillgate.streaming.toll import TollArchives
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -78,6 +79,13 @@ def test_toll_files_are_consolidated(tmp_path, output):
     assert stored_text(output) == {"mon": b",A,B,\n"}
 
 
+def test_archives_are_streamed_straight_from_their_folder(spark, tmp_path, output):
+    for name in ("a", "b"):
+        land(tmp_path / f"in/{name}.tgz", builders.archive(("vehicle-data.csv", name.encode())))
+        assert run("stream", "toll_archives", "--landing", tmp_path / "in", "--output", output) == 0
+    assert_same_rows(TollArchives(spark, output, TEXT).read().select("line"), [("A,,",), ("B,,",)])
+
+
 def test_a_stream_processes_what_has_landed_and_stops(spark, tmp_path, output):
     builders.write_parquet(tmp_path / "in/1.parquet", TRANSACTION, [sale("A")])
     assert run("stream", "arrival_report", "--landing", tmp_path / "in", "--output", output) == 0

@@ -5,7 +5,7 @@ import datetime as dt
 import inspect
 import os
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -32,15 +32,16 @@ from tillgate.streaming.job import StreamJob, read_arrivals
 
 _LOGIN_VARIABLES = {"user": "TILLGATE_DB_USER", "password": "TILLGATE_DB_PASSWORD"}
 
-_STREAMS: dict[type[StreamJob], StructType] = {
+# The streaming jobs that read Parquet files, and the schema of those files.
+_ARRIVING_ROWS: dict[type[StreamJob], StructType] = {
     retail.RetailLoad: TRANSACTION,
     retail.DistinctTransactions: TRANSACTION,
     retail.ArrivalReport: TRANSACTION,
     retail.DailyGenderMart: FACT,
     master.MasterUpsert: SHEET_ROW,
-    toll.TollArchives: INPUT_TABLES["toll_archives"],
     toll.TollLineJoin: INPUT_TABLES["toll_lines"],
 }
+_STREAMS = {kind.name: kind for kind in (*_ARRIVING_ROWS, toll.TollArchives)}
 
 
 class UsageError(ValueError):
@@ -116,22 +117,29 @@ def load_toll_files(options: argparse.Namespace) -> None:
 
 
 def run_stream(options: argparse.Namespace) -> None:
-    """Run a streaming job over Parquet files as they land."""
-    spark = build_session()
-    kind = next(kind for kind in _STREAMS if kind.name == options.job)
-    if kind in (retail.RetailLoad, master.MasterUpsert) and not options.tables:
-        raise UsageError(f"{options.job} needs --tables for its master data")
-    if kind is retail.RetailLoad:
-        warehouse = Warehouse(spark, options.output)
-        job = kind(warehouse, lambda: Lookups.from_tables(spark, options.tables))
-    elif kind is master.MasterUpsert:
-        job = kind(initial_rows(read_sheet_rows(spark, options.tables)), options.output)
+    """Run a streaming job over files as they land."""
+    spark, kind = build_session(), _STREAMS[options.job]
+    job = _stream_job(spark, kind, options)
+    if kind is toll.TollArchives:
+        arrivals = landed_archives(spark, options.landing, streaming=True)
     else:
-        job = kind(spark, options.output)
-    arrivals = read_arrivals(spark, options.landing, _STREAMS[kind])
+        arrivals = read_arrivals(spark, options.landing, _ARRIVING_ROWS[kind])
     job.start(arrivals, every=options.every).awaitTermination()
 
 
+def _stream_job(spark: SparkSession, kind: type, options: argparse.Namespace) -> StreamJob:
+    output, tables = options.output, options.tables
+    if kind in (retail.RetailLoad, master.MasterUpsert) and not tables:
+        raise UsageError(f"{options.job} needs --tables for its master data")
+    if kind is retail.RetailLoad:
+        return kind(Warehouse(spark, output), lambda: Lookups.from_tables(spark, tables))
+    if kind is master.MasterUpsert:
+        return kind(initial_rows(read_sheet_rows(spark, tables)), output)
+    if kind is toll.TollArchives:
+        return kind(spark, output, id_type=TEXT)
+    return kind(spark, output)
+
+
 def _transactions(spark: SparkSession, location: str, run: RunReport) -> DataFrame:
     if location.startswith("jdbc:"):
         return materialize(_database(location).read_due(spark, run.mode, run.run_date))
@@ -157,7 +165,7 @@ def _build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     date = {"type": dt.date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
-    def command(name: str, function, landing: str | None = None) -> argparse.ArgumentParser:
+    def command(name: str, function: Callable, landing: str = "") -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
         sub.set_defaults(command=function)
         if landing:
@@ -189,8 +197,8 @@ def _build_parser() -> argparse.ArgumentParser:
 
     command("toll-files", load_toll_files, landing="one folder per delivery")
 
-    sub = command("stream", run_stream, landing="the arriving Parquet files")
-    sub.add_argument("job", choices=[kind.name for kind in _STREAMS])
+    sub = command("stream", run_stream, landing="the arriving Parquet files or archives")
+    sub.add_argument("job", choices=_STREAMS)
     sub.add_argument("--tables", help="folder that holds the master tables")
     sub.add_argument("--every", help='such as "5 minutes"; default: process what is there and stop')
     return parser

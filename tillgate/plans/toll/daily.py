@@ -21,13 +21,14 @@ _EMPTY_OUTPUT = {"line_count": 0, "size_bytes": 0, "sha256": hashlib.sha256().he
 _FAILED_ATTEMPT = columns(run_no=INT, attempt=INT, error=TEXT)
 
 
-def landed_archives(spark: SparkSession, folder: str) -> DataFrame:
+def landed_archives(spark: SparkSession, folder: str, *, streaming: bool = False) -> DataFrame:
     """The archives below ``folder``, with a text ``archive_id`` made of path and modification time.
 
     So an archive that is replaced every day under the same name is new every day.
     """
     archive_id = F.concat_ws("-", "path", F.unix_millis("modified_at")).alias("archive_id")
-    return landed_files(spark, folder, "*.{tgz,tar.gz}").select(archive_id, "content")
+    files = landed_files(spark, folder, "*.{tgz,tar.gz}", streaming=streaming)
+    return files.select(archive_id, "content")
 
 
 class TollStore:

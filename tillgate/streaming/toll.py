@@ -1,7 +1,8 @@
 """The toll job over archives and lines as they arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tillgate.functions.text import upper_ascii
 from tillgate.plans.toll import layout
@@ -11,8 +12,6 @@ from tillgate.schemas import LONG, TEXT, TIME, columns
 from tillgate.sinks.atomic import AtomicTable, Load
 from tillgate.streaming.job import StreamJob
 
-_ARCHIVE_LINE = columns(archive_id=LONG, line_no=LONG, line=TEXT)
-_ARCHIVE_PROBLEM = columns(archive_id=LONG, status=TEXT, problem=TEXT)
 _COMPLETE_RECORD = columns(delivery_id=LONG, line_no=LONG, line=TEXT, complete_at=TIME)
 _WAITING_RECORD = columns(
     delivery_id=LONG, line_no=LONG, received_at=TIME, **dict.fromkeys(PARTS, TEXT)
@@ -24,6 +23,11 @@ class TollArchives(StreamJob):
 
     name = "toll_archives"
 
+    def __init__(self, spark: SparkSession, root: str | None = None, id_type: DataType = LONG):
+        super().__init__(spark, root)
+        self._line = columns(archive_id=id_type, line_no=LONG, line=TEXT)
+        self._problem = columns(archive_id=id_type, status=TEXT, problem=TEXT)
+
     def store(self, batch: DataFrame, load: Load) -> None:
         unpacked = stage_archives(batch, self.folder)
         self.problems().append(archive_outcomes(unpacked).dropna(subset="problem"), load)
@@ -33,10 +37,10 @@ class TollArchives(StreamJob):
         return self._lines().read()
 
     def problems(self) -> AtomicTable:
-        return self.folder.log("reports/archive_problems_by_batch", _ARCHIVE_PROBLEM)
+        return self.folder.log("reports/archive_problems_by_batch", self._problem)
 
     def _lines(self) -> AtomicTable:
-        return self.folder.atomic("archive_lines", _ARCHIVE_LINE)
+        return self.folder.atomic("archive_lines", self._line)
 
 
 class TollLineJoin(StreamJob):
