@@ -23,6 +23,10 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._hadoop.mkdirs(self._path(path))
 
+    def discard(self, path: str) -> None:
+        """Remove a file or folder that this application made."""
+        self._hadoop.delete(self._path(path), True)
+
     def discard_on_exit(self, path: str) -> None:
         """Have a folder that this application made removed when the application ends."""
         self._hadoop.deleteOnExit(self._path(path))

@@ -6,6 +6,8 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -23,6 +25,8 @@ _DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_temporary_paths: ContextVar[list[str] | None] = ContextVar("temporary_paths", default=None)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -55,15 +59,41 @@ def fresh_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a table in the shared folder that lasts as long as the session.
+    """Compute ``rows`` once, into a table in the shared folder.
 
     Unlike a cache, the table outlives lost executors, can be read column by column and tells
-    the optimizer its true size.
+    the optimizer its true size. It lasts to the end of the enclosing ``temporary_tables`` block,
+    or else as long as the session.
+    """
+    return _store(_temporary_paths.get(), rows)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that are materialized inside the block when it ends.
+
+    Yields a function like ``materialize`` for the results that must outlast the block.
     """
-    path = fresh_folder(rows.sparkSession)
+    keep = partial(_store, _temporary_paths.get())
+    paths: list[str] = []
+    outer = _temporary_paths.set(paths)
+    try:
+        yield keep
+    finally:
+        _temporary_paths.reset(outer)
+        for path in paths:
+            FileSystem(spark, path).discard(path)
+
+
+def _store(temporary_paths: list[str] | None, rows: DataFrame) -> DataFrame:
+    spark = rows.sparkSession
+    path = fresh_folder(spark)
+    if temporary_paths is not None:
+        temporary_paths.append(path)
     rows.write.parquet(path)
-    FileSystem(rows.sparkSession, path).discard_on_exit(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    if temporary_paths is None:
+        FileSystem(spark, path).discard_on_exit(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -86,7 +116,10 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     Waits for all of them, then returns their results or raises the first one's error.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [action.result() for action in running]
 
 
