@@ -45,9 +45,14 @@ def annotate(
 def pieces(
     batches: Iterable[pa.RecordBatch], text_col: str, piece_bytes: int = PIECE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into pieces of ``piece_bytes`` of text, plus one row at most."""
+    """Cut batches between rows into pieces of ``piece_bytes`` of text, plus one row at most.
+
+    A text may also be a list of tokens, which then count as a byte each.
+    """
     for batch in batches:
-        sizes = pc.binary_length(batch[text_col]).fill_null(0).to_numpy() + _ROW_OVERHEAD
+        texts = batch[text_col]
+        length = pc.list_value_length if pa.types.is_list(texts.type) else pc.binary_length
+        sizes = length(texts).fill_null(0).to_numpy() + _ROW_OVERHEAD
         cuts = np.flatnonzero(run_heads(bounds_of(sizes)[:-1] // piece_bytes))
         for start, stop in pairwise([*cuts, len(batch)]):
             yield batch.slice(start, stop - start)

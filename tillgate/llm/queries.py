@@ -7,13 +7,16 @@ that two runs can be compared cheaply.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillgate.llm.bpe import Tokenizer, round_trip
 from tillgate.llm.embedding_dedup import near_duplicate_vectors
 from tillgate.llm.frames import is_held_out, read_corpus_table
 from tillgate.llm.language_id import identify_languages, train_language_model
 from tillgate.llm.minhash_dedup import near_duplicate_documents
 from tillgate.llm.mixing import mix_sources, tempered_recipe
+from tillgate.llm.quality import judge_quality
 from tillgate.llm.sharding import assign_shards, record_size
 from tillgate.llm.substring_dedup import remove_repeats
+from tillgate.llm.toxicity import score_toxicity, train_toxicity_model
 
 # White space between words that is anything but a single space.
 _IRREGULAR_GAP = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
@@ -47,6 +50,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", is_held_out().alias("held_out"), "language.*")
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, by a model that has not seen the held-out fifth."""
+    docs = _documents(spark, data_dir, "text")
+    labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
+    scored = score_toxicity(docs, train_toxicity_model(docs, labels))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "toxicity.*")
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document in 24 shards that are balanced by bytes."""
     manifest = _documents(spark, data_dir, "text").select(
@@ -63,11 +74,26 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality measures of every document, and the verdict of a model of the whole corpus."""
+    return judge_quality(_documents(spark, data_dir, "text", "lang"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document in a mix that damps the large sources."""
     docs = _documents(spark, data_dir, "source")
     return mix_sources(docs, tempered_recipe(docs)).select("doc_id", "source", "mix.*")
 
 
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of tokens of every document, with digests of the ids and of their decoding."""
+    return round_trip(_documents(spark, data_dir, "text"), Tokenizer.from_file()).select(
+        "doc_id",
+        "tokens.n_tokens",
+        F.sha2("tokens.packed", 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", *columns)
