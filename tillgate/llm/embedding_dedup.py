@@ -64,13 +64,13 @@ def near_duplicate_vectors(
         (F.col(within) if within else F.lit(0)).alias("scope"),
         F.col(vector_col).alias("vector"),
     )
-    linkable = rows.dropna()
     largest = rows.groupBy("scope").count().agg(F.max("count")).first()[0] or 1
     n_bits, n_tables = table_layout(largest, threshold, miss_rate)
 
     with workspace(vectors.sparkSession) as keep:
         entries = (
-            linkable.where(_has_direction(F.col("vector")))
+            rows.dropna()
+            .where(_has_direction(F.col("vector")))
             .groupBy("scope", "vector")
             .agg(F.min("id").alias("node"), F.count("*").alias("copies"))
             .withColumn("entry", F.monotonically_increasing_id())
@@ -93,11 +93,13 @@ def near_duplicate_vectors(
         components = connected_components(findings.select("node", "parent"))
         verdicts = entries.join(degrees, "entry", "left").join(components, "node", "left")
 
-        component = F.coalesce("component", "node", "id")
+        has_id = F.isnotnull("id")
+        n_links = F.when(has_id, F.zeroifnull("n_links") + F.col("copies") - 1)
+        component = F.when(has_id, F.coalesce("component", "node", "id"))
         return keep(
             join_lookup(rows, verdicts, ["scope", "vector"]).select(
                 F.col("id").alias(id_col),
-                (F.zeroifnull("n_links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
+                F.zeroifnull(n_links).alias("n_links"),
                 component.alias("component_id"),
                 component.eqNullSafe(F.col("id")).alias("kept"),
             )

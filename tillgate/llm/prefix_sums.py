@@ -48,4 +48,4 @@ def with_prefix_sums(
         for name, value in (("rows", F.lit(1)), ("weight", weight))
     ]
     shifted = ranged.join(F.broadcast(shifts), same_cell, "left")
-    return shifted.withColumn(into, F.struct(*sums)).drop(shift)
+    return shifted.withColumn(into, F.struct(*sums)).drop(part, shift)

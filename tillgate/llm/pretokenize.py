@@ -17,11 +17,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# The characters with the Unicode property White_Space.
-_WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0            "
-    "    　"
-)
+# The code points with the Unicode property White_Space.
+_WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B)]
+_WHITE_SPACE += [0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
 # The kinds from LETTER on are all letters; contractions tell them apart.
 _Kind = IntEnum("_Kind", "SIGN QUOTE NUMBER SPACE WHITE LETTER S_T_M_D R_V E L", start=0)
@@ -82,8 +80,8 @@ def _kinds() -> np.ndarray:
     kinds = np.full(sys.maxunicode + 1, _Kind.SIGN, np.uint8)
     for test, kind in ((pc.utf8_is_numeric, _Kind.NUMBER), (pc.utf8_is_alpha, _Kind.LETTER)):
         kinds[scalars[test(characters).to_numpy(zero_copy_only=False)]] = kind
+    kinds[_WHITE_SPACE] = _Kind.WHITE
     special = {
-        _WHITE_SPACE: _Kind.WHITE,
         " ": _Kind.SPACE,
         "'": _Kind.QUOTE,
         "stmd": _Kind.S_T_M_D,

@@ -283,8 +283,9 @@ def _without(texts: pa.Array, words: Words, removed: np.ndarray) -> tuple[pa.Arr
     left_bounds = text_bounds - bounds_of(sum_between(ends - starts, runs.bounds))
     shortened = binary_array(left, left_bounds).view(pa.string())
 
-    spans = list_array(pa.StructArray.from_arrays([starts, ends], ["start", "end"]), runs.bounds)
-    report = [words.counts(), count_between(removed, words.bounds), spans]
+    origins = np.repeat(text_bounds[:-1], runs.counts())
+    spans = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
+    report = [words.counts(), count_between(removed, words.bounds), list_array(spans, runs.bounds)]
     return (
         pc.if_else(texts.is_valid(), shortened, None),
         pa.StructArray.from_arrays(report, ["n_words", "n_removed", "spans"]),
