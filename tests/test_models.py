@@ -76,6 +76,31 @@ def test_the_forecast_follows_trend_and_weekday_and_sees_no_later_day(spark):
         assert value == pytest.approx(usual(ahead) if gender else 5.0 * (ahead % 7 == 6), rel=0.02)
 
 
+def test_revenue_of_three_years_ago_counts_and_so_does_a_short_trend(spark):
+    def slope(*periods: tuple[range, float]) -> float:
+        rows = [
+            ("F", HOLDOUT_START + dt.timedelta(weeks=week), amount)
+            for weeks, amount in periods
+            for week in weeks
+        ]
+        daily = frame(spark, "gender string, day date, revenue double", rows)
+        model = forecast.fit_weekday_trends(daily, HOLDOUT_START)
+        return model.where(model.weekday == HOLDOUT_START.weekday()).first().slope
+
+    assert slope((range(-170, -150), 1e6), (range(-150, 0), 1.0)) < -100
+    assert 0 < slope((range(-4, -2), 1.0), (range(-2, 0), 15.0)) < 0.1
+
+
+def test_a_cell_with_few_sales_leans_on_its_octave(spark):
+    def predicted(octave_lead: int) -> int:
+        sold = [(4.1, 1, 7)] * octave_lead + [(4.1, 1, 8)] * 50 + [(7.9, 1, 8)] * 5
+        fact = frame(spark, "price double, quantity long, category_id long", sold)
+        asked = fact.where("price > 7").drop("category_id")
+        return categories.predict_categories(asked, categories.train_categories(fact), "c").first().c
+
+    assert [predicted(60), predicted(500)] == [8, 7]
+
+
 def test_proposed_categories_beat_guessing_by_price_octave(spark, sample_dir, output):
     tables = sql_tables(sample_dir)
     result = rows_of(categories.predict_missing_category(spark, sample_dir, output))

@@ -1,18 +1,18 @@
 """Proposing a category from a price and a quantity.
 
-The model is the commonest category in each cell of a fine grid, of a coarse one and overall. A row
-is answered by the finest of its cells that has seen enough sales. Training takes a single scan, and
-the number of cells is bounded by the range of the number types, not by the data.
+The model is the likeliest category in each cell of a fine grid, of a coarse one and overall. A row
+is answered by the finest of its cells that has seen a sale. Training takes a single scan, and the
+number of cells is bounded by the range of the number types, not by the data.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillgate.functions.prices import is_usable_price
 from tillgate.operators.joins import join_lookup
-from tillgate.operators.reshape import stacked
+from tillgate.session import materialize
 from tillgate.sinks.output import OutputFolder
 from tillgate.sources.tables import read_table
 
@@ -20,25 +20,39 @@ MODEL_GRIDS = ("fine", "octave")
 BASELINE_GRIDS = ("octave",)
 
 _BANDS_PER_OCTAVE = 4
-_MIN_FINE_SALES = 40
+_PRIOR_SALES = 40
 
 
 def train_categories(fact: DataFrame) -> DataFrame:
-    """The ``prediction`` of each ``grid`` and ``cell``. Ties go to the lowest category id."""
-    cells = _cells()
-    layers = {grid: {"cell": F.col(grid)} for grid in cells}
-    layers["overall"] = {"cell": F.lit(0).cast("long")}
-    commonest = F.min(F.struct(-F.col("sales"), "category_id"))["category_id"]
-    return (
+    """The ``prediction`` of each ``grid`` and ``cell``. Ties go to the lowest category id.
+
+    Each fine cell is smoothed with some imagined sales, which are shared among the categories as
+    in its octave. So a cell with few sales follows its octave, and one with many its own counts.
+    """
+    counts = materialize(
         fact.where(F.col("category_id").isNotNull())
-        .groupBy("category_id", *(cell.alias(grid) for grid, cell in cells.items()))
-        .count()
-        .select(stacked("grid", layers), "category_id", "count")
-        .groupBy("grid", "cell", "category_id")
-        .agg(F.sum("count").alias("sales"))
-        .groupBy("grid", "cell")
-        .agg(commonest.alias("prediction"), F.sum("sales").alias("sales"))
-        .where((F.col("grid") != "fine") | (F.col("sales") >= _MIN_FINE_SALES))
+        .groupBy("category_id", *(cell.alias(grid) for grid, cell in _cells().items()))
+        .agg(F.count("*").cast("double").alias("sales"))
+    )
+    # A window holds one row per category.
+    share = F.col("sales") / F.sum("sales").over(Window.partitionBy("octave"))
+    imagined = (
+        counts.groupBy("octave", "category_id")
+        .agg(F.sum("sales").alias("sales"))
+        .withColumn("sales", _PRIOR_SALES * share)
+        .join(counts.select("octave", "fine").distinct(), "octave")
+    )
+
+    def likeliest(grid: str, cell: Column, sales: DataFrame) -> DataFrame:
+        best = F.min(F.struct(-F.col("sales"), "category_id"))["category_id"]
+        by_category = sales.groupBy(cell.cast("long").alias("cell"), "category_id")
+        by_cell = by_category.agg(F.sum("sales").alias("sales")).groupBy("cell")
+        return by_cell.agg(F.lit(grid).alias("grid"), best.alias("prediction"))
+
+    return (
+        likeliest("fine", F.col("fine"), counts.unionByName(imagined))
+        .union(likeliest("octave", F.col("octave"), counts))
+        .union(likeliest("overall", F.lit(0), counts))
     )
 
 

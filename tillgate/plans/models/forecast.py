@@ -14,8 +14,8 @@ from tillgate.sources.tables import read_table
 # The first of the stored fact's last four weeks.
 HOLDOUT_START = dt.date(2023, 3, 4)
 
-_TRAINING_WEEKS = 104
-_MIN_WEEKS_FOR_TREND = 12
+# The ridge penalty on a slope. It equals the spread of twelve weekly points, whose slope it halves.
+_SLOPE_PENALTY = 7**2 * (12**3 - 12) / 12
 _CLIPPED_SHARE = 0.05
 _SERIES = ("gender", "weekday")
 
@@ -30,16 +30,16 @@ def daily_revenue(fact: DataFrame) -> DataFrame:
 
 
 def fit_weekday_trends(daily: DataFrame, cutoff: dt.date) -> DataFrame:
-    """Fit a straight line per gender and weekday to the days before ``cutoff``.
+    """Fit a straight line per gender and weekday to all days before ``cutoff``.
 
     Days without sales count as 0. Each series is clipped at its outer quantiles first, so that
-    one bulk order does not tilt the line. ``level`` is the line's height at the cutoff, ``slope``
-    its rise per day, and ``baseline`` simply the revenue of that weekday in the last week.
+    one bulk order does not tilt the line, and the slope is shrunk towards 0 the more, the shorter
+    the series is. ``level`` is the line's height at the cutoff, ``slope`` its rise per day, and
+    ``baseline`` simply the revenue of that weekday in the last week.
     """
     day, amount = F.col("day"), F.col("revenue")
     last_week = cutoff - dt.timedelta(weeks=1)
-    earliest = cutoff - dt.timedelta(weeks=_TRAINING_WEEKS)
-    first_day = F.greatest(F.least(F.min(day), F.lit(last_week)), F.lit(earliest))
+    first_day = F.least(F.min(day), F.lit(last_week))
     calendar = (
         daily.where(day < cutoff)
         .groupBy("gender")
@@ -50,7 +50,7 @@ def fit_weekday_trends(daily: DataFrame, cutoff: dt.date) -> DataFrame:
     # A window holds one row per training week.
     series = Window.partitionBy(*_SERIES)
     low, high = (F.percentile(amount, q).over(series) for q in (_CLIPPED_SHARE, 1 - _CLIPPED_SHARE))
-    slope = F.when(F.count("*") >= _MIN_WEEKS_FOR_TREND, F.regr_slope("y", "x")).otherwise(0.0)
+    slope = F.regr_sxy("y", "x") / (F.regr_sxx("y", "x") + _SLOPE_PENALTY)
     return (
         join_null_safe(calendar, daily, ["gender", "day"])
         .fillna({"revenue": 0.0})
