@@ -25,6 +25,7 @@ from tillgate.sources.decoding import decode_contents
 
 _CHUNK_BYTES = 256 * 1024
 _CHUNKS_PER_BATCH = 256
+_INFLATED_IN_MEMORY = 64 * 1024 * 1024
 _ROW_GROUP_BYTES = 4 * 1024 * 1024
 
 _UNPACKED = columns(
@@ -129,8 +130,14 @@ def _decode_archive(
 
 
 def _open_complete(content: bytes) -> tarfile.TarFile:
-    """Open an archive after checking its headers, its end marker and the gzip checksum."""
+    """Open an archive after checking its headers, its end marker and the gzip checksum.
+
+    One that fits in memory is inflated once. A larger one is streamed, and again when it is read.
+    """
     stream = gzip.GzipFile(fileobj=io.BytesIO(content))
+    start = stream.read(_INFLATED_IN_MEMORY)
+    stream = io.BytesIO(start) if len(start) < _INFLATED_IN_MEMORY else stream
+    stream.seek(0)
     archive = tarfile.open(fileobj=stream, mode="r:", encoding="utf-8", errors="replace")
     archive.getmembers()
     # tarfile stops silently at a cut-off or garbled header, so look at what it stopped on.
