@@ -13,6 +13,7 @@ from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tests.support.compare import sql_tables
@@ -130,13 +131,12 @@ def tables_from_landed_files(data_dir: str) -> duckdb.DuckDBPyConnection:
     files = dict(table_rows(data_dir, "master_files"))
 
     def replace(name: str, rows: list[tuple]) -> None:
-        tables.execute(f"CREATE TABLE landed_{name} AS FROM {name} LIMIT 0")
-        for row in rows:
-            tables.execute(f"INSERT INTO landed_{name} VALUES ({', '.join('?' * len(row))})", row)
-        tables.execute(f"CREATE OR REPLACE VIEW {name} AS FROM landed_{name}")
+        schema = pq.read_schema(f"{data_dir}/{name}.parquet")
+        landed = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+        tables.from_arrow(landed).create_view(name, replace=True)
 
-    days = (dt.date(2023, 7, day) for day in range(17, 32))
-    paths = {None: "initial/Master_Data.xlsx"} | {d: f"daily/{d}/Master_Data.xlsx" for d in days}
+    daily = filter(None, (re.fullmatch(r"daily/(.*)/Master_Data.xlsx", path) for path in files))
+    paths = {None: "initial/Master_Data.xlsx"} | {dt.date.fromisoformat(d[1]): d[0] for d in daily}
     workbooks = {day: sheet_lists(files.get(path, b"")) for day, path in paths.items()}
     for name in SHEET_DIMENSIONS:
         rows = [(*row[1:], day) for day, lists in workbooks.items() for row in lists.get(name, [])]

@@ -4,8 +4,8 @@ from tests.support.builders import frame, july, sale
 from tests.support.compare import assert_same_rows
 from tillgate.plans.audits.arrivals import daily_volume
 from tillgate.plans.audits.invoices import invoice_conflicts
+from tillgate.plans.audits.labels import stale_labels
 from tillgate.plans.audits.prices import price_repairs
-from tillgate.plans.master.changes import stale_labels
 from tillgate.schemas import TRANSACTION
 from tillgate.sources.tables import literal_rows
 
@@ -16,21 +16,44 @@ def transactions(spark, *rows: dict):
 
 def test_only_a_price_with_one_clear_number_gets_a_proposal(spark):
     expected = [("4,50", 4.5), ("$4.50 each", 4.5), ("-4,5", -4.5)]
-    expected += [(price, None) for price in ("n/a", "1,000", "2 for 5", "$.50", "4.50-")]
+    unclear = ("n/a", "1,000", "2 for 5", "$.50", "4.50-", "(4.50)", "4.5k", "50%", "under 5")
+    expected += [(price, None) for price in unclear]
     sales = transactions(spark, sale("A"), *(sale("A", price=price) for price, _ in expected))
     assert_same_rows(price_repairs(sales).select("price", "proposed_price"), expected)
 
 
+def test_only_what_a_load_would_take_holds_revenue_back(spark):
+    copies = [sale("A", price="4,50", quantity=2)] * 3
+    sales = transactions(spark, *copies, sale("B", price="4,50"), sale("C", price="-4,50"))
+    assert_same_rows(price_repairs(sales), [("4,50", 2, 3, 4.5, 13.5), ("-4,50", 1, 1, -4.5, None)])
+
+
+def category_changes(spark, *changes: tuple):
+    rows = [("category", 1, *change) for change in changes]
+    return frame(spark, "dimension string, id long, label string, change_date date", rows)
+
+
 def test_a_label_is_stale_from_the_day_after_its_change_until_it_is_changed_back(spark):
     changes = [("Books", None), ("Media", july(2)), (None, july(3)), ("Books", july(5))]
-    sheet_rows = frame(
-        spark,
-        "dimension string, id long, label string, change_date date",
-        [("category", 1, *change) for change in changes],
-    )
-    sales = transactions(spark, *(sale("A", day) for day in (None, 1, 2, 3, 4, 5, 6)))
-    expected = [("category", 1, "Books", "Media", 2, july(3), july(4))]
-    assert_same_rows(stale_labels(sheet_rows, sales), expected)
+    never_loaded = [sale("A", 3), sale("B", 3, "0"), sale("C", 3, "4,50")]
+    sales = transactions(spark, *(sale("A", day) for day in (None, 1, 2, 3, 4, 5, 6)), *never_loaded)
+    stale = stale_labels(category_changes(spark, *changes), sales, july(1))
+    assert_same_rows(stale, [("daily", "category", 1, "Books", "Media", 2, july(3), july(4))])
+
+
+def test_the_history_is_stale_even_on_the_day_of_a_change(spark):
+    sheet_rows = category_changes(spark, ("Books", None), ("Media", july(2)))
+    stale = stale_labels(sheet_rows, transactions(spark, *(sale("A", d) for d in (1, 2, 3))), july(3))
+    expected = [("initial", 1, july(2)), ("daily", 1, july(3))]
+    assert_same_rows(stale.select("mode", "transactions", "first_date"), expected)
+
+
+def test_labels_are_compared_and_shown_as_a_load_stores_them(spark):
+    changes = [("Food & Beverage", None), ("Food and Beverage", july(2)), ("Food", july(4))]
+    sales = transactions(spark, sale("A", 3), sale("B", 5))
+    stale = stale_labels(category_changes(spark, *changes), sales, july(1))
+    expected = [("Food and Beverage", "Food", 1)]
+    assert_same_rows(stale.select("loaded_label", "valid_label", "transactions"), expected)
 
 
 def test_a_null_beside_a_value_is_a_conflict_but_nulls_alone_are_not(spark):

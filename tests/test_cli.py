@@ -54,6 +54,26 @@ def test_retail_loads_from_a_landing_folder_and_a_user_address(spark, tmp_path,
     assert "missing file: daily/2023-07-17/Master_Data.xlsx" in printed.err
     fact = Warehouse(spark, output).fact().read().select("full_name", "gender", "category")
     assert_same_rows(fact, [("Ana Lee", "Female", "Books")])
+    assert run("undo", "--output", output, "--load-no", 1) == 0
+    assert Warehouse(spark, output).fact().read().isEmpty()
+
+
+def test_the_run_date_is_today_in_the_given_zone(spark, tmp_path, output):
+    sources = ("--landing", tmp_path, "--transactions", tmp_path / "none", "--user-responses", "none")
+    for zone in ("Pacific/Kiritimati", "Pacific/Pago_Pago"):
+        with pytest.raises(AnalysisException):
+            run("retail", *sources, "--output", output, "--time-zone", zone)
+    east, west = Warehouse(spark, output).run_log().read().orderBy("run_no").collect()
+    assert east.run_date > west.run_date
+
+
+def test_a_failed_archive_fails_the_command_once_the_others_are_written(tmp_path, output):
+    land(tmp_path / "in/good.tgz", builders.archive(("vehicle-data.csv", b"a")))
+    land(tmp_path / "in/bad.tgz", b"made-up bytes that are no archive")
+    for command in (["toll-archives"], ["stream", "toll_export"]):
+        folder = f"{output}/{command[0]}"
+        assert run(*command, "--landing", tmp_path / "in", "--output", folder) == 1
+        assert list(stored_text(folder).values()) == [b"A,,\n"]
 
 
 def test_a_source_that_cannot_be_opened_still_leaves_a_report(spark, tmp_path, output):

@@ -2,6 +2,7 @@ from pathlib import Path
 
 from tests.support.builders import july, sale, write_tables
 from tests.support.compare import assert_same_rows
+from tillgate.plans.marts.refresh import mart_incremental_refresh
 from tillgate.plans.marts.revenue import mart_daily_mall_revenue, reload_mall_day
 from tillgate.plans.retail.warehouse import Warehouse
 from tillgate.schemas import FACT
@@ -34,6 +35,17 @@ def test_a_refresh_after_a_rewrite_starts_over(spark, output):
     assert_same_rows(warehouse.mart().refresh(), [("M", 3.0)])
 
 
+def test_a_different_load_is_folded_in_and_a_repeated_one_is_not(spark, tmp_path, output):
+    first = write_tables(tmp_path / "1", customer_transaction=[sale("A", price="1"), sale(None)])
+    second = write_tables(tmp_path / "2", customer_transaction=[sale("B", price="2"), sale(None)])
+    for data_dir, totals in (
+        (first, (None, 11.0, 11.0)),
+        (second, (11.0, 12.0, 23.0)),
+        (first, (23.0, None, 23.0)),
+    ):
+        assert_same_rows(mart_incremental_refresh(spark, data_dir, output), [(None, *totals)])
+
+
 def test_reloading_a_day_leaves_the_files_of_other_days_alone(spark, tmp_path, output):
     stored = [sale("A", 1, 1.0), sale("B", 2, 2.0), sale("C", 3, 3.0), sale("D", None, 4.0)]
     data_dir = write_tables(tmp_path, stored_fact=stored)

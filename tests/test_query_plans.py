@@ -89,5 +89,6 @@ def test_toll_files_meet_in_one_shuffle_that_splits_deliveries(table, job):
     assert "Python" not in plan
 
 
-def test_each_user_body_is_parsed_once(table):
-    assert plan_of(usable_users(user_elements(table("user_responses")))).count("from_json") == 1
+def test_each_good_user_body_is_parsed_once(table):
+    plan = plan_of(usable_users(user_elements(table("user_responses"))))
+    assert plan.count("from_json(ArrayType(StructType") == 1

@@ -1,17 +1,32 @@
 import datetime as dt
+from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
 from tests.support import brute_force
-from tests.support.builders import gender_xml, july, master_workbook, sale, users_body, write_tables
+from tests.support.builders import (
+    frame,
+    gender_xml,
+    july,
+    master_workbook,
+    sale,
+    sheet_xml,
+    users_body,
+    workbook_of_xml,
+    write_tables,
+)
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, sql_tables
 from tillgate.jobs import JOBS
 from tillgate.plans.marts.gender import revenue_by_gender
 from tillgate.plans.master.files import WorkbookError
-from tillgate.plans.retail import catch_up, drills, loads, transform
-from tillgate.plans.retail.loads import RetailSources, load_landed
+from tillgate.plans.retail import catch_up, loads, maintenance, transform
+from tillgate.plans.retail.landed import LookupGapError
+from tillgate.plans.retail.loads import RetailSources, begin_run, load_landed
 from tillgate.plans.retail.lookups import Lookups
 from tillgate.plans.retail.warehouse import Warehouse
+from tillgate.schemas import SHEET_DIMENSIONS
+from tillgate.sinks.atomic import AtomicTable
 from tillgate.specs import spec_sql
 
 STAGED = f"SELECT {spec_sql('fact_columns')} FROM ({spec_sql('retail_stage_transactions')})"
@@ -56,11 +71,11 @@ def test_the_scheduled_load_takes_the_history_once_and_then_the_day(spark, shop,
 
     warehouse = Warehouse(spark, output)
     assert_same_rows(
-        warehouse.run_log().read().drop("run_date", "failed_path", "message"),
+        warehouse.run_log().read().drop("run_date", "gaps", "failed_path", "message"),
         [
-            (1, "2023-07-17 14:30:00", "initial", "success", 3, 3, 3, 51.0),
-            (2, "2023-07-17 14:35:00", "daily", "success", 4, 3, 6, 72.0),
-            (3, "2023-07-17 14:40:00", "daily", "success", 4, 1, 7, 73.0),
+            (1, "2023-07-17 14:30:00", "initial", "success", 3, 3, 3, 51.0, 1, 2, 0),
+            (2, "2023-07-17 14:35:00", "daily", "success", 4, 3, 6, 72.0, 2, 2, 0),
+            (3, "2023-07-17 14:40:00", "daily", "success", 4, 1, 7, 73.0, 3, 2, 0),
         ],
     )
     assert "2023-07-17 14:40:00" in report.message
@@ -93,6 +108,95 @@ def test_a_missing_workbook_is_reported_and_leaves_the_first_load_open(spark, sh
     assert warehouse.run_log().next_mode() == "initial"
 
 
+def test_gaps_in_the_lookups_stop_a_load_unless_it_is_told_to_go_on(spark, shop, output):
+    # The damage to these inputs is made up for the test.
+    headers = {"category": "categroy"}
+    sheets = {f"master_{n}": sheet_xml([(), ("id", headers.get(n, n))]) for n in SHEET_DIMENSIONS}
+    files = [("initial/Master_Data.xlsx", workbook_of_xml(sheets))]
+    files.append(("initial/Master_Gender.xml", b"<genders>"))
+    responses = [(1, "a", "{"), (2, "a", users_body()), (3, "b", None)]
+    sources = replace(
+        shop,
+        files=frame(spark, "path string, content binary", files),
+        responses=frame(spark, "response_id long, url string, body string", responses),
+    )
+
+    warehouse = Warehouse(spark, output)
+    named = "absent column in master_category.*Master_Gender.xml.*no user.*1 pages, such as b"
+    with pytest.raises(LookupGapError, match=named):
+        load_landed(sources, warehouse, july(17))
+    assert sorted(path.name for path in Path(output).iterdir()) == ["reports", "run_log"]
+    listed = spark.read.parquet(f"{output}/reports/unusable_inputs").select("source", "response_id")
+    assert_same_rows(listed, [*((path, None) for path, _ in files), ("a", 1), ("b", 3)])
+
+    assert "Master_Gender.xml" in load_landed(sources, warehouse, july(17), go_on=True).message
+    assert_same_rows(
+        warehouse.run_log().read().select("mode", "status", "gender_rows", "lost_pages", "fact_rows"),
+        [("initial", "error", 0, 1, None), ("initial", "warning", 0, 1, 3)],
+    )
+
+
+def test_an_undone_load_leaves_fact_and_mart_and_can_load_again(spark, tmp_path, output):
+    data_dir = write_tables(
+        tmp_path / "tables",
+        stored_fact=[sale(None, 17, 1.0)],
+        customer_transaction=[sale("A", 17), sale(None, 17, "1"), sale("A", 18), sale("B", 18, "5")],
+    )
+    left = catch_up.retail_undo_load(spark, data_dir, output).select("load_no", "invoice_no")
+    assert_same_rows(left, [(2, None), (3, "B"), (4, "A"), (4, None)])
+
+    warehouse = Warehouse(spark, output)
+    assert_same_rows(warehouse.mart().totals(), [(None, 18.0, 5)])
+    assert [warehouse.undo(load_no) for load_no in (1, 3)] == [0, 1]
+    assert_same_rows(warehouse.mart().totals(), [(None, 13.0, 4)])
+    assert_same_rows(warehouse.undone_loads().read(), [(1, 2), (1, 0), (3, 1)])
+
+
+def test_a_null_label_is_restored_only_from_a_single_candidate(spark, tmp_path, output):
+    users = users_body((1, "Ana", "Lee"), (1, "Ana", "Lee"), (1, None, "X"), (2, "B", "K"), (2, "B", "K "))
+    stored = [sale("fill", price=1.0)] * 2 + [
+        sale("stay", price=2.0, full_name="", gender="old"),
+        sale("several", price=4.0, user_id=2, gender_id=2),
+        sale("no id", price=8.0, user_id=None, gender_id=None),
+        sale("half", price=16.0, user_id=3),
+    ]
+    genders = gender_xml((1, "F"), (1, ""), (2, "M"), (2, "m"), ("x", "unknown"))
+    data_dir = write_tables(
+        tmp_path / "tables",
+        stored_fact=stored,
+        master_files=[("initial/Master_Gender.xml", genders)],
+        user_responses=[(1, "page", users)],
+    )
+    fact = maintenance.fact_restore_labels(spark, data_dir, output)
+    assert_same_rows(
+        fact.select("invoice_no", "full_name", "gender"),
+        [("fill", "Ana Lee", "F")] * 2
+        + [("stay", "", "old"), ("several", None, None), ("no id", None, None), ("half", None, "F")],
+    )
+    assert_same_rows(spark.read.parquet(f"{output}/reports/restored_labels"), [(2, 3, 3, 2)])
+    assert_same_rows(Warehouse(spark, output).mart().read(), [("F", 18.0), ("old", 2.0), (None, 12.0)])
+
+
+def test_the_sweep_and_the_compaction_report_their_counts(spark, awkward_dir, output):
+    appended = loads.retail_append_new_invoices(spark, awkward_dir, output).count()
+    assert_same_rows(spark.read.parquet(f"{output}/reports/appended_rows"), [(appended,)])
+
+    keyless = rows_of(Warehouse(spark, output).fact().read().where("invoice_no IS NULL"))
+    maintenance.fact_compact_reloads(spark, awkward_dir, output)
+    (removed,) = spark.read.parquet(f"{output}/reports/removed_rows").first()
+    assert removed == len(keyless) - len(set(keyless)) > 0
+
+
+def test_merging_corrections_sets_keyless_rows_aside_and_rebuilds_the_mart(
+    spark, awkward_dir, output
+):
+    fact = maintenance.fact_merge_corrections(spark, awkward_dir, output)
+    keyless = sql_tables(awkward_dir).sql(f"{STAGED} WHERE invoice_no IS NULL").fetchall()
+    set_aside = spark.read.parquet(f"{output}/quarantine/no_invoice_number").drop("run")
+    assert_same_rows(set_aside, keyless)
+    assert_same_rows(Warehouse(spark, output).mart().read(), revenue_by_gender(fact))
+
+
 def test_the_initial_load_equals_staging_from_the_decoded_files(spark, data_dir):
     tables = brute_force.tables_from_landed_files(data_dir)
     expected = f"{STAGED} WHERE invoice_date < DATE '2023-07-17'"
@@ -149,16 +253,21 @@ def test_a_killed_load_shows_no_partial_append_and_records_no_success(spark, awk
     transactions = RetailSources.from_tables(spark, awkward_dir).transactions
     lookups = Lookups.from_tables(spark, awkward_dir)
     reader = Warehouse(spark, output)
-    for attempt, appends in ((drills.DiesWhileAppending, False), (drills.DiesAfterAppending, True)):
-        with pytest.raises(drills.Killed):
-            loads.run_load(transactions, lambda _: lookups, attempt(spark, output), july(17))
+
+    def die(*_, **__):
+        raise SystemExit
+
+    for step, appends in (((AtomicTable, "_publish"), False), ((Warehouse, "replace_mart"), True)):
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(SystemExit):
+            patch.setattr(*step, die)
+            loads.run_load(transactions, lambda _: lookups, reader, begin_run(reader, july(17)))
         assert spark.read.parquet(f"{output}/fact/data/*").count() > 0
         staged_rows = spark.read.parquet(f"{output}/staging").count()
         assert reader.fact().read().count() == (staged_rows if appends else 0)
         assert reader.run_log().next_mode() == "initial"
 
 
-@pytest.mark.parametrize("name", ["fact_merge_corrections", "fact_relabel", "fact_compact_reloads"])
+@pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("fact_")])
 def test_rewriting_the_fact_twice_equals_rewriting_it_once(spark, awkward_dir, output, name):
     once = rows_of(JOBS[name](spark, awkward_dir, output))
     assert_same_rows(JOBS[name](spark, awkward_dir, output), once)

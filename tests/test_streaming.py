@@ -3,17 +3,29 @@
 import datetime as dt
 from collections.abc import Callable
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support.builders import archive, frame, july, sale, write_parquet, write_tables
+from tests.support.builders import (
+    archive,
+    frame,
+    july,
+    master_workbook,
+    sale,
+    stored_text,
+    write_parquet,
+    write_tables,
+)
 from tests.support.compare import assert_same_rows
 from tillgate.plans.master.changes import SHEET_ROW
 from tillgate.plans.retail.lookups import Lookups
 from tillgate.plans.retail.warehouse import Warehouse
 from tillgate.plans.toll.layout import PAYMENT, PLAZA, VEHICLE
 from tillgate.schemas import FACT, INPUT_TABLES, TRANSACTION
+from tillgate.session import shared_folder
+from tillgate.sources.tables import read_table
 from tillgate.streaming import master, retail, toll
 from tillgate.streaming.job import StreamJob, read_arrivals
 
@@ -77,6 +89,74 @@ def test_an_invoice_loads_from_its_first_poll_and_a_replay_adds_nothing(
     assert spark.read.parquet(f"{output}/quarantine/unreadable_prices").count() == 1
 
 
+def test_a_poll_may_be_cut_anywhere_and_no_batch_leaves_a_table_behind(
+    spark, tmp_path, output, deliver, configure
+):
+    data_dir = write_tables(tmp_path / "tables")
+
+    def new_job() -> retail.RetailLoad:
+        return retail.RetailLoad(Warehouse(spark, output), lambda: Lookups.from_tables(spark, data_dir))
+
+    def sales(minute: int, *rows: tuple) -> list[dict]:
+        return [sale(number, price=price, received_at=at(1, minute)) for number, price in rows]
+
+    job = new_job()
+    deliver(job, TRANSACTION, sales(1, ("A", "1"), (None, "7")), replay=False)
+    deliver(job, TRANSACTION, sales(2, ("A", "1"), ("A", "2"), (None, "7"), (None, "7.0")))
+
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    tables_before = set(shared.iterdir())
+    last = sales(4, ("A", "2"), ("A", "3"), (None, "7.0")) + sales(5, ("A", "9"), (None, "7"))
+    fact = deliver(new_job(), TRANSACTION, last, replay=False)
+    assert set(shared.iterdir()) == tables_before
+    expected = [("A", 1.0), ("A", 2.0), ("A", 3.0), *[(None, 7.0)] * 3]
+    assert_same_rows(fact.select("invoice_no", "price"), expected)
+
+
+def test_a_new_checkpoint_over_old_tables_fails_instead_of_skipping(
+    spark, output, deliver, monkeypatch
+):
+    deliver(retail.ArrivalReport(spark, output), TRANSACTION, [sale("A")], replay=False)
+    monkeypatch.setattr(retail.ArrivalReport, "_progress", f"{output}/fresh checkpoint")
+    with pytest.raises(StreamingQueryException, match="ProgressLostError"):
+        deliver(retail.ArrivalReport(spark, output), TRANSACTION, [sale("B")], replay=False)
+
+
+def test_landed_changes_label_their_own_day_and_run_dates_follow_the_zone(
+    spark, tmp_path, output, deliver
+):
+    workbooks = {
+        "initial": master_workbook(category=[(1, "Books")]),
+        "daily/2023-07-01": master_workbook(category=[(1, "Media"), (2, "x"), (2, "y")]),
+        "daily/2023-07-02": master_workbook(),
+        "daily/2023-07-03": master_workbook(without="category"),
+    }
+    files = [(f"{folder}/Master_Data.xlsx", content) for folder, content in workbooks.items()]
+    data_dir = write_tables(tmp_path / "tables", master_files=files)
+    job = retail.LandedRetailLoad(
+        Warehouse(spark, output),
+        read_table(spark, data_dir, "master_files"),
+        lambda: read_table(spark, data_dir, "user_responses"),
+    )
+    # Jakarta is seven hours ahead of UTC.
+    before_midnight, midnight = dt.datetime(2023, 7, 1, 16, 59), dt.datetime(2023, 7, 1, 17)
+    sales = [sale("A", 2, received_at=before_midnight), sale("A", 2, received_at=midnight)]
+    sales += [sale(str(day), day, received_at=at(9, 0)) for day in (1, 3, 4, None)]
+    deliver(job, TRANSACTION, sales)
+
+    loaded = job.appended().select("invoice_no", "category", "run_date")
+    assert_same_rows(loaded, [("A", "Books", july(2)), ("1", "Media", july(9))])
+    assert_same_rows(
+        spark.read.parquet(f"{output}/quarantine/set_aside").select("invoice_no", "reason"),
+        [("A", "after_run_date"), ("None", "undated"), *((n, "unusable_workbook") for n in "34")],
+    )
+    reported = spark.read.parquet(f"{output}/reports/unusable_inputs_by_batch")
+    days = reported.where("source LIKE 'daily/%'").selectExpr("substr(source, 15, 2)", "problem")
+    assert_same_rows(days, [("03", "absent sheet"), ("04", "missing file")])
+    assert spark.read.parquet(f"{output}/quarantine/rejected_changes").count() == 2
+
+
 def test_copies_are_recognised_after_a_restart(spark, output, deliver):
     job = retail.DistinctTransactions(spark, output)
     deliver(job, TRANSACTION, [sale(None, price="1.5"), sale(None, price="1.5")])
@@ -121,6 +201,29 @@ def test_each_archive_is_appended_once_and_a_bad_one_stops_nothing(spark, output
     assert_same_rows(job.problems().read().select("archive_id", "status"), [(2, "failed")])
 
 
+def test_the_export_writes_text_alerts_twice_and_reports_each_day(spark, output, deliver):
+    job, schema = toll.TollExport(spark, output), INPUT_TABLES["toll_archives"]
+    good, empty = archive((VEHICLE.name, "é\nb".encode())), archive((VEHICLE.name, b""))
+    deliver(job, schema, [(1, at(1, 0), b"not an archive"), (2, at(3, 0), empty)])
+    later = [(3, at(1, 0), good), (4, at(1, 0), archive((PLAZA.name, b"x"))), (5, at(2, 0), good)]
+    deliver(job, schema, later, replay=False)
+
+    report, failed_archives = job.outcome()
+    assert failed_archives == 2
+    assert stored_text(output) == dict.fromkeys("35", "é,,\nB,,\n".encode())
+    assert_same_rows(
+        report,
+        [
+            (july(1), "failed", 3, 1, 1, 4, 2, 9),
+            (july(2), "success", 1, 0, 0, 0, 2, 9),
+            (july(3), "success", 1, 0, 0, 0, 0, 0),
+        ],
+    )
+    reasons = {1: "damaged", 4: "without_vehicle_file"}
+    alerts = [(key, attempt, reason) for key, reason in reasons.items() for attempt in (1, 2)]
+    assert_same_rows(job.alerts().read().dropna().drop("raised_at"), alerts)
+
+
 def test_lines_wait_for_their_partners_and_leave_when_complete(spark, output, deliver):
     job, schema = toll.TollLineJoin(spark, output), INPUT_TABLES["toll_lines"]
     early = [(1, VEHICLE.name, n, "a", at(1, 0)) for n in (1, 2)]
@@ -128,4 +231,9 @@ def test_lines_wait_for_their_partners_and_leave_when_complete(spark, output, de
     assert deliver(job, schema, early).count() == 0
     records = deliver(job, schema, [(1, PAYMENT.name, 1, "c", at(30, 0))])
     assert_same_rows(records, [(1, 1, "A,,C", at(30, 0))])
-    assert_same_rows(job.waiting().read().select("delivery_id", "line_no"), [(1, 2)])
+    assert_same_rows(job.waiting().select("delivery_id", "line_no"), [(1, 2)])
+
+    before = job.records()
+    deliver(job, schema, [(2, PLAZA.name, 1, "b", at(31, 0)), early[0]], replay=False)
+    assert job.records().folders()[:-1] == before.folders()
+    assert_same_rows(job.records().appended_since(before.version).select("delivery_id"), [(2,)])

@@ -1,5 +1,6 @@
 import gzip
 import hashlib
+import os
 import random
 from collections import Counter, defaultdict
 
@@ -11,16 +12,31 @@ from tests.support.brute_force import archive_outputs, as_text, table_rows
 from tests.support.builders import archive, frame, plain_tar, stored_text
 from tests.support.compare import assert_same_rows, rows_of, sql_tables
 from tillgate.jobs import JOBS
-from tillgate.plans.toll import archives, consolidation, drills, quality, records
+from tillgate.plans.toll import archives, consolidation, quality, records
 from tillgate.plans.toll.daily import TollStore
 from tillgate.plans.toll.layout import FILE_NAMES
+from tillgate.schemas import TEXT
+from tillgate.sources import archives as archive_source
 from tillgate.sources.archives import unpack
+from tillgate.sources.tables import read_table
 from tillgate.sources.text_lines import read_numbered_lines
 from tillgate.specs import spec_sql
 
 ARCHIVES = "archive_id long, content binary"
 
 
+class StopsOnce(TollStore):
+    """Fails its first write after half of the lines."""
+
+    stops_left = 1
+
+    def write_run(self, lines, run_no: int) -> None:
+        super().write_run(lines.where(lines.line_no % (1 + self.stops_left) == 0), run_no)
+        if self.stops_left:
+            self.stops_left = 0
+            raise InterruptedError
+
+
 def sha256(content: bytes) -> str:
     return hashlib.sha256(content).hexdigest()
 
@@ -65,6 +81,9 @@ def test_unpacking_lists_and_stores_every_member(spark, data_dir, output):
     for row in chunks.collect():
         stored[row.archive_id, row.member] += row.chunk
     assert stored == members
+    archived = table_rows(data_dir, "toll_archives")
+    damaged = [(key,) for key, _, packed in archived if brute_force.unpacked(packed) is None]
+    assert_same_rows(spark.read.parquet(f"{output}/reports/damaged_archives").drop("damage"), damaged)
 
 
 def test_lines_do_not_depend_on_the_size_of_chunks(spark):
@@ -77,7 +96,9 @@ def test_lines_do_not_depend_on_the_size_of_chunks(spark):
         assert_same_rows(unpack(packed, chunk_bytes=chunk_bytes).lines(), expected)
 
 
-def test_an_archive_that_is_damaged_anywhere_yields_no_member(spark):
+@pytest.mark.parametrize("memory_bytes", [100, 10**6])
+def test_an_archive_that_is_damaged_anywhere_yields_no_member(spark, monkeypatch, memory_bytes):
+    monkeypatch.setattr(archive_source, "_INFLATED_IN_MEMORY", memory_bytes)
     # The damage is made up for the test.
     tar = plain_tar([("a", b"1\n"), ("b", b"2\n")])
     whole = gzip.compress(tar)
@@ -88,9 +109,9 @@ def test_an_archive_that_is_damaged_anywhere_yields_no_member(spark):
         gzip.compress(tar[:1100]),
         gzip.compress(tar[:1024] + b"x" + tar[1025:]),
     ]
-    unpacked = unpack(frame(spark, ARCHIVES, enumerate(damaged)))
+    unpacked = unpack(frame(spark, ARCHIVES, enumerate([*damaged, whole])))
     assert unpacked.archives().where("damage is not null").count() == len(damaged)
-    assert unpacked.members().count() == 0
+    assert_same_rows(unpacked.lines(), [(5, "a", 1, "1"), (5, "b", 1, "2")])
 
 
 def test_repeated_deliveries_are_found_however_they_were_packed(spark, data_dir):
@@ -129,20 +150,46 @@ def test_a_stopped_run_is_retried_and_leaves_each_output_once(spark, data_dir, o
         else (key, "done", len(lines), len(as_text(lines)), sha256(as_text(lines)))
         for key, lines in outputs.items()
     ]
-    assert_same_rows(drills.toll_daily_retry(spark, data_dir, output), expected)
+    store, packed = StopsOnce(spark, output), read_table(spark, data_dir, "toll_archives")
+    store.archives_per_run = len(outputs) // 2
+    store.process_new(packed.where("archive_id % 3 = 0"), retry_delay=0)
+    assert store.process_new(packed).count() == sum(key % 3 != 0 for key in outputs)
+    assert_same_rows(store.describe_outputs(), expected)
     assert stored_text(output) == {str(k): as_text(lines) for k, lines in outputs.items() if lines}
     attempts = TollStore(spark, output).failed_attempts().read()
-    assert_same_rows(attempts.select("run_no", "attempt"), [(1, 1)])
+    assert_same_rows(attempts.dropna().select("run_no", "attempt"), [(1, 1)])
 
 
 def test_a_run_without_retries_left_fails_and_enters_nothing(spark, output):
-    store = drills.StopsOnce(spark, output)
+    store = StopsOnce(spark, output)
     packed = frame(spark, ARCHIVES, [(1, archive((FILE_NAMES[0], b"a\nb\nc\n")))])
     with pytest.raises(InterruptedError):
         store.process_new(packed, retries=0)
     assert store.describe_outputs().count() == 0
 
 
+def test_a_second_run_over_a_folder_opens_no_old_archive(spark, tmp_path, output, configure):
+    landing, store = tmp_path / "in", TollStore(spark, output, TEXT)
+    landing.mkdir()
+    (landing / "old.tgz").write_bytes(archive((FILE_NAMES[0], b"a"), ("noise", os.urandom(9999))))
+    store.process_landed(str(landing), retries=0)
+
+    # From here on, Spark refuses to open a file as large as the old one.
+    configure("spark.sql.sources.binaryFile.maxLength", 5000)
+    (landing / "new-[1]*.tgz").write_bytes(archive((FILE_NAMES[0], b"b")))
+    assert [store.process_landed(str(landing), retries=0).count() for _ in range(2)] == [1, 0]
+    assert sorted(stored_text(output).values()) == [b"A,,\n", b"B,,\n"]
+
+
+def test_nested_deliveries_of_one_name_stay_apart(spark, tmp_path, output):
+    folders = {"north/0717": "n", "south/0717": "s", ".": "top"}
+    for folder, line in folders.items():
+        (tmp_path / "in" / folder).mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / folder / FILE_NAMES[0]).write_text(line)
+    lines = consolidation.transform_text_files(spark, str(tmp_path / "in"), output)
+    assert_same_rows(lines, [(folder, 1, f"{line.upper()},,") for folder, line in folders.items()])
+
+
 @pytest.mark.parametrize("block_bytes", [97, 10**8])
 def test_line_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path, configure, block_bytes):
     files = {

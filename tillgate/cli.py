@@ -6,27 +6,31 @@ import inspect
 import os
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillgate.jobs import JOBS
-from tillgate.plans import FIRST_RUN_DATE
+from tillgate.plans import BUSINESS_TIME_ZONE, FIRST_RUN_DATE
 from tillgate.plans.master.changes import SHEET_ROW, initial_rows, read_sheet_rows
 from tillgate.plans.master.files import WorkbookError
 from tillgate.plans.retail.database import DatabaseWarehouse, RetailDatabase
-from tillgate.plans.retail.loads import RetailSources, failure_recorded, load_landed
+from tillgate.plans.retail.landed import LookupGapError
+from tillgate.plans.retail.loads import RetailSources, begin_run, failure_recorded, load_landed
 from tillgate.plans.retail.lookups import Lookups
 from tillgate.plans.retail.run_log import RunReport
 from tillgate.plans.retail.warehouse import Warehouse
 from tillgate.plans.toll.consolidation import transform_text_files
 from tillgate.plans.toll.daily import TollStore, landed_archives
-from tillgate.schemas import FACT, INPUT_TABLES, TEXT, TRANSACTION
+from tillgate.schemas import FACT, INPUT_TABLES, TEXT, TRANSACTION, columns
 from tillgate.session import build_session, materialize
 from tillgate.sinks.output import OutputFolder
 from tillgate.sources.database import Database
 from tillgate.sources.landing import landed_files
-from tillgate.sources.user_service import SAVED_ANSWER, FetchError, download_directory, page_urls
+from tillgate.sources.tables import literal_rows
+from tillgate.sources.user_service import SAVED_ANSWER, FetchError, download_directories
 from tillgate.streaming import master, retail, toll
 from tillgate.streaming.job import StreamJob, read_arrivals
 
@@ -35,19 +39,27 @@ _LOGIN_VARIABLES = {"user": "TILLGATE_DB_USER", "password": "TILLGATE_DB_PASSWOR
 # The streaming jobs that read Parquet files, and the schema of those files.
 _ARRIVING_ROWS: dict[type[StreamJob], StructType] = {
     retail.RetailLoad: TRANSACTION,
+    retail.LandedRetailLoad: TRANSACTION,
     retail.DistinctTransactions: TRANSACTION,
     retail.ArrivalReport: TRANSACTION,
     retail.DailyGenderMart: FACT,
     master.MasterUpsert: SHEET_ROW,
     toll.TollLineJoin: INPUT_TABLES["toll_lines"],
 }
-_STREAMS = {kind.name: kind for kind in (*_ARRIVING_ROWS, toll.TollArchives)}
+_STREAMS = {kind.name: kind for kind in (*_ARRIVING_ROWS, toll.TollArchives, toll.TollExport)}
 
 
 class UsageError(ValueError):
     """The options do not fit the chosen job."""
 
 
+class ArchivesFailed(RuntimeError):
+    """Some archives gave no output. All others have been processed."""
+
+    def __init__(self, count: int):
+        super().__init__(f"{count} of the archives failed")
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
     parser = _build_parser()
@@ -56,7 +68,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         options.command(options)
     except UsageError as error:
         parser.error(str(error))
-    except (FetchError, WorkbookError) as error:
+    except (ArchivesFailed, FetchError, LookupGapError, WorkbookError) as error:
         print(f"tillgate: {error}", file=sys.stderr)
         return 1
     return 0
@@ -92,22 +104,32 @@ def load_retail(options: argparse.Namespace) -> None:
         warehouse = DatabaseWarehouse(spark, _database(options.database), options.output)
     else:
         warehouse = Warehouse(spark, options.output)
-    run = RunReport(dt.datetime.now(), options.run_date, warehouse.run_log().next_mode())
+    now = dt.datetime.now(ZoneInfo(options.time_zone))
+    run = begin_run(warehouse, options.run_date or now.date(), now)
     with failure_recorded(warehouse, run):
         sources = RetailSources(
             _transactions(spark, options.transactions, run),
             landed_files(spark, options.landing),
             _user_responses(spark, options),
         )
-    print(load_landed(sources, warehouse, run.run_date, run.run_time, run.mode).message)
+    print(load_landed(sources, warehouse, run.run_date, now, run.mode, go_on=options.go_on).message)
+
+
+def undo_load(options: argparse.Namespace) -> None:
+    """Take one retail load back, so that its rows leave fact and mart."""
+    removed = Warehouse(build_session(), options.output).undo(options.load_no)
+    print(f"Removed {removed} rows.")
 
 
 def load_toll_archives(options: argparse.Namespace) -> None:
     """Run the toll job on those .tgz archives of a folder that it has not processed yet."""
-    spark = build_session()
-    archives = landed_archives(spark, options.landing)
-    entries = TollStore(spark, options.output, id_type=TEXT).process_new(archives, options.retries)
-    entries.groupBy("status").count().show()
+    store = TollStore(build_session(), options.output, id_type=TEXT)
+    entries = store.process_landed(options.landing, options.retries)
+    counts = dict(entries.groupBy("status").count().collect())
+    print(f"Wrote {counts.get('done', 0)} archives.")
+    if "failed" in counts:
+        entries.where("status = 'failed'").select("archive_id", "problem").show(truncate=False)
+        raise ArchivesFailed(counts["failed"])
 
 
 def load_toll_files(options: argparse.Namespace) -> None:
@@ -120,11 +142,16 @@ def run_stream(options: argparse.Namespace) -> None:
     """Run a streaming job over files as they land."""
     spark, kind = build_session(), _STREAMS[options.job]
     job = _stream_job(spark, kind, options)
-    if kind is toll.TollArchives:
+    if isinstance(job, toll.TollArchives):
         arrivals = landed_archives(spark, options.landing, streaming=True)
     else:
         arrivals = read_arrivals(spark, options.landing, _ARRIVING_ROWS[kind])
     job.start(arrivals, every=options.every).awaitTermination()
+    if isinstance(job, toll.TollExport):
+        report, failed_archives = job.outcome()
+        report.orderBy("run_date", ascending=False).show()
+        if failed_archives:
+            raise ArchivesFailed(failed_archives)
 
 
 def _stream_job(spark: SparkSession, kind: type, options: argparse.Namespace) -> StreamJob:
@@ -135,7 +162,12 @@ def _stream_job(spark: SparkSession, kind: type, options: argparse.Namespace) ->
         return kind(Warehouse(spark, output), lambda: Lookups.from_tables(spark, tables))
     if kind is master.MasterUpsert:
         return kind(initial_rows(read_sheet_rows(spark, tables)), output)
-    if kind is toll.TollArchives:
+    if kind is retail.LandedRetailLoad:
+        if not (options.masters and (options.user_responses or options.user_url)):
+            raise UsageError(f"{options.job} needs --masters, and --user-responses or --user-url")
+        users = partial(_user_responses, spark, options)
+        return kind(Warehouse(spark, output), options.masters, users, options.time_zone)
+    if issubclass(kind, toll.TollArchives):
         return kind(spark, output, id_type=TEXT)
     return kind(spark, output)
 
@@ -154,10 +186,9 @@ def _database(url: str) -> RetailDatabase:
 def _user_responses(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.user_responses:
         return spark.read.schema(INPUT_TABLES["user_responses"]).parquet(options.user_responses)
-    if "{offset}" in options.user_url and not options.user_count:
-        raise UsageError("a paged --user-url needs --user-count")
-    pages = page_urls(spark, options.user_url, options.user_count or 1, options.page_size)
-    return download_directory(pages, OutputFolder(spark).atomic("user_responses", SAVED_ANSWER))
+    address = literal_rows(spark, [{"directory": options.user_url}], columns(directory=TEXT))
+    saved = OutputFolder(spark).atomic("user_responses", SAVED_ANSWER)
+    return download_directories(address, saved, page_size=options.page_size).pages()
 
 
 def _build_parser() -> argparse.ArgumentParser:
@@ -174,6 +205,13 @@ def _build_parser() -> argparse.ArgumentParser:
             sub.add_argument("--output", required=True, help="folder for tables, reports and state")
         return sub
 
+    def add_retail_options(sub: argparse.ArgumentParser, required: bool) -> None:
+        users = sub.add_mutually_exclusive_group(required=required)
+        users.add_argument("--user-responses", help="Parquet path of saved user service answers")
+        users.add_argument("--user-url", help="user service address; may hold {offset} and {limit}")
+        sub.add_argument("--page-size", type=int, default=100, help="users to ask for at a time")
+        sub.add_argument("--time-zone", default=BUSINESS_TIME_ZONE, help="default: %(default)s")
+
     command("list", list_jobs)
 
     sub = command("run", run_job)
@@ -183,14 +221,14 @@ def _build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--last-date", **date, help="end of the range that starts at --run-date")
 
     sub = command("retail", load_retail, landing="initial/ and daily/ with the master files")
-    sub.add_argument("--run-date", **date, default=dt.date.today(), help="default: today")
+    sub.add_argument("--run-date", **date, help="default: today in --time-zone")
     sub.add_argument("--transactions", required=True, help="Parquet path or JDBC address")
     sub.add_argument("--database", help="JDBC address that receives staging, fact and mart")
-    users = sub.add_mutually_exclusive_group(required=True)
-    users.add_argument("--user-responses", help="Parquet path of saved user service answers")
-    users.add_argument("--user-url", help="user service address; may hold {offset} and {limit}")
-    sub.add_argument("--user-count", type=int, help="upper bound on the number of users")
-    sub.add_argument("--page-size", type=int, default=100)
+    sub.add_argument("--go-on", action="store_true", help="load in spite of gaps in the lookups")
+    add_retail_options(sub, required=True)
+
+    sub = command("undo", undo_load)
+    sub.add_argument("--load-no", type=int, required=True, help="as given in the run log")
 
     sub = command("toll-archives", load_toll_archives, landing="the archives")
     sub.add_argument("--retries", type=int, default=1, help="further tries, 5 minutes apart")
@@ -200,5 +238,7 @@ def _build_parser() -> argparse.ArgumentParser:
     sub = command("stream", run_stream, landing="the arriving Parquet files or archives")
     sub.add_argument("job", choices=_STREAMS)
     sub.add_argument("--tables", help="folder that holds the master tables")
+    sub.add_argument("--masters", help="folder that holds initial/ and daily/ with the master files")
+    add_retail_options(sub, required=False)
     sub.add_argument("--every", help='such as "5 minutes"; default: process what is there and stop')
     return parser

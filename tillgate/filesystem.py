@@ -1,5 +1,6 @@
 """The few file operations that DataFrames do not offer, on any file system Spark can reach."""
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,10 +32,9 @@ class FileSystem:
         """Have a folder that this application made removed when the application ends."""
         self._hadoop.deleteOnExit(self._path(path))
 
-    def last_match(self, pattern: str) -> str | None:
-        """The last path, in name order, that matches the glob ``pattern``."""
-        matches = self._hadoop.globStatus(self._path(pattern))
-        return matches[len(matches) - 1].getPath().toString() if matches else None
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._hadoop.getContentSummary(self._path(path)).getLength()
 
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
@@ -44,14 +44,26 @@ class FileSystem:
             stream.close()
 
     def publish_text(self, path: str, text: str) -> None:
-        """Create a file that appears whole or not at all. Never replaces an existing one."""
+        """Create a file that appears whole or not at all. Never replaces an existing one.
+
+        Of two writers at once, exactly one succeeds on HDFS, whose rename refuses a taken name, and
+        on a mounted disk, where a hard link does. Object stores without an atomic rename can only
+        refuse a file that was there before.
+        """
         draft = f"{path}.{uuid.uuid4().hex}.draft"
         stream = self._hadoop.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.rename(draft, path)
+        source, target = (self._hadoop.makeQualified(self._path(p)).toUri() for p in (draft, path))
+        try:
+            if target.getScheme() == "file":
+                os.link(source.getPath(), target.getPath())
+            else:
+                self.rename(draft, path)
+        finally:
+            self.discard(draft)
 
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that is not taken yet."""

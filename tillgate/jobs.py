@@ -10,9 +10,7 @@ from tillgate.plans.marts import refresh, revenue
 from tillgate.plans.master import changes, files, users
 from tillgate.plans.models import categories, forecast, segments
 from tillgate.plans.retail import catch_up, loads, maintenance, transform
-from tillgate.plans.retail.drills import retail_load_restart
 from tillgate.plans.toll import archives, consolidation, quality, records
-from tillgate.plans.toll.drills import toll_daily_retry
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
@@ -24,12 +22,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         loads.retail_append_new_invoices,
         catch_up.retail_backfill_days,
         catch_up.retail_daily_run_reports,
-        retail_load_restart,
+        catch_up.retail_undo_load,
         transform.enrich_transactions,
         transform.dedup_transactions,
         transform.validate_transactions,
         maintenance.fact_merge_corrections,
         maintenance.fact_relabel,
+        maintenance.fact_restore_labels,
         maintenance.fact_compact_reloads,
         files.read_master_sheets,
         files.read_gender_xml,
@@ -40,7 +39,6 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         changes.master_cumulative_upsert,
         changes.master_label_history,
         changes.master_change_report,
-        changes.audit_stale_labels,
         refresh.retail_gender_mart,
         refresh.retail_mart_preview,
         refresh.mart_incremental_refresh,
@@ -58,13 +56,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         lookup_ids.audit_dimension_keys,
         lookup_ids.audit_unmatched_ids,
         labels.audit_label_drift,
+        labels.audit_stale_labels,
         labels.recode_label_variants,
         prices.propose_price_repairs,
         funnel.retail_load_funnel,
         archives.toll_archive_etl,
         archives.toll_unpack_archives,
         archives.toll_repeated_archives,
-        toll_daily_retry,
         consolidation.toll_extract_vehicle_fields,
         consolidation.toll_extract_plaza_fields,
         consolidation.toll_extract_payment_fields,

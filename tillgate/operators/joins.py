@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillgate.session import in_one_wave, materialize, shuffle_partitions
+from tillgate.session import materialize, shuffle_partitions
 
 _MAX_HOT_KEYS = 1000
 _KEYS_TRACKED = 3000
@@ -63,11 +63,20 @@ def join_lookup(
     return _join_on_hash(salted, replicated, [*keys, "_salt"], how).drop("_salt")
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size by which Spark's optimizer plans with ``rows``."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark sizes ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= limit
+    return estimated_bytes(rows) <= limit
+
+
+def gathered(rows: DataFrame) -> DataFrame:
+    """``rows`` as one partition if they fit a broadcast, so that grouping them needs no shuffle."""
+    return rows.coalesce(1) if fits_broadcast(rows) else rows
 
 
 def measured(lookup: DataFrame) -> DataFrame:
@@ -83,9 +92,16 @@ def _hot_values(rows: DataFrame, value: Column) -> list[int]:
     """The values that would fill over half a shuffle partition, from a fixed-size sketch.
 
     A value that it misses holds about a thousandth of the rows at most, and is joined unsalted.
+    The sketches are merged in two levels, so that the scan can have any number of tasks.
     """
-    frequent = F.call_function("approx_top_k", value, F.lit(_MAX_HOT_KEYS), F.lit(_KEYS_TRACKED))
-    total, candidates = in_one_wave(rows).agg(F.count("*"), frequent).first()
+    tracked = F.lit(_KEYS_TRACKED)
+    groups = rows.groupBy(F.spark_partition_id() % shuffle_partitions(rows.sparkSession)).agg(
+        F.count("*").alias("rows"),
+        F.call_function("approx_top_k_accumulate", value, tracked).alias("sketch"),
+    )
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    frequent = F.call_function("approx_top_k_estimate", merged, F.lit(_MAX_HOT_KEYS))
+    total, candidates = groups.agg(F.zeroifnull(F.sum("rows")), frequent).first()
     threshold = total / shuffle_partitions(rows.sparkSession) / 2
     return [candidate for candidate, count in candidates if count > threshold]
 

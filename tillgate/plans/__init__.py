@@ -9,3 +9,6 @@ import datetime as dt
 
 # The day of the warehouse's first load; jobs use it when they are given no run date.
 FIRST_RUN_DATE = dt.date(2023, 7, 17)
+
+# The zone in which the shops' days begin and end, unless a job is given another.
+BUSINESS_TIME_ZONE = "Asia/Jakarta"

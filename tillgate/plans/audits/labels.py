@@ -1,6 +1,8 @@
-"""Labels in the fact that split one thing into several groups of a mart."""
+"""Labels that are outdated, or that split one thing into several groups of a mart."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillgate.functions.prices import line_amount
@@ -8,6 +10,11 @@ from tillgate.functions.text import lower_ascii, squeeze_spaces
 from tillgate.functions.times import date_span
 from tillgate.operators.joins import join_lookup
 from tillgate.operators.reshape import stacked
+from tillgate.plans import FIRST_RUN_DATE
+from tillgate.plans.master.changes import labels_by_day, read_sheet_rows, uses_by_day
+from tillgate.plans.retail.lookups import recode_categories
+from tillgate.plans.retail.run_log import DAILY, INITIAL
+from tillgate.plans.retail.transform import usable_sales
 from tillgate.schemas import LABEL_DIMENSIONS
 from tillgate.session import materialize
 from tillgate.sources.tables import read_table
@@ -52,6 +59,39 @@ def label_variants(fact: DataFrame) -> DataFrame:
     )
 
 
+def stale_labels(sheet_rows: DataFrame, transactions: DataFrame, run_date: dt.date) -> DataFrame:
+    """The sales that load with another label than the one valid on their date.
+
+    Sales count as a load counts them, and both labels are recoded as it recodes them. ``mode`` is
+    the load that takes them: the initial one, before ``run_date``, knows no change at all, and a
+    daily one only those of its own day.
+    """
+    entry, day = ["dimension", "id"], F.col("change_date")
+    # Changes and usage are folded into one row per id and day, so the calendar bounds each window.
+    so_far = Window.partitionBy(entry).orderBy(day.asc_nulls_first())
+    initial_label = F.first(F.when(day.isNull(), F.col("label"))).over(so_far)
+    return (
+        recode_categories(labels_by_day(sheet_rows))
+        .unionByName(uses_by_day(usable_sales(transactions)), allowMissingColumns=True)
+        .groupBy(*entry, day)
+        .agg(F.max("label").alias("label"), F.sum("transactions").alias("transactions"))
+        .withColumn("mode", F.when(day < run_date, INITIAL).otherwise(DAILY))
+        .withColumn("loaded_label", F.coalesce(F.when(day >= run_date, F.col("label")), initial_label))
+        .withColumn("valid_label", F.last("label", ignorenulls=True).over(so_far))
+        .where("transactions > 0 AND loaded_label IS DISTINCT FROM valid_label")
+        .groupBy("mode", *entry, "loaded_label", "valid_label")
+        .agg(F.sum("transactions").alias("transactions"), *date_span("change_date"))
+    )
+
+
+def audit_stale_labels(
+    spark: SparkSession, data_dir: str, run_date: dt.date = FIRST_RUN_DATE
+) -> DataFrame:
+    """Count the rows that load with an outdated label because a change lasts only for its day."""
+    transactions = read_table(spark, data_dir, "customer_transaction")
+    return stale_labels(read_sheet_rows(spark, data_dir), transactions, run_date)
+
+
 def audit_label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ids that the fact holds under several labels."""
     return label_drift(read_table(spark, data_dir, "stored_fact"))

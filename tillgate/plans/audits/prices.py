@@ -5,21 +5,35 @@ from pyspark.sql import functions as F
 
 from tillgate.functions.prices import parse_price
 from tillgate.plans.retail.transform import unreadable_prices
+from tillgate.schemas import SALE_COLUMNS
 from tillgate.sources.tables import read_table
 
-# One number amid other text. Three digits after a comma or point may be thousands: no match.
-_ONE_AMOUNT = r"\A[^0-9.,+-]*+([+-]?[0-9]++(?:[.,][0-9]{1,2})?)[^0-9+-]*+\z"
+# Currencies and words that may stand beside an amount without changing it.
+_CURRENCY = r"\p{Sc}|EUR|GBP|IDR|TRY|USD|Rp|TL"
+_PER_UNIT = "each|apiece"
+# Three digits after a comma or point may be thousands, so they do not match.
+_ONE_AMOUNT = (
+    rf"(?i)\A[ \t]*+(?:{_CURRENCY})? *+([+-]?[0-9]++(?:[.,][0-9]{{1,2}})?)"
+    rf" *+(?:{_CURRENCY})? *+(?:{_PER_UNIT})?[ \t\r\n]*+\z"
+)
 
 
 def price_repairs(transactions: DataFrame) -> DataFrame:
-    """Per unreadable price: the number it most likely means, if any, and the revenue held back."""
+    """Per unreadable price: the number it most likely means, if any, and the revenue held back.
+
+    Copies count once, as in a load. Only a price above 0 holds revenue back, since no other would
+    load. Text that could change the number, as in "(4.50)" or "4.5k", gets no proposal.
+    """
     amount = F.replace(F.regexp_extract("price", _ONE_AMOUNT, 1), F.lit(","), F.lit("."))
+    proposed = F.col("proposed_price")
     return (
         unreadable_prices(transactions)
+        .select(*SALE_COLUMNS)
+        .distinct()
         .groupBy("price")
         .agg(F.count("*").alias("row_count"), F.sum("quantity").alias("units"))
         .withColumn("proposed_price", parse_price(amount))
-        .withColumn("held_revenue", F.col("proposed_price") * F.col("units"))
+        .withColumn("held_revenue", F.when(proposed > 0, proposed * F.col("units")))
     )
 
 

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillgate.functions.prices import revenue
-from tillgate.operators.joins import join_null_safe
+from tillgate.functions.prices import line_amount, revenue
+from tillgate.operators.joins import gathered, join_null_safe
 from tillgate.schemas import DOUBLE, LONG, TEXT, columns
 from tillgate.sinks.atomic import AtomicTable, Load
 from tillgate.sinks.output import OutputFolder
 
-_TOTALS = columns(gender=TEXT, total_transactions=DOUBLE, fact_rows=LONG)
+GENDER_TOTALS = columns(gender=TEXT, total_transactions=DOUBLE, fact_rows=LONG)
 
 
 def gender_totals(fact: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ class GenderMart:
     """The stored mart. It remembers which version of ``fact``, and so which loads, it includes."""
 
     def __init__(self, folder: OutputFolder, fact: AtomicTable):
-        self._table = folder.atomic("marts/revenue_by_gender", _TOTALS)
+        self._table = folder.atomic("marts/revenue_by_gender", GENDER_TOTALS)
         self._fact = fact
 
     def read(self) -> DataFrame:
@@ -54,8 +54,9 @@ class GenderMart:
         new_rows = None if included is None else self._fact.appended_since(included)
         if new_rows is None:
             return self.rebuild()
+        amounts = new_rows.select("gender", line_amount(), F.lit(1))
         sums = (F.sum(name).alias(name) for name in ("total_transactions", "fact_rows"))
-        totals = self.totals().unionByName(gender_totals(new_rows)).groupBy("gender").agg(*sums)
+        totals = gathered(self.totals().union(amounts)).groupBy("gender").agg(*sums)
         self._table.replace(totals, self._latest)
         return self.read()
 

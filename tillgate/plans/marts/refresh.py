@@ -3,6 +3,7 @@
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillgate.operators.joins import join_null_safe
 from tillgate.plans import FIRST_RUN_DATE
@@ -12,6 +13,7 @@ from tillgate.plans.retail.lookups import Lookups
 from tillgate.plans.retail.run_log import INITIAL
 from tillgate.plans.retail.transform import as_fact_rows, stage
 from tillgate.plans.retail.warehouse import Warehouse
+from tillgate.schemas import STAGING_COLUMNS
 from tillgate.sinks.atomic import Load
 from tillgate.sources.tables import read_table
 
@@ -34,19 +36,22 @@ def mart_incremental_refresh(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    load_no: int = 1,
     deliveries: int = 2,
 ) -> DataFrame:
-    """Append a numbered load and fold only its rows into the mart. Returns before and after.
+    """Append a load and fold only its rows into the mart. Returns the totals before and after.
 
-    The load is offered ``deliveries`` times, as a sender that retries would, and counts once.
+    A load is known by a checksum of its staged rows, so other input is another load. This one is
+    offered ``deliveries`` times, as a sender that retries would, and counts once.
     """
     warehouse = Warehouse.from_stored_fact(spark, data_dir, output)
     previous = warehouse.mart().refresh()
     version_before = warehouse.fact().version
-    staged = stage_all_dates(warehouse, data_dir)
+    row_hash = F.xxhash64(*STAGING_COLUMNS, *map(F.isnull, STAGING_COLUMNS))
+    checksum = F.sum(row_hash.cast("decimal(28, 0)")).cast("string").alias("checksum")
+    staged = stage_all_dates(warehouse, data_dir, checksum)
+    load = Load(f"{staged.count} rows with checksum {staged.figures['checksum']}")
     for _ in range(deliveries):
-        warehouse.append_unseen(staged, Load("all-dates", load_no))
+        warehouse.append_unseen(staged.rows, load)
         warehouse.mart().refresh()
 
     added = revenue_by_gender(warehouse.fact().appended_since(version_before))

@@ -10,7 +10,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillgate.functions.times import date_span
 from tillgate.operators.joins import join_null_safe
 from tillgate.operators.reshape import stacked
 from tillgate.operators.upsert import Screened, screen_changes, upsert
@@ -79,7 +78,7 @@ def label_history(sheet_rows: DataFrame) -> DataFrame:
     # An id has at most one label per day here, so the calendar bounds each window.
     timeline = Window.partitionBy(*_ENTRY).orderBy(F.asc_nulls_first("change_date"))
     return (
-        _labels_by_day(sheet_rows)
+        labels_by_day(sheet_rows)
         .withColumn("previous", F.lag("label").over(timeline))
         .where(~F.col("label").eqNullSafe(F.col("previous")))
         .select(
@@ -95,7 +94,7 @@ def label_history(sheet_rows: DataFrame) -> DataFrame:
 def current_labels(sheet_rows: DataFrame) -> DataFrame:
     """The latest ``label``, exactly one, of each ``dimension`` and non-null ``id`` that has one."""
     latest = F.max(F.struct("change_date", "label"))["label"]
-    return _labels_by_day(sheet_rows).groupBy(*_ENTRY).agg(latest.alias("label"))
+    return labels_by_day(sheet_rows).groupBy(*_ENTRY).agg(latest.alias("label"))
 
 
 def change_effects(sheet_rows: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -112,7 +111,7 @@ def change_effects(sheet_rows: DataFrame, transactions: DataFrame) -> DataFrame:
         .groupBy(*_ENTRY)
         .agg(F.lit(True).alias("known"), F.when(all_alike, F.min(label)).alias("only_label"))
     )
-    touched = _uses_by_day(transactions)
+    touched = uses_by_day(transactions)
     action = (
         F.when(F.col("repeated"), "rejected")
         .when(F.col("known").isNull(), "insert")
@@ -127,24 +126,6 @@ def change_effects(sheet_rows: DataFrame, transactions: DataFrame) -> DataFrame:
     )
 
 
-def stale_labels(sheet_rows: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Transactions whose daily load gives them another label than the one valid on their date."""
-    # Changes and usage are folded into one row per id and day, so the calendar bounds each window.
-    so_far = Window.partitionBy(*_ENTRY).orderBy(F.asc_nulls_first("change_date"))
-    initial_label = F.first(F.when(F.col("change_date").isNull(), F.col("label"))).over(so_far)
-    return (
-        _labels_by_day(sheet_rows)
-        .unionByName(_uses_by_day(transactions), allowMissingColumns=True)
-        .groupBy(*_ENTRY_ON_DAY)
-        .agg(F.max("label").alias("label"), F.sum("transactions").alias("transactions"))
-        .withColumn("loaded_label", F.coalesce("label", initial_label))
-        .withColumn("valid_label", F.last("label", ignorenulls=True).over(so_far))
-        .where("transactions > 0 AND loaded_label IS DISTINCT FROM valid_label")
-        .groupBy(*_ENTRY, "loaded_label", "valid_label")
-        .agg(F.sum("transactions").alias("transactions"), *date_span("change_date"))
-    )
-
-
 def upsert_master_dimensions(
     spark: SparkSession,
     data_dir: str,
@@ -184,13 +165,7 @@ def master_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_effects(read_sheet_rows(spark, data_dir), transactions)
 
 
-def audit_stale_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows that load with an outdated label because a change lasts only for its day."""
-    transactions = read_table(spark, data_dir, "customer_transaction")
-    return stale_labels(read_sheet_rows(spark, data_dir), transactions)
-
-
-def _uses_by_day(transactions: DataFrame) -> DataFrame:
+def uses_by_day(transactions: DataFrame) -> DataFrame:
     """How many ``transactions`` use each sheet id on each day."""
     ids = stacked("dimension", {name: {"id": F.col(f"{name}_id")} for name in SHEET_DIMENSIONS})
     return (
@@ -201,7 +176,7 @@ def _uses_by_day(transactions: DataFrame) -> DataFrame:
     )
 
 
-def _labels_by_day(sheet_rows: DataFrame) -> DataFrame:
+def labels_by_day(sheet_rows: DataFrame) -> DataFrame:
     """The label that each day gives each id. Of several initial labels the smallest counts."""
     return (
         sheet_rows.groupBy(*_ENTRY_ON_DAY)

@@ -1,15 +1,16 @@
 """Master data as it lands: a workbook of three sheets and an XML list of genders."""
 
 import datetime as dt
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillgate.operators.joins import gathered
 from tillgate.schemas import SHEET_DIMENSIONS
 from tillgate.session import materialize
 from tillgate.sinks.output import OutputFolder
+from tillgate.sources.landing import landed_files
 from tillgate.sources.tables import read_table
 from tillgate.sources.workbooks import ABSENT_SHEET, UNREADABLE, read_sheets
 from tillgate.sources.xml_records import read_xml_records
@@ -22,8 +23,7 @@ DAILY_WORKBOOK = "daily/%s/Master_Data.xlsx"
 # Each sheet is named "master_<dimension>", with a title in row 1 and the headers in row 2.
 _SHEET_PREFIX = "master_"
 _HEADER_ROW = 2
-
-_log = logging.getLogger(__name__)
+_MISSING = "missing file"
 
 
 class WorkbookError(RuntimeError):
@@ -35,7 +35,13 @@ class WorkbookError(RuntimeError):
 
 
 class LandedMasters:
-    """The initial master files and the workbooks of ``days``, decoded once for a load."""
+    """The initial master files and the workbooks of ``days``, decoded once for a load.
+
+    Attributes:
+        faults: why a workbook is unusable, by its path.
+        gaps: the path and problem of each file that would leave labels null.
+        gender_rows: the length of the gender list.
+    """
 
     def __init__(self, files: DataFrame, days: Sequence[dt.date] = ()):
         workbooks = [INITIAL_WORKBOOK, *(DAILY_WORKBOOK % day for day in days)]
@@ -44,23 +50,24 @@ class LandedMasters:
         self._rows = materialize(sheets.unionByName(genders, allowMissingColumns=True))
 
         # One row per sheet and one for the gender list, however long the lists are.
-        verdicts = self._rows.where("(row_no IS NULL AND position IS NULL) OR position = 1")
-        found = set(verdicts.select("path", "problem").collect())
-        landed = {path for path, _ in found}
-        self._faults = dict.fromkeys(set(workbooks) - landed, "missing file")
-        self._faults.update(row for row in found if row.problem in (UNREADABLE, ABSENT_SHEET))
-
-        if INITIAL_GENDERS not in landed:
-            found.add((INITIAL_GENDERS, "missing or without entries"))
-        for path, problem in found:
-            if problem and path not in self._faults:
-                _log.warning("%s: %s; rows will load without those labels", path, problem)
+        verdicts = gathered(self._rows.where(F.col("row_no").isNull()))
+        found = verdicts.groupBy("path", "sheet_name", "problem").agg(F.count("position")).collect()
+        self.gender_rows: int = sum(count for *_, count in found)
+        self.faults = dict.fromkeys(set(workbooks) - {row.path for row in found}, _MISSING)
+        self.gaps: list[tuple[str, str]] = []
+        for path, sheet, problem, _ in sorted(row for row in found if row.problem):
+            if sheet and problem in (UNREADABLE, ABSENT_SHEET):
+                self.faults[path] = problem
+            else:
+                self.gaps.append((path, f"{problem} in {sheet}" if sheet else problem))
+        if all(row.path != INITIAL_GENDERS for row in found):
+            self.gaps.append((INITIAL_GENDERS, f"{_MISSING} or no entries"))
 
     def fault(self, day: dt.date | None = None) -> WorkbookError | None:
         """Why the load of ``day`` cannot run (the initial workbook first), or None if it can."""
         for path in (INITIAL_WORKBOOK, DAILY_WORKBOOK % day if day else None):
-            if path in self._faults:
-                return WorkbookError(path, self._faults[path])
+            if path in self.faults:
+                return WorkbookError(path, self.faults[path])
         return None
 
     def sheet_rows(self) -> DataFrame:
@@ -77,6 +84,11 @@ class LandedMasters:
         return self._rows.where(F.col("position").isNotNull()).select("id", "gender_name")
 
 
+def master_files(spark: SparkSession, landing: str | DataFrame) -> DataFrame:
+    """The files that a landing folder holds now. A table of ``path`` and ``content`` is one too."""
+    return landing if isinstance(landing, DataFrame) else landed_files(spark, landing)
+
+
 def decode_workbooks(files: DataFrame) -> DataFrame:
     """The rows of the three master sheets in ``files``, and a verdict on each sheet."""
     labels = {_SHEET_PREFIX + dimension: dimension for dimension in SHEET_DIMENSIONS}

@@ -7,16 +7,19 @@ the whole range instead of once per day.
 import calendar
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillgate.operators.joins import gathered
 from tillgate.operators.new_rows import first_turn_rows
 from tillgate.plans import FIRST_RUN_DATE
 from tillgate.plans.master.changes import daily_changes, read_sheet_rows
-from tillgate.plans.master.files import LandedMasters, WorkbookError
-from tillgate.plans.retail.loads import RetailSources, close_books
+from tillgate.plans.master.files import WorkbookError
+from tillgate.plans.retail.landed import LandedLookups
+from tillgate.plans.retail.loads import RetailSources, close_books, load_day
 from tillgate.plans.retail.lookups import Lookups
 from tillgate.plans.retail.run_log import DAILY, RunReport
 from tillgate.plans.retail.warehouse import LoadTarget, Warehouse
@@ -47,24 +50,28 @@ def catch_up(
     warehouse: LoadTarget,
     days: Sequence[dt.date],
     faults: Mapping[dt.date, WorkbookError] | None = None,
+    **findings: object,
 ) -> CaughtUp:
     """Load ``days``, each with its own changes from ``sheet_rows`` on top of ``lookups``.
 
-    A day listed in ``faults`` loads nothing and is reported as an error; later days go on.
+    A day listed in ``faults`` loads nothing and is reported as an error; later days go on. The
+    ``findings`` about the lookups are entered in every day's report.
     """
     run_time, days, faults = dt.datetime.now(), sorted(days), faults or {}
     run = f"{DAILY}-{days[0]}-to-{days[-1]}"
     staged = appended = literal_rows(warehouse.spark, [], FACT)
 
     if good_days := [day for day in days if day not in faults]:
-        accepted, rejected = daily_changes(sheet_rows, good_days)
+        accepted, rejected = daily_changes(gathered(sheet_rows), good_days)
         due = transactions.where(F.col("invoice_date").isin(good_days))
         staged, _ = concurrently(
             warehouse.spark,
-            lambda: warehouse.stage(due, lookups.updated_per_day(accepted), run),
+            lambda: warehouse.stage(due, lookups.updated_per_day(accepted), run).rows,
             lambda: warehouse.quarantine("rejected_changes", run, rejected),
         )
-        appended = warehouse.append_unseen(first_turn_rows(staged, "invoice_no", "invoice_date"))
+        first_days = first_turn_rows(staged, "invoice_no", "invoice_date")
+        appended = warehouse.append_unseen(first_days).rows
+        findings["load_no"] = warehouse.last_load_no()
     staged_on, appended_on, (final_rows, _) = concurrently(
         warehouse.spark,
         lambda: _rows_per_day(staged),
@@ -76,7 +83,8 @@ def catch_up(
     for day in days:
         new_rows = appended_on.get(day, 0)
         fact_rows += new_rows
-        report = RunReport(run_time, day, DAILY, staged_on.get(day, 0), new_rows, fact_rows)
+        counts = (staged_on.get(day, 0), new_rows, fact_rows)
+        report = RunReport(run_time, day, DAILY, *counts, **findings)
         reports.append(report.failed(faults[day]) if day in faults else report)
     return CaughtUp(appended, warehouse.run_log().record(reports))
 
@@ -84,11 +92,16 @@ def catch_up(
 def catch_up_landed(
     sources: RetailSources, warehouse: LoadTarget, days: Sequence[dt.date]
 ) -> CaughtUp:
-    """``catch_up`` from landed files. A day whose workbooks are unusable is an error."""
-    masters = LandedMasters(sources.files, days)
-    faults = {day: fault for day in days if (fault := masters.fault(day))}
-    lookups = Lookups.from_files(masters, sources.responses)
-    return catch_up(sources.transactions, lookups, masters.sheet_rows(), warehouse, days, faults)
+    """``catch_up`` from landed files.
+
+    A day whose workbooks are unusable is an error, and other gaps in the lookups are a warning.
+    """
+    landed = LandedLookups(sources.files, sources.responses, days)
+    faults = {day: fault for day in days if (fault := landed.masters.fault(day))}
+    lookups, sheet_rows = landed.initial(), landed.masters.sheet_rows()
+    return catch_up(
+        sources.transactions, lookups, sheet_rows, warehouse, days, faults, **landed.findings()
+    )
 
 
 def retail_backfill_days(
@@ -115,14 +128,42 @@ def retail_daily_run_reports(
     run_date: dt.date = FIRST_RUN_DATE,
     last_date: dt.date | None = None,
 ) -> DataFrame:
-    """Load a range of days from landed files, and report each day's row count or its error."""
+    """Load a range of days from landed files, and report each day's row count or its error.
+
+    A day that loaded is a 'success' here. Its message, and the run log, tell of any warning.
+    """
     warehouse = Warehouse.from_stored_fact(spark, data_dir, output)
     sources = RetailSources.from_tables(spark, data_dir)
+    status = F.when(F.col("status") == "error", "error").otherwise("success").alias("status")
     return catch_up_landed(sources, warehouse, date_range(run_date, last_date)).reports.select(
-        "run_date", "status", "failed_path", "row_processed", "fact_rows", "message"
+        "run_date", status, "failed_path", "row_processed", "fact_rows", "message"
+    )
+
+
+def retail_undo_load(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_date: dt.date = FIRST_RUN_DATE,
+    bad_load: int = 1,
+) -> DataFrame:
+    """Load a day twice and the next day, take back the ``bad_load`` and load the day anew.
+
+    Returns the rows of these loads that are in the fact at the end, each with its ``load_no``.
+    """
+    warehouse = Warehouse.from_stored_fact(spark, data_dir, output)
+    earlier = warehouse.last_load_no() or 0
+    for day in (run_date, run_date, run_date + dt.timedelta(days=1)):
+        load_day(warehouse, data_dir, day)
+    warehouse.undo(earlier + bad_load)
+    last = load_day(warehouse, data_dir, run_date).load_no
+    loads = (
+        warehouse.rows_of(load_no).select(F.lit(load_no).alias("load_no"), "*")
+        for load_no in range(earlier + 1, last + 1)
     )
+    return reduce(DataFrame.union, loads)
 
 
 def _rows_per_day(rows: DataFrame) -> dict[dt.date, int]:
     """Brings back one row per requested day at most."""
-    return dict(rows.groupBy("invoice_date").count().collect())
+    return dict(gathered(rows.select("invoice_date")).groupBy("invoice_date").count().collect())

@@ -3,18 +3,20 @@
 import datetime as dt
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillgate.operators.joins import gathered
 from tillgate.plans import FIRST_RUN_DATE
-from tillgate.plans.master.changes import daily_changes
-from tillgate.plans.master.files import LandedMasters
+from tillgate.plans.master.changes import daily_changes, read_sheet_rows
+from tillgate.plans.retail.landed import LandedLookups, LookupGapError
 from tillgate.plans.retail.lookups import Lookups
 from tillgate.plans.retail.run_log import DAILY, INITIAL, RunReport
-from tillgate.plans.retail.warehouse import LoadTarget, Warehouse
-from tillgate.session import concurrently
+from tillgate.plans.retail.warehouse import LoadTarget, Warehouse, Written
+from tillgate.session import concurrently, temporary_tables
 from tillgate.sources.tables import read_table
 
 
@@ -25,7 +27,7 @@ class RetailSources:
     Attributes:
         transactions: the source table, of all dates.
         files: ``path`` and ``content`` of the landed master files.
-        responses: ``response_id`` and ``body`` of the user service's answers.
+        responses: ``response_id``, ``url`` and ``body`` of the user service's answers.
     """
 
     transactions: DataFrame
@@ -58,7 +60,7 @@ def with_day_applied(
     lookups: Lookups, sheet_rows: DataFrame, warehouse: LoadTarget, run: RunReport
 ) -> Lookups:
     """Upsert the run date's changes from ``sheet_rows``, and quarantine the rejected ones."""
-    accepted, rejected = daily_changes(sheet_rows, [run.run_date])
+    accepted, rejected = daily_changes(gathered(sheet_rows), [run.run_date])
     updated, _ = concurrently(
         warehouse.spark,
         lambda: lookups.updated(accepted),
@@ -69,17 +71,26 @@ def with_day_applied(
 
 def close_books(warehouse: LoadTarget) -> tuple[int, float | None]:
     """Bring the mart up to date, and return the fact's number of rows and its total revenue."""
-    rows, total = warehouse.replace_mart().groupBy().sum("fact_rows", "total_transactions").first()
+    totals = gathered(warehouse.replace_mart())
+    rows, total = totals.groupBy().sum("fact_rows", "total_transactions").first()
     return rows or 0, total
 
 
-def run_load(
-    transactions: DataFrame,
-    lookups_for: Callable[[RunReport], Lookups],
+def begin_run(
     warehouse: LoadTarget,
     run_date: dt.date,
     run_time: dt.datetime | None = None,
     mode: str | None = None,
+) -> RunReport:
+    """A run's empty report. By default it is 'initial' until such a load has succeeded."""
+    return RunReport(run_time or dt.datetime.now(), run_date, mode or warehouse.run_log().next_mode())
+
+
+def run_load(
+    transactions: DataFrame,
+    lookups_for: Callable[[RunReport], Lookups],
+    warehouse: LoadTarget,
+    run: RunReport,
 ) -> RunReport:
     """Stage the due transactions, append the unseen invoices, replace the mart and report.
 
@@ -87,19 +98,21 @@ def run_load(
     is recorded too, and then raised.
 
     Args:
-        lookups_for: supplies the lookups, given the run that has begun.
-        mode: by default 'initial' until such a load has succeeded, and 'daily' from then on.
+        lookups_for: supplies the lookups, given the ``run`` that has begun.
     """
-    mode = mode or warehouse.run_log().next_mode()
-    run = RunReport(run_time or dt.datetime.now(), run_date, mode)
-    due = due_transactions(transactions, mode, run_date)
-    with failure_recorded(warehouse, run):
+    due = due_transactions(transactions, run.mode, run.run_date)
+    with failure_recorded(warehouse, run), temporary_tables(warehouse.spark):
         staged = warehouse.stage(due, lookups_for(run), run.name)
-        appended = warehouse.append_unseen(staged)
-        staged_rows, appended_rows, (fact_rows, total) = concurrently(
-            warehouse.spark, staged.count, appended.count, lambda: close_books(warehouse)
-        )
-    report = RunReport(run.run_time, run_date, mode, staged_rows, appended_rows, fact_rows, total)
+        appended = warehouse.append_unseen(staged.rows)
+        fact_rows, total = close_books(warehouse)
+    report = replace(
+        run,
+        staged_rows=staged.count,
+        row_processed=appended.count,
+        fact_rows=fact_rows,
+        mart_total=total,
+        load_no=warehouse.last_load_no(),
+    )
     warehouse.run_log().record([report])
     return report
 
@@ -110,24 +123,46 @@ def load_landed(
     run_date: dt.date,
     run_time: dt.datetime | None = None,
     mode: str | None = None,
+    *,
+    go_on: bool = False,
 ) -> RunReport:
     """``run_load`` with lookups from landed files. This is the function to schedule.
 
     A daily load applies the day's workbook to the initial one, never to an earlier day's result.
+    Every unusable file and answer is listed in ``reports/unusable_inputs``. A run that raises one
+    of the errors below has changed neither staging, fact nor mart, and leaves the mode as it was.
+
+    Args:
+        go_on: load in spite of gaps in the lookups, with null labels and the status 'warning'.
 
     Raises:
-        WorkbookError: before any table is changed, if a workbook that the run needs is unusable.
+        WorkbookError: if a workbook that the run needs is missing, unreadable or lacks a sheet.
+        LookupGapError: if there is no gender or no user, a page of users is lost, or a sheet lacks
+            a header column.
     """
+    run = begin_run(warehouse, run_date, run_time, mode)
+    days = [run_date] if run.mode == DAILY else []
 
     def lookups_for(run: RunReport) -> Lookups:
-        days = [run_date] if run.mode == DAILY else []
-        masters = LandedMasters(sources.files, days)
-        if fault := masters.fault(*days):
+        if fault := landed.masters.fault(*days):
             raise fault
-        lookups = Lookups.from_files(masters, sources.responses)
-        return with_day_applied(lookups, masters.sheet_rows(), warehouse, run) if days else lookups
-
-    return run_load(sources.transactions, lookups_for, warehouse, run_date, run_time, mode)
+        if run.gaps and not go_on:
+            raise LookupGapError(run.gaps)
+        if days:
+            return with_day_applied(landed.initial(), landed.masters.sheet_rows(), warehouse, run)
+        return landed.initial()
+
+    with temporary_tables(warehouse.spark):
+        with failure_recorded(warehouse, run):
+            landed = LandedLookups(sources.files, sources.responses, days)
+        checked = replace(run, **landed.findings())
+        listing = f"reports/unusable_inputs/run_no={warehouse.run_log().next_run_no()}"
+        report, _ = concurrently(
+            warehouse.spark,
+            lambda: run_load(sources.transactions, lookups_for, warehouse, checked),
+            lambda: warehouse.folder.replace(listing, landed.unusable_inputs()),
+        )
+    return report
 
 
 def retail_initial_load(
@@ -138,7 +173,8 @@ def retail_initial_load(
 ) -> DataFrame:
     """Load all transactions before the run date, labelled from landed files. Returns the fact."""
     warehouse = Warehouse(spark, output)
-    load_landed(RetailSources.from_tables(spark, data_dir), warehouse, run_date, mode=INITIAL)
+    sources = RetailSources.from_tables(spark, data_dir)
+    load_landed(sources, warehouse, run_date, mode=INITIAL, go_on=True)
     return warehouse.fact().read()
 
 
@@ -150,7 +186,8 @@ def retail_daily_load(
 ) -> DataFrame:
     """Load one day, with that day's master changes, on top of the stored fact. Returns the fact."""
     warehouse = Warehouse.from_stored_fact(spark, data_dir, output)
-    load_landed(RetailSources.from_tables(spark, data_dir), warehouse, run_date, mode=DAILY)
+    sources = RetailSources.from_tables(spark, data_dir)
+    load_landed(sources, warehouse, run_date, mode=DAILY, go_on=True)
     return warehouse.fact().read()
 
 
@@ -168,7 +205,8 @@ def retail_auto_load(
     """
     for _ in range(runs):
         warehouse = Warehouse(spark, output)
-        load_landed(RetailSources.from_tables(spark, data_dir), warehouse, run_date)
+        sources = RetailSources.from_tables(spark, data_dir)
+        load_landed(sources, warehouse, run_date, go_on=True)
         output = warehouse.folder.root
     reports = Warehouse(spark, output).run_log().read()
     return reports.select(
@@ -180,7 +218,7 @@ def retail_stage_transactions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The transform step alone, over all dates: replace the staging table and return it."""
-    return stage_all_dates(Warehouse(spark, output), data_dir)
+    return stage_all_dates(Warehouse(spark, output), data_dir).rows
 
 
 def retail_append_new_invoices(
@@ -191,13 +229,23 @@ def retail_append_new_invoices(
     Daily loads read only their own day; this sweep picks up the rows that came too late for them.
     """
     warehouse = Warehouse.from_stored_fact(spark, data_dir, output)
-    appended = warehouse.append_unseen(stage_all_dates(warehouse, data_dir))
-    warehouse.folder.report("appended_rows", appended_rows=appended.count())
-    return appended
+    appended = warehouse.append_unseen(stage_all_dates(warehouse, data_dir).rows)
+    warehouse.folder.report("appended_rows", appended_rows=appended.count)
+    return appended.rows
+
+
+def load_day(warehouse: Warehouse, data_dir: str, day: dt.date) -> RunReport:
+    """The daily load of ``day``, labelled from the master tables with that day's changes."""
+    spark = warehouse.spark
+    lookups, sheet_rows = Lookups.from_tables(spark, data_dir), read_sheet_rows(spark, data_dir)
+    lookups_for = partial(with_day_applied, lookups, sheet_rows, warehouse)
+    transactions = read_table(spark, data_dir, "customer_transaction")
+    return run_load(transactions, lookups_for, warehouse, begin_run(warehouse, day, mode=DAILY))
 
 
-def stage_all_dates(warehouse: Warehouse, data_dir: str) -> DataFrame:
+def stage_all_dates(warehouse: Warehouse, data_dir: str, *figures: Column) -> Written:
     """Stage the whole source table, labelled from the master tables."""
     spark = warehouse.spark
     transactions = read_table(spark, data_dir, "customer_transaction")
-    return warehouse.stage(transactions, Lookups.from_tables(spark, data_dir), "all-dates")
+    lookups = Lookups.from_tables(spark, data_dir)
+    return warehouse.stage(transactions, lookups, "all-dates", figures=figures)

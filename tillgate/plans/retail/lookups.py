@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillgate.functions.text import full_name, recode
-from tillgate.operators.joins import join_lookup, measured
+from tillgate.operators.joins import gathered, join_lookup, measured
 from tillgate.plans.master.changes import apply_day, initial_rows, read_sheet_rows
-from tillgate.plans.master.files import LandedMasters
 from tillgate.schemas import DIMENSIONS
 from tillgate.sources.tables import read_table
-from tillgate.sources.user_documents import usable_users, user_elements
 
 # Category labels that the warehouse stores under another spelling.
 CATEGORY_RECODES = {"Food & Beverage": "Food and Beverage"}
@@ -52,11 +50,6 @@ class Lookups:
             read_sheet_rows(spark, data_dir),
         )
 
-    @classmethod
-    def from_files(cls, masters: LandedMasters, responses: DataFrame) -> "Lookups":
-        users = usable_users(user_elements(responses)).select("id", "first_name", "last_name")
-        return cls.initial(measured(users), masters.genders(), masters.sheet_rows())
-
     def updated(self, accepted: DataFrame) -> "Lookups":
         """With one day's accepted changes upserted into the sheets."""
         return replace(self, sheets=measured(apply_day(self.sheets, accepted)))
@@ -71,8 +64,9 @@ class Lookups:
 
     def cleaned(self) -> "Lookups":
         """Without repeated rows, then recoded. Rows that only the recode makes equal all stay."""
-        sheets = recode_categories(self.sheets.distinct())
-        return Lookups(self.users.distinct(), self.genders.distinct(), sheets)
+        lookups = (self.users, self.genders, self.sheets)
+        users, genders, sheets = (gathered(rows).distinct() for rows in lookups)
+        return Lookups(users, genders, recode_categories(sheets))
 
     def of(self, dimension: str) -> DataFrame:
         """The rows of one lookup."""

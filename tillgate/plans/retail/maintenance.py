@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillgate.operators.joins import join_lookup
+from tillgate.operators.joins import join_lookup, measured
 from tillgate.operators.new_rows import replace_by_key
 from tillgate.plans.master.changes import current_labels, read_sheet_rows
-from tillgate.plans.retail.loads import stage_all_dates
-from tillgate.plans.retail.lookups import recode_categories
+from tillgate.plans.retail.landed import LandedLookups
+from tillgate.plans.retail.loads import RetailSources, stage_all_dates
+from tillgate.plans.retail.lookups import Lookups, recode_categories
 from tillgate.plans.retail.transform import as_fact_rows
 from tillgate.plans.retail.warehouse import Warehouse
 from tillgate.schemas import FACT, SHEET_DIMENSIONS
+from tillgate.session import concurrently, temporary_tables
 
 
 def relabel(fact: DataFrame, sheet_rows: DataFrame) -> DataFrame:
@@ -27,6 +29,27 @@ def relabel(fact: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     return rows.select(*FACT.fieldNames())
 
 
+def restore_labels(fact: DataFrame, lookups: Lookups) -> DataFrame:
+    """The fact with each null name and gender filled in, if its id has exactly one to offer."""
+    rows = fact
+    for dimension, label in (("user", "full_name"), ("gender", "gender")):
+        key = f"{dimension}_id"
+        offers = lookups.of(dimension).dropna().groupBy(F.col("id").alias(key))
+        only = offers.agg(F.expr("if(min(label) = max(label), min(label), NULL) AS label"))
+        joined = join_lookup(rows, measured(only), [key], skewed_like=fact)
+        rows = joined.withColumn(label, F.coalesce(label, "label")).drop("label")
+    return rows.select(*FACT.fieldNames())
+
+
+def missing_labels(fact: DataFrame) -> DataFrame:
+    """One row: the ``fact_rows``, those ``without_name`` and those ``without_gender``."""
+    return fact.agg(
+        F.count("*").alias("fact_rows"),
+        F.count_if(F.isnull("full_name")).alias("without_name"),
+        F.count_if(F.isnull("gender")).alias("without_gender"),
+    )
+
+
 def without_reloads(fact: DataFrame) -> DataFrame:
     """The fact with one of each set of equal rows that have no invoice number."""
     keyless = F.col("invoice_no").isNull()
@@ -41,7 +64,7 @@ def fact_merge_corrections(
     Staged rows without an invoice number cannot be matched, and are quarantined.
     """
     warehouse = Warehouse.from_stored_fact(spark, data_dir, output)
-    staged = as_fact_rows(stage_all_dates(warehouse, data_dir))
+    staged = as_fact_rows(stage_all_dates(warehouse, data_dir).rows)
     keyless = F.col("invoice_no").isNull()
     warehouse.quarantine("no_invoice_number", "corrections", staged.where(keyless))
     fact = warehouse.fact()
@@ -56,6 +79,27 @@ def fact_relabel(spark: SparkSession, data_dir: str, output: str | None = None)
     return fact.replace(relabel(fact.read(), read_sheet_rows(spark, data_dir)))
 
 
+def fact_restore_labels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Fill in the names and genders that earlier loads froze into the fact as null."""
+    warehouse = Warehouse.from_stored_fact(spark, data_dir, output)
+    sources, fact = RetailSources.from_tables(spark, data_dir), warehouse.fact()
+    stored = fact.read()
+    with temporary_tables(spark):
+        lookups = LandedLookups(sources.files, sources.responses).initial()
+        restored = fact.replace(restore_labels(stored, lookups))
+    before, after, _ = concurrently(
+        spark, missing_labels(stored).first, missing_labels(restored).first, warehouse.mart().rebuild
+    )
+    warehouse.folder.report(
+        "restored_labels",
+        filled_names=before.without_name - after.without_name,
+        filled_genders=before.without_gender - after.without_gender,
+        without_name=after.without_name,
+        without_gender=after.without_gender,
+    )
+    return restored
+
+
 def fact_compact_reloads(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -30,6 +30,10 @@ _REPORT = columns(
     row_processed=LONG,
     fact_rows=LONG,
     mart_total=DOUBLE,
+    load_no=INT,
+    gender_rows=LONG,
+    lost_pages=LONG,
+    gaps=TEXT,
     failed_path=TEXT,
     message=TEXT,
 )
@@ -37,7 +41,11 @@ _REPORT = columns(
 
 @dataclass(frozen=True)
 class RunReport:
-    """The outcome of one run. ``message`` is ready to be sent to whoever watches the loads."""
+    """The outcome of one run. ``message`` is ready to be sent to whoever watches the loads.
+
+    ``load_no`` names the run's append, should it have to be undone. ``gaps`` tells what was missing
+    from its lookups; a run that loaded in spite of them has the status 'warning'.
+    """
 
     run_time: dt.datetime
     run_date: dt.date
@@ -46,6 +54,10 @@ class RunReport:
     row_processed: int | None = None
     fact_rows: int | None = None
     mart_total: float | None = None
+    load_no: int | None = None
+    gender_rows: int | None = None
+    lost_pages: int | None = None
+    gaps: str | None = None
     error: str | None = None
     failed_path: str | None = None
 
@@ -61,21 +73,24 @@ class RunReport:
 
     @property
     def status(self) -> str:
-        return "success" if self.error is None else "error"
+        if self.error is not None:
+            return "error"
+        return "warning" if self.gaps else "success"
 
     @property
     def message(self) -> str:
         run = f"The {self.mode} load for {self.run_date}, run at {self.run_time:{_TIME_FORMAT}},"
-        if self.error is None:
-            return f"{run} appended {self.row_processed} rows."
-        return f"{run} failed: {self.error}"
+        if self.error is not None:
+            return f"{run} failed: {self.error}"
+        warning = f" Labels may be missing: {self.gaps}" if self.gaps else ""
+        return f"{run} appended {self.row_processed} rows.{warning}"
 
 
 class RunLog:
     """The stored reports of a warehouse, numbered from 1 in the order of their runs."""
 
     def __init__(self, folder: OutputFolder):
-        self._table = folder.log("run_log", _REPORT)
+        self._table = folder.atomic("run_log", _REPORT)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -84,9 +99,12 @@ class RunLog:
         """'initial' until such a load has succeeded, and 'daily' from then on."""
         return DAILY if self._table.includes(Load(_INITIAL_SUCCESS)) else INITIAL
 
+    def next_run_no(self) -> int:
+        return max(self._table.last_load(kind) or 0 for kind in (_INITIAL_SUCCESS, _OTHER)) + 1
+
     def record(self, reports: Sequence[RunReport]) -> DataFrame:
         """Store ``reports``, all or none, and return them as stored."""
-        runs_before = max(self._table.last_load(kind) or 0 for kind in (_INITIAL_SUCCESS, _OTHER))
+        runs_before = self.next_run_no() - 1
         ends_initial = any(report.mode == INITIAL and report.error is None for report in reports)
         load = Load(_INITIAL_SUCCESS if ends_initial else _OTHER, runs_before + len(reports))
         rows = [

@@ -12,7 +12,7 @@ from tillgate.functions.prices import (
     price_status,
 )
 from tillgate.plans.retail.lookups import Lookups
-from tillgate.schemas import FACT, SALE_COLUMNS, STAGING_COLUMNS
+from tillgate.schemas import SALE_COLUMNS, STAGING_COLUMNS
 from tillgate.sinks.output import OutputFolder
 from tillgate.sources.tables import read_table
 
@@ -49,8 +49,8 @@ def stage(transactions: DataFrame, lookups: Lookups, within: Sequence[str] = ())
 
 
 def as_fact_rows(staged: DataFrame) -> DataFrame:
-    """Staging rows under the fact's column names."""
-    return staged.select(*STAGING_COLUMNS).toDF(*FACT.fieldNames())
+    """Staging rows under the fact's column names. Further columns stay."""
+    return staged.withColumnRenamed("gender_name", "gender")
 
 
 def unreadable_prices(transactions: DataFrame) -> DataFrame:

@@ -1,21 +1,46 @@
 """The tables that the retail loads write, and the steps that all loads share."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from typing import Self
+from collections.abc import Callable, Sequence
+from functools import partial
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from tillgate.operators.new_rows import unseen_rows
 from tillgate.plans.marts.gender import GenderMart
 from tillgate.plans.retail.lookups import Lookups
 from tillgate.plans.retail.run_log import RunLog
 from tillgate.plans.retail.transform import as_fact_rows, stage, unreadable_prices
-from tillgate.schemas import FACT
+from tillgate.schemas import FACT, INT, LONG, TEXT, TIME, columns
 from tillgate.session import concurrently
 from tillgate.sinks.atomic import AtomicTable, Load
+from tillgate.sinks.key_index import KeyIndex
 from tillgate.sinks.output import OutputFolder
-from tillgate.sources.tables import table_path
+from tillgate.sources.tables import literal_rows, table_path
+
+# What the streaming load notes with each fact row, to recognise it if the row's poll goes on.
+POLL_NOTES = columns(poll_start=TIME, price_text=TEXT)
+
+_BATCH_LOADS = "load"
+_UNDONE_LOAD = columns(load_no=INT, removed_rows=LONG)
+
+
+class Written(NamedTuple):
+    """Rows as they were stored, their number, and other figures that were taken on the way."""
+
+    rows: DataFrame
+    count: int
+    figures: dict
+
+
+def counted_write(
+    write: Callable[[DataFrame], DataFrame], rows: DataFrame, *figures: Column
+) -> Written:
+    """Have ``write`` store ``rows``, and take named aggregates without a job of their own."""
+    seen = Observation()
+    stored = write(rows.observe(seen, F.count("*").alias("count"), *figures))
+    return Written(stored, seen.get["count"], seen.get)
 
 
 class LoadTarget(ABC):
@@ -37,19 +62,29 @@ class LoadTarget(ABC):
         self.folder.replace(f"quarantine/{reason}/run={run}", rows)
 
     def stage(
-        self, transactions: DataFrame, lookups: Lookups, run: str, within: Sequence[str] = ()
-    ) -> DataFrame:
-        """Quarantine unreadable prices and replace the staging table. Returns it as stored."""
+        self,
+        transactions: DataFrame,
+        lookups: Lookups,
+        run: str,
+        within: Sequence[str] = (),
+        figures: Sequence[Column] = (),
+    ) -> Written:
+        """Quarantine unreadable prices and replace the staging table."""
+        store = partial(self.folder.replace, "staging")
         staged, _ = concurrently(
             self.spark,
-            lambda: self.folder.replace("staging", stage(transactions, lookups, within)),
+            lambda: counted_write(store, stage(transactions, lookups, within), *figures),
             lambda: self.quarantine("unreadable_prices", run, unreadable_prices(transactions)),
         )
         return staged
 
+    def last_load_no(self) -> int | None:
+        """The number of the latest append, if this target can undo appends."""
+        return None
+
     @abstractmethod
-    def append_unseen(self, staged: DataFrame) -> DataFrame:
-        """Append, all or nothing, the staged rows whose invoice the fact lacks. Returns them."""
+    def append_unseen(self, staged: DataFrame) -> Written:
+        """Append, all or nothing, the staged rows whose invoice the fact lacks."""
 
     @abstractmethod
     def replace_mart(self) -> DataFrame:
@@ -67,17 +102,47 @@ class Warehouse(LoadTarget):
         return warehouse
 
     def fact(self) -> AtomicTable:
-        return self.folder.atomic("fact", FACT)
+        return self.folder.atomic("fact", FACT, POLL_NOTES)
 
     def mart(self) -> GenderMart:
         return GenderMart(self.folder, self.fact())
 
-    def append_unseen(self, staged: DataFrame, load: Load | None = None) -> DataFrame:
-        """Rows without an invoice number are new every time, unless the same ``load`` repeats."""
+    def last_load_no(self) -> int | None:
+        return self.fact().last_load(_BATCH_LOADS)
+
+    def append_unseen(self, staged: DataFrame, load: Load | None = None) -> Written:
+        """Rows without an invoice number are new every time, unless the same ``load`` repeats.
+
+        An append that is given no ``load`` takes the next load number, counting from 1.
+        """
         fact = self.fact()
         if fact.includes(load):
-            return fact.rows_of(load)
-        return fact.append(unseen_rows(as_fact_rows(staged), fact.read(), "invoice_no"), load)
+            return Written(fact.rows_of(load), fact.rows_of(load).count(), {})
+        load = load or Load(_BATCH_LOADS, (fact.last_load(_BATCH_LOADS) or 0) + 1)
+        unseen = KeyIndex(fact, "invoice_no").unseen_rows(as_fact_rows(staged))
+        return counted_write(partial(fact.append, load=load), unseen)
+
+    def rows_of(self, load_no: int) -> DataFrame:
+        """The rows of the fact that this load appended."""
+        return self.fact().rows_of(Load(_BATCH_LOADS, load_no))
+
+    def undo(self, load_no: int) -> int:
+        """Take a load's rows out of fact and mart, all or nothing, and report how many there were.
+
+        Equal rows of other loads stay, and the invoice numbers count as new again. Undoing a load
+        twice changes nothing.
+
+        Raises:
+            ValueError: if there was no such load, or the whole fact has been rewritten since.
+        """
+        removed = self.fact().remove(Load(_BATCH_LOADS, load_no)).count()
+        self.mart().refresh()
+        report = [{"load_no": load_no, "removed_rows": removed}]
+        self.undone_loads().append(literal_rows(self.spark, report, _UNDONE_LOAD))
+        return removed
+
+    def undone_loads(self) -> AtomicTable:
+        return self.folder.atomic("reports/undone_loads", _UNDONE_LOAD)
 
     def replace_mart(self) -> DataFrame:
         mart = self.mart()

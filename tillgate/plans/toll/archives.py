@@ -12,9 +12,9 @@ from tillgate.sources.archives import Unpacked, unpack
 from tillgate.sources.tables import read_table
 
 
-def stage_archives(archives: DataFrame, folder: OutputFolder) -> Unpacked:
-    """Unpack ``archives`` (``archive_id`` and ``content``) into the staging table ``unpacked``."""
-    return unpack(archives.select("archive_id", "content"), FILE_NAMES).stored(folder, "unpacked")
+def stage_archives(archives: DataFrame, folder: OutputFolder, name: str = "unpacked") -> Unpacked:
+    """Unpack ``archives`` (``archive_id`` and ``content``) into the staging table ``name``."""
+    return unpack(archives.select("archive_id", "content"), FILE_NAMES).stored(folder, name)
 
 
 def archive_lines(unpacked: Unpacked) -> DataFrame:

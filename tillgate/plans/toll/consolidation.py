@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillgate.filesystem import FileSystem
 from tillgate.functions.text import upper_ascii
 from tillgate.plans.toll import layout
 from tillgate.plans.toll.layout import PAYMENT, PLAZA, VEHICLE, TollFile
@@ -45,9 +46,13 @@ def publish(lines: DataFrame, folder: OutputFolder, name: str) -> DataFrame:
 
 
 def read_delivery_folders(spark: SparkSession, landing: str) -> DataFrame:
-    """Toll lines from the files ``<landing>/<delivery_id>/<file_name>``, the id being text."""
-    file = F.substring_index("path", "/", -1)
-    folder = F.substring_index(F.substring_index("path", "/", -2), "/", 1)
+    """Toll lines from the files ``<landing>/<delivery_id>/<file_name>``.
+
+    The id is the whole path of the file's folder below ``landing``, or "." for ``landing`` itself.
+    """
+    prefix = FileSystem(spark, landing).qualified(landing).rstrip("/") + "/"
+    below = F.regexp_extract(F.substr("path", F.lit(len(prefix) + 1)), r"(?s)\A(.*)/", 1)
+    file, folder = F.substring_index("path", "/", -1), F.when(below != "", below).otherwise(".")
     pattern = "{" + ",".join(layout.FILE_NAMES) + "}"
     return read_numbered_lines(spark, landing, pattern).select(
         folder.alias("delivery_id"), file.alias("file_name"), "line_no", "line"
@@ -93,6 +98,5 @@ def _write_extract(
     spark: SparkSession, data_dir: str, output: str | None, file: TollFile
 ) -> DataFrame:
     extracted = extract_fields(read_table(spark, data_dir, "toll_lines"), file)
-    path = OutputFolder(spark, output).path(f"text/{file.part}_fields")
-    write_lines(extracted.withColumnRenamed("extracted", "line"), path, "delivery_id", "line_no")
-    return extracted
+    lines = extracted.withColumnRenamed("extracted", "line")
+    return publish(lines, OutputFolder(spark, output), f"{file.part}_fields").toDF(*extracted.columns)

@@ -1,15 +1,17 @@
 """The daily toll run: each archive is processed once, and a run that fails is tried again."""
 
+import datetime as dt
 import hashlib
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from tillgate.operators.joins import measured
 from tillgate.plans.toll.archives import archive_lines, archive_outcomes, stage_archives
-from tillgate.schemas import INT, LONG, TEXT, columns
+from tillgate.schemas import INSTANT, INT, LONG, TEXT, columns
+from tillgate.session import materialize, temporary_tables
 from tillgate.sinks.atomic import AtomicTable
 from tillgate.sinks.output import OutputFolder
 from tillgate.sinks.text import digest_lines, write_lines
@@ -18,17 +20,19 @@ from tillgate.sources.tables import literal_rows
 
 _RETRY_DELAY_SECONDS = 5 * 60
 _EMPTY_OUTPUT = {"line_count": 0, "size_bytes": 0, "sha256": hashlib.sha256().hexdigest()}
-_FAILED_ATTEMPT = columns(run_no=INT, attempt=INT, error=TEXT)
+_FAILED_ATTEMPT = columns(run_no=INT, attempt=INT, failed_at=INSTANT, error=TEXT)
 
 
-def landed_archives(spark: SparkSession, folder: str, *, streaming: bool = False) -> DataFrame:
+def landed_archives(spark: SparkSession, folder: str, **options) -> DataFrame:
     """The archives below ``folder``, with a text ``archive_id`` made of path and modification time.
 
-    So an archive that is replaced every day under the same name is new every day.
+    So an archive that is replaced every day under the same name is new every day. The ``options``
+    are those of ``landed_files``.
     """
     archive_id = F.concat_ws("-", "path", F.unix_millis("modified_at")).alias("archive_id")
-    files = landed_files(spark, folder, "*.{tgz,tar.gz}", streaming=streaming)
-    return files.select(archive_id, "content")
+    received_at = F.col("modified_at").cast("timestamp_ntz").alias("received_at")
+    files = landed_files(spark, folder, "*.{tgz,tar.gz}", **options)
+    return files.select(archive_id, received_at, "content")
 
 
 class TollStore:
@@ -36,8 +40,11 @@ class TollStore:
 
     A run writes to ``text/run=<number>`` and then enters its archives in the ledger. Until then it
     does not count, and the next attempt takes the same number and replaces what it left behind.
+    A backlog is worked off in runs of ``archives_per_run``, which bounds the list of their ids.
     """
 
+    archives_per_run = 100_000
+
     def __init__(self, spark: SparkSession, root: str | None = None, id_type: DataType = LONG):
         self.folder = OutputFolder(spark, root)
         self._entry = columns(archive_id=id_type, run_no=INT, status=TEXT, problem=TEXT)
@@ -46,7 +53,7 @@ class TollStore:
         return self.folder.atomic("ledger", self._entry)
 
     def failed_attempts(self) -> AtomicTable:
-        return self.folder.log("reports/failed_attempts", _FAILED_ATTEMPT)
+        return self.folder.atomic("reports/failed_attempts", _FAILED_ATTEMPT)
 
     def run_path(self, run_no: int) -> str:
         return self.folder.path(f"text/run={run_no}")
@@ -54,21 +61,29 @@ class TollStore:
     def process_new(
         self, archives: DataFrame, retries: int = 1, retry_delay: float = _RETRY_DELAY_SECONDS
     ) -> DataFrame:
-        """Run the toll job on those ``archives`` that the ledger lacks. Returns their entries."""
-        attempt = 1
-        while True:
-            ledger = self.ledger()
-            run_no = ledger.version + 1
-            try:
-                return self._attempt(archives, ledger, run_no)
-            except Exception as error:
-                failure = {"run_no": run_no, "attempt": attempt, "error": repr(error)}
-                log = self.failed_attempts()
-                log.append(literal_rows(log.spark, [failure], log.schema))
-                if attempt > retries:
-                    raise
-            attempt += 1
-            time.sleep(retry_delay)
+        """Run the toll job on those ``archives`` that the ledger lacks. Returns their entries.
+
+        The range of the new ids is pushed into the scan, and no archive's bytes are shuffled.
+        """
+
+        def contents(ids: DataFrame) -> DataFrame:
+            first, last = ids.agg(F.min("archive_id"), F.max("archive_id")).first()
+            nearby = archives.where(F.col("archive_id").between(first, last))
+            return nearby.join(F.broadcast(ids), "archive_id", "left_semi")
+
+        return self._work_off(archives, contents, retries, retry_delay)
+
+    def process_landed(
+        self, landing: str, retries: int = 1, retry_delay: float = _RETRY_DELAY_SECONDS
+    ) -> DataFrame:
+        """``process_new`` for the ``landed_archives`` of a folder. Only new files are opened."""
+        spark = self.folder.spark
+
+        def contents(ids: DataFrame) -> DataFrame:
+            paths = [archive_id.rpartition("-")[0] for (archive_id,) in ids.collect()]
+            return landed_archives(spark, landing, only=paths)
+
+        return self._work_off(landed_archives(spark, landing), contents, retries, retry_delay)
 
     def describe_outputs(self) -> DataFrame:
         """Each archive's status and, read back from its text, its line count, size and SHA-256."""
@@ -85,10 +100,37 @@ class TollStore:
     def write_run(self, lines: DataFrame, run_no: int) -> None:
         write_lines(lines, self.run_path(run_no), "archive_id", "line_no")
 
-    def _attempt(self, archives: DataFrame, ledger: AtomicTable, run_no: int) -> DataFrame:
-        # Ids are compared first, so that the archives' bytes stay out of the ledger's shuffle.
-        new_ids = archives.select("archive_id").join(ledger.read(), "archive_id", "left_anti")
-        new = archives.join(measured(new_ids), "archive_id", "left_semi")
-        unpacked = stage_archives(new, self.folder)
-        self.write_run(self.folder.replace("latest_run", archive_lines(unpacked)), run_no)
-        return ledger.append(archive_outcomes(unpacked).withColumn("run_no", F.lit(run_no)))
+    def _work_off(
+        self,
+        archives: DataFrame,
+        contents: Callable[[DataFrame], DataFrame],
+        retries: int,
+        retry_delay: float,
+    ) -> DataFrame:
+        """Compare ids with the ledger, and fetch the ``contents`` of the new ones run by run."""
+        ledger = self.ledger()
+        with temporary_tables(ledger.spark):
+            new = archives.select("archive_id").join(ledger.read(), "archive_id", "left_anti")
+            new = materialize(new)
+            while not new.isEmpty():
+                ids = materialize(new.orderBy("archive_id").limit(self.archives_per_run))
+                self._run(contents(ids), retries, retry_delay)
+                new = new.where(F.col("archive_id") > ids.agg(F.max("archive_id")).first()[0])
+        return self.ledger().appended_since(ledger.version)
+
+    def _run(self, archives: DataFrame, retries: int, retry_delay: float) -> None:
+        for attempt in range(1, retries + 2):
+            ledger = self.ledger()
+            run_no = ledger.version + 1
+            try:
+                unpacked = stage_archives(archives, self.folder)
+                self.write_run(self.folder.replace("latest_run", archive_lines(unpacked)), run_no)
+                ledger.append(archive_outcomes(unpacked).withColumn("run_no", F.lit(run_no)))
+                return
+            except Exception as error:
+                failure = (run_no, attempt, dt.datetime.now(dt.UTC), repr(error))
+                row = dict(zip(_FAILED_ATTEMPT.names, failure))
+                self.failed_attempts().append(literal_rows(ledger.spark, [row], _FAILED_ATTEMPT))
+                if attempt > retries:
+                    raise
+                time.sleep(retry_delay)

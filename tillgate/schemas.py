@@ -5,6 +5,7 @@ from pyspark.sql import types as T
 BYTES = T.BinaryType()
 DATE = T.DateType()
 DOUBLE = T.DoubleType()
+INSTANT = T.TimestampType()
 INT = T.IntegerType()
 LONG = T.LongType()
 TEXT = T.StringType()

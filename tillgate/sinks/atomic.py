@@ -7,15 +7,20 @@ folder of its own, and becomes visible only when a small numbered version file l
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tillgate.filesystem import FileSystem
+from tillgate.schemas import LONG, TEXT, columns
 from tillgate.sources.tables import literal_rows
 
+# Stored with every row, so that it is still known which write added it when folders are merged.
+_ORIGIN = columns(_version=LONG, _writer=TEXT, _number=LONG)
+
 
 class Load(NamedTuple):
     """Names a write so that repeating it is harmless. A writer's numbers only ever go up."""
@@ -29,35 +34,54 @@ class ConcurrentWriteError(RuntimeError):
 
 
 class _Part(NamedTuple):
+    """A folder, its newest version, each writer's first and last load in it, and its bytes.
+
+    The table that this one started from has no size, and is never merged.
+    """
+
     path: str
     version: int
-    writer: str | None = None
-    number: int | None = None
+    loads: dict[str, Sequence[int]]
+    size: int | None = None
+
+    def may_hold(self, load: Load) -> bool:
+        first, last = self.loads.get(load.writer, (1, 0))
+        return first <= load.number <= last
 
 
 class AtomicTable:
     """A Parquet table, as of the moment it was opened plus the writes made through this object.
 
-    Nothing is ever deleted, so a reader of an earlier version is never disturbed.
+    Nothing is ever deleted, so a reader of an earlier version is never disturbed. Appends merge the
+    smallest folders as they go, so that a reader never opens more than ``max_folders``.
+
+    Args:
+        notes: further columns that a writer may store with its rows, and only ``rows_by`` shows.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+    max_folders = 16
+
+    def __init__(
+        self, spark: SparkSession, root: str, schema: StructType, notes: Iterable[StructField] = ()
+    ):
         self.spark = spark
         self.schema = schema
+        self._written = StructType([*schema, *notes])
         self._files = FileSystem(spark, root)
         self.root = self._files.qualified(root)
-        latest = self._files.last_match(f"{self.root}/_versions/*.json")
-        self._take_state(json.loads(self._files.read_text(latest)) if latest else {})
+        latest = self._latest_version()
+        self._take_state(json.loads(self._files.read_text(self._record(latest))) if latest else {})
 
     def read(self) -> DataFrame:
         """All rows. A table that was never written is empty."""
-        return self._read(self._parts)
+        return self._read(self._parts, self.schema)
 
     def appended_since(self, version: int) -> DataFrame | None:
-        """The rows added after ``version``, or None if the table was replaced since."""
-        if version < self._replaced_in:
+        """The rows added after ``version``, or None if rows were replaced or removed since."""
+        if version < self._rewritten_in:
             return None
-        return self._read(part for part in self._parts if part.version > version)
+        later = [part for part in self._parts if part.version > version]
+        return self._select(later, F.coalesce(F.col("_version") > version, F.lit(True)))
 
     def folders(self) -> list[str]:
         """The locations of the current rows. Other folders under ``data`` may be expired."""
@@ -73,14 +97,20 @@ class AtomicTable:
 
     def rows_of(self, load: Load) -> DataFrame:
         """The rows that ``load`` wrote; none if the table has been replaced since."""
-        return self._read(part for part in self._parts if (part.writer, part.number) == load)
+        return self._select([part for part in self._parts if part.may_hold(load)], _added_by(load))
+
+    def rows_by(self, writer: str) -> DataFrame:
+        """The rows of all loads of ``writer``, with their notes."""
+        own = [part for part in self._parts if writer in part.loads]
+        return self._stored(own).where(F.col("_writer") == writer).drop(*_ORIGIN.names)
 
     def append(self, rows: DataFrame, load: Load | None = None) -> DataFrame:
         """Add ``rows``, unless ``load`` is included already. Returns that load's stored rows."""
         if self.includes(load):
             return self.rows_of(load)
-        self._publish(self._write(rows), load, replace=False)
-        return self._read(self._parts[-1:])
+        added = self._new_part(rows, load)
+        self._publish([*self._with_room(), added], load)
+        return self._read([added], self.schema)
 
     def replace(self, rows: DataFrame, load: Load | None = None) -> DataFrame:
         """Make ``rows`` the whole table, unless ``load`` is included already. Returns the table.
@@ -88,9 +118,28 @@ class AtomicTable:
         ``rows`` may be computed from the table itself.
         """
         if not self.includes(load):
-            self._publish(self._write(rows), load, replace=True)
+            whole = self._new_part(rows, load)
+            self._publish([whole], load, rewritten_in=self.version + 1, blended=self._loads)
         return self.read()
 
+    def remove(self, load: Load) -> DataFrame:
+        """Take out exactly the rows that ``load`` added, and return them. It stays included.
+
+        Raises:
+            ValueError: if there was no such load, or the table has been replaced since.
+        """
+        if not self.includes(load) or load.number <= self._blended.get(load.writer, -1):
+            raise ValueError(f"{self.root} cannot tell the rows of {load.writer} {load.number}")
+        removed = self.rows_of(load)
+        if not removed.isEmpty():
+            parts = [part for part in self._parts if not part.may_hold(load)]
+            for part in self._parts:
+                if part not in parts:
+                    others = self._stored([part]).where(~_added_by(load))
+                    parts += [] if others.isEmpty() else [self._write(others, *part[1:3])]
+            self._publish(parts, None, rewritten_in=self.version + 1)
+        return removed
+
     def start_from(self, path: str) -> None:
         """Start a new table as a copy of the Parquet table at ``path``, without moving any data.
 
@@ -98,47 +147,91 @@ class AtomicTable:
         that has been written before is left alone.
         """
         if self.version == 0:
-            self._publish(FileSystem(self.spark, path).qualified(path), None, replace=True)
+            original = _Part(FileSystem(self.spark, path).qualified(path), 1, {})
+            self._publish([original], None, rewritten_in=1)
+
+    def _read(self, parts: Sequence[_Part], schema: StructType) -> DataFrame:
+        if not parts:
+            return literal_rows(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*(part.path for part in parts))
+
+    def _stored(self, parts: Sequence[_Part]) -> DataFrame:
+        return self._read(parts, StructType([*self._written, *_ORIGIN]))
 
-    def _read(self, parts: Iterable[_Part]) -> DataFrame:
-        paths = [part.path for part in parts]
-        if not paths:
-            return literal_rows(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    def _select(self, parts: Sequence[_Part], origin: Column) -> DataFrame:
+        return self._stored(parts).where(origin).to(self.schema)
+
+    def _new_part(self, rows: DataFrame, load: Load | None) -> _Part:
+        if absent := set(self.schema.names) - set(rows.columns):
+            raise ValueError(f"rows for {self.root} lack {', '.join(sorted(absent))}")
+        version = self.version + 1
+        origin = zip(_ORIGIN, (version, *(load or (None, None))))
+        stamped = rows.to(self._written).withColumns(
+            {field.name: F.lit(value).cast(field.dataType) for field, value in origin}
+        )
+        return self._write(stamped, version, {load.writer: [load.number] * 2} if load else {})
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, version: int, loads: dict[str, Sequence[int]]) -> _Part:
         path = f"{self.root}/data/{self.version + 1}-{uuid.uuid4().hex}"
-        rows.select(*self.schema.fieldNames()).to(self.schema).write.parquet(path)
-        return path
+        rows.write.parquet(path)
+        return _Part(path, version, loads, self._files.size(path))
 
-    def _publish(self, path: str, load: Load | None, replace: bool) -> None:
+    def _with_room(self) -> list[_Part]:
+        """The current parts, with the smallest merged if there would be too many with one more.
+
+        A larger part is only drawn in once those below it add up to its size, so a row is rewritten
+        a number of times that is logarithmic in the number of appends.
+        """
+        if len(self._parts) < self.max_folders:
+            return self._parts
+        small: list[_Part] = []
+        for part in sorted((p for p in self._parts if p.size is not None), key=lambda p: p.size):
+            if len(small) < 2 or part.size <= sum(smaller.size for smaller in small):
+                small.append(part)
+        loads = {}
+        for writer, span in (item for part in small for item in part.loads.items()):
+            numbers = [*span, *loads.get(writer, ())]
+            loads[writer] = [min(numbers), max(numbers)]
+        newest = max(part.version for part in small)
+        merged = self._write(self._stored(small).hint("rebalance"), newest, loads)
+        return [*(part for part in self._parts if part not in small), merged]
+
+    def _record(self, version: int) -> str:
+        return f"{self.root}/_versions/{version:012}.json"
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so doubling and halving finds the last without listing them."""
+        latest, step = 0, 1
+        while self._files.exists(self._record(latest + step)):
+            latest, step = latest + step, 2 * step
+        while step := step // 2:
+            latest += step * self._files.exists(self._record(latest + step))
+        return latest
+
+    def _publish(self, parts: list[_Part], load: Load | None, **changes: object) -> None:
         version = self.version + 1
-        part = _Part(path, version, *(load or ()))
         state = {
             "version": version,
-            "replaced_in": version if replace else self._replaced_in,
-            "parts": [part] if replace else [*self._parts, part],
+            "parts": parts,
             "loads": {**self._loads, load.writer: load.number} if load else self._loads,
+            "rewritten_in": self._rewritten_in,
+            "blended": self._blended,
+            **changes,
         }
         try:
-            self._files.publish_text(f"{self.root}/_versions/{version:012}.json", json.dumps(state))
+            self._files.publish_text(self._record(version), json.dumps(state))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.root} already has a version {version}") from error
         self._take_state(state)
 
     def _take_state(self, state: dict) -> None:
         self.version: int = state.get("version", 0)
-        self._replaced_in: int = state.get("replaced_in", 0)
         self._parts = [_Part(*part) for part in state.get("parts", [])]
         self._loads: dict[str, int] = state.get("loads", {})
+        self._rewritten_in: int = state.get("rewritten_in", 0)
+        # The loads up to the last replace, whose rows can no longer be told apart.
+        self._blended: dict[str, int] = state.get("blended", {})
 
 
-class AtomicLog(AtomicTable):
-    """A small table that grows by a few rows at a time, and now and then merges its folders."""
-
-    max_folders = 30
-
-    def append(self, rows: DataFrame, load: Load | None = None) -> DataFrame:
-        if len(self.folders()) >= self.max_folders and not self.includes(load):
-            self.replace(self.read().hint("rebalance"))
-        return super().append(rows, load)
+def _added_by(load: Load) -> Column:
+    return F.col("_writer").eqNullSafe(load.writer) & F.col("_number").eqNullSafe(load.number)

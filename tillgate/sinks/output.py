@@ -1,11 +1,13 @@
 """The folder that receives a job's tables, quarantined rows and reports."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tillgate.session import batched_listing, fresh_folder, shuffle_partitions
-from tillgate.sinks.atomic import AtomicLog, AtomicTable
+from tillgate.sinks.atomic import AtomicTable
 
 # For output of many small files. On a mounted disk, Hadoop's hidden checksum files double them.
 NO_CHECKSUM_FILES = {
@@ -27,13 +29,9 @@ class OutputFolder:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def atomic(self, name: str, schema: StructType) -> AtomicTable:
+    def atomic(self, name: str, schema: StructType, notes: Iterable[StructField] = ()) -> AtomicTable:
         """Open the latest version of an all-or-nothing table."""
-        return AtomicTable(self.spark, self.path(name), schema)
-
-    def log(self, name: str, schema: StructType) -> AtomicLog:
-        """Open an all-or-nothing table of reports that every run adds to."""
-        return AtomicLog(self.spark, self.path(name), schema)
+        return AtomicTable(self.spark, self.path(name), schema, notes)
 
     def replace(self, name: str, rows: DataFrame, **options: str) -> DataFrame:
         """Make ``rows`` the whole of a plain Parquet table, and return them as stored."""

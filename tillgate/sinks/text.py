@@ -12,10 +12,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from tillgate.functions.text import unescape_path
+from tillgate.operators.joins import estimated_bytes
 from tillgate.schemas import LONG, TEXT, columns
-from tillgate.session import batched_listing, shuffle_partitions
+from tillgate.session import batched_listing
 from tillgate.sinks.output import NO_CHECKSUM_FILES
 
+_BYTES_PER_WRITER = 64 << 20
 _LINES_PER_FILE = 1_000_000
 _DIGESTS_PER_BATCH = 10_000
 
@@ -24,11 +26,13 @@ def write_lines(lines: DataFrame, path: str, group: str, order: str) -> None:
     """Replace ``path`` by one folder ``<group>=<value>`` per group, holding its column ``line``.
 
     Rows are partitioned by range of (``group``, ``order``), so a large group is written by many
-    tasks. Its part files, taken in the order of their numbers, are its lines in order.
+    tasks. Its part files, taken in the order of their numbers, are its lines in order. ``lines``
+    should be a stored table, as it is read twice and its size sets the number of tasks.
     """
+    lines = lines.select(group, order, "line")
+    cores = lines.sparkSession.sparkContext.defaultParallelism
     (
-        lines.select(group, order, "line")
-        .repartitionByRange(shuffle_partitions(lines.sparkSession), group, order)
+        lines.repartitionByRange(max(cores, estimated_bytes(lines) // _BYTES_PER_WRITER), group, order)
         .sortWithinPartitions(group, order)
         .drop(order)
         .write.mode("overwrite")
@@ -39,6 +43,19 @@ def write_lines(lines: DataFrame, path: str, group: str, order: str) -> None:
     )
 
 
+def measure_lines(spark: SparkSession, path: str, group: StructField) -> DataFrame:
+    """``line_count`` and ``size_bytes`` of each group that ``write_lines`` stored, as read back."""
+    with batched_listing(spark):
+        text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    files = text.groupBy("_metadata.file_path", "_metadata.file_size").count()
+    # The value is escaped once as a folder name, and once more as part of an address.
+    escaped_key = F.regexp_extract("file_path", r"=([^/]*)/[^/]*\z", 1)
+    key = unescape_path(unescape_path(escaped_key)).cast(group.dataType)
+    return files.groupBy(key.alias(group.name)).agg(
+        F.sum("count").alias("line_count"), F.sum("file_size").alias("size_bytes")
+    )
+
+
 def digest_lines(spark: SparkSession, paths: list[str], group: StructField) -> DataFrame:
     """``line_count``, ``size_bytes`` and ``sha256`` of each group that ``write_lines`` stored.
 

@@ -1,5 +1,6 @@
 """What all streaming jobs share: reading arrivals, starting, and storing running aggregates."""
 
+import json
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
@@ -8,13 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillgate.session import session_settings
+from tillgate.filesystem import FileSystem
+from tillgate.session import session_settings, temporary_tables
 from tillgate.sinks.atomic import AtomicTable, Load
 from tillgate.sinks.output import OutputFolder
 
 POLL_MINUTES = 5
 
 
+class ProgressLostError(RuntimeError):
+    """The job's tables were written by a stream whose checkpoint is gone."""
+
+
 def read_arrivals(
     spark: SparkSession, folder: str, schema: StructType, **options: str
 ) -> DataFrame:
@@ -40,8 +46,8 @@ class StreamJob(ABC):
         writer = (
             self.prepare(arrivals)
             .writeStream.outputMode("update")
-            .foreachBatch(lambda batch, number: self.store(batch, Load(self.name, number)))
-            .option("checkpointLocation", self.folder.path(f"progress/{self.name}"))
+            .foreachBatch(self._process)
+            .option("checkpointLocation", self._progress)
             .trigger(**trigger)
         )
         with session_settings(arrivals.sparkSession, self.settings):
@@ -59,6 +65,28 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """What the job has stored so far."""
 
+    @property
+    def _progress(self) -> str:
+        return self.folder.path(f"progress/{self.name}")
+
+    def _process(self, batch: DataFrame, number: int) -> None:
+        self._check_identity()
+        with temporary_tables(self.folder.spark):
+            self.store(batch, Load(self.name, number))
+
+    def _check_identity(self) -> None:
+        """A new checkpoint counts batches from 0 again, and they would all pass for replays."""
+        files = FileSystem(self.folder.spark, self.folder.root)
+        query_id = json.loads(files.read_text(f"{self._progress}/metadata"))["id"]
+        owner = self.folder.path(f"streams/{self.name}.id")
+        if not files.exists(owner):
+            files.publish_text(owner, query_id)
+        elif files.read_text(owner) != query_id:
+            raise ProgressLostError(
+                f"{self._progress} is not the checkpoint that these tables were written with;"
+                " restore it, or start over in a new folder"
+            )
+
 
 class StatefulJob(StreamJob):
     """A job that keeps one table of what a stateful ``prepare`` emits."""

@@ -1,6 +1,7 @@
 """The retail load and its companions, over transactions as they arrive."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,15 +9,28 @@ from pyspark.sql.types import StructType
 
 from tillgate.functions.prices import is_usable_price, revenue
 from tillgate.functions.times import slot_start
+from tillgate.operators.joins import gathered, join_lookup, measured
 from tillgate.operators.new_rows import first_turn_rows
+from tillgate.plans import BUSINESS_TIME_ZONE
 from tillgate.plans.audits.arrivals import days_late
+from tillgate.plans.marts.gender import GenderMart
+from tillgate.plans.master.changes import daily_changes
+from tillgate.plans.master.files import master_files
+from tillgate.plans.retail.landed import LandedLookups
 from tillgate.plans.retail.lookups import Lookups
-from tillgate.plans.retail.warehouse import Warehouse
+from tillgate.plans.retail.transform import as_fact_rows
+from tillgate.plans.retail.warehouse import POLL_NOTES, Warehouse, counted_write
 from tillgate.schemas import DATE, DOUBLE, LONG, SALE_COLUMNS, TEXT, TIME, TRANSACTION, columns
 from tillgate.session import concurrently
 from tillgate.sinks.atomic import AtomicTable, Load
+from tillgate.sinks.key_index import KeyIndex
+from tillgate.sources.tables import literal_rows
 from tillgate.streaming.job import POLL_MINUTES, RunningAggregate, StatefulJob, StreamJob
 
+_BATCH_REPORT = columns(batch_no=LONG, new_rows=LONG)
+# Rows that are equal in these columns are copies within one poll.
+_SALE_IN_POLL = [*SALE_COLUMNS, *POLL_NOTES.names]
+
 
 def poll_start() -> Column:
     """The start of the poll in which a transaction was received."""
@@ -26,9 +40,10 @@ def poll_start() -> Column:
 class RetailLoad(StreamJob):
     """Append arriving invoices to the fact and keep the mart fresh.
 
-    An invoice loads from the first poll that brings it, with all its rows of that poll. A batch
-    may hold any number of polls, provided that polls land whole and in order. The fact itself is
-    the memory of what has been loaded, so a number is recognised however much later it recurs.
+    An invoice loads from the first poll that brings it, with all its rows of that poll. Rows must
+    land in the order of their polls, but batches may be cut anywhere, even inside a poll. The fact
+    itself is the memory of what has been loaded, so a number is recognised however much later it
+    recurs.
 
     Args:
         read_lookups: called for every batch, so that new master data is picked up.
@@ -36,24 +51,27 @@ class RetailLoad(StreamJob):
 
     name = "retail_load"
 
-    def __init__(self, warehouse: Warehouse, read_lookups: Callable[[], Lookups]):
+    def __init__(self, warehouse: Warehouse, read_lookups: Callable[[], Lookups] | None = None):
         super().__init__(warehouse.spark, warehouse.folder.root)
         self.warehouse = warehouse
         self._read_lookups = read_lookups
+        self._newest_poll: tuple[int | None, str] = (None, "")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals.select("*", poll_start())
+        return arrivals.select("*", poll_start(), F.col("price").alias("price_text"))
+
+    def admit(self, batch: DataFrame, run: str) -> tuple[DataFrame, Lookups]:
+        """The rows of ``batch`` that are to be staged, and the lookups for them."""
+        return batch, self._read_lookups()
 
     def store(self, batch: DataFrame, load: Load) -> None:
-        if not self.warehouse.fact().includes(load):
-            run = f"batch-{load.number}"
-            staged = self.warehouse.stage(batch, self._read_lookups(), run, within=["poll_start"])
-            self.warehouse.append_unseen(first_turn_rows(staged, "invoice_no", "poll_start"), load)
-        appended = self.warehouse.fact().rows_of(load)
-        report = appended.agg(F.lit(load.number).alias("batch_no"), F.count("*").alias("new_rows"))
+        spark, fact = self.warehouse.spark, self.warehouse.fact()
+        replayed = fact.includes(load)
+        new_rows = fact.rows_of(load).count() if replayed else self._append(fact, batch, load)
+        report = literal_rows(spark, [{"batch_no": load.number, "new_rows": new_rows}], _BATCH_REPORT)
         concurrently(
-            self.warehouse.spark,
-            self.warehouse.mart().refresh,
+            spark,
+            GenderMart(self.folder, fact).refresh,
             lambda: self.batch_reports().append(report, load),
         )
 
@@ -61,7 +79,90 @@ class RetailLoad(StreamJob):
         return self.warehouse.fact().read()
 
     def batch_reports(self) -> AtomicTable:
-        return self.folder.log("reports/batches", columns(batch_no=LONG, new_rows=LONG))
+        return self.folder.atomic("reports/batches", _BATCH_REPORT)
+
+    def _append(self, fact: AtomicTable, batch: DataFrame, load: Load) -> int:
+        run, newest = f"batch-{load.number}", self._newest_loaded_poll(fact)
+        polls = [F.expr(f"string({end}(poll_start)) AS {end}") for end in ("min", "max")]
+        staged = self.warehouse.stage(*self.admit(batch, run), run, POLL_NOTES.names, polls)
+        rows, first_poll = as_fact_rows(staged.rows), staged.figures["min"]
+
+        new = first_turn_rows(rows, "invoice_no", "poll_start")
+        new = KeyIndex(fact, "invoice_no").unseen_rows(new)
+        if first_poll and first_poll <= newest:
+            since = F.col("poll_start") >= F.lit(first_poll).cast(TIME)
+            loaded = measured(fact.rows_by(self.name).where(since).select(_SALE_IN_POLL))
+            begun = loaded.select("invoice_no", "poll_start").dropna()
+            continued = join_lookup(rows, begun, begun.columns, "left_semi")
+            new = join_lookup(new.unionByName(continued), loaded, _SALE_IN_POLL, "left_anti")
+
+        appended = counted_write(partial(fact.append, load=load), new)
+        self._newest_poll = (load.number, max(newest, staged.figures["max"] or ""))
+        return appended.count
+
+    def _newest_loaded_poll(self, fact: AtomicTable) -> str:
+        """As ISO text, or empty. It is only looked up in the fact after a restart."""
+        as_of_batch, newest = self._newest_poll
+        if as_of_batch == fact.last_load(self.name):
+            return newest
+        return fact.rows_by(self.name).selectExpr("string(max(poll_start))").first()[0] or ""
+
+
+class LandedRetailLoad(RetailLoad):
+    """The retail load with lookups from landed files: a day's changes label that day's sales.
+
+    A poll's run date is its calendar day in ``time_zone``, with ``received_at`` taken as UTC. Rows
+    go to ``quarantine/set_aside`` if they have no date, are dated after their run date, or the
+    workbook of their date is unusable. Unusable files and answers are listed for every batch in
+    ``reports/unusable_inputs_by_batch``; an unusable initial workbook stops the stream.
+
+    Args:
+        landing: the folder of the master files, which is listed anew for every batch.
+        read_responses: gives the saved answers of the user service, for every batch.
+    """
+
+    name = "landed_retail_load"
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        landing: str | DataFrame,
+        read_responses: Callable[[], DataFrame],
+        time_zone: str = BUSINESS_TIME_ZONE,
+    ):
+        super().__init__(warehouse)
+        self._landing, self._read_responses = landing, read_responses
+        local_time = F.convert_timezone(F.lit("UTC"), F.lit(time_zone), "poll_start")
+        self._run_date = local_time.cast("date")
+
+    def admit(self, batch: DataFrame, run: str) -> tuple[DataFrame, Lookups]:
+        spark, date = self.warehouse.spark, F.col("invoice_date")
+        # One row per calendar day at most.
+        days = [day for (day,) in batch.where(date <= self._run_date).select(date).distinct().collect()]
+        landed = LandedLookups(master_files(spark, self._landing), self._read_responses(), days)
+        self.folder.replace(f"reports/unusable_inputs_by_batch/run={run}", landed.unusable_inputs())
+        if fault := landed.masters.fault():
+            raise fault
+
+        good_days = [day for day in days if not landed.masters.fault(day)]
+        accepted, rejected = daily_changes(gathered(landed.masters.sheet_rows()), good_days)
+        reason = (
+            F.when(date.isNull(), "undated")
+            .when(date > self._run_date, "after_run_date")
+            .when(~date.isin(good_days), "unusable_workbook")
+        )
+        set_aside = batch.select(*TRANSACTION.names, reason.alias("reason")).dropna(subset="reason")
+        concurrently(
+            spark,
+            lambda: self.warehouse.quarantine("set_aside", run, set_aside),
+            lambda: self.warehouse.quarantine("rejected_changes", run, rejected),
+        )
+        return batch.where(reason.isNull()), landed.initial().updated_per_day(accepted)
+
+    def appended(self) -> DataFrame:
+        """The rows that this job has added to the fact, each with its ``run_date``."""
+        own = self.warehouse.fact().rows_by(self.name)
+        return own.withColumn("run_date", self._run_date).drop(*POLL_NOTES.names)
 
 
 class DistinctTransactions(StatefulJob):

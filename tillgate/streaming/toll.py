@@ -1,53 +1,133 @@
 """The toll job over archives and lines as they arrive."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tillgate.functions.text import upper_ascii
+from tillgate.operators.joins import measured
 from tillgate.plans.toll import layout
 from tillgate.plans.toll.archives import archive_lines, archive_outcomes, stage_archives
-from tillgate.plans.toll.layout import PARTS, TOLL_FILES
-from tillgate.schemas import LONG, TEXT, TIME, columns
+from tillgate.plans.toll.layout import PARTS, TOLL_FILES, VEHICLE
+from tillgate.schemas import DATE, INSTANT, INT, LONG, TEXT, TIME, columns
+from tillgate.session import concurrently, materialize
 from tillgate.sinks.atomic import AtomicTable, Load
+from tillgate.sinks.text import measure_lines, write_lines
+from tillgate.sources.archives import Unpacked
 from tillgate.streaming.job import StreamJob
 
-_COMPLETE_RECORD = columns(delivery_id=LONG, line_no=LONG, line=TEXT, complete_at=TIME)
-_WAITING_RECORD = columns(
-    delivery_id=LONG, line_no=LONG, received_at=TIME, **dict.fromkeys(PARTS, TEXT)
+_RECORD_KEY = ["delivery_id", "line_no"]
+_RECORD = columns(
+    delivery_id=LONG, line_no=LONG, line=TEXT, received_at=TIME, **dict.fromkeys(PARTS, TEXT)
 )
+_DAY_COUNTS = ("archives", "damaged", "without_vehicle_file", "alerts", "line_count", "size_bytes")
+_DAY_REPORT = columns(run_date=DATE, status=TEXT, **dict.fromkeys(_DAY_COUNTS, LONG))
 
 
 class TollArchives(StreamJob):
-    """Append the final lines of each archive once. A bad archive is reported and stops nothing."""
+    """Append the final lines of each archive once. A bad archive is reported and stops nothing.
+
+    The lines are also written as comma text, to ``text/batch=<number>/archive_id=<id>``.
+    """
 
     name = "toll_archives"
 
     def __init__(self, spark: SparkSession, root: str | None = None, id_type: DataType = LONG):
         super().__init__(spark, root)
-        self._line = columns(archive_id=id_type, line_no=LONG, line=TEXT)
-        self._problem = columns(archive_id=id_type, status=TEXT, problem=TEXT)
+        self.id_type = id_type
 
     def store(self, batch: DataFrame, load: Load) -> None:
-        unpacked = stage_archives(batch, self.folder)
-        self.problems().append(archive_outcomes(unpacked).dropna(subset="problem"), load)
-        self._lines().append(archive_lines(unpacked), load)
+        self.export(stage_archives(batch, self.folder), load)
+
+    def export(self, unpacked: Unpacked, load: Load) -> str:
+        """Store the lines and problems of ``unpacked``. Returns the folder of the batch's text."""
+        problems = archive_outcomes(unpacked).dropna(subset="problem")
+        lines, _ = concurrently(
+            self.folder.spark,
+            lambda: self._lines().append(archive_lines(unpacked), load),
+            lambda: self.problems().append(problems, load),
+        )
+        text_folder = self.folder.path(f"text/batch={load.number}")
+        write_lines(lines, text_folder, "archive_id", "line_no")
+        return text_folder
 
     def read(self) -> DataFrame:
         return self._lines().read()
 
     def problems(self) -> AtomicTable:
-        return self.folder.log("reports/archive_problems_by_batch", self._problem)
+        problem = columns(archive_id=self.id_type, status=TEXT, problem=TEXT)
+        return self.folder.atomic("reports/archive_problems_by_batch", problem)
 
     def _lines(self) -> AtomicTable:
-        return self.folder.atomic("archive_lines", self._line)
+        line = columns(archive_id=self.id_type, line_no=LONG, line=TEXT)
+        return self.folder.atomic("archive_lines", line)
+
+
+class ExportOutcome(NamedTuple):
+    """The report of every day, and the number of archives that have failed for good."""
+
+    report: DataFrame
+    failed_archives: int
+
+
+class TollExport(TollArchives):
+    """``TollArchives`` with a second attempt for each failed archive, alerts and a daily report.
+
+    An archive fails if it is damaged or lacks the vehicle file. Every failed attempt leaves an
+    alert, and a day of ``received_at`` on which any archive failed has the status 'failed'.
+    """
+
+    name = "toll_export"
+
+    def store(self, batch: DataFrame, load: Load) -> None:
+        days = self._days()
+        if days.includes(load):
+            return
+        first = stage_archives(batch, self.folder)
+        retried = batch.join(measured(_failures(first, 1)), "archive_id", "left_semi")
+        second = stage_archives(retried, self.folder, "unpacked_again")
+        alerts = self.alerts().append(_failures(first, 1).union(_failures(second, 2)), load)
+
+        final = Unpacked(first.holding(VEHICLE.name).rows.union(second.rows))
+        sizes = measure_lines(days.spark, self.export(final, load), batch.schema["archive_id"])
+        last_reason = F.max(F.when(F.col("attempt") == 2, F.col("reason"))).alias("reason")
+        failures = alerts.groupBy("archive_id").agg(F.count("*").alias("alerts"), last_reason)
+        archives = (
+            batch.select("archive_id", F.col("received_at").cast("date").alias("run_date"))
+            .join(failures, "archive_id", "left")
+            .join(sizes, "archive_id", "left")
+            .withColumn("archives", F.lit(1))
+            .withColumns({name: (F.col("reason") == name).cast("long") for name in _DAY_COUNTS[1:3]})
+        )
+
+        sums = (F.zeroifnull(F.sum(name)).alias(name) for name in _DAY_COUNTS)
+        status = F.expr("if(damaged + without_vehicle_file > 0, 'failed', 'success')")
+        so_far = days.read().unionByName(archives, allowMissingColumns=True)
+        days.replace(so_far.groupBy("run_date").agg(*sums).withColumn("status", status), load)
+
+    def outcome(self) -> ExportOutcome:
+        """What a caller needs to tell whether the export has succeeded so far."""
+        report = self._days().read()
+        failed = report.selectExpr("sum(damaged + without_vehicle_file)").first()[0]
+        return ExportOutcome(report, failed or 0)
+
+    def alerts(self) -> AtomicTable:
+        alert = columns(archive_id=self.id_type, attempt=INT, reason=TEXT, raised_at=INSTANT)
+        return self.folder.atomic("reports/alerts", alert)
+
+    def _days(self) -> AtomicTable:
+        return self.folder.atomic("reports/days", _DAY_REPORT)
 
 
 class TollLineJoin(StreamJob):
     """Emit each record as soon as its lines from all three files have arrived.
 
     Partners may be any time apart, and a stream-stream join without a time limit would keep every
-    line forever. Here only incomplete records are kept, in a table that they leave when complete.
+    line in its state forever. Here one table is only ever appended to: a row is a complete record,
+    or the pieces of one so far. A batch reads back just the stretches of the deliveries that it
+    brings lines for, and all other rows stay where they are.
     """
 
     name = "toll_line_join"
@@ -56,36 +136,59 @@ class TollLineJoin(StreamJob):
         pieces = (
             F.when(file.owns_line(), layout.extract(file)).alias(file.part) for file in TOLL_FILES
         )
-        return layout.unpad(layout.of_toll_files(arrivals)).select(
-            "delivery_id", "line_no", "received_at", *pieces
-        )
+        lines = layout.unpad(layout.of_toll_files(arrivals))
+        return lines.select(*_RECORD_KEY, "received_at", *pieces)
 
     def store(self, batch: DataFrame, load: Load) -> None:
-        waiting = self.waiting()
-        if waiting.includes(load):
+        records = self.records()
+        if records.includes(load):
             return
-        merged = self.folder.replace(
-            "matched_lines",
-            waiting.read()
-            .unionByName(batch)
-            .groupBy("delivery_id", "line_no")
-            .agg(*(F.max(name).alias(name) for name in ("received_at", *PARTS))),
-        )
+        arrived = batch.withColumn("is_new", F.lit(True))
+        rows = arrived.unionByName(_near(records.read(), batch), allowMissingColumns=True)
+        touched = _merged(rows, "is_new").where("is_new AND line IS NULL")
+
         is_complete = F.concat(*PARTS).isNotNull()
-        complete = (
-            merged.where(is_complete)
-            .withColumn("line", layout.join_pieces())
-            .withColumns({"line": upper_ascii(F.col("line")), "complete_at": F.col("received_at")})
-        )
-        # In this order: if the job dies in between, the replay still finds the old waiting records.
-        self._records().append(complete, load)
-        waiting.replace(merged.where(~is_complete), load)
+        waiting_pieces = {name: F.when(~is_complete, F.col(name)) for name in PARTS}
+        joined = touched.withColumn("line", F.when(is_complete, layout.join_pieces()))
+        records.append(joined.withColumns({"line": upper_ascii(F.col("line")), **waiting_pieces}), load)
 
     def read(self) -> DataFrame:
-        return self._records().read()
+        complete = self.records().read().dropna(subset="line")
+        return complete.select(*_RECORD_KEY, "line", F.col("received_at").alias("complete_at"))
 
-    def waiting(self) -> AtomicTable:
-        return self.folder.atomic("waiting_records", _WAITING_RECORD)
+    def waiting(self) -> DataFrame:
+        """The records that still lack a piece, with the pieces that they have."""
+        return _merged(self.records().read()).where("line IS NULL").drop("line")
 
-    def _records(self) -> AtomicTable:
-        return self.folder.atomic("complete_records", _COMPLETE_RECORD)
+    def records(self) -> AtomicTable:
+        return self.folder.atomic("records", _RECORD)
+
+
+def _failures(unpacked: Unpacked, attempt: int) -> DataFrame:
+    """An alert for each archive that gave no output in this ``attempt``."""
+    reason = F.when(F.isnotnull("damage"), "damaged")
+    reason = reason.when(F.array_contains("missing", VEHICLE.name), "without_vehicle_file")
+    alerts = unpacked.archives().select(
+        "archive_id",
+        F.lit(attempt).alias("attempt"),
+        reason.alias("reason"),
+        F.current_timestamp().alias("raised_at"),
+    )
+    return alerts.dropna(subset="reason")
+
+
+def _merged(rows: DataFrame, *others: str) -> DataFrame:
+    names = ("line", "received_at", *PARTS, *others)
+    return rows.groupBy(_RECORD_KEY).agg(*(F.max(name).alias(name) for name in names))
+
+
+def _near(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored rows within the line numbers that ``batch`` has for their delivery.
+
+    The range of delivery ids is pushed into the scan, which then skips older deliveries unread.
+    """
+    spans = batch.groupBy(F.col("delivery_id").alias("id"))
+    spans = materialize(spans.agg(F.min("line_no").alias("low"), F.max("line_no").alias("high")))
+    first, last = spans.agg(F.min("id"), F.max("id")).first()
+    within = F.expr("delivery_id = id AND line_no BETWEEN low AND high")
+    return stored.where(F.col("delivery_id").between(first, last)).join(spans, within, "left_semi")
