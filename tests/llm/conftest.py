@@ -14,5 +14,6 @@ def few_partitions(configure) -> None:
 @pytest.fixture(scope="session")
 def sample_documents(sample_dir: str) -> pd.DataFrame:
     """The sample documents, with their labels where they have any."""
-    docs, labels = (pd.read_parquet(Path(sample_dir, f"{t}.parquet")) for t in ("documents", "labels"))
+    docs = pd.read_parquet(Path(sample_dir, "documents.parquet"))
+    labels = pd.read_parquet(Path(sample_dir, "labels.parquet"))
     return docs.merge(labels, how="left")

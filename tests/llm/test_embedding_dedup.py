@@ -31,7 +31,11 @@ def test_links_and_groups_equal_brute_force_with_a_hot_bucket(spark):
     rows = [(n, vector.tolist(), int(n % 7 == 0)) for n, vector in enumerate(vectors)]
 
     found = near_duplicate_vectors(
-        table(spark, FIELDS, rows), within="label", miss_rate=1e-6, block_size=16, tables_per_pass=12
+        table(spark, FIELDS, rows),
+        within="label",
+        miss_rate=1e-6,
+        block_size=16,
+        tables_per_pass=12,
     )
     assert_same_rows(found, brute_force(rows))
 

@@ -62,7 +62,8 @@ def test_the_query_equals_brute_force(spark, sample_dir, sample_documents):
 
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     text, other = prose(1, 100), prose(2, 100)
-    staying = [(1, text, "a", 0), (4, other, None, 1), (5, None, "b", 2), *[(None, text, "c", 3)] * 2]
+    staying = [(1, text, "a", 0), (4, other, None, 1), (5, None, "b", 2)]
+    staying += [(None, text, "c", 3)] * 2
     going = [(2, f"{text} more", "d", 4), (3, text.upper(), "e", 5), staying[1], staying[2]]
     docs = table(spark, f"{FIELDS}, kept string, id int", staying + going)
     assert_same_rows(drop_near_duplicates(docs), staying)

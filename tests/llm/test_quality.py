@@ -79,7 +79,8 @@ def test_the_sharded_model_equals_a_plain_one_and_sums_to_one(spark):
 
 
 def test_counts_of_odd_rows_equal_brute_force(spark):
-    texts = ["a\na\n a\n\n\n \n \nb #|<\r\nb #|<\r", "ha " * 8, "ha " * 9, prose(1, 19), prose(1, 20)]
+    texts = ["a\na\n a\n\n\n \n \nb #|<\r\nb #|<\r", "ha " * 8, "ha " * 9]
+    texts += [prose(1, 19), prose(1, 20)]
     texts += [f"{prose(2, 9)} {prose(3, n)} {prose(2, 9)}" for n in (41, 42)] + [prose(4, 30_000)]
     rows = [(n, text, [None, "xx"][n % 2]) for n, text in enumerate(texts + ODD_TEXTS)]
     rows += [rows[4], (None, prose(5, 30), "lonely"), (99, "all too short", "short")]
@@ -99,7 +100,8 @@ def test_each_language_has_its_own_upper_and_lower_band(spark):
     rows += [(-1, garbled, "rich"), (-2, babble(2, 80), "poor")]
     rows += [(-n, " ".join(random.Random(n).choices("efg", k=99)), "rich") for n in range(3, 13)]
     rejected = judge_quality(table(spark, FIELDS, rows)).where("NOT kept")
-    found = rejected.selectExpr("doc_id", "log_perplexity > upper_band", "log_perplexity < lower_band")
+    sides = ("log_perplexity > upper_band", "log_perplexity < lower_band")
+    found = rejected.selectExpr("doc_id", *sides)
     assert_same_rows(found, [(-n, n < 3, n >= 3) for n in range(1, 13)])
 
 

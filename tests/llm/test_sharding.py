@@ -25,7 +25,8 @@ def brute_force(rows: list[tuple], n_shards: int) -> list[tuple]:
 def test_odd_rows_are_placed_as_by_brute_force(spark):
     rows = [(n, "é" * (n * 37 % 900)) for n in range(-50, 200)]
     rows += [(7, text) for text in ODD_TEXTS] + [(None, "no id"), (None, None), *[rows[3]] * 40]
-    docs = table(spark, FIELDS, rows).selectExpr("*", "1 shard", "2 placement", "3 placement_before")
+    clashing = ("1 AS shard", "2 AS placement", "3 AS placement_before")
+    docs = table(spark, FIELDS, rows).selectExpr("*", *clashing)
     placed = assign_shards(docs, 9)
     assert placed.columns == docs.columns
     assert_same_rows(placed.select("doc_id", "placement.*"), brute_force(rows, 9))

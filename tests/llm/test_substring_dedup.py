@@ -29,7 +29,8 @@ def test_cuts_equal_brute_force(spark, window):
     common = prose(0, 30)
     texts = [prose(seed, 60, vocabulary=2) for seed in range(40)]
     texts += [f"{prose(seed, seed % 9)}\n{common}  {prose(-seed, 5)}" for seed in range(50, 90)]
-    texts += ["ha " * 40, "ha " * 13, "ha " * 12, prose(1, 30_000), prose(1, 20_000), *ODD_TEXTS * 2]
+    texts += ["ha " * 40, "ha " * 13, "ha " * 12, prose(1, 30_000), prose(1, 20_000)]
+    texts += ODD_TEXTS * 2
     rows = [((n * 7919) % 1000 - 500, text) for n, text in enumerate(texts)]
     rows += [rows[0], rows[45]]
 

@@ -79,7 +79,8 @@ def test_a_long_shuffled_conversation_comes_out_in_dependency_order_and_in_parts
 
     turns = table(spark, FIELDS, conversation(None, *messages))
     parts = format_conversations(turns, TOOLS, messages_per_part=100).orderBy("part").collect()
-    assert [(part.n_messages, part.valid) for part in parts] == [(100, True), (100, True), (40, True)]
+    assert [part.n_messages for part in parts] == [100, 100, 40]
+    assert all(part.valid for part in parts)
     order = [(m["role"], int(m["id"])) for part in parts for m in json.loads(part.json)["messages"]]
     for n, needed in needs.items():
         place = order.index(("tool_call", n))
@@ -88,7 +89,8 @@ def test_a_long_shuffled_conversation_comes_out_in_dependency_order_and_in_parts
 
 
 def test_odd_rows_are_kept_whole(spark):
-    rows = [(1, 0, "user", text) for text in ODD_TEXTS] + [(1, None, None, "last"), (1, -1, None, None)]
+    rows = [(1, 0, "user", text) for text in ODD_TEXTS]
+    rows += [(1, None, None, "last"), (1, -1, None, None)]
     turns = table(spark, FIELDS, rows).selectExpr("*", "1 AS call_id", "2 AS position", "3 AS json")
     first, *tied, last = json.loads(format_conversations(turns, {}).first().json)["messages"]
     assert (first, last) == ({}, {"content": "last"})

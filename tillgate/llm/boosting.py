@@ -44,7 +44,8 @@ def fit_trees(
     bins = np.column_stack([np.searchsorted(*pair) for pair in zip(cuts, rows.T)])
     prior = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
     inner, log_odds = (n_trees, 2**depth - 1), np.full(len(labels), prior)
-    trees = BoostedTrees(prior, np.zeros(inner, int), np.zeros(inner), np.zeros((n_trees, 2**depth)))
+    all_leaves = np.zeros((n_trees, 2**depth))
+    trees = BoostedTrees(prior, np.zeros(inner, int), np.zeros(inner), all_leaves)
 
     for features, thresholds, leaves in zip(trees.features, trees.thresholds, trees.leaves):
         chance = 1 / (1 + np.exp(-log_odds))
@@ -76,7 +77,7 @@ def fit_isotonic(scores: np.ndarray, labels: np.ndarray) -> Calibration:
 
 
 def _cut_points(values: np.ndarray) -> np.ndarray:
-    """Quantiles of the gaps between distinct values. The last cut is infinite and splits nothing."""
+    """Quantiles of the gaps between distinct values. The last is infinite and splits nothing."""
     distinct = np.unique(values)
     gaps = np.append((distinct[1:] + distinct[:-1]) / 2, np.inf)
     return gaps[np.linspace(0, len(gaps) - 1, _BINS).astype(int)]

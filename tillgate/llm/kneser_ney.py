@@ -143,7 +143,8 @@ def _discounts(counts: DataFrame) -> DataFrame:
     """
 
     def discount(count: int) -> Column:
-        once, twice, same, more = (F.count_if(F.col("count") == n) for n in (1, 2, count, count + 1))
+        seen = (F.count_if(F.col("count") == times) for times in (1, 2, count, count + 1))
+        once, twice, same, more = seen
         scale = F.try_divide(once, once + 2 * twice)
         estimate = count - (count + 1) * scale * F.try_divide(more, same)
         return F.when((estimate > 0) & (estimate < count), estimate).otherwise(count / 2)

@@ -151,7 +151,7 @@ def _sample(labelled: DataFrame, max_examples: int, seed: int) -> pa.Table:
 def _segments(
     data: np.ndarray, starts: np.ndarray, ends: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """A lane of bytes from each start, filled up with spaces from its end on; 1 where it is text."""
+    """A lane of bytes from each start, with spaces from its end on, and 1 where it is text."""
     positions = starts + np.arange(_SEGMENT_BYTES)[:, None]
     in_text = positions < ends
     return np.where(in_text, data.take(positions, mode="clip"), 0x20), in_text.astype(np.float32)

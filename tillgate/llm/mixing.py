@@ -98,7 +98,8 @@ def mix_sources(
     All rows are returned. A source that has no weight has no place and is not selected; a weighted
     source without documents ends a mix of default length at its first slot. Rows that are equal in
     source and id, null included, count as one document and share its place. Equal deadlines go to
-    the source that the recipe names first. Texts are not read. An empty table gives an empty result.
+    the source that the recipe names first. Texts are not read, so they may be null, empty or of any
+    length. An empty table gives an empty result.
     """
     source = F.col(source_col).cast("string")
     keys = docs.select(source.alias("source"), F.col(id_col).alias("id")).distinct()
@@ -163,7 +164,8 @@ def one_period(spark: SparkSession, recipe: Recipe) -> DataFrame:
     start = {"served": [0] * len(recipe.weights), "order": []}
     start = _constant(start, "served array<long>, order array<int>")
     order = F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), start, serve).order
-    slots = spark.range(1, numPartitions=1).select(F.posexplode_outer(order).alias("slot", "stream"))
+    one_row = spark.range(1, numPartitions=1)
+    slots = one_row.select(F.posexplode_outer(order).alias("slot", "stream"))
     return slots.selectExpr("*", "rank() OVER (PARTITION BY stream ORDER BY slot) - 1L AS turn")
 
 

@@ -1,6 +1,6 @@
 """Cutting texts into the pieces that byte-level BPE merges separately, without a regex.
 
-A piece is an English contraction ('s 't 're 've 'm 'll 'd); a run of letters, of numbers or of other
+A piece is an English contraction ('s 't 're 've 'm 'll 'd); a run of letters, numbers or other
 signs, each with one optional space in front; or a run of white space, whose last character is set
 apart when something follows.
 

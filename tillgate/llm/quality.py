@@ -8,7 +8,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillgate.llm.batches import annotate, count_between, owners, run_heads, sum_between, text_buffer
+from tillgate.llm.batches import (
+    annotate,
+    count_between,
+    owners,
+    run_heads,
+    sum_between,
+    text_buffer,
+)
 from tillgate.llm.frames import workspace
 from tillgate.llm.kneser_ney import PIECE_BYTES, NgramModel, Shard, language_key, train_ngram_model
 from tillgate.llm.words import Words, find_sorted, marked_runs, scoped, split_words, window_hashes
@@ -75,12 +82,13 @@ def judge_quality(
         deviation = F.col("median_deviation") / _NORMAL_MEDIAN_DEVIATION / F.sqrt("n_terms")
         reach = F.greatest(band_deviations * deviation, F.lit(min_band))
         lower, upper = F.col("centre") - reach, F.col("centre") + reach
+        in_band = F.col("log_perplexity").between(lower, upper)
         return keep(
             _with_language_norms(scored).select(
                 F.col("id").alias(id_col),
                 *COUNTS,
                 "base_failed",
-                (~F.col("base_failed") & F.col("log_perplexity").between(lower, upper)).alias("kept"),
+                (~F.col("base_failed") & in_band).alias("kept"),
                 "log_perplexity",
                 lower.alias("lower_band"),
                 upper.alias("upper_band"),

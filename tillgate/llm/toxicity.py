@@ -131,7 +131,7 @@ def _wilson_lower_bound(successes: Column, trials: Column) -> Column:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per piece, fold and term: how many documents hold the term, and how many of them are toxic."""
+    """Per piece, fold and term: the documents that hold the term, and the toxic ones of them."""
     for batch in batches:
         for fold in range(_FOLDS):
             own = batch.filter(batch["fold"].to_numpy() == fold)
