@@ -50,10 +50,20 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ``ids``; a null or empty text has none."""
-    texts = docs.select("doc_id", "lang", "source", "text")
+    """Replace each text by its token ``ids``; a null or empty text has none.
+
+    Spark reads files in any order, so ``mix_order`` notes where each row lay in the files of the
+    mix. Sorting by it gives the order in which to train.
+    """
+    file_no = F.regexp_extract(F.input_file_name(), r"/part-(\d+)-[^/]*$", 1)
+    place = F.struct(
+        file_no.try_cast("int").alias("file"),
+        F.input_file_block_start().alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+    texts = docs.select("doc_id", "lang", "source", place.alias("mix_order"), "text")
     encoded = encode_documents(texts, Tokenizer.from_file())
-    return encoded.select("doc_id", "lang", "source", "tokens.n_tokens", "tokens.ids")
+    return encoded.select("doc_id", "lang", "source", "mix_order", "tokens.n_tokens", "tokens.ids")
 
 
 STAGES = [
