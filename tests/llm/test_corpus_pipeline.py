@@ -3,6 +3,7 @@ import numpy as np
 import corpus_pipeline
 from tests.llm.corpus import table
 from tillgate.llm.bpe import Tokenizer
+from tillgate.llm.mixing import mixed_corpus, tempered_recipe
 from tillgate.session import materialize
 
 FIELDS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -13,8 +14,8 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, sample_documents)
     words = list(dict.fromkeys(" ".join(good.text).split()))
     texts = [" ".join(words[start : start + 120]) for start in range(0, 61 * 120, 120)]
     passage = " ".join(texts[0].split()[:55])
-    planted = {100: None, 101: "", 102: "1 2 3", 103: f"{texts[1]} too", 104: f"{texts[60]} {passage}"}
-    rows = [(n, text, "en", "hot" if n > 9 else None, len(text)) for n, text in enumerate(texts[:60])]
+    planted = dict(enumerate([None, "", "1 2 3", f"{texts[1]} too", f"{texts[60]} {passage}"], 100))
+    rows = [(n, texts[n], "en", "hot" if n > 9 else None, len(texts[n])) for n in range(60)]
     rows += [(n, text, None, "planted", None) for n, text in planted.items()] + [rows[2]]
     docs = table(spark, FIELDS, rows).selectExpr("*", "1 language", "2 kept", "3 repeats", "4 mix")
 
@@ -30,6 +31,9 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, sample_documents)
     assert cut.text.tolist() == [*texts[:60], f"{texts[60]} "]
     assert (cut.n_chars == cut.text.str.len()).all()
     assert mixed.source.value_counts(dropna=False).to_dict() == {"hot": 32, None: 10, "planted": 1}
+    sources = table(spark, "doc_id long, source string", cut.source.items())
+    planned = mixed_corpus(sources, tempered_recipe(sources)).select("doc_id")
+    assert docs.orderBy("mix_order").select("doc_id").collect() == planned.collect()
     ids = np.concatenate(tokens.ids.tolist())
     decoded = Tokenizer.from_file().decode(ids, np.r_[0, tokens.n_tokens.cumsum()])
     assert decoded.to_pylist() == [text.encode() for text in mixed.text]
