@@ -36,14 +36,15 @@ def category_changes(spark, *changes: tuple):
 def test_a_label_is_stale_from_the_day_after_its_change_until_it_is_changed_back(spark):
     changes = [("Books", None), ("Media", july(2)), (None, july(3)), ("Books", july(5))]
     never_loaded = [sale("A", 3), sale("B", 3, "0"), sale("C", 3, "4,50")]
-    sales = transactions(spark, *(sale("A", day) for day in (None, 1, 2, 3, 4, 5, 6)), *never_loaded)
+    sales = transactions(spark, *(sale("A", day) for day in (None, *range(1, 7))), *never_loaded)
     stale = stale_labels(category_changes(spark, *changes), sales, july(1))
     assert_same_rows(stale, [("daily", "category", 1, "Books", "Media", 2, july(3), july(4))])
 
 
 def test_the_history_is_stale_even_on_the_day_of_a_change(spark):
     sheet_rows = category_changes(spark, ("Books", None), ("Media", july(2)))
-    stale = stale_labels(sheet_rows, transactions(spark, *(sale("A", d) for d in (1, 2, 3))), july(3))
+    sales = transactions(spark, *(sale("A", day) for day in (1, 2, 3)))
+    stale = stale_labels(sheet_rows, sales, july(3))
     expected = [("initial", 1, july(2)), ("daily", 1, july(3))]
     assert_same_rows(stale.select("mode", "transactions", "first_date"), expected)
 

@@ -96,7 +96,8 @@ def test_a_cell_with_few_sales_leans_on_its_octave(spark):
         sold = [(4.1, 1, 7)] * octave_lead + [(4.1, 1, 8)] * 50 + [(7.9, 1, 8)] * 5
         fact = frame(spark, "price double, quantity long, category_id long", sold)
         asked = fact.where("price > 7").drop("category_id")
-        return categories.predict_categories(asked, categories.train_categories(fact), "c").first().c
+        model = categories.train_categories(fact)
+        return categories.predict_categories(asked, model, "proposal").first().proposal
 
     assert [predicted(60), predicted(500)] == [8, 7]
 

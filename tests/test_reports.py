@@ -18,12 +18,14 @@ def test_malformed_gender_lists_are_reported(spark, awkward_dir, output):
 
 
 @pytest.mark.parametrize(
-    ("name", "only_day"), [("upsert_master_dimensions", july(17)), ("master_cumulative_upsert", None)]
+    ("name", "only_day"),
+    [("upsert_master_dimensions", july(17)), ("master_cumulative_upsert", None)],
 )
 def test_changes_that_repeat_an_id_within_a_day_are_reported(
     spark, awkward_dir, output, name, only_day
 ):
-    rows = [r for r in rows_of(read_sheet_rows(spark, awkward_dir)) if r[3] and only_day in (None, r[3])]
+    changes = rows_of(read_sheet_rows(spark, awkward_dir).dropna(subset="change_date"))
+    rows = [row for row in changes if only_day in (None, row[3])]
     copies = Counter((dimension, id_, day) for dimension, id_, _, day in rows)
     expected = [row for row in rows if copies[row[0], row[1], row[3]] > 1]
     JOBS[name](spark, awkward_dir, output)
@@ -40,5 +42,10 @@ def test_rejected_users_and_unusable_bodies_are_reported(spark, tmp_path, output
     assert_same_rows(rejected, [(1, "A", "B"), (1, "A", "C")])
     assert_same_rows(
         spark.read.parquet(f"{output}/reports/response_problems"),
-        [(1, 5, "user_without_id"), (2, None, "malformed"), (3, None, "no_users"), (4, None, "empty")],
+        [
+            (1, 5, "user_without_id"),
+            (2, None, "malformed"),
+            (3, None, "no_users"),
+            (4, None, "empty"),
+        ],
     )

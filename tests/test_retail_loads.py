@@ -130,8 +130,9 @@ def test_gaps_in_the_lookups_stop_a_load_unless_it_is_told_to_go_on(spark, shop,
     assert_same_rows(listed, [*((path, None) for path, _ in files), ("a", 1), ("b", 3)])
 
     assert "Master_Gender.xml" in load_landed(sources, warehouse, july(17), go_on=True).message
+    reports = warehouse.run_log().read()
     assert_same_rows(
-        warehouse.run_log().read().select("mode", "status", "gender_rows", "lost_pages", "fact_rows"),
+        reports.select("mode", "status", "gender_rows", "lost_pages", "fact_rows"),
         [("initial", "error", 0, 1, None), ("initial", "warning", 0, 1, 3)],
     )
 
@@ -140,7 +141,8 @@ def test_an_undone_load_leaves_fact_and_mart_and_can_load_again(spark, tmp_path,
     data_dir = write_tables(
         tmp_path / "tables",
         stored_fact=[sale(None, 17, 1.0)],
-        customer_transaction=[sale("A", 17), sale(None, 17, "1"), sale("A", 18), sale("B", 18, "5")],
+        customer_transaction=[sale("A", 17), sale(None, 17, "1")]
+        + [sale("A", 18), sale("B", 18, "5")],
     )
     left = catch_up.retail_undo_load(spark, data_dir, output).select("load_no", "invoice_no")
     assert_same_rows(left, [(2, None), (3, "B"), (4, "A"), (4, None)])
@@ -153,7 +155,7 @@ def test_an_undone_load_leaves_fact_and_mart_and_can_load_again(spark, tmp_path,
 
 
 def test_a_null_label_is_restored_only_from_a_single_candidate(spark, tmp_path, output):
-    users = users_body((1, "Ana", "Lee"), (1, "Ana", "Lee"), (1, None, "X"), (2, "B", "K"), (2, "B", "K "))
+    users = users_body(*[(1, "Ana", "Lee")] * 2, (1, None, "X"), (2, "B", "K"), (2, "B", "K "))
     stored = [sale("fill", price=1.0)] * 2 + [
         sale("stay", price=2.0, full_name="", gender="old"),
         sale("several", price=4.0, user_id=2, gender_id=2),
@@ -171,10 +173,12 @@ def test_a_null_label_is_restored_only_from_a_single_candidate(spark, tmp_path,
     assert_same_rows(
         fact.select("invoice_no", "full_name", "gender"),
         [("fill", "Ana Lee", "F")] * 2
-        + [("stay", "", "old"), ("several", None, None), ("no id", None, None), ("half", None, "F")],
+        + [("stay", "", "old"), ("half", None, "F")]
+        + [("several", None, None), ("no id", None, None)],
     )
     assert_same_rows(spark.read.parquet(f"{output}/reports/restored_labels"), [(2, 3, 3, 2)])
-    assert_same_rows(Warehouse(spark, output).mart().read(), [("F", 18.0), ("old", 2.0), (None, 12.0)])
+    mart = Warehouse(spark, output).mart().read()
+    assert_same_rows(mart, [("F", 18.0), ("old", 2.0), (None, 12.0)])
 
 
 def test_the_sweep_and_the_compaction_report_their_counts(spark, awkward_dir, output):

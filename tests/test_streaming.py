@@ -95,7 +95,8 @@ def test_a_poll_may_be_cut_anywhere_and_no_batch_leaves_a_table_behind(
     data_dir = write_tables(tmp_path / "tables")
 
     def new_job() -> retail.RetailLoad:
-        return retail.RetailLoad(Warehouse(spark, output), lambda: Lookups.from_tables(spark, data_dir))
+        lookups = Lookups.from_tables(spark, data_dir)
+        return retail.RetailLoad(Warehouse(spark, output), lambda: lookups)
 
     def sales(minute: int, *rows: tuple) -> list[dict]:
         return [sale(number, price=price, received_at=at(1, minute)) for number, price in rows]

@@ -83,7 +83,8 @@ def test_unpacking_lists_and_stores_every_member(spark, data_dir, output):
     assert stored == members
     archived = table_rows(data_dir, "toll_archives")
     damaged = [(key,) for key, _, packed in archived if brute_force.unpacked(packed) is None]
-    assert_same_rows(spark.read.parquet(f"{output}/reports/damaged_archives").drop("damage"), damaged)
+    reported = spark.read.parquet(f"{output}/reports/damaged_archives")
+    assert_same_rows(reported.drop("damage"), damaged)
 
 
 def test_lines_do_not_depend_on_the_size_of_chunks(spark):

@@ -238,7 +238,7 @@ def _build_parser() -> argparse.ArgumentParser:
     sub = command("stream", run_stream, landing="the arriving Parquet files or archives")
     sub.add_argument("job", choices=_STREAMS)
     sub.add_argument("--tables", help="folder that holds the master tables")
-    sub.add_argument("--masters", help="folder that holds initial/ and daily/ with the master files")
+    sub.add_argument("--masters", help="landing folder of the master files")
     add_retail_options(sub, required=False)
     sub.add_argument("--every", help='such as "5 minutes"; default: process what is there and stop')
     return parser

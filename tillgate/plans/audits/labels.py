@@ -76,7 +76,8 @@ def stale_labels(sheet_rows: DataFrame, transactions: DataFrame, run_date: dt.da
         .groupBy(*entry, day)
         .agg(F.max("label").alias("label"), F.sum("transactions").alias("transactions"))
         .withColumn("mode", F.when(day < run_date, INITIAL).otherwise(DAILY))
-        .withColumn("loaded_label", F.coalesce(F.when(day >= run_date, F.col("label")), initial_label))
+        .withColumn("own_change", F.when(day >= run_date, F.col("label")))
+        .withColumn("loaded_label", F.coalesce("own_change", initial_label))
         .withColumn("valid_label", F.last("label", ignorenulls=True).over(so_far))
         .where("transactions > 0 AND loaded_label IS DISTINCT FROM valid_label")
         .groupBy("mode", *entry, "loaded_label", "valid_label")

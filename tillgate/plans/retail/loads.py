@@ -83,7 +83,8 @@ def begin_run(
     mode: str | None = None,
 ) -> RunReport:
     """A run's empty report. By default it is 'initial' until such a load has succeeded."""
-    return RunReport(run_time or dt.datetime.now(), run_date, mode or warehouse.run_log().next_mode())
+    mode = mode or warehouse.run_log().next_mode()
+    return RunReport(run_time or dt.datetime.now(), run_date, mode)
 
 
 def run_load(

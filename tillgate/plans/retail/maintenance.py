@@ -88,7 +88,10 @@ def fact_restore_labels(spark: SparkSession, data_dir: str, output: str | None =
         lookups = LandedLookups(sources.files, sources.responses).initial()
         restored = fact.replace(restore_labels(stored, lookups))
     before, after, _ = concurrently(
-        spark, missing_labels(stored).first, missing_labels(restored).first, warehouse.mart().rebuild
+        spark,
+        missing_labels(stored).first,
+        missing_labels(restored).first,
+        warehouse.mart().rebuild,
     )
     warehouse.folder.report(
         "restored_labels",

@@ -99,4 +99,5 @@ def _write_extract(
 ) -> DataFrame:
     extracted = extract_fields(read_table(spark, data_dir, "toll_lines"), file)
     lines = extracted.withColumnRenamed("extracted", "line")
-    return publish(lines, OutputFolder(spark, output), f"{file.part}_fields").toDF(*extracted.columns)
+    stored = publish(lines, OutputFolder(spark, output), f"{file.part}_fields")
+    return stored.withColumnRenamed("line", "extracted")

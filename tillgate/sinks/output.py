@@ -29,7 +29,9 @@ class OutputFolder:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def atomic(self, name: str, schema: StructType, notes: Iterable[StructField] = ()) -> AtomicTable:
+    def atomic(
+        self, name: str, schema: StructType, notes: Iterable[StructField] = ()
+    ) -> AtomicTable:
         """Open the latest version of an all-or-nothing table."""
         return AtomicTable(self.spark, self.path(name), schema, notes)
 

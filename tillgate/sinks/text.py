@@ -14,7 +14,7 @@ from pyspark.sql.types import StructField, StructType
 from tillgate.functions.text import unescape_path
 from tillgate.operators.joins import estimated_bytes
 from tillgate.schemas import LONG, TEXT, columns
-from tillgate.session import batched_listing
+from tillgate.session import batched_listing, shuffle_partitions
 from tillgate.sinks.output import NO_CHECKSUM_FILES
 
 _BYTES_PER_WRITER = 64 << 20
@@ -30,9 +30,9 @@ def write_lines(lines: DataFrame, path: str, group: str, order: str) -> None:
     should be a stored table, as it is read twice and its size sets the number of tasks.
     """
     lines = lines.select(group, order, "line")
-    cores = lines.sparkSession.sparkContext.defaultParallelism
+    by_size = estimated_bytes(lines) // _BYTES_PER_WRITER
     (
-        lines.repartitionByRange(max(cores, estimated_bytes(lines) // _BYTES_PER_WRITER), group, order)
+        lines.repartitionByRange(max(by_size, shuffle_partitions(lines.sparkSession)), group, order)
         .sortWithinPartitions(group, order)
         .drop(order)
         .write.mode("overwrite")

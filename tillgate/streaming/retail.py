@@ -68,7 +68,8 @@ class RetailLoad(StreamJob):
         spark, fact = self.warehouse.spark, self.warehouse.fact()
         replayed = fact.includes(load)
         new_rows = fact.rows_of(load).count() if replayed else self._append(fact, batch, load)
-        report = literal_rows(spark, [{"batch_no": load.number, "new_rows": new_rows}], _BATCH_REPORT)
+        counts = {"batch_no": load.number, "new_rows": new_rows}
+        report = literal_rows(spark, [counts], _BATCH_REPORT)
         concurrently(
             spark,
             GenderMart(self.folder, fact).refresh,
@@ -138,7 +139,8 @@ class LandedRetailLoad(RetailLoad):
     def admit(self, batch: DataFrame, run: str) -> tuple[DataFrame, Lookups]:
         spark, date = self.warehouse.spark, F.col("invoice_date")
         # One row per calendar day at most.
-        days = [day for (day,) in batch.where(date <= self._run_date).select(date).distinct().collect()]
+        due_days = batch.where(date <= self._run_date).select(date).distinct()
+        days = [day for (day,) in due_days.collect()]
         landed = LandedLookups(master_files(spark, self._landing), self._read_responses(), days)
         self.folder.replace(f"reports/unusable_inputs_by_batch/run={run}", landed.unusable_inputs())
         if fault := landed.masters.fault():

@@ -22,7 +22,8 @@ _RECORD_KEY = ["delivery_id", "line_no"]
 _RECORD = columns(
     delivery_id=LONG, line_no=LONG, line=TEXT, received_at=TIME, **dict.fromkeys(PARTS, TEXT)
 )
-_DAY_COUNTS = ("archives", "damaged", "without_vehicle_file", "alerts", "line_count", "size_bytes")
+_REASONS = ("damaged", "without_vehicle_file")
+_DAY_COUNTS = ("archives", *_REASONS, "alerts", "line_count", "size_bytes")
 _DAY_REPORT = columns(run_date=DATE, status=TEXT, **dict.fromkeys(_DAY_COUNTS, LONG))
 
 
@@ -99,7 +100,7 @@ class TollExport(TollArchives):
             .join(failures, "archive_id", "left")
             .join(sizes, "archive_id", "left")
             .withColumn("archives", F.lit(1))
-            .withColumns({name: (F.col("reason") == name).cast("long") for name in _DAY_COUNTS[1:3]})
+            .withColumns({name: (F.col("reason") == name).cast("long") for name in _REASONS})
         )
 
         sums = (F.zeroifnull(F.sum(name)).alias(name) for name in _DAY_COUNTS)
@@ -150,7 +151,8 @@ class TollLineJoin(StreamJob):
         is_complete = F.concat(*PARTS).isNotNull()
         waiting_pieces = {name: F.when(~is_complete, F.col(name)) for name in PARTS}
         joined = touched.withColumn("line", F.when(is_complete, layout.join_pieces()))
-        records.append(joined.withColumns({"line": upper_ascii(F.col("line")), **waiting_pieces}), load)
+        final = joined.withColumns({"line": upper_ascii(F.col("line")), **waiting_pieces})
+        records.append(final, load)
 
     def read(self) -> DataFrame:
         complete = self.records().read().dropna(subset="line")
