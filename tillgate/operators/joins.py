@@ -1,5 +1,6 @@
 """Joins of a large table with a lookup that stay balanced when one key holds most rows."""
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,8 @@ from tillgate.session import materialize, shuffle_partitions
 
 _MAX_HOT_KEYS = 1000
 _KEYS_TRACKED = 3000
+_MAX_SKETCH_GROUPS = 256
+_BYTES_PER_SKETCH_GROUP = 16 << 30
 _MIN_SALTS = 64
 
 
@@ -92,18 +95,19 @@ def _hot_values(rows: DataFrame, value: Column) -> list[int]:
     """The values that would fill over half a shuffle partition, from a fixed-size sketch.
 
     A value that it misses holds about a thousandth of the rows at most, and is joined unsalted.
-    The sketches are merged in two levels, so that the scan can have any number of tasks.
+    The sketches of a large scan are merged in two levels, so it can have any number of tasks.
     """
-    tracked = F.lit(_KEYS_TRACKED)
-    groups = rows.groupBy(F.spark_partition_id() % shuffle_partitions(rows.sparkSession)).agg(
-        F.count("*").alias("rows"),
-        F.call_function("approx_top_k_accumulate", value, tracked).alias("sketch"),
-    )
-    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
-    frequent = F.call_function("approx_top_k_estimate", merged, F.lit(_MAX_HOT_KEYS))
-    total, candidates = groups.agg(F.zeroifnull(F.sum("rows")), frequent).first()
-    threshold = total / shuffle_partitions(rows.sparkSession) / 2
-    return [candidate for candidate, count in candidates if count > threshold]
+    frequent = F.call_function("approx_top_k", value, F.lit(_MAX_HOT_KEYS), F.lit(_KEYS_TRACKED))
+    share = 1 / shuffle_partitions(rows.sparkSession) / 2
+    n_groups = min(estimated_bytes(rows) // _BYTES_PER_SKETCH_GROUP, _MAX_SKETCH_GROUPS)
+    group = [F.spark_partition_id() % n_groups] if n_groups > 1 else []
+    groups = rows.groupBy(group).agg(F.count("*").alias("rows"), frequent.alias("top"))
+    notable = F.filter("top", lambda entry: entry["count"] > F.col("rows") * share / 4)
+    total, counts = 0, Counter()
+    for group_rows, entries in groups.select("rows", notable).collect():
+        total += group_rows
+        counts.update(dict(entries))
+    return [candidate for candidate, n in counts.most_common(_MAX_HOT_KEYS) if n > total * share]
 
 
 def _join_on_hash(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
