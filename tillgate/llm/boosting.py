@@ -98,4 +98,5 @@ def _best_splits(
 
     fit = (sides(slope) ** 2 / (sides(curvature) + _RIDGE)).sum(axis=0)
     fit[..., :-1][sides(None).min(axis=0)[..., :-1] < _MIN_LEAF_ROWS] = -np.inf
-    return np.divmod(fit.reshape(n_nodes, -1).argmax(axis=1), _BINS)
+    # Rounded, so that the earlier feature wins a tie whatever the order of summation.
+    return np.divmod(fit.round(9).reshape(n_nodes, -1).argmax(axis=1), _BINS)
