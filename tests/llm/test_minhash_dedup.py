@@ -3,12 +3,15 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, prose, smallest_reachable, table, words_of
 from tests.support.compare import assert_same_rows
+from tillgate.llm import minhash_dedup
 from tillgate.llm.minhash_dedup import drop_near_duplicates, near_duplicate_documents
 from tillgate.llm.queries import document_duplicates
 from tillgate.llm.superminhash import signatures
+from tillgate.llm.tiles import map_tiles
 from tillgate.llm.words import scramble
 
 FIELDS = "doc_id long, text string"
@@ -55,6 +58,22 @@ def test_groups_equal_brute_force_around_the_threshold(spark):
     assert_same_rows(found, brute_force(rows, 3, 85))
 
 
+def test_a_few_outsiders_do_not_make_a_large_group_meet_itself(spark, monkeypatch):
+    def counting_tiles(members, bucket, block, partners, *others):
+        shuffled.append(members.agg(F.count("*"), F.sum(partners)).first())
+        return map_tiles(members, bucket, block, partners, *others)
+
+    shuffled, base = [], prose(1, 100)
+    texts = [f"{base} end{n}" for n in range(600)]
+    # Each of these is linked to one member only, and not to the leader.
+    texts += [f"{texts[n]} {prose(n, 23)}" for n in (598, 599)]
+    monkeypatch.setattr(minhash_dedup, "map_tiles", counting_tiles)
+    found = near_duplicate_documents(table(spark, FIELDS, enumerate(texts)), block_size=10)
+    assert_same_rows(found.select("component_id").distinct(), [(0,)])
+    ((members, copies),) = shuffled
+    assert 600 < members < copies < 1.5 * members
+
+
 def test_the_query_equals_brute_force(spark, sample_dir, sample_documents):
     rows = list(zip(sample_documents.doc_id, sample_documents.text))
     assert_same_rows(document_duplicates(spark, sample_dir), brute_force(rows, 3, 85))

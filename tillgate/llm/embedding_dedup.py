@@ -85,8 +85,9 @@ def near_duplicate_vectors(
 
         def search(first: int) -> DataFrame:
             chosen = members.where(F.col("table").between(first, first + tables_per_pass - 1))
-            compare = partial(_compare, threshold)
-            return materialize(map_tiles(chosen, _BUCKET, "entry", compare, _FINDINGS))
+            n_blocks, compare = F.col("n_blocks"), partial(_compare, threshold)
+            block = F.pmod(F.xxhash64("entry"), n_blocks)
+            return materialize(map_tiles(chosen, _BUCKET, block, n_blocks, compare, _FINDINGS))
 
         findings = reduce(DataFrame.union, map(search, range(0, n_tables, tables_per_pass)))
         degrees = findings.groupBy("entry").agg(F.sum("n_links").alias("n_links"))

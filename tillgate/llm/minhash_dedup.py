@@ -49,8 +49,8 @@ def near_duplicate_documents(
     1. Documents with equal shingle sets are represented by the first of them.
     2. Each member of a band's bucket is checked against the bucket's first member, and union-find
        groups the confirmed links.
-    3. Where the other members of a bucket still lie in different groups, those that could have a
-       link between groups are all compared, in tiles. No bucket is capped or skipped.
+    3. Where the other members of a bucket still lie in different groups, those that could link two
+       groups are compared with each other, in tiles. No bucket is capped or skipped.
 
     Args:
         miss_rate: the chance that no band proposes a pair right at the threshold.
@@ -79,7 +79,7 @@ def near_duplicate_documents(
         sets = materialize(_full_sets(texts, members, shingle_words))
         followers = members.where("node != leader")
         components = connected_components(_links_to_leaders(followers, sets, ratio))
-        components = _join_remaining(followers, sets, components, ratio, block_size)
+        components = _join_remaining(followers.drop("leader"), sets, components, ratio, block_size)
 
         groups = _with_component(originals, components).select("digest", "component")
         grouped = join_lookup(sketches.drop("buckets"), groups, ["digest"])
@@ -172,39 +172,78 @@ def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
-def _spanning(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
-    """The rows whose ``key`` occurs in more than one component, with any further aggregates."""
+def _spanning(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in more than one component."""
     spans = (F.min("component") < F.max("component")).alias("spans")
-    keys = rows.groupBy(key).agg(spans, *aggregates).where("spans").drop("spans")
+    keys = rows.groupBy(key).agg(spans).where("spans").drop("spans")
     return join_lookup(rows, materialize(keys), [key], "inner")
 
 
 def _join_remaining(
-    followers: DataFrame, sets: DataFrame, components: DataFrame, ratio: Fraction, block_size: int
+    members: DataFrame, sets: DataFrame, components: DataFrame, ratio: Fraction, block_size: int
 ) -> DataFrame:
-    """Merge the components that are linked by two members of a bucket other than its leader.
+    """Merge the components that any two ``members`` of a bucket link.
 
-    A document can only link to another component if enough of its shingles occur in other
-    components at all. That test empties the buckets that a common passage has filled.
+    At first only one block of outsiders meets the rest of its bucket, which is linear work. That
+    settles most buckets, and gathers a large group whose leaders were poor representatives. Then
+    all outsiders that are left meet the rest.
     """
-    placed = materialize(_with_component(followers.drop("leader"), components))
-    undecided = materialize(_spanning(placed, "bucket"))
-    if undecided.isEmpty():
-        return components
-
-    own_sets = undecided.select("node", "component").distinct().join(sets, "node")
+    for leading in (F.lit(1), F.col("outside_blocks")):
+        placed = materialize(_with_component(members, components))
+        undecided = materialize(_spanning(placed, "bucket"))
+        if undecided.isEmpty():
+            break
+        blocked = materialize(_in_blocks(_contenders(undecided, sets, ratio), block_size))
+        block, compare = F.col("block"), partial(_compare, ratio)
+        partners = F.when(block < leading, F.col("n_blocks")).otherwise(leading)
+        with_sets = blocked.join(sets, "node")
+        links = materialize(map_tiles(with_sets, ["bucket"], block, partners, compare, EDGE_FIELDS))
+        if not links.isEmpty():
+            components = connected_components(links.union(components))
+
+        members = blocked.where("outside_blocks > 1 AND block > 0").select("bucket", "node")
+        if members.isEmpty():
+            break
+    return components
+
+
+def _contenders(members: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
+    """The members, with their ``size``, that have enough shingles in other components to link.
+
+    This test is exact and linear, and it empties the buckets that a common passage has filled.
+    """
+    own_sets = members.select("node", "component").distinct().join(sets, "node")
     shingles = own_sets.select("node", "component", "size", F.explode("shingles").alias("shingle"))
     reach = _spanning(shingles, "shingle").groupBy("node", "size").count()
     hopeful = reach.where(_reaches(F.col("count"), F.col("size").cast("long"), ratio))
     sizes = hopeful.groupBy("node").agg(F.sum("size").alias("size"))
-    contenders = materialize(undecided.join(sizes, "node"))
+    return materialize(members.join(sizes, "node"))
+
+
+def _in_blocks(members: DataFrame, block_size: int) -> DataFrame:
+    """Give each member of a bucket with several components its ``block``, of ``n_blocks``.
 
+    The members of the bucket's largest component need not meet each other, so they get blocks of
+    their own. The first ``outside_blocks`` hold all other members, the outsiders.
+    """
     fill = F.greatest(F.count("*") / block_size, F.sum("size") / _SHINGLES_PER_BLOCK)
-    members = _spanning(contenders, "bucket", F.ceil(fill).alias("n_blocks"))
-    members = members.drop("size").join(sets, "node")
-    links = map_tiles(members, ["bucket"], "node", partial(_compare, ratio), EDGE_FIELDS)
-    links = materialize(links)
-    return components if links.isEmpty() else connected_components(links.union(components))
+    parts = members.groupBy("bucket", "component").agg(fill.alias("fill"))
+    layouts = parts.groupBy("bucket").agg(
+        F.max(F.struct("fill", "component")).component.alias("largest"),
+        F.ceil(F.max("fill")).alias("inside_blocks"),
+        F.ceil(F.sum("fill") - F.max("fill")).alias("outside_blocks"),
+    )
+    inside, outside, draw = F.col("inside_blocks"), F.col("outside_blocks"), F.xxhash64("node")
+    block = F.when(F.col("component") == F.col("largest"), outside + F.pmod(draw, inside))
+    mixed = materialize(layouts.where(outside > 0))
+    return join_lookup(members, mixed, ["bucket"], "inner").select(
+        "bucket",
+        "node",
+        "component",
+        block.otherwise(F.pmod(draw, outside)).alias("block"),
+        outside,
+        (outside + inside).alias("n_blocks"),
+    )
 
 
 def _compare(ratio: Fraction, rows: pa.RecordBatch, tiles: list[Tile]) -> Iterator[pa.RecordBatch]:

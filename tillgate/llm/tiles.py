@@ -1,7 +1,7 @@
 """Comparing everything inside hash buckets of any size, in tasks of bounded size.
 
-A bucket is cut into blocks, and each pair of blocks is a tile that any task can take. Every two
-members of a bucket meet in exactly one tile.
+A bucket is cut into blocks, and each pair of blocks is a tile that any task can take. Two members
+of a bucket meet in one tile at most.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -9,7 +9,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillgate.llm.batches import whole_groups
@@ -20,25 +20,27 @@ Tile = tuple[slice, slice]
 def map_tiles(
     members: DataFrame,
     bucket: Sequence[str],
-    member: str,
+    block: Column,
+    partners: Column,
     compare: Callable[[pa.RecordBatch, list[Tile]], Iterable[pa.RecordBatch]],
     fields: str,
 ) -> DataFrame:
-    """Run ``compare`` on all tiles of all buckets and return what it yields.
+    """Run ``compare`` on the tiles of all buckets and return what it yields.
 
-    ``members`` has a column ``n_blocks`` that is the same throughout a ``bucket``; the column
-    ``member`` decides the block. ``compare`` gets rows and, for each tile among them, the slices
-    of its two blocks. These are equal where a block meets itself, and adjacent otherwise.
+    A member lies in a ``block`` of its ``bucket``, counted from 0, and meets the first ``partners``
+    blocks. ``compare`` gets rows and, for each tile among them, the slices of its two blocks. These
+    are equal where a block meets itself, and adjacent otherwise.
     """
-    own, other = F.pmod(F.xxhash64(member), F.col("n_blocks")), F.col("other_block")
-    dealt = members.withColumn("other_block", F.explode(F.expr("sequence(0, n_blocks - 1)")))
+    other = F.col("other_block")
+    dealt = members.withColumn("other_block", F.explode(F.sequence(F.lit(0), partners - 1)))
     dealt = dealt.withColumns(
         {
-            "tile": F.least(own, other) * F.col("n_blocks") + F.greatest(own, other),
-            "side": F.signum(own - other).cast("byte"),
+            "left_block": F.least(block, other),
+            "right_block": F.greatest(block, other),
+            "side": F.signum(block - other).cast("byte"),
         }
-    ).drop("n_blocks", "other_block")
-    keys = [*bucket, "tile"]
+    ).drop("other_block")
+    keys = [*bucket, "left_block", "right_block"]
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, bounds in whole_groups(batches, keys):
