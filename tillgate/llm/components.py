@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,14 +32,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = edges.mapInArrow(lambda batches: map(_forest_of, batches), EDGE_FIELDS)
     with workspace(links.sparkSession) as keep:
         while True:
-            by_child = edges.repartition("node").sortWithinPartitions("node")
-            forest = materialize(by_child.mapInArrow(_merge_trees, EDGE_FIELDS))
-            if _is_flat(forest):
-                return keep(forest.withColumnRenamed("parent", "component"))
-            above = forest.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
-            edges = forest.join(materialize(above), "parent", "left").select(
-                "node", F.coalesce("grandparent", "parent").alias("parent")
-            )
+            by_child = edges.drop("own").repartition("node").sortWithinPartitions("node")
+            forest = materialize(by_child.mapInArrow(_merge_trees, f"{EDGE_FIELDS}, own boolean"))
+            above = forest.where("own").drop("own").toDF("parent", "grandparent")
+            higher = F.coalesce("grandparent", "parent").alias("parent")
+            edges = materialize(forest.join(above, "parent", "left").select("node", higher, "own"))
+            if _is_flat(edges):
+                return keep(edges.where("own").select("node", F.col("parent").alias("component")))
 
 
 def union_find(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -61,14 +61,15 @@ def _forest_of(edges: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _merge_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Many partitions may give a node an edge. Its ``own`` is from the one that it was dealt to."""
     for edges, _ in whole_groups(batches, ["node"], _EDGES_IN_MEMORY):
-        yield _forest_of(edges)
+        forest = _forest_of(edges)
+        yield forest.append_column("own", pc.is_in(forest["node"], edges["node"]))
 
 
-def _is_flat(forest: DataFrame) -> bool:
-    """Whether every node has a single parent and is no parent itself."""
-    roles = forest.select(F.posexplode(F.array("parent", "node")).alias("as_child", "id"))
-    per_id = roles.groupBy("id").agg(
-        F.sum("as_child").alias("parents"), (F.min("as_child") == 0).alias("has_children")
-    )
-    return per_id.where("parents > 1 OR (parents = 1 AND has_children)").isEmpty()
+def _is_flat(edges: DataFrame) -> bool:
+    """Whether every node has an edge of its own, a single parent, and no children."""
+    parents = edges.select(F.col("parent").alias("node"), F.lit(True).alias("has_children"))
+    per_node = edges.unionByName(parents, allowMissingColumns=True).groupBy("node")
+    unsettled = "min(parent) < max(parent) OR NOT any(own) OR (any(own) AND any(has_children))"
+    return per_node.agg(F.expr(unsettled).alias("unsettled")).where("unsettled").isEmpty()

@@ -26,7 +26,7 @@ from tillgate.llm.frames import unused_name, workspace
 from tillgate.llm.superminhash import band_hashes, rows_per_band, shingle_sets, signatures
 from tillgate.llm.tiles import Tile, map_tiles, matching_rows
 from tillgate.llm.words import scramble
-from tillgate.operators.joins import join_lookup
+from tillgate.operators.joins import join_lookup, measured
 from tillgate.session import materialize
 
 _SHINGLES_PER_BLOCK = 500_000
@@ -146,7 +146,7 @@ def _full_sets(texts: DataFrame, members: DataFrame, shingle_words: int) -> Data
         shingles, bounds = shingle_sets(piece, shingle_words)
         return [list_array(shingles.view(np.int64), bounds)]
 
-    wanted = materialize(members.select("node").distinct())
+    wanted = measured(members.select("node").distinct())
     chosen = texts.join(wanted, "node", "left_semi").distinct()
     sets = annotate(chosen, ["text"], compute, "shingles array<long>", "full")
     return sets.select("node", "full.shingles", F.size("full.shingles").alias("size"))
@@ -176,7 +176,7 @@ def _spanning(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs in more than one component."""
     spans = (F.min("component") < F.max("component")).alias("spans")
     keys = rows.groupBy(key).agg(spans).where("spans").drop("spans")
-    return join_lookup(rows, materialize(keys), [key], "inner")
+    return join_lookup(rows, measured(keys), [key], "inner")
 
 
 def _join_remaining(
@@ -235,7 +235,7 @@ def _in_blocks(members: DataFrame, block_size: int) -> DataFrame:
     )
     inside, outside, draw = F.col("inside_blocks"), F.col("outside_blocks"), F.xxhash64("node")
     block = F.when(F.col("component") == F.col("largest"), outside + F.pmod(draw, inside))
-    mixed = materialize(layouts.where(outside > 0))
+    mixed = measured(layouts.where(outside > 0))
     return join_lookup(members, mixed, ["bucket"], "inner").select(
         "bucket",
         "node",
