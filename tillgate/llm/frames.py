@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from tillgate.session import session_settings, temporary_tables
 from tillgate.sources.tables import table_path
 
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,7 +37,8 @@ def unused_name(rows: DataFrame, wanted: str) -> str:
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Like ``temporary_tables``, but each step also frees its shuffle files once it is stored.
 
-    A job of many steps then needs the disk space of its largest step, not of all together.
+    A job of many steps then needs the disk space of its largest step, not of all together. Python
+    workers get small batches, since they work through a batch in small pieces anyway.
     """
-    with session_settings(spark, _FREE_SHUFFLES), temporary_tables(spark) as keep:
+    with session_settings(spark, _STEP_SETTINGS), temporary_tables(spark) as keep:
         yield keep

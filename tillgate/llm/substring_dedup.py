@@ -221,7 +221,9 @@ class _Level:
         ids, fingerprints = self._unpack(packets)
         sizes = pc.binary_length(packets["ids"]).to_numpy() // ids.itemsize
         repeated = np.repeat(packets["settled"].to_numpy(), sizes)
-        order = np.flatnonzero(~repeated)
+        ordered = np.sort(fingerprints[~repeated])
+        order, _ = find_sorted(ordered[~run_heads(ordered)], fingerprints)
+        order = order[~repeated[order]]
         order = order[np.argsort(fingerprints[order])]
         heads = run_heads(fingerprints[order])
         holders, starts, run = ids[order], np.flatnonzero(heads), np.cumsum(heads) - 1

@@ -111,12 +111,13 @@ def find_sorted(known: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.n
 
     A bitmap of the low bits turns most absent hashes away before the binary search.
     """
-    low_bits = np.uint64((1 << 20) - 1)
-    tried = np.arange(len(hashes))
+    low_bits = (1 << 20) - 1
     if len(known) < len(hashes):
         bitmap = np.zeros(low_bits + 1, bool)
-        bitmap[(known & low_bits).view(np.int64)] = True
-        tried = np.flatnonzero(bitmap[(hashes & low_bits).view(np.int64)])
+        bitmap[known & low_bits] = True
+        tried = np.flatnonzero(bitmap[hashes & low_bits])
+    else:
+        tried = np.arange(len(hashes))
     places = np.minimum(np.searchsorted(known, hashes[tried]), len(known) - 1)
     found = known[places] == hashes[tried]
     return tried[found], places[found]
