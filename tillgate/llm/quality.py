@@ -43,7 +43,7 @@ def judge_quality(
     min_words: int = 20,
     max_repeat_percent: int = 30,
     band_deviations: float = 3.5,
-    min_band: float = 0.5,
+    min_band: tuple[float, float] = (0.5, 8.0),
 ) -> DataFrame:
     """Measure every document and decide whether it is kept.
 
@@ -53,18 +53,20 @@ def judge_quality(
 
     Perplexity is per run of letters and digits, so signs add to it instead of diluting it. The
     band is centred on the median log perplexity of all documents of the language that pass the base
-    rules. It reaches ``band_deviations`` robust standard deviations to either side, and
-    ``min_band`` at least. A mean over few words is noisy, so the deviation is taken to fall with
-    the square root of the length, and short documents are not rejected for their shortness.
+    rules. It reaches ``band_deviations`` robust standard deviations to either side. A mean over few
+    words is noisy, so the deviation is taken to fall with the square root of the length, and short
+    documents are not rejected for their shortness.
 
     Args:
         model: by default a model is counted from ``docs`` themselves.
+        min_band: multiples of the median perplexity that lie in the band at any length. They leave
+            room for a long document that quotes another language, say.
 
     Returns:
         One row per input row: its id, ``n_words``, ``word_chars`` (code points in words),
         ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an earlier line),
-        ``n_repeat_words``, ``base_failed``, ``kept``, and ``log_perplexity`` with its
-        ``lower_band`` and ``upper_band``, which belong to the band. Other columns are ignored. A
+        ``n_repeat_words``, ``base_failed``, ``kept``, and ``log_perplexity`` with the
+        ends of its band, ``lower_band`` and ``upper_band``. Other columns are ignored. A
         null or empty text has counts of 0 and fails; long texts count whole. A null language is a
         language of its own. Ids are only carried along, so null ids and repeated rows are judged
         like any other. An empty table gives an empty result.
@@ -80,8 +82,8 @@ def judge_quality(
             }
         )
         deviation = F.col("median_deviation") / _NORMAL_MEDIAN_DEVIATION / F.sqrt("n_terms")
-        reach = F.greatest(band_deviations * deviation, F.lit(min_band))
-        lower, upper = F.col("centre") - reach, F.col("centre") + reach
+        lower = F.col("centre") + F.least(-band_deviations * deviation, F.log(F.lit(min_band[0])))
+        upper = F.col("centre") + F.greatest(band_deviations * deviation, F.log(F.lit(min_band[1])))
         in_band = F.col("log_perplexity").between(lower, upper)
         return keep(
             _with_language_norms(scored).select(
