@@ -67,7 +67,8 @@ def test_every_problem_is_named_and_no_message_is_lost(spark):
     rows = [row for n, case in enumerate(cases) for row in conversation(n, *(m for m, _ in case))]
     found = link_tool_calls(table(spark, FIELDS, rows), TOOLS)
     expected = [(n, k, problems) for n, c in enumerate(cases) for k, (_, problems) in enumerate(c)]
-    assert_same_rows(found.select("conv_id", "position", "problems"), expected)
+    position = "row_number() OVER (PARTITION BY conv_id ORDER BY `order`) - 1"
+    assert_same_rows(found.selectExpr("conv_id", position, "problems"), expected)
 
 
 def test_a_long_shuffled_conversation_comes_out_in_dependency_order_and_in_parts(spark):

@@ -7,7 +7,7 @@ The input has the columns ``conv_id``, ``turn``, ``role`` and ``text``. Two role
 - ``tool``: the result, ``{"id": ..., "content": ...}``.
 
 Tools answer in their own time, so a log may show a result anywhere, and a call ahead of one that it
-depends on. Everything here runs as DataFrame expressions, and no step holds a whole conversation.
+depends on. Everything here runs as DataFrame expressions, and a long conversation spans many tasks.
 """
 
 from collections.abc import Mapping
@@ -18,80 +18,97 @@ from pyspark.sql import functions as F
 from tillgate.llm.frames import workspace
 from tillgate.llm.json_schema import conforms
 from tillgate.llm.prefix_sums import with_prefix_sums
-from tillgate.operators.joins import join_null_safe
+from tillgate.operators.joins import join_lookup
 from tillgate.session import materialize
 
 CALL, RESULT = "tool_call", "tool"
 
-_KEY = ["conv_id", "call_id"]
 _LAST_TURN = 2**63 - 1
 
 
 def link_tool_calls(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
-    """One row per message, with its ``position`` in the conversation and its canonical JSON.
+    """Each row as a canonical JSON ``message``, with a key to ``order`` its conversation by.
 
     Messages keep the order of their turns, except that a result comes right after its call, and a
     call after all those that it depends on. Canonical JSON has sorted keys at every depth, no
-    blanks, and decimal numbers without trailing zeros.
+    blanks, and decimal numbers without trailing zeros. Only calls and results are shuffled.
 
     Args:
         tools: the JSON Schema of the arguments, for each tool name.
 
     Returns:
-        ``conv_id``, ``position`` (from 0), ``turn``, ``role``, ``call_id``, ``message`` and
-        ``problems``. No message is dropped for a problem. The problems are ``malformed`` (no id or
-        name), ``unknown_tool``, ``invalid_arguments``, ``duplicate_id`` (a later call or result
-        with a used id), ``unanswered``, ``orphan`` (a result without call), ``unknown_dependency``
-        and ``circular`` (on or behind a cycle; such calls stay at their turn).
-
-    Repeated rows count once. Messages of one turn are ordered by a hash of their content, and a
-    null turn comes last. Rows with a null ``conv_id`` form one conversation. A null role or text is
-    left out of the JSON; empty and long texts are kept whole. Other columns are ignored. An empty
-    table gives an empty result.
+        ``conv_id``, ``order``, ``role``, ``message`` and ``problems``. No message is dropped for a
+        problem. The problems are ``malformed`` (no id or name), ``unknown_tool``,
+        ``invalid_arguments``, ``duplicate_id`` (a later call or result with a used id),
+        ``unanswered``, ``orphan`` (a result without call), ``unknown_dependency`` and ``circular``
+        (on or behind a cycle; such calls stay at their turn).
+
+    Repeated rows give equal results. Messages of one turn are ordered by a hash of their content,
+    and a null turn comes last. Rows with a null ``conv_id`` form one conversation. A null role or
+    text is left out of the JSON; empty and long texts are kept whole. Other columns are ignored. An
+    empty table gives an empty result.
     """
+    turn = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN))
+    logged = _struct(turn=turn, tie=F.xxhash64("role", "text"))
+    rows = turns.select("conv_id", "role", "text", logged.alias("logged"))
+    of_tool = F.col("role").isin(CALL, RESULT).eqNullSafe(True)
     with workspace(turns.sparkSession) as keep:
-        messages = materialize(_parse(turns, tools))
+        messages = materialize(_parse(rows.where(of_tool), tools))
         links = _order_calls(materialize(_pair_with_results(messages)))
-        plain = messages.where("call_id IS NULL")
-        linked = join_null_safe(messages.where("call_id IS NOT NULL"), links, _KEY)
-        placed = _place(linked.unionByName(plain, allowMissingColumns=True))
+        placed = keep(_place(join_lookup(messages, links, ["key"])))
 
-        order = ["anchor", "depth", "anchor_tie", "is_result", "logged"]
-        numbered = with_prefix_sums(placed, order, per="conv_id", into="before")
-        position = F.col("before.rows").alias("position")
-        return keep(
-            numbered.select("conv_id", position, "turn", "role", "call_id", "message", "problems")
-        )
+    order = _order(F.col("logged.turn"), F.lit(0), F.col("logged"), F.lit(False))
+    plain = rows.where(~of_tool).select("conv_id", order, "role", _plain_message(), F.array())
+    return placed.union(plain)
 
 
 def format_conversations(
     turns: DataFrame, tools: Mapping[str, Mapping], *, messages_per_part: int = 512
 ) -> DataFrame:
-    """Serialise the messages of ``link_tool_calls`` as ``{"messages":[...]}``.
+    """Serialise the messages of ``link_tool_calls`` as ``{"messages":[...]}``, repeats once.
 
     Gives ``conv_id``, ``part``, ``n_messages``, ``n_calls``, the sorted distinct ``problems``,
     ``valid`` (there are none) and ``json``. A conversation with over ``messages_per_part`` messages
     continues in further rows, numbered by ``part`` from 0, so that no row grows without bound.
     """
-    part = F.floor(F.col("position") / messages_per_part).alias("part")
-    in_order = F.sort_array(F.collect_list(F.struct("position", "message"))).message
-    problems = F.sort_array(F.array_distinct(F.flatten(F.collect_set("problems"))))
-    document = F.concat(F.lit('{"messages":['), F.array_join(in_order, ","), F.lit("]}"))
-    parts = link_tool_calls(turns, tools).groupBy("conv_id", part)
-    return parts.agg(
-        F.count("*").alias("n_messages"),
-        F.count_if(F.col("role") == CALL).alias("n_calls"),
+    messages = _with_parts(link_tool_calls(turns, tools), messages_per_part)
+    collected = F.collect_set(F.struct("order", "role", "message", "problems"))
+    parts = messages.groupBy("conv_id", "part").agg(F.sort_array(collected).alias("in_order"))
+
+    problems = F.sort_array(F.array_distinct(F.flatten("in_order.problems")))
+    document = F.concat(F.lit('{"messages":['), F.array_join("in_order.message", ","), F.lit("]}"))
+    return parts.select(
+        "conv_id",
+        "part",
+        F.size("in_order").alias("n_messages"),
+        F.size(F.filter("in_order.role", lambda role: role == CALL)).alias("n_calls"),
         problems.alias("problems"),
         (F.size(problems) == 0).alias("valid"),
         document.alias("json"),
     )
 
 
-def _parse(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
-    """Each distinct row as a canonical ``message``, with the ``flaw`` that it shows by itself."""
-    role, text = F.col("role"), F.col("text")
-    rows = turns.select("conv_id", F.col("turn").cast("long"), role, text).distinct()
-    rows = rows.withColumn("payload", F.when(role.isin(CALL, RESULT), F.try_parse_json(text)))
+def _with_parts(messages: DataFrame, messages_per_part: int) -> DataFrame:
+    """Add the ``part``. Only the keys of conversations that need several parts are numbered."""
+    key = ["conv_id", "order"]
+    with workspace(messages.sparkSession) as keep:
+        sizes = messages.groupBy("conv_id").count()
+        long = materialize(sizes.where(F.col("count") > messages_per_part))
+        if long.isEmpty():
+            return messages.withColumn("part", F.lit(0).cast("long"))
+        keys = join_lookup(messages.select(key), long, ["conv_id"], "left_semi").distinct()
+        numbered = with_prefix_sums(keys, ["order"], per="conv_id", into="before")
+        part = F.floor(F.col("before.rows") / messages_per_part).alias("part")
+        later = keep(numbered.select(*key, part).where("part > 0"))
+    return join_lookup(messages, later, key).fillna({"part": 0})
+
+
+def _parse(rows: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
+    """Each call and result as a canonical ``message``, with the ``flaw`` that it shows by itself.
+
+    A malformed message gets a ``key`` of its own, which matches nothing.
+    """
+    role = F.col("role")
 
     def field(name: str, data_type: str, of_role: str | None = None) -> Column:
         value = F.try_variant_get("payload", f"$.{name}", data_type)
@@ -99,7 +116,7 @@ def _parse(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
 
     named = (role == RESULT) | field("name", "string").isNotNull()
     depends_on = F.array_compact(field("depends_on", "array<string>", CALL))
-    rows = rows.withColumns(
+    rows = rows.withColumn("payload", F.try_parse_json("text")).withColumns(
         {
             "call_id": F.when(named, field("id", "string")),
             "name": field("name", "string", CALL),
@@ -109,30 +126,27 @@ def _parse(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
         }
     )
 
-    flaw = F.when(role.isin(CALL, RESULT) & F.isnull("call_id"), "malformed")
+    flaw = F.when(F.isnull("call_id"), "malformed")
     for name, schema in tools.items():
         invalid = ~conforms(F.col("arguments"), schema)
         flaw = flaw.when(F.col("name") == name, F.when(invalid, "invalid_arguments"))
-    tool_message = F.struct(
-        F.coalesce("arguments", field("arguments", "variant", CALL)).alias("arguments"),
-        field("content", "variant", RESULT).alias("content"),
-        F.when(F.size("depends_on") > 0, F.col("depends_on")).alias("depends_on"),
-        F.col("call_id").alias("id"),
-        "name",
-        "role",
-    )
-    plain_message = F.to_json(F.struct(text.alias("content"), "role"))
-    logged = F.struct(
-        F.coalesce("turn", F.lit(_LAST_TURN)).alias("turn"), F.xxhash64(role, text).alias("tie")
+    tool_message = _struct(
+        arguments=F.coalesce("arguments", field("arguments", "variant", CALL)),
+        content=field("content", "variant", RESULT),
+        depends_on=F.when(F.size("depends_on") > 0, F.col("depends_on")),
+        id=F.col("call_id"),
+        name=F.col("name"),
+        role=role,
     )
+    own_key = F.to_json(F.struct("conv_id", "logged"))
     return rows.select(
-        *_KEY,
-        "turn",
+        F.nvl2("call_id", _key(F.col("call_id")), own_key).alias("key"),
+        F.transform("depends_on", _key).alias("needs"),
+        "conv_id",
         "role",
-        "depends_on",
-        logged.alias("logged"),
+        "logged",
         flaw.when(role == CALL, "unknown_tool").alias("flaw"),
-        F.nvl2("call_id", F.to_json(tool_message), plain_message).alias("message"),
+        F.nvl2("call_id", F.to_json(tool_message), _plain_message()).alias("message"),
     )
 
 
@@ -141,75 +155,85 @@ def _pair_with_results(messages: DataFrame) -> DataFrame:
 
     Both sides have one row per key, so the partitions of the hash join are even.
     """
-    identified = messages.where("call_id IS NOT NULL")
-    first = F.min(F.struct("logged", "depends_on"))
-    calls = identified.where(F.col("role") == CALL).groupBy(_KEY)
-    calls = calls.agg(first.logged.alias("call"), first.depends_on.alias("needs"))
-    results = identified.where(F.col("role") == RESULT).groupBy(_KEY)
-    results = results.agg(F.min("logged").alias("result"))
-    return join_null_safe(calls, results.hint("shuffle_hash"), _KEY)
+    first = F.min(F.struct("logged", "needs"))
+    calls = messages.where(F.col("role") == CALL).where("flaw IS DISTINCT FROM 'malformed'")
+    calls = calls.groupBy("key").agg(first.logged.alias("call"), first.needs.alias("needs"))
+    results = messages.where(F.col("role") == RESULT)
+    results = results.groupBy("key").agg(F.min("logged").alias("result"))
+    return calls.join(results.hint("shuffle_hash"), "key", "left")
 
 
 def _order_calls(pairs: DataFrame) -> DataFrame:
-    """Add a ``rank`` by which every call sorts after the calls that it depends on.
+    """Add the ``rank`` of each call that has to move so as to follow the calls it depends on.
 
     A call starts at its own turn with depth 0. While a dependency does not rank below it, it moves
-    to that dependency's turn, one level deeper. A log that is in order settles at once, however
-    long its chains are. A rank carries the path of calls that pushed it, and a call that finds
-    itself on its path lies on a cycle.
+    to that dependency's turn, one level deeper. Each pass looks only at what the last one moved, so
+    a log that is in order settles at once, however long its chains are. A move carries the path of
+    calls that caused it, and a call that finds itself on that path lies on a cycle.
     """
 
-    def rank(circular: Column, turn: Column, path: Column) -> Column:
-        fields = {"circular": circular, "turn": turn, "depth": F.size(path), "path": path}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-    no_path = F.array().cast("array<string>")
-    own, highest = F.col("rank"), F.col("highest")
-    behind = F.struct(highest.turn, highest.depth) >= F.struct(own.turn, own.depth)
-    looped = highest.circular | (behind & F.array_contains(highest.path, F.col("call_id")))
-    moved = (
-        F.when(own.circular, None)
-        .when(looped, rank(F.lit(True), F.col("call.turn"), no_path))
-        .when(behind, rank(F.lit(False), highest.turn, F.concat(highest.path, F.array("call_id"))))
+    def rank(circular: bool, turn: str, depth: Column | int = 0) -> Column:
+        return _struct(circular=F.lit(circular), turn=F.col(turn), depth=F.lit(depth))
+
+    looped = F.col("rank.circular") | F.array_contains("path", F.col("key"))
+    behind = rank(False, "rank.turn", F.col("rank.depth") + 1)
+    move = _struct(
+        rank=F.when(looped, rank(True, "call.turn")).otherwise(behind),
+        path=F.when(looped, F.array("key")).otherwise(F.concat("path", F.array("key"))),
     )
 
-    edges = pairs.select(*_KEY, F.explode("needs").alias("needed"))
-    ranked = pairs.drop("needs").withColumn("rank", rank(F.lit(False), F.col("call.turn"), no_path))
-    while True:
-        offered = ranked.select("conv_id", F.col("call_id").alias("needed"), "rank")
-        demands = join_null_safe(edges, offered, ["conv_id", "needed"]).groupBy(_KEY)
-        demands = demands.agg(F.max(own).alias("highest"), F.some(own.isNull()).alias("dangling"))
-        ranked = materialize(
-            join_null_safe(ranked.drop("dangling"), demands, _KEY)
-            .withColumns({"moved": moved.isNotNull(), "rank": F.coalesce(moved, own)})
-            .drop("highest")
-        )
-        if ranked.where("moved").isEmpty():
-            return ranked.drop("moved")
+    edges = pairs.select("key", "call", F.explode("needs").alias("needed"))
+    unmoved = rank(False, "call.turn")
+    moved = pairs.select("key", unmoved.alias("rank"), F.array("key").alias("path"))
+    moves = moved.drop("path").limit(0)
+    while not moved.isEmpty():
+        pushed = edges.join(moved.withColumnRenamed("key", "needed"), "needed")
+        offers = pushed.where(move.rank > unmoved).select("key", move.alias("move"))
+        best = offers.unionByName(moves, allowMissingColumns=True).groupBy("key")
+        best = best.agg(F.max("move").alias("move"), F.max("rank").alias("held"))
+        moved = materialize(best.where("held IS NULL OR move.rank > held").select("key", "move.*"))
+        moves = moves.union(moved.drop("path"))
+
+    known = pairs.select(F.col("key").alias("needed"))
+    dangling = edges.join(known, "needed", "left_anti").select("key", F.lit(True).alias("dangling"))
+    findings = pairs.drop("needs")
+    for more in (moves, dangling):
+        findings = findings.unionByName(more, allowMissingColumns=True)
+    return findings.groupBy("key").agg(*(F.max(name).alias(name) for name in findings.columns[1:]))
 
 
 def _place(messages: DataFrame) -> DataFrame:
-    """Give each message its sort key and its problems. A linked pair takes the call's rank."""
-    logged, is_result = F.col("logged"), F.col("role").eqNullSafe(RESULT)
+    """Give each call and result its order and its problems. A linked pair takes the call's rank."""
+    logged, is_result = F.col("logged"), F.col("role") == RESULT
     is_first = logged == F.when(is_result, F.col("result")).otherwise(F.col("call"))
     is_call = is_first & ~is_result
     found = {
         "duplicate_id": ~is_first,
         "unanswered": is_call & F.isnull("result"),
-        "orphan": F.isnotnull("call_id") & F.isnull("call"),
+        "orphan": F.isnull("flaw") & F.isnull("call"),
         "unknown_dependency": is_call & F.col("dangling"),
         "circular": is_call & F.col("rank.circular"),
     }
-    problems = F.array("flaw", *(F.when(test, name) for name, test in found.items()))
-    return messages.select(
-        *_KEY,
-        "turn",
-        "role",
-        "message",
-        "logged",
-        F.array_compact(problems).alias("problems"),
-        F.when(is_first, F.col("rank.turn")).otherwise(logged.turn).alias("anchor"),
-        F.when(is_first, F.col("rank.depth")).otherwise(0).alias("depth"),
-        F.when(is_first, F.col("call")).otherwise(logged).alias("anchor_tie"),
-        is_result.alias("is_result"),
-    )
+    problems = F.array_compact(F.array("flaw", *(F.when(v, name) for name, v in found.items())))
+
+    rank = F.when(is_first, F.col("rank"))
+    anchor = F.when(is_first, F.col("call")).otherwise(logged)
+    order = _order(F.coalesce(rank.turn, anchor.turn), F.zeroifnull(rank.depth), anchor, is_result)
+    return messages.select("conv_id", order, "role", "message", problems.alias("problems"))
+
+
+def _order(turn: Column, depth: Column, anchor: Column, is_result: Column) -> Column:
+    return _struct(turn=turn, depth=depth, anchor=anchor, is_result=is_result).alias("order")
+
+
+def _key(call_id: Column) -> Column:
+    """An identifier together with its conversation, as one text that is never null."""
+    return F.to_json(F.array(F.col("conv_id").cast("string"), call_id))
+
+
+def _plain_message() -> Column:
+    return F.to_json(_struct(content=F.col("text"), role=F.col("role")))
+
+
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
