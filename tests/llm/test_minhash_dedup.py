@@ -92,7 +92,9 @@ def test_no_documents_give_no_rows(spark):
     assert drop_near_duplicates(table(spark, FIELDS, [])).count() == 0
 
 
-def test_early_stopping_gives_the_minima_over_all_elements():
+@pytest.mark.parametrize("at_a_time", [7, 1000])
+def test_early_stopping_gives_the_minima_over_all_elements(monkeypatch, at_a_time):
+    monkeypatch.setattr("tillgate.llm.superminhash._ELEMENTS_AT_A_TIME", at_a_time)
     elements = scramble(np.arange(1, 301, dtype=np.uint64))
     singly = signatures(elements, np.arange(301), 32)
     assert (np.sort(singly >> 44, axis=1) == np.arange(32)).all()

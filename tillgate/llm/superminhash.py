@@ -8,6 +8,7 @@ from tillgate.llm.batches import bounds_of, count_between, owners, run_heads
 from tillgate.llm.words import GOLDEN, scramble, split_words, window_hashes
 
 _UNSET = np.iinfo(np.uint64).max
+_ELEMENTS_AT_A_TIME = 200_000
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -39,12 +40,21 @@ def signatures(elements: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarra
     Every element shuffles the slots in its own way and offers the value ``rank + fraction`` to the
     slot at each rank. That no element can be best in all slots is what lowers the variance below
     that of independent hash functions. The shuffles are drawn one Fisher-Yates step at a time, and
-    a set stops as soon as all its slots are taken, since later ranks only offer larger values.
+    a set stops as soon as no slot holds a value that a later rank could beat.
     """
-    minima = np.full((len(bounds) - 1, size), _UNSET)
+    minima, owner = np.full((len(bounds) - 1, size), _UNSET), owners(bounds)
+    for start in range(0, len(elements), _ELEMENTS_AT_A_TIME):
+        chosen = slice(start, start + _ELEMENTS_AT_A_TIME)
+        _offer(minima, elements[chosen], owner[chosen])
+    return minima
+
+
+def _offer(minima: np.ndarray, elements: np.ndarray, owner: np.ndarray) -> None:
+    """Lower the rows of ``minima`` by what these elements offer to their owners."""
+    size = minima.shape[1]
     shuffles = np.tile(np.arange(size, dtype=np.min_scalar_type(size - 1)), len(elements))
-    shuffle_at, owner = np.arange(len(elements)) * size, owners(bounds)
-    unfinished = np.diff(bounds) > 0
+    shuffle_at = np.arange(len(elements)) * size
+    unfinished = np.bincount(owner, minlength=len(minima)) > 0
     for rank in range(size):
         elements = elements + GOLDEN
         draws = scramble(elements)
@@ -53,12 +63,11 @@ def signatures(elements: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarra
         shuffles[swap] = shuffles[shuffle_at + rank]
         np.minimum.at(minima.ravel(), owner * size + slots, (draws >> 20) | np.uint64(rank << 44))
 
-        unfinished[unfinished] = (minima[unfinished] == _UNSET).any(axis=1)
+        unfinished[unfinished] = minima[unfinished].max(axis=1) >> 44 > rank
         going_on = unfinished[owner]
         if not going_on.any():
             break
         elements, owner, shuffle_at = elements[going_on], owner[going_on], shuffle_at[going_on]
-    return minima
 
 
 def rows_per_band(size: int, threshold: float, miss_rate: float) -> int:
