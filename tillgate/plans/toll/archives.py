@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillgate.operators.joins import join_lookup
 from tillgate.plans.toll.consolidation import publish, transform
 from tillgate.plans.toll.layout import FILE_NAMES, PARTS, VEHICLE, align
-from tillgate.session import materialize
+from tillgate.session import concurrently, materialize
 from tillgate.sinks.output import OutputFolder
 from tillgate.sources.archives import Unpacked, unpack
 from tillgate.sources.tables import read_table
@@ -40,8 +40,13 @@ def transform_archives(archives: DataFrame, output: str | None = None) -> DataFr
     """Unpack, cut, join and upper-case, replacing the text output of every archive."""
     folder = OutputFolder(archives.sparkSession, output)
     unpacked = stage_archives(archives, folder)
-    folder.replace("reports/archive_problems", archive_outcomes(unpacked).dropna(subset="problem"))
-    return publish(archive_lines(unpacked), folder, "transformed")
+    problems = archive_outcomes(unpacked).dropna(subset="problem")
+    lines, _ = concurrently(
+        folder.spark,
+        lambda: publish(archive_lines(unpacked), folder, "transformed"),
+        lambda: folder.replace("reports/archive_problems", problems),
+    )
+    return lines
 
 
 def repeated_archives(archives: DataFrame) -> DataFrame:
