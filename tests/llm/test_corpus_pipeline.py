@@ -7,6 +7,14 @@ from tillgate.llm.mixing import mixed_corpus, tempered_recipe
 from tillgate.session import materialize
 
 FIELDS = "doc_id long, text string, lang string, source string, n_chars long"
+CLASHING = (
+    "timestamp'2023-07-17 01:02:03' AS language",
+    "map('a', 1.5) AS kept",
+    "named_struct('n_words', array(1)) AS repeats",
+    "x'00' AS Mix",
+    "string(NULL) AS home",
+    "1 AS tokens",
+)
 
 
 def test_every_stage_takes_effect_and_keeps_the_columns(spark, sample_documents):
@@ -17,7 +25,7 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, sample_documents)
     planted = dict(enumerate([None, "", "1 2 3", f"{texts[1]} too", f"{texts[60]} {passage}"], 100))
     rows = [(n, texts[n], "en", "hot" if n > 9 else None, len(texts[n])) for n in range(60)]
     rows += [(n, text, None, "planted", None) for n, text in planted.items()] + [rows[2]]
-    docs = table(spark, FIELDS, rows).selectExpr("*", "1 language", "2 kept", "3 repeats", "4 mix")
+    docs = table(spark, FIELDS, rows).selectExpr("*", *CLASHING)
 
     results, columns = [], docs.dtypes
     for _, stage in corpus_pipeline.STAGES:
