@@ -154,6 +154,16 @@ def test_an_undone_load_leaves_fact_and_mart_and_can_load_again(spark, tmp_path,
     assert_same_rows(warehouse.undone_loads().read(), [(1, 2), (1, 0), (3, 1)])
 
 
+@pytest.mark.usefixtures("nothing_fits_broadcast")
+def test_a_load_of_nothing_reports_zero_rows(spark, tmp_path, output):
+    data_dir = write_tables(tmp_path / "tables")
+    warehouse = Warehouse.from_stored_fact(spark, data_dir, output)
+    nothing = RetailSources.from_tables(spark, data_dir).transactions.limit(0)
+    lookups = Lookups.from_tables(spark, data_dir)
+    report = loads.run_load(nothing, lambda _: lookups, warehouse, begin_run(warehouse, july(17)))
+    assert (report.staged_rows, report.row_processed, report.fact_rows) == (0, 0, 0)
+
+
 def test_a_null_label_is_restored_only_from_a_single_candidate(spark, tmp_path, output):
     users = users_body(*[(1, "Ana", "Lee")] * 2, (1, None, "X"), (2, "B", "K"), (2, "B", "K "))
     stored = [sale("fill", price=1.0)] * 2 + [
