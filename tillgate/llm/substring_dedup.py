@@ -10,7 +10,7 @@ fingerprints as two binary columns. That takes about five bytes per window in th
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import count
@@ -161,7 +161,13 @@ class _Level:
         return self._revisit(docs, repeats, id_col, text_col, shorten, schema)
 
     def _revisit(
-        self, rows: DataFrame, repeats: DataFrame, id_col: str, text_col: str, apply, schema
+        self,
+        rows: DataFrame,
+        repeats: DataFrame,
+        id_col: str,
+        text_col: str,
+        apply: Callable[[pa.RecordBatch, Words, np.ndarray], list[pa.Array]],
+        schema: StructType,
     ) -> DataFrame:
         """Bring texts and their repeated windows together, and run ``apply`` on each piece.
 
