@@ -1,5 +1,6 @@
 """The retail load and its companions, over transactions as they arrive."""
 
+from abc import abstractmethod
 from collections.abc import Callable
 from functools import partial
 
@@ -37,32 +38,26 @@ def poll_start() -> Column:
     return slot_start(F.col("received_at"), POLL_MINUTES).alias("poll_start")
 
 
-class RetailLoad(StreamJob):
+class InvoiceStream(StreamJob):
     """Append arriving invoices to the fact and keep the mart fresh.
 
     An invoice loads from the first poll that brings it, with all its rows of that poll. Rows must
     land in the order of their polls, but batches may be cut anywhere, even inside a poll. The fact
     itself is the memory of what has been loaded, so a number is recognised however much later it
     recurs.
-
-    Args:
-        read_lookups: called for every batch, so that new master data is picked up.
     """
 
-    name = "retail_load"
-
-    def __init__(self, warehouse: Warehouse, read_lookups: Callable[[], Lookups] | None = None):
+    def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse.spark, warehouse.folder.root)
         self.warehouse = warehouse
-        self._read_lookups = read_lookups
         self._newest_poll: tuple[int | None, str] = (None, "")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return arrivals.select("*", poll_start(), F.col("price").alias("price_text"))
 
+    @abstractmethod
     def admit(self, batch: DataFrame, run: str) -> tuple[DataFrame, Lookups]:
         """The rows of ``batch`` that are to be staged, and the lookups for them."""
-        return batch, self._read_lookups()
 
     def store(self, batch: DataFrame, load: Load) -> None:
         spark, fact = self.warehouse.spark, self.warehouse.fact()
@@ -109,7 +104,24 @@ class RetailLoad(StreamJob):
         return fact.rows_by(self.name).selectExpr("string(max(poll_start))").first()[0] or ""
 
 
-class LandedRetailLoad(RetailLoad):
+class RetailLoad(InvoiceStream):
+    """The retail load that stages every row, whatever its date.
+
+    Args:
+        read_lookups: called for every batch, so that new master data is picked up.
+    """
+
+    name = "retail_load"
+
+    def __init__(self, warehouse: Warehouse, read_lookups: Callable[[], Lookups]):
+        super().__init__(warehouse)
+        self._read_lookups = read_lookups
+
+    def admit(self, batch: DataFrame, run: str) -> tuple[DataFrame, Lookups]:
+        return batch, self._read_lookups()
+
+
+class LandedRetailLoad(InvoiceStream):
     """The retail load with lookups from landed files: a day's changes label that day's sales.
 
     A poll's run date is its calendar day in ``time_zone``, with ``received_at`` taken as UTC. Rows
