@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
+from tillgate.llm.frames import use_small_batches
+
 PIECE_BYTES = 1 << 20
 _ROW_OVERHEAD = 256
 
@@ -28,6 +30,7 @@ def annotate(
     returns one array per field of the DDL string ``fields``. It gets about ``piece_bytes`` of whole
     texts at a time.
     """
+    use_small_batches(rows.sparkSession)
     added = StructField(into, StructType.fromDDL(fields))
     arrow_fields = list(to_arrow_type(added.dataType))
     carried = rows.drop(into).schema

@@ -29,7 +29,6 @@ DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 _ID = np.dtype("<i4")
 _NO_MERGE = np.iinfo(_ID).max
 _LONG_PIECE_BYTES = 64
-_PIECE_BYTES = 2 << 20
 
 
 class Tokenizer:
@@ -38,7 +37,7 @@ class Tokenizer:
     Each task gets a copy, and with it a cache of ``cache_size`` merged pieces at most.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], cache_size: int = 300_000):
+    def __init__(self, ranks: Mapping[bytes, int], cache_size: int = 150_000):
         self._ranks, self._splitter = dict(ranks), PreTokenizer()
         self._cache: dict[bytes, bytes] = {}
         self._cache_size = cache_size
@@ -181,7 +180,7 @@ def encode_documents(
         return [np.diff(bounds), list_array(ids, bounds), list_array(offsets, bounds)]
 
     fields = "n_tokens long, ids array<int>, offsets array<int>"
-    return annotate(_as_utf8(docs, text_col), [text_col], compute, fields, into, _PIECE_BYTES)
+    return annotate(_as_utf8(docs, text_col), [text_col], compute, fields, into)
 
 
 def decode_documents(
@@ -213,7 +212,7 @@ def round_trip(
         return [np.diff(bounds), binary_array(ids, bounds), tokenizer.decode(ids, bounds)]
 
     fields = "n_tokens long, packed binary, decoded binary"
-    return annotate(_as_utf8(docs, text_col), [text_col], compute, fields, into, _PIECE_BYTES)
+    return annotate(_as_utf8(docs, text_col), [text_col], compute, fields, into)
 
 
 def _as_utf8(docs: DataFrame, text_col: str) -> DataFrame:

@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 from tillgate.session import session_settings, temporary_tables
 from tillgate.sources.tables import table_path
 
-_STEP_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
-}
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,12 +31,21 @@ def unused_name(rows: DataFrame, wanted: str) -> str:
     return wanted
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python workers a few megabytes at a time, unless the session says otherwise.
+
+    The setting stays, because Spark reads it only when a lazy result is finally computed.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Like ``temporary_tables``, but each step also frees its shuffle files once it is stored.
 
-    A job of many steps then needs the disk space of its largest step, not of all together. Python
-    workers get small batches, since they work through a batch in small pieces anyway.
+    A job of many steps then needs the disk space of its largest step, not of all together.
     """
-    with session_settings(spark, _STEP_SETTINGS), temporary_tables(spark) as keep:
+    use_small_batches(spark)
+    with session_settings(spark, _FREE_SHUFFLES), temporary_tables(spark) as keep:
         yield keep
