@@ -3,7 +3,6 @@
 import datetime as dt
 from collections.abc import Callable
 from itertools import count
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -24,7 +23,6 @@ from tillgate.plans.retail.lookups import Lookups
 from tillgate.plans.retail.warehouse import Warehouse
 from tillgate.plans.toll.layout import PAYMENT, PLAZA, VEHICLE
 from tillgate.schemas import FACT, INPUT_TABLES, TRANSACTION
-from tillgate.session import shared_folder
 from tillgate.sources.tables import read_table
 from tillgate.streaming import master, retail, toll
 from tillgate.streaming.job import StreamJob, read_arrivals
@@ -90,7 +88,7 @@ def test_an_invoice_loads_from_its_first_poll_and_a_replay_adds_nothing(
 
 
 def test_a_poll_may_be_cut_anywhere_and_no_batch_leaves_a_table_behind(
-    spark, tmp_path, output, deliver, configure
+    spark, tmp_path, output, deliver, configure, monkeypatch
 ):
     data_dir = write_tables(tmp_path / "tables")
 
@@ -106,11 +104,10 @@ def test_a_poll_may_be_cut_anywhere_and_no_batch_leaves_a_table_behind(
     deliver(job, TRANSACTION, sales(2, ("A", "1"), ("A", "2"), (None, "7"), (None, "7.0")))
 
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    shared = Path(shared_folder(spark).removeprefix("file:"))
-    tables_before = set(shared.iterdir())
+    monkeypatch.setattr("tillgate.session.shared_folder", lambda _: str(tmp_path / "shared"))
     last = sales(4, ("A", "2"), ("A", "3"), (None, "7.0")) + sales(5, ("A", "9"), (None, "7"))
     fact = deliver(new_job(), TRANSACTION, last, replay=False)
-    assert set(shared.iterdir()) == tables_before
+    assert list((tmp_path / "shared").iterdir()) == []
     expected = [("A", 1.0), ("A", 2.0), ("A", 3.0), *[(None, 7.0)] * 3]
     assert_same_rows(fact.select("invoice_no", "price"), expected)
 
