@@ -2,6 +2,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, prose, table, words_of
 from tests.support.compare import assert_matches_sql, assert_same_rows, sql_tables
+from tillgate.llm import substring_dedup
 from tillgate.llm.queries import repeated_passages
 from tillgate.llm.substring_dedup import longest_repeats, remove_repeats
 from tillgate.specs import spec_sql
@@ -39,6 +40,18 @@ def test_cuts_equal_brute_force(spark, window):
     assert_same_rows(found, kept_words(rows, window))
 
 
+def test_a_bucket_that_overflows_memory_gives_the_same_cuts(spark, configure, monkeypatch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    monkeypatch.setattr(substring_dedup, "_WINDOWS_IN_MEMORY", 1)
+    texts = [f"{prose(n % 40, 9)} {prose(-99, 12)} {prose(n + 100, 5)}" for n in range(70)]
+    rows = [((n * 7919) % 1000, text) for n, text in enumerate(texts)]
+    rows += rows[:5]
+
+    cut = remove_repeats(table(spark, FIELDS, rows), window=8).collect()
+    found = [(row.doc_id, words_of(row.text), row.repeats.n_removed) for row in cut]
+    assert_same_rows(found, kept_words(rows, 8))
+
+
 def test_layout_other_columns_and_rows_without_id_are_left_alone(spark):
     rows = [
         (0, "a b c", "first", 1),

@@ -6,7 +6,8 @@ still repeated. Only the first level sees the whole corpus, and only the last ne
 wide enough to decide.
 
 Windows travel in packets, one row per bucket and piece of text that holds document ids and
-fingerprints as two binary columns. That takes about five bytes per window in the shuffle.
+fingerprints as two binary columns. That takes about five bytes per window in the shuffle while a
+piece has far more windows than there are buckets, and a row per window at worst.
 """
 
 import math
@@ -41,6 +42,7 @@ _PACKET = "bucket long, settled boolean, ids binary, fingerprints binary"
 _STRETCH = "id long, text string"
 _REPORT = "n_words long, n_removed long, spans array<struct<start long, end long>>"
 _PIECE_BYTES = 2 << 20
+_WINDOWS_IN_MEMORY = 4_000_000
 
 
 def remove_repeats(
@@ -127,8 +129,13 @@ class _Level:
 
     def repeats(self, stretches: DataFrame) -> DataFrame:
         """Packets of the repeated windows, addressed to the buckets of their documents."""
+
+        # Spark streams a group only to a plain function with these type hints.
+        def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return self._match(batches)
+
         windows = stretches.mapInArrow(self._scatter, _PACKET)
-        return windows.groupBy("bucket").applyInArrow(lambda rows: self._match(rows), _PACKET)
+        return windows.groupBy("bucket").applyInArrow(match, _PACKET)
 
     def survivors(self, stretches: DataFrame, min_words: int) -> DataFrame:
         """The stretches of ``min_words`` or more in which every window is repeated."""
@@ -222,21 +229,40 @@ class _Level:
             yield self._pack((routes[sent] >> 32).view(np.int64), ids[sent], hashes[sent], False)
             yield self._pack(ids[settled], ids[settled], hashes[settled], True)
 
-    def _match(self, packets: pa.Table) -> pa.Table:
-        """Find the windows of one bucket that more than one document holds."""
-        ids, fingerprints = self._unpack(packets)
-        sizes = pc.binary_length(packets["ids"]).to_numpy() // ids.itemsize
-        repeated = np.repeat(packets["settled"].to_numpy(), sizes)
-        ordered = np.sort(fingerprints[~repeated])
+    def _match(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Find the windows of one bucket that more than one document holds.
+
+        A very frequent window arrives from every piece of the corpus. So whenever memory is full,
+        the repeats so far are reported and only each window's first holder stays. That bounds the
+        task by the distinct windows of its bucket.
+        """
+        held, room = [], _WINDOWS_IN_MEMORY
+        for packets in map(pa.table, batches):
+            ids, fingerprints = self._unpack(packets)
+            sizes = pc.binary_length(packets["ids"]).to_numpy() // ids.itemsize
+            settled = np.repeat(packets["settled"].to_numpy(), sizes)
+            yield self._pack(ids[settled], ids[settled], fingerprints[settled], True)
+            held.append((ids[~settled], fingerprints[~settled]))
+
+            if sum(len(holders) for holders, _ in held) > room:
+                ids, fingerprints = map(np.concatenate, zip(*held, strict=True))
+                yield self._shared(ids, fingerprints)
+                order = np.lexsort((ids, fingerprints))
+                firsts = order[run_heads(fingerprints[order])]
+                held, room = [(ids[firsts], fingerprints[firsts])], max(room, 2 * len(firsts))
+        yield self._shared(*map(np.concatenate, zip(*held, strict=True)))
+
+    def _shared(self, ids: np.ndarray, fingerprints: np.ndarray) -> pa.RecordBatch:
+        """Packets for those holders of a shared window that this level reports."""
+        ordered = np.sort(fingerprints)
         order, _ = find_sorted(ordered[~run_heads(ordered)], fingerprints)
-        order = order[~repeated[order]]
         order = order[np.argsort(fingerprints[order])]
         heads = run_heads(fingerprints[order])
         holders, starts, run = ids[order], np.flatnonzero(heads), np.cumsum(heads) - 1
         rival = holders if self.decides else np.maximum.reduceat(holders, starts)[run]
+        repeated = np.zeros(len(ids), bool)
         repeated[order[rival > np.minimum.reduceat(holders, starts)[run]]] = True
-        found = self._pack(ids[repeated], ids[repeated], fingerprints[repeated], True)
-        return pa.Table.from_batches([found])
+        return self._pack(ids[repeated], ids[repeated], fingerprints[repeated], True)
 
     def _pack(
         self, routes: np.ndarray, ids: np.ndarray, hashes: np.ndarray, settled: bool
