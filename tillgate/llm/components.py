@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillgate.llm.batches import whole_groups
 from tillgate.llm.frames import workspace
+from tillgate.operators.joins import join_lookup
 from tillgate.session import materialize
 
 EDGE_FIELDS = "node long, parent long"
@@ -24,8 +25,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Every edge points from a node to a smaller parent. Each pass merges trees by union-find inside
     the partitions and then lets every node skip to its grandparent, so a chain needs a number of
-    passes that is logarithmic in its length. Edges are dealt out by the child, so the root of a
-    huge component never draws its members into one task.
+    passes that is logarithmic in its length. Edges are dealt out by the child, and the look-up of
+    grandparents is salted, so the root of a huge component never draws its members into one task.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
@@ -36,7 +37,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             forest = materialize(by_child.mapInArrow(_merge_trees, f"{EDGE_FIELDS}, own boolean"))
             above = forest.where("own").drop("own").toDF("parent", "grandparent")
             higher = F.coalesce("grandparent", "parent").alias("parent")
-            edges = materialize(forest.join(above, "parent", "left").select("node", higher, "own"))
+            lifted = join_lookup(forest, above, ["parent"])
+            edges = materialize(lifted.select("node", higher, "own"))
             if _is_flat(edges):
                 return keep(edges.where("own").select("node", F.col("parent").alias("component")))
 

@@ -81,7 +81,7 @@ def near_duplicate_vectors(
         )
         blocks = members.groupBy(_BUCKET).agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
         oversized = materialize(blocks.where("n_blocks > 1"))
-        members = members.join(oversized, _BUCKET, "left").fillna({"n_blocks": 1})
+        members = join_lookup(members, oversized, _BUCKET).fillna({"n_blocks": 1})
 
         def search(first: int) -> DataFrame:
             chosen = members.where(F.col("table").between(first, first + tables_per_pass - 1))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tillgate.llm.batches import pieces, sum_between, text_buffer
 from tillgate.llm.frames import workspace
 from tillgate.llm.words import find_sorted, scoped
+from tillgate.operators.joins import join_lookup
 from tillgate.session import materialize
 
 PIECE_BYTES = 2 << 20
@@ -160,7 +161,7 @@ def _entries(counts: DataFrame) -> DataFrame:
     siblings = Window.partitionBy("language", "context")
     discount = F.col("discounts")[(F.least("count", F.lit(3)) - 1).cast("int")]
     total = F.sum("count").over(siblings)
-    discounted = counts.join(_discounts(counts), ["language", "order"])
+    discounted = join_lookup(counts, _discounts(counts), ["language", "order"], "inner")
     shares = discounted.withColumn("context", context).withColumns(
         {
             "own": (F.col("count") - discount) / total,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillgate.llm.batches import annotate, bounds_of, owners, text_buffer
 from tillgate.llm.frames import unused_name, workspace
 from tillgate.llm.gru import Network, train
+from tillgate.operators.joins import join_lookup
 from tillgate.session import materialize
 
 UNDETERMINED = "und"
@@ -139,7 +140,7 @@ def _sample(labelled: DataFrame, max_examples: int, seed: int) -> pa.Table:
         # About the place that the row would have if its language were shuffled.
         place = (draw / 2.0**64 + 0.5) * F.col("count")
         excerpts = (
-            labelled.join(sizes, "lang")
+            join_lookup(labelled, sizes, ["lang"], "inner")
             .where(place < share)
             .select(place, "lang", F.substring("text", start.cast("int"), _EXCERPT_CHARS))
             .toDF("place", "lang", "text")

@@ -169,7 +169,8 @@ def _order_calls(pairs: DataFrame) -> DataFrame:
     A call starts at its own turn with depth 0. While a dependency does not rank below it, it moves
     to that dependency's turn, one level deeper. Each pass looks only at what the last one moved, so
     a log that is in order settles at once, however long its chains are. A move carries the path of
-    calls that caused it, and a call that finds itself on that path lies on a cycle.
+    calls that caused it, and a call that finds itself on that path lies on a cycle. A call that
+    very many others depend on is salted in the joins.
     """
 
     def rank(circular: bool, turn: str, depth: Column | int = 0) -> Column:
@@ -187,7 +188,7 @@ def _order_calls(pairs: DataFrame) -> DataFrame:
     moved = pairs.select("key", unmoved.alias("rank"), F.array("key").alias("path"))
     moves = moved.drop("path").limit(0)
     while not moved.isEmpty():
-        pushed = edges.join(moved.withColumnRenamed("key", "needed"), "needed")
+        pushed = join_lookup(edges, moved.withColumnRenamed("key", "needed"), ["needed"], "inner")
         offers = pushed.where(move.rank > unmoved).select("key", move.alias("move"))
         best = offers.unionByName(moves, allowMissingColumns=True).groupBy("key")
         best = best.agg(F.max("move").alias("move"), F.max("rank").alias("held"))
@@ -195,7 +196,8 @@ def _order_calls(pairs: DataFrame) -> DataFrame:
         moves = moves.union(moved.drop("path"))
 
     known = pairs.select(F.col("key").alias("needed"))
-    dangling = edges.join(known, "needed", "left_anti").select("key", F.lit(True).alias("dangling"))
+    unknown = join_lookup(edges, known, ["needed"], "left_anti")
+    dangling = unknown.select("key", F.lit(True).alias("dangling"))
     findings = pairs.drop("needs")
     for more in (moves, dangling):
         findings = findings.unionByName(more, allowMissingColumns=True)
