@@ -23,6 +23,8 @@ _DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load generates more classes than the 100 that Spark keeps, and the next run needs the same.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Only ASCII text is ever case-mapped, and ICU's tables take each executor seconds to build.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 _temporary_paths: ContextVar[list[str] | None] = ContextVar("temporary_paths", default=None)
