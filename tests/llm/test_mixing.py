@@ -24,6 +24,15 @@ def greatest_lag(order: list, weights: dict) -> Fraction:
     return lag
 
 
+def earliest_deadline_first(weights: dict) -> list:
+    served, period, order = Counter(), sum(weights.values()), []
+    for slot in range(period):
+        released = (s for s, w in weights.items() if served[s] * period // w <= slot)
+        order.append(min(released, key=lambda s: -(-(served[s] + 1) * period // weights[s])))
+        served[order[-1]] += 1
+    return order
+
+
 @pytest.mark.parametrize(
     "weights", [[1], [50] + [1] * 50, random.Random(1).choices(range(1, 60), k=25)]
 )
@@ -34,6 +43,25 @@ def test_no_source_is_ever_a_block_off_its_share(spark, weights):
     assert greatest_lag(order, dict(enumerate(weights))) < 1
 
 
+@pytest.mark.parametrize("segment_slots", [1, 7, 64])
+def test_segments_join_up_to_the_order_of_a_single_pass(spark, segment_slots):
+    sizes = random.Random(segment_slots).choices([1, 1, 2, 3, 5, 11, 40, 173], k=20)
+    weights = {str(n): size for n, size in enumerate(sizes)}
+    slots = one_period(spark, Recipe(weights), segment_slots).collect()
+    assert [str(row.stream) for row in sorted(slots)] == earliest_deadline_first(weights)
+
+
+def test_small_sources_stay_whole_in_a_long_mix(spark):
+    docs = table(spark, FIELDS, corpus(web=70_000, books=50_000, code=1_900, rare=19))
+    mix = mix_sources(docs, tempered_recipe(docs)).where("mix.selected")
+    mix = mix.select("source", "mix.*").toPandas().sort_values("position")
+    sizes = {"web": 46_192, "books": 39_040, "code": 1_900, "rare": 19}
+    assert mix.source.value_counts().to_dict() == sizes
+    assert ((mix.release <= mix.slot) & (mix.slot < mix.deadline)).all()
+    blocks = {source: -(-size // 4) for source, size in sizes.items()}
+    assert mix.drop_duplicates("slot").source.tolist() == earliest_deadline_first(blocks)
+
+
 def test_blocks_meet_their_deadlines_until_the_first_source_runs_out(spark):
     weights = {"web": 5, "books": 3, "code": 1}
     docs = table(spark, FIELDS, corpus(web=600, books=60, code=100, spam=5))

@@ -5,6 +5,8 @@ share ``w`` is released at slot ``floor(j / w)`` and is due before slot ``ceil((
 slot takes the released block with the earliest deadline. No deadline is ever missed, so after any
 number of slots every source is less than one block away from its share.
 
+The slots are filled in segments, side by side. The state at the start of a segment is worked out
+without filling the slots before it, so the order is that of a single pass however it is cut.
 Everything here runs as DataFrame expressions.
 """
 
@@ -13,13 +15,15 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillgate.llm.frames import unused_name
 from tillgate.llm.prefix_sums import with_prefix_sums
+from tillgate.operators.joins import join_lookup
+from tillgate.session import materialize, shuffle_partitions
 
-MAX_PERIOD = 10_000
+_SEGMENT_SLOTS = 500
 
 
 @dataclass(frozen=True)
@@ -28,7 +32,7 @@ class Recipe:
 
     Attributes:
         weights: a whole number above 0 per source. The key None stands for the null source and all
-            that are not named, as one pool. The sum is ``MAX_PERIOD`` at most.
+            that are not named, as one pool. The work of scheduling grows with their sum.
         block_rows: the documents in a block.
         n_slots: the length of the mix in blocks. By default it ends when the first source runs
             out. In a longer mix, the slots of a source that has run out stay empty.
@@ -39,8 +43,8 @@ class Recipe:
     n_slots: int | None = None
 
     def __post_init__(self) -> None:
-        if min(self.weights.values(), default=0) < 1 or self.period > MAX_PERIOD:
-            raise ValueError(f"weights must be above 0 and sum to {MAX_PERIOD} at most")
+        if min(self.weights.values(), default=0) < 1:
+            raise ValueError("weights must be above 0")
         if self.block_rows < 1:
             raise ValueError("a block needs a document at least")
 
@@ -75,9 +79,7 @@ def tempered_recipe(
         source: math.ceil(min(count, mean * (count / mean) ** (1 / temperature)) / block_rows)
         for source, count in counts.items()
     }
-    cycles = math.ceil(sum(blocks.values()) / (MAX_PERIOD - len(blocks)))
-    weights = {source: max(count // cycles, 1) for source, count in blocks.items()}
-    return Recipe(weights, block_rows, cycles * sum(weights.values()))
+    return Recipe(blocks, block_rows, sum(blocks.values()))
 
 
 def mix_sources(
@@ -110,9 +112,9 @@ def mix_sources(
     period, rank = recipe.period, F.col("before.rows")
     weight = _constant(list(recipe.weights.values()), "array<long>")[F.col("stream")]
     block = _floor_div(rank, recipe.block_rows)
-    timetable = one_period(docs.sparkSession, recipe)
+    timetable = materialize(one_period(docs.sparkSession, recipe))
     placed = ranked.withColumn("turn", block % weight)
-    placed = placed.join(F.broadcast(timetable), ["stream", "turn"], "left")
+    placed = join_lookup(placed, timetable, ["stream", "turn"])
 
     slot = _floor_div(block, weight) * period + F.col("slot")
     n_slots = _first_gap(ranked, timetable, recipe) if recipe.n_slots is None else recipe.n_slots
@@ -137,44 +139,117 @@ def mixed_corpus(docs: DataFrame, recipe: Recipe, **options) -> DataFrame:
     return placed.where(F.col(into).selected).orderBy(F.col(into).position).drop(into)
 
 
-def one_period(spark: SparkSession, recipe: Recipe) -> DataFrame:
-    """The earliest-deadline-first order of one period, in ``MAX_PERIOD`` rows at most.
+def one_period(spark: SparkSession, recipe: Recipe, segment_slots: int | None = None) -> DataFrame:
+    """The earliest-deadline-first order of one period, in a row per slot.
 
     ``slot`` goes to the source with the number ``stream``, which has had ``turn`` slots before.
+    ``segment_slots`` only divides the work and never affects the result.
     """
-    weights, period = _constant(list(recipe.weights.values()), "array<long>"), recipe.period
+    streams, period = _streams(recipe), recipe.period
+    length = segment_slots or max(_SEGMENT_SLOTS, len(recipe.weights))
 
     def serve(state: Column, slot: Column) -> Column:
-        def due(block: Column, weight: Column) -> Column:
-            return F.when(_release(block, weight, period) <= slot, _deadline(block, weight, period))
-
-        def record(state: Column, deadlines: Column) -> Column:
-            stream = (F.array_position(deadlines, F.array_min(deadlines)) - 1).cast("int")
-            served = F.concat(
-                F.slice(state.served, 1, stream),
-                F.array(state.served[stream] + 1),
-                F.slice(state.served, stream + 2, len(recipe.weights)),
-            )
-            order = F.concat(state.order, F.array(stream))
+        def due(block: Column, stream: Column) -> Column:
+            released = _release(block, stream.weight, period) <= slot
+            return F.when(released, _deadline(block, stream.weight, period))
+
+        def earliest(deadlines: Column) -> Column:
+            return (F.array_position(deadlines, F.array_min(deadlines)) - 1).cast("int")
+
+        def record(state: Column, stream: Column) -> Column:
+            served = F.transform(state.served, lambda turn, n: turn + (n == stream).cast("long"))
+            taken = F.struct(stream.alias("stream"), state.served[stream].alias("turn"))
+            order = F.concat(state.order, F.array(taken))
             return F.struct(served.alias("served"), order.alias("order"))
 
-        # Folding a single element binds the deadlines to a name, so that they are computed once.
-        return F.aggregate(F.array(F.zip_with(state.served, weights, due)), state, record)
+        # An array of a single element binds it to a name, so that it is computed once.
+        chosen = F.transform(F.array(F.zip_with(state.served, streams, due)), earliest)
+        return F.aggregate(chosen, state, record)
+
+    start = F.col("start")
+    none_yet = _constant([], "array<struct<stream: int, turn: long>>")
+    state = F.struct("served", none_yet.alias("order"))
+    order = F.aggregate(F.sequence(start, F.least(start + length, F.lit(period)) - 1), state, serve)
+    slots = _segments(spark, recipe, length).select(start, F.posexplode_outer(order.order))
+    return slots.select((start + F.col("pos")).alias("slot"), "col.stream", "col.turn")
+
+
+def _segments(spark: SparkSession, recipe: Recipe, length: int) -> DataFrame:
+    """The ``start`` of each segment, and how many slots each stream is ``served`` before it.
+
+    Of the blocks released before a start, only a source's last can still wait. Those that wait
+    since a given release cannot outnumber its ``room``: the shortest that the queue has been since.
+    Within these bounds, it is the latest deadlines that earliest-deadline-first has left waiting.
+    """
+
+    def hold_back(state: Column, last: Column) -> Column:
+        def deduct(state: Column, waiting: Column) -> Column:
+            def updated(each: Column) -> Column:
+                room = each.room - F.when(each.release >= last.release, waiting).otherwise(0)
+                served = each.served - F.when(each.stream == last.stream, waiting).otherwise(0)
+                return each.withField("room", room).withField("served", served)
+
+            return F.transform(state, updated)
+
+        rooms = F.transform(state, lambda each: F.when(each.release >= last.release, each.room))
+        return F.aggregate(F.array(F.least(F.array_min(rooms), F.lit(1))), state, deduct)
 
-    start = {"served": [0] * len(recipe.weights), "order": []}
-    start = _constant(start, "served array<long>, order array<int>")
-    order = F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), start, serve).order
-    one_row = spark.range(1, numPartitions=1)
-    slots = one_row.select(F.posexplode_outer(order).alias("slot", "stream"))
-    return slots.selectExpr("*", "rank() OVER (PARTITION BY stream ORDER BY slot) - 1L AS turn")
+    n_tasks = min(math.ceil(recipe.period / length), shuffle_partitions(spark))
+    starts = spark.range(0, recipe.period, length, n_tasks).toDF("start")
+    lasts = _last_released(starts, recipe, length).repartition(n_tasks, "start")
+    by_deadline = F.collect_list(F.struct("deadline", "stream", "release"))
+    state = F.collect_list(F.struct("stream", "release", "room", F.col("released").alias("served")))
+    state = F.aggregate(F.sort_array(by_deadline, asc=False), F.sort_array(state), hold_back)
+    return lasts.groupBy("start").agg(state.served.alias("served"))
+
+
+def _last_released(starts: DataFrame, recipe: Recipe, length: int) -> DataFrame:
+    """Per start and stream, the blocks ``released`` before it and the bounds of the last one.
+
+    Every slot takes one block, so the length of the queue follows from the releases alone.
+    """
+    streams, period = _streams(recipe), recipe.period
+
+    def released(slot: Column, stream: Column) -> Column:
+        return _floor_div(_wide(slot, period) * stream.weight + period - 1, period)
+
+    def queued(slot: Column) -> Column:
+        slot = F.greatest(slot, F.lit(0))
+        return F.aggregate(streams, -slot, lambda total, stream: total + released(slot, stream))
+
+    start, own = F.col("start"), F.col("own")
+    queues = starts.withColumn("queue", F.transform(F.sequence(start, start - length + 1), queued))
+    block = released(start, own) - 1
+    release = _release(block, own.weight, period)
+    since = F.least(start - release, F.lit(length)).cast("int")
+    lasts = queues.select("*", F.posexplode(streams).alias("stream", "own")).select(
+        "start",
+        "stream",
+        released(start, own).alias("released"),
+        release.alias("release"),
+        _deadline(block, own.weight, period).alias("deadline"),
+        F.array_min(F.slice("queue", 1, since)).alias("room"),
+    )
+    same_block = Window.partitionBy("stream", "released").orderBy("start")
+    return lasts.withColumn("room", F.min("room").over(same_block))
 
 
 def _release(block: Column, weight: Column, period: int) -> Column:
-    return _floor_div(block * period, weight)
+    return _floor_div(_wide(block, period) * period, weight)
 
 
 def _deadline(block: Column, weight: Column, period: int) -> Column:
-    return _floor_div((block + 1) * period + weight - 1, weight)
+    return _floor_div(_wide(block + 1, period) * period + weight - 1, weight)
+
+
+def _wide(factor: Column, period: int) -> Column:
+    """``factor`` in a type that holds the square of ``period``."""
+    return factor if period < 1 << 30 else factor.cast("decimal(19, 0)")
+
+
+def _streams(recipe: Recipe) -> Column:
+    streams = [{"weight": weight} for weight in recipe.weights.values()]
+    return _constant(streams, "array<struct<weight: long>>")
 
 
 def _stream(source: Column, recipe: Recipe) -> Column:
