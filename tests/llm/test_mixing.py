@@ -75,10 +75,32 @@ def test_blocks_meet_their_deadlines_until_the_first_source_runs_out(spark):
     assert mix.source.value_counts().to_dict() == {"web": 102, "books": 60, "code": 20}
 
 
-def test_large_sources_are_damped_and_the_rest_is_pooled(spark):
+def test_large_sources_are_damped_against_the_mean_of_all(spark):
     docs = table(spark, FIELDS, [*corpus(hot=900, a=40, b=30, c=20, d=9), (-1, None)])
-    recipe = tempered_recipe(docs, block_rows=1, max_sources=3)
-    assert recipe.weights == {"hot": 475, "a": 40, "b": 30, None: 30}
+    recipe = tempered_recipe(docs, block_rows=1)
+    weights = {"hot": 388, "a": 40, "b": 30, "c": 20, "d": 9, None: 1}
+    assert dict(recipe.quotas.select("source", "weight").collect()) == weights
+    sources = [row.source for row in mixed_corpus(docs, recipe).collect()]
+    assert Counter(sources) == weights
+    assert greatest_lag(sources, weights) < 1
+
+
+def test_many_equal_sources_all_stay_whole(spark):
+    docs = spark.range(12_000).selectExpr("id AS doc_id", "string(id % 1500) AS source")
+    assert mixed_corpus(docs, tempered_recipe(docs)).count() == 12_000
+
+
+def test_each_of_many_sources_keeps_its_own_deadlines(spark, nothing_fits_broadcast):
+    sizes = [4000, *sorted(random.Random(2).choices([1, 2, 3, 7], k=1100), reverse=True)]
+    weights = {f"s{n:04}": size for n, size in enumerate(sizes)}
+    docs = table(spark, FIELDS, corpus(**weights))
+    mixed = mixed_corpus(docs, tempered_recipe(docs, temperature=1, block_rows=1))
+    assert [row.source for row in mixed.collect()] == earliest_deadline_first(weights)
+
+
+def test_sources_that_a_recipe_does_not_name_share_its_pool(spark):
+    docs = table(spark, FIELDS, [*corpus(hot=900, a=40, b=30, c=20, d=9), (-1, None)])
+    recipe = Recipe({"hot": 475, "a": 40, "b": 30, None: 30}, block_rows=1, n_slots=575)
     sources = [row.source for row in mixed_corpus(docs, recipe).collect()]
     assert Counter(sources) == {"hot": 475, "a": 40, "b": 30, "c": 20, "d": 9, None: 1}
     assert greatest_lag([s if s in recipe.weights else None for s in sources], recipe.weights) < 1

@@ -12,8 +12,9 @@ Everything here runs as DataFrame expressions.
 
 import json
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,13 @@ from tillgate.session import materialize, shuffle_partitions
 _SEGMENT_SLOTS = 500
 
 
+class Stream(NamedTuple):
+    """Sources of one ``weight``. They have the same releases and deadlines, and so take turns."""
+
+    weight: int
+    n_sources: int = 1
+
+
 @dataclass(frozen=True)
 class Recipe:
     """What to mix.
@@ -53,38 +61,72 @@ class Recipe:
         """The number of slots after which the order of sources repeats."""
         return sum(self.weights.values())
 
+    @property
+    def streams(self) -> list[Stream]:
+        return [Stream(weight) for weight in self.weights.values()]
+
+    def with_lanes(self, keys: DataFrame) -> DataFrame:
+        """Add ``lane``: the place of the source's weight in the recipe, or null if it has none."""
+        numbers = {name: number for number, name in enumerate(self.weights)}
+        pool = numbers.pop(None, None)
+        named = F.try_element_at(_constant(numbers, "map<string, long>"), F.col("source"))
+        return keys.withColumn("lane", F.coalesce(named, F.lit(pool)))
+
+
+@dataclass(frozen=True)
+class QuotaRecipe:
+    """A mix of one period, in which each of any number of sources has a weight of its own.
+
+    Attributes:
+        quotas: a row per ``source``, null included: its ``weight`` in blocks, and which ``member``
+            of the stream of that weight it is.
+        streams: one per distinct weight, of which there are fewer than ``sqrt(2 * period)``.
+        block_rows: the documents in a block.
+    """
+
+    quotas: DataFrame
+    streams: Sequence[Stream]
+    block_rows: int
+
+    @property
+    def period(self) -> int:
+        return sum(stream.weight * stream.n_sources for stream in self.streams)
+
+    @property
+    def n_slots(self) -> int:
+        return self.period
+
+    def with_lanes(self, keys: DataFrame) -> DataFrame:
+        """Add ``lane``, which numbers the source as ``member * len(streams) + stream``."""
+        weights = _constant([stream.weight for stream in self.streams], "array<long>")
+        lane = F.col("member") * len(self.streams) + F.array_position(weights, F.col("weight")) - 1
+        return join_lookup(keys, self.quotas.select("source", lane.alias("lane")), ["source"])
+
 
 def tempered_recipe(
-    docs: DataFrame,
-    *,
-    source_col: str = "source",
-    temperature: float = 2.0,
-    block_rows: int = 4,
-    max_sources: int = 1000,
-) -> Recipe:
+    docs: DataFrame, *, source_col: str = "source", temperature: float = 2.0, block_rows: int = 4
+) -> QuotaRecipe:
     """Weights that take small sources whole and damp those larger than the mean.
 
-    A source of ``k`` times the mean size gets ``k ** (1 / temperature)`` times the mean. The
-    ``max_sources`` largest sources are named; all others form one pool with the null source.
+    A source of ``k`` times the mean size gets ``k ** (1 / temperature)`` times the mean. Every
+    source counts on its own, the null source too. The recipe orders them by falling size and name.
     """
-    sizes = docs.groupBy(F.col(source_col).cast("string").alias("source")).count()
-    largest = sizes.dropna().orderBy(F.desc("count"), "source").limit(max_sources)
-    counts = dict(largest.collect())
-    pooled = docs.count() - sum(counts.values())
-    if pooled or not counts:
-        counts[None] = max(pooled, 1)
-
-    mean = sum(counts.values()) / len(counts)
-    blocks = {
-        source: math.ceil(min(count, mean * (count / mean) ** (1 / temperature)) / block_rows)
-        for source, count in counts.items()
-    }
-    return Recipe(blocks, block_rows, sum(blocks.values()))
+    if block_rows < 1:
+        raise ValueError("a block needs a document at least")
+    sizes = materialize(docs.groupBy(F.col(source_col).cast("string").alias("source")).count())
+    count, mean = F.col("count"), sizes.agg(F.avg("count")).first()[0] or 1.0
+    quota = F.least(count, mean * (count / mean) ** (1 / temperature))
+    weighted = sizes.withColumn("weight", F.ceil(quota / block_rows))
+    order = [F.desc("count"), F.asc_nulls_last("source")]
+    ranked = with_prefix_sums(weighted, order, per="weight", into="before")
+    quotas = materialize(ranked.select("source", "weight", F.col("before.rows").alias("member")))
+    streams = [Stream(*row) for row in quotas.groupBy("weight").count().collect()]
+    return QuotaRecipe(quotas, sorted(streams, reverse=True) or [Stream(1)], block_rows)
 
 
 def mix_sources(
     docs: DataFrame,
-    recipe: Recipe,
+    recipe: Recipe | QuotaRecipe,
     *,
     id_col: str = "doc_id",
     source_col: str = "source",
@@ -105,15 +147,16 @@ def mix_sources(
     """
     source = F.col(source_col).cast("string")
     keys = docs.select(source.alias("source"), F.col(id_col).alias("id")).distinct()
-    keys = keys.withColumn("stream", _stream(F.col("source"), recipe))
     shuffled = [F.xxhash64("id", F.lit(seed)), "id", "source"]
-    ranked = with_prefix_sums(keys, shuffled, per="stream", into="before")
+    ranked = with_prefix_sums(recipe.with_lanes(keys), shuffled, per="lane", into="before")
+    ranked = ranked.withColumn("stream", (F.col("lane") % len(recipe.streams)).cast("int"))
 
     period, rank = recipe.period, F.col("before.rows")
-    weight = _constant(list(recipe.weights.values()), "array<long>")[F.col("stream")]
+    stream = _streams(recipe)[F.col("stream")]
+    weight, member = stream.weight, _floor_div(F.col("lane"), len(recipe.streams))
     block = _floor_div(rank, recipe.block_rows)
     timetable = materialize(one_period(docs.sparkSession, recipe))
-    placed = ranked.withColumn("turn", block % weight)
+    placed = ranked.withColumn("turn", block % weight * stream.n_sources + member)
     placed = join_lookup(placed, timetable, ["stream", "turn"])
 
     slot = _floor_div(block, weight) * period + F.col("slot")
@@ -132,24 +175,27 @@ def mix_sources(
     return docs.join(places, same).withColumn(into, F.col(found).place).drop(found)
 
 
-def mixed_corpus(docs: DataFrame, recipe: Recipe, **options) -> DataFrame:
+def mixed_corpus(docs: DataFrame, recipe: Recipe | QuotaRecipe, **options) -> DataFrame:
     """The rows that ``mix_sources`` selects, unchanged and in the order of the mix."""
     into = unused_name(docs, "mix")
     placed = mix_sources(docs, recipe, into=into, **options)
     return placed.where(F.col(into).selected).orderBy(F.col(into).position).drop(into)
 
 
-def one_period(spark: SparkSession, recipe: Recipe, segment_slots: int | None = None) -> DataFrame:
+def one_period(
+    spark: SparkSession, recipe: Recipe | QuotaRecipe, segment_slots: int | None = None
+) -> DataFrame:
     """The earliest-deadline-first order of one period, in a row per slot.
 
-    ``slot`` goes to the source with the number ``stream``, which has had ``turn`` slots before.
+    ``slot`` goes to the stream with the number ``stream``, which has had ``turn`` slots before.
     ``segment_slots`` only divides the work and never affects the result.
     """
     streams, period = _streams(recipe), recipe.period
-    length = segment_slots or max(_SEGMENT_SLOTS, len(recipe.weights))
+    length = segment_slots or max(_SEGMENT_SLOTS, len(recipe.streams))
 
     def serve(state: Column, slot: Column) -> Column:
-        def due(block: Column, stream: Column) -> Column:
+        def due(turn: Column, stream: Column) -> Column:
+            block = _floor_div(turn, stream.n_sources)
             released = _release(block, stream.weight, period) <= slot
             return F.when(released, _deadline(block, stream.weight, period))
 
@@ -174,7 +220,7 @@ def one_period(spark: SparkSession, recipe: Recipe, segment_slots: int | None =
     return slots.select((start + F.col("pos")).alias("slot"), "col.stream", "col.turn")
 
 
-def _segments(spark: SparkSession, recipe: Recipe, length: int) -> DataFrame:
+def _segments(spark: SparkSession, recipe: Recipe | QuotaRecipe, length: int) -> DataFrame:
     """The ``start`` of each segment, and how many slots each stream is ``served`` before it.
 
     Of the blocks released before a start, only a source's last can still wait. Those that wait
@@ -192,18 +238,18 @@ def _segments(spark: SparkSession, recipe: Recipe, length: int) -> DataFrame:
             return F.transform(state, updated)
 
         rooms = F.transform(state, lambda each: F.when(each.release >= last.release, each.room))
-        return F.aggregate(F.array(F.least(F.array_min(rooms), F.lit(1))), state, deduct)
+        return F.aggregate(F.array(F.least(F.array_min(rooms), last.n_sources)), state, deduct)
 
     n_tasks = min(math.ceil(recipe.period / length), shuffle_partitions(spark))
     starts = spark.range(0, recipe.period, length, n_tasks).toDF("start")
     lasts = _last_released(starts, recipe, length).repartition(n_tasks, "start")
-    by_deadline = F.collect_list(F.struct("deadline", "stream", "release"))
+    by_deadline = F.collect_list(F.struct("deadline", "stream", "release", "n_sources"))
     state = F.collect_list(F.struct("stream", "release", "room", F.col("released").alias("served")))
     state = F.aggregate(F.sort_array(by_deadline, asc=False), F.sort_array(state), hold_back)
     return lasts.groupBy("start").agg(state.served.alias("served"))
 
 
-def _last_released(starts: DataFrame, recipe: Recipe, length: int) -> DataFrame:
+def _last_released(starts: DataFrame, recipe: Recipe | QuotaRecipe, length: int) -> DataFrame:
     """Per start and stream, the blocks ``released`` before it and the bounds of the last one.
 
     Every slot takes one block, so the length of the queue follows from the releases alone.
@@ -211,7 +257,8 @@ def _last_released(starts: DataFrame, recipe: Recipe, length: int) -> DataFrame:
     streams, period = _streams(recipe), recipe.period
 
     def released(slot: Column, stream: Column) -> Column:
-        return _floor_div(_wide(slot, period) * stream.weight + period - 1, period)
+        per_source = _floor_div(_wide(slot, period) * stream.weight + period - 1, period)
+        return per_source * stream.n_sources
 
     def queued(slot: Column) -> Column:
         slot = F.greatest(slot, F.lit(0))
@@ -219,12 +266,13 @@ def _last_released(starts: DataFrame, recipe: Recipe, length: int) -> DataFrame:
 
     start, own = F.col("start"), F.col("own")
     queues = starts.withColumn("queue", F.transform(F.sequence(start, start - length + 1), queued))
-    block = released(start, own) - 1
+    block = _floor_div(released(start, own), own.n_sources) - 1
     release = _release(block, own.weight, period)
     since = F.least(start - release, F.lit(length)).cast("int")
     lasts = queues.select("*", F.posexplode(streams).alias("stream", "own")).select(
         "start",
         "stream",
+        "own.n_sources",
         released(start, own).alias("released"),
         release.alias("release"),
         _deadline(block, own.weight, period).alias("deadline"),
@@ -247,16 +295,9 @@ def _wide(factor: Column, period: int) -> Column:
     return factor if period < 1 << 30 else factor.cast("decimal(19, 0)")
 
 
-def _streams(recipe: Recipe) -> Column:
-    streams = [{"weight": weight} for weight in recipe.weights.values()]
-    return _constant(streams, "array<struct<weight: long>>")
-
-
-def _stream(source: Column, recipe: Recipe) -> Column:
-    """The place of the source's weight in the recipe, or null if it has none."""
-    numbers = {name: number for number, name in enumerate(recipe.weights)}
-    pool = numbers.pop(None, None)
-    return F.coalesce(F.try_element_at(_constant(numbers, "map<string, int>"), source), F.lit(pool))
+def _streams(recipe: Recipe | QuotaRecipe) -> Column:
+    streams = [stream._asdict() for stream in recipe.streams]
+    return _constant(streams, "array<struct<weight: long, n_sources: long>>")
 
 
 def _first_gap(ranked: DataFrame, timetable: DataFrame, recipe: Recipe) -> int:
