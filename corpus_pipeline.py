@@ -50,7 +50,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ``ids``; a null or empty text has none.
+    """Replace each text by its token ``ids`` and their byte ``offsets``, and decode them again.
+
+    ``round_trips`` says whether the ids give the text back. A null or empty text has no tokens.
 
     Spark reads files in any order, so ``mix_order`` notes where each row lay in the files of the
     mix. Sorting by it gives the order in which to train.
@@ -62,8 +64,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         F.monotonically_increasing_id().alias("row"),
     )
     texts = docs.select("doc_id", "lang", "source", place.alias("mix_order"), "text")
-    encoded = encode_documents(texts, Tokenizer.from_file())
-    return encoded.select("doc_id", "lang", "source", "mix_order", "tokens.n_tokens", "tokens.ids")
+    encoded = encode_documents(texts, Tokenizer.from_file(), verify=True)
+    return encoded.select("doc_id", "lang", "source", "mix_order", "tokens.*")
 
 
 STAGES = [

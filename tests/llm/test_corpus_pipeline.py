@@ -1,8 +1,10 @@
+from itertools import pairwise
+
 import numpy as np
 
 import corpus_pipeline
-from tests.llm.corpus import table
-from tillgate.llm.bpe import Tokenizer
+from tests.llm.corpus import ODD_TEXTS, table
+from tillgate.llm.bpe import Tokenizer, encode_documents
 from tillgate.llm.mixing import mixed_corpus, tempered_recipe
 from tillgate.session import materialize
 
@@ -47,6 +49,25 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, sample_documents)
     assert decoded.to_pylist() == [text.encode() for text in mixed.text]
 
 
+def test_the_last_stage_decodes_its_ids_and_keeps_their_offsets(spark):
+    docs = table(spark, FIELDS, [(n, text, "en", "web", 0) for n, text in enumerate(ODD_TEXTS)])
+    rows = sorted(corpus_pipeline.tokenize(spark, docs, "unused").collect())
+    tokenizer = Tokenizer.from_file()
+    for row, text in zip(rows, ODD_TEXTS, strict=True):
+        data = (text or "").encode()
+        tokens = tokenizer.decode(np.array(row.ids, int), np.arange(row.n_tokens + 1)).to_pylist()
+        assert [data[start:end] for start, end in pairwise([*row.offsets, len(data)])] == tokens
+        assert row.round_trips
+
+
+def test_ids_that_decode_to_another_text_are_flagged(spark):
+    ranks = {bytes([byte]): byte for byte in range(256)} | {b"a": ord("b")}
+    docs = table(spark, "text string", [("cat",), ("dog",)])
+    encoded = encode_documents(docs, Tokenizer(ranks), verify=True)
+    flags = encoded.select("text", "tokens.round_trips").collect()
+    assert dict(flags) == {"cat": False, "dog": True}
+
+
 def test_an_empty_table_runs_through(spark, tmp_path):
     table(spark, FIELDS, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

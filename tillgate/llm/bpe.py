@@ -163,7 +163,12 @@ class Tokenizer:
 
 
 def encode_documents(
-    docs: DataFrame, tokenizer: Tokenizer, *, text_col: str = "text", into: str = "tokens"
+    docs: DataFrame,
+    tokenizer: Tokenizer,
+    *,
+    text_col: str = "text",
+    into: str = "tokens",
+    verify: bool = False,
 ) -> DataFrame:
     """Add the struct ``into``: ``n_tokens``, the ``ids``, and the byte ``offsets`` of the tokens.
 
@@ -172,14 +177,21 @@ def encode_documents(
     and long unbroken words are encoded whole; bytes that are not UTF-8 become U+FFFD. Of equal
     pairs the leftmost merges first, and repeated rows get the same ids. An empty table gives an
     empty result.
+
+    With ``verify``, the ids are decoded in the same pass, and the further field ``round_trips``
+    says whether that gives back the bytes that were encoded.
     """
 
     def compute(texts: pa.Array) -> list:
         ids, bounds = tokenizer.encode(texts)
         offsets = tokenizer.offsets(ids, bounds).astype(np.int32)
-        return [np.diff(bounds), list_array(ids, bounds), list_array(offsets, bounds)]
+        found = [np.diff(bounds), list_array(ids, bounds), list_array(offsets, bounds)]
+        if verify:
+            found.append(pc.equal(tokenizer.decode(ids, bounds), binary_array(*text_buffer(texts))))
+        return found
 
     fields = "n_tokens long, ids array<int>, offsets array<int>"
+    fields += ", round_trips boolean" if verify else ""
     return annotate(_as_utf8(docs, text_col), [text_col], compute, fields, into)
 
 
