@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from tests.support.builders import frame
 from tests.support.compare import assert_same_rows
+from tests.support.plans import rows_shuffled_with
+from tillgate.operators.new_rows import first_turn_rows
 from tillgate.schemas import TEXT, columns
 from tillgate.sinks.atomic import AtomicTable, Load
 from tillgate.sinks.key_index import KeyIndex
@@ -39,6 +41,16 @@ def test_only_the_incoming_keys_are_shuffled(spark, table, configure):
     assert not spark.catalog.listTables(pattern="tillgate*")
 
 
+def test_rows_whose_key_neither_recurs_nor_is_stored_are_not_shuffled(spark, table):
+    table.append(spark.range(50, 150).selectExpr("string(id) AS k"))
+    incoming = spark.range(20_100).selectExpr("string(id % 20000) AS k", "id AS turn", "-id AS v")
+    assert rows_shuffled_with(first_turn_rows(incoming, "k", "turn"), "v") < 1000
+
+    new = first_turn_rows(incoming, "k", "turn", KeyIndex(table, "k").mark_stored)
+    assert rows_shuffled_with(new, "v") < 1000
+    assert_same_rows(new, [(str(n), n, -n) for n in range(20_000) if not 50 <= n < 150])
+
+
 def test_keys_stay_exact_after_a_killed_append_a_merge_a_removal_and_a_rewrite(spark, table):
     def assert_unseen(*expected: str | None) -> None:
         incoming = keys(spark, "a", "a ", "b", "c", "d", None)

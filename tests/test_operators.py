@@ -7,7 +7,7 @@ from tests.support.builders import frame
 from tests.support.compare import assert_same_rows, rows_of
 from tillgate.operators.bloom import build_bloom_table, probe_bloom_table
 from tillgate.operators.clustering import fit_centres, nearest_centre
-from tillgate.operators.joins import join_lookup
+from tillgate.operators.joins import join_lookup, join_sparse
 from tillgate.operators.new_rows import first_turn_rows, replace_by_key, unseen_rows
 from tillgate.operators.upsert import screen_changes, upsert
 
@@ -42,6 +42,14 @@ def test_a_key_with_half_the_rows_is_spread_over_all_partitions(spark, configure
     assert max(count for _, count in rows_of(sizes)) < 40_000 / 8 * 1.6
 
 
+@pytest.mark.usefixtures("nothing_fits_broadcast")
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_sparse_join_is_exact_although_its_filter_is_not(spark, how):
+    rows = spark.range(30_000).selectExpr("nullif(id % 20000, 7) AS k", "id AS n")
+    lookup = spark.range(0, 20_000, 10).selectExpr("id AS k", "explode(array('a', 'b')) AS v")
+    assert_same_rows(join_sparse(rows, lookup, "k", how), rows.join(lookup, "k", how))
+
+
 def test_a_lookup_join_refuses_to_keep_unmatched_lookup_rows(spark):
     with pytest.raises(ValueError, match="full"):
         join_lookup(spark.range(1), spark.range(1), ["id"], "full")

@@ -9,6 +9,7 @@ from contextlib import contextmanager, suppress
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillgate.filesystem import FileSystem
 from tillgate.operators.joins import estimated_bytes, fits_broadcast, join_lookup, measured
@@ -37,19 +38,37 @@ class KeyIndex:
         return join_lookup(incoming, stored, [self._key], "left_anti")
 
     def matching(self, incoming: DataFrame) -> DataFrame:
-        """The incoming keys that the table has, once per folder. Only these keys are shuffled."""
+        """The distinct incoming keys that the table has. Only incoming keys are shuffled."""
         asked = incoming.select(self._key).dropna().distinct()
-        found = [asked.limit(0)]
+        return self.mark_stored(asked).where("_stored").drop("_stored")
+
+    def mark_stored(self, asked: DataFrame) -> DataFrame:
+        """Add the flag ``_stored``, whether the table has the key, to rows of distinct keys.
+
+        Rows that were just grouped by the key meet one folder after another where they are, and are
+        only shuffled again for a folder with another number of buckets.
+        """
+        small, large = [], []
         for folder in self._table.folders():
             rows = self._spark.read.schema(self._table.schema).parquet(folder)
             keys = rows.select(self._key).dropna()
             if fits_broadcast(keys):
-                found.append(asked.join(keys, self._key, "left_semi"))
+                small.append(keys.coalesce(1).distinct())
             else:
-                # An inner join, as the optimizer would move a semi join below the repartition.
-                bucketed, n_buckets = self._bucketed(folder, keys)
-                found.append(asked.repartition(n_buckets, self._key).join(bucketed, self._key))
-        return reduce(DataFrame.union, found)
+                large.append(self._bucketed(folder, keys))
+
+        def mark(rows: DataFrame, keys: DataFrame) -> DataFrame:
+            joined = rows.join(keys.withColumn("_found", F.lit(True)), self._key, "left")
+            stored = F.col("_stored") | F.col("_found").isNotNull()
+            return joined.withColumn("_stored", stored).drop("_found")
+
+        marked = asked.withColumn("_stored", F.lit(False))
+        partitions = shuffle_partitions(self._spark)
+        for keys, n_buckets in sorted(large, key=lambda bucketed: bucketed[1]):
+            if n_buckets != partitions:
+                marked, partitions = marked.repartition(n_buckets, self._key), n_buckets
+            marked = mark(marked, keys)
+        return reduce(mark, small, marked)
 
     def _bucketed(self, folder: str, keys: DataFrame) -> tuple[DataFrame, int]:
         """The bucketed copy of a folder's ``keys``, which is written if there is none yet."""

@@ -52,9 +52,6 @@ class InvoiceStream(StreamJob):
         self.warehouse = warehouse
         self._newest_poll: tuple[int | None, str] = (None, "")
 
-    def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals.select("*", poll_start(), F.col("price").alias("price_text"))
-
     @abstractmethod
     def admit(self, batch: DataFrame, run: str) -> tuple[DataFrame, Lookups]:
         """The rows of ``batch`` that are to be staged, and the lookups for them."""
@@ -79,12 +76,14 @@ class InvoiceStream(StreamJob):
 
     def _append(self, fact: AtomicTable, batch: DataFrame, load: Load) -> int:
         run, newest = f"batch-{load.number}", self._newest_loaded_poll(fact)
+        # Not in ``prepare``, whose columns every pass over the batch would have to compute.
+        batch = batch.select("*", poll_start(), F.col("price").alias("price_text"))
         polls = [F.expr(f"string({end}(poll_start)) AS {end}") for end in ("min", "max")]
         staged = self.warehouse.stage(*self.admit(batch, run), run, POLL_NOTES.names, polls)
         rows, first_poll = as_fact_rows(staged.rows), staged.figures["min"]
 
-        new = first_turn_rows(rows, "invoice_no", "poll_start")
-        new = KeyIndex(fact, "invoice_no").unseen_rows(new)
+        invoices = KeyIndex(fact, "invoice_no")
+        new = first_turn_rows(rows, "invoice_no", "poll_start", invoices.mark_stored)
         if first_poll and first_poll <= newest:
             since = F.col("poll_start") >= F.lit(first_poll).cast(TIME)
             loaded = measured(fact.rows_by(self.name).where(since).select(_SALE_IN_POLL))
