@@ -69,3 +69,12 @@ def test_keys_stay_exact_after_a_killed_append_a_merge_a_removal_and_a_rewrite(s
     assert_unseen("a", "a ", "d")
     table.replace(keys(spark, "d"))
     assert_unseen("a", "a ", "b", "c")
+
+
+@pytest.mark.parametrize("stored", [100, 19_900])
+def test_few_rows_are_shuffled_whether_few_keys_are_stored_or_nearly_all(spark, table, stored):
+    table.append(spark.range(stored).selectExpr("string(id) AS k"))
+    incoming = spark.range(20_000).selectExpr("string(nullif(id, 7)) AS k", "id AS v")
+    unseen = KeyIndex(table, "k").unseen_rows(incoming)
+    assert rows_shuffled_with(unseen, "v") < 1000
+    assert_same_rows(unseen, [(None, 7), *((str(n), n) for n in range(stored, 20_000))])

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.support.builders import july
+from tests.support.compare import assert_same_rows
+from tests.support.plans import rows_shuffled_with
 from tillgate.operators import new_rows
 from tillgate.operators.joins import join_lookup
 from tillgate.plans.marts.gender import revenue_by_gender
@@ -42,6 +44,17 @@ def test_staging_pushes_the_date_down_and_shuffles_transactions_once(spark, samp
     assert "full_name" not in dedup
 
 
+def test_staging_shuffles_transactions_once_even_if_the_users_fit_no_broadcast(
+    spark, sample_dir, table, configure
+):
+    transactions, small = table("customer_transaction"), Lookups.from_tables(spark, sample_dir)
+    strangers = spark.range(10**12, 10**12 + 100_000).selectExpr("id", "'someone' AS label")
+    configure("spark.sql.autoBroadcastJoinThreshold", "500k")
+    staged = stage(transactions, replace(small, users=small.users.union(strangers)))
+    assert rows_shuffled_with(staged, "invoice_no") <= transactions.count()
+    assert_same_rows(staged, stage(transactions, small))
+
+
 def test_enriching_with_small_lookups_does_not_shuffle(spark, sample_dir, table):
     plan = plan_of(enrich(table("customer_transaction"), Lookups.from_tables(spark, sample_dir)))
     assert not shuffle_keys(plan)

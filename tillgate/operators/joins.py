@@ -52,8 +52,7 @@ def join_lookup(
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined as {how!r}")
-    if any(rows.schema[key].dataType != lookup.schema[key].dataType for key in keys):
-        raise TypeError(f"the two sides differ in the types of {', '.join(keys)}")
+    _check_key_types(rows, lookup, keys)
 
     key_hash = F.xxhash64(*keys)
     scanned = rows if skewed_like is None else skewed_like
@@ -69,6 +68,31 @@ def join_lookup(
     return _join_on_hash(salted, replicated, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_distinct(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *, skewed_like: DataFrame | None = None
+) -> DataFrame:
+    """A left ``join_lookup`` of the distinct ``rows``, which shuffles them once instead of twice.
+
+    Copies share their keys, so the shuffle for a large lookup also brings them together. The rows
+    of hot keys, which include any mass of copies, are spread by all their columns instead, and
+    joined with the few lookup rows of those keys.
+    """
+    if fits_broadcast(lookup):
+        return join_lookup(rows.distinct(), lookup, keys)
+    _check_key_types(rows, lookup, keys)
+
+    key_hash = F.xxhash64(*keys)
+    scanned = rows if skewed_like is None else skewed_like
+    hot = _hot_values(scanned, key_hash)
+    is_hot = key_hash.isin(hot)
+    others = rows.where(~is_hot).withColumn("_hash", key_hash).repartition("_hash").distinct()
+    joined = _join_on_hash(others, lookup, keys, "left", "_hash").drop("_hash")
+    if not hot:
+        return joined
+    hot_rows, hot_lookup = rows.where(is_hot).distinct(), measured(lookup.where(is_hot))
+    return joined.unionByName(join_lookup(hot_rows, hot_lookup, keys, skewed_like=scanned))
+
+
 def join_sparse(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
     """``join_lookup`` for a lookup without null keys that only a small share of ``rows`` match.
 
@@ -111,6 +135,11 @@ def measured(lookup: DataFrame) -> DataFrame:
     return lookup if fits_broadcast(lookup) else materialize(lookup)
 
 
+def _check_key_types(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> None:
+    if any(rows.schema[key].dataType != lookup.schema[key].dataType for key in keys):
+        raise TypeError(f"the two sides differ in the types of {', '.join(keys)}")
+
+
 def _hot_values(rows: DataFrame, value: Column) -> list[int]:
     """The values that would fill over half a shuffle partition, from a fixed-size sketch.
 
@@ -130,15 +159,21 @@ def _hot_values(rows: DataFrame, value: Column) -> list[int]:
     return [candidate for candidate, n in counts.most_common(_MAX_HOT_KEYS) if n > total * share]
 
 
-def _join_on_hash(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _join_on_hash(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, left_hash: str | None = None
+) -> DataFrame:
     """Like ``join_null_safe``: pair rows by the hash of their keys, then check the keys themselves.
 
     Spark probes and sorts a single long several times faster than a null-safe or text key. The
     check is a CASE so that it stays a filter on the pairs and is not made a join key again.
+
+    Args:
+        left_hash: a column that already holds the hash, and by which ``left`` is partitioned.
     """
     renamed = {key: f"_right_{key}" for key in keys}
     ours, theirs = ([f"`{name}`" for name in names] for names in (keys, renamed.values()))
-    tests = [f"xxhash64({', '.join(ours)}) = xxhash64({', '.join(theirs)})"] + [
+    left_hash = left_hash or f"xxhash64({', '.join(ours)})"
+    tests = [f"{left_hash} = xxhash64({', '.join(theirs)})"] + [
         f"CASE WHEN {a} IS NULL THEN {b} IS NULL ELSE {a} = {b} END" for a, b in zip(ours, theirs)
     ]
     condition = F.expr(" AND ".join(tests))

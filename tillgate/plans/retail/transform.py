@@ -1,6 +1,7 @@
 """Labelling, deduplicating and validating raw transactions."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,15 +23,22 @@ def enrich(transactions: DataFrame, lookups: Lookups) -> DataFrame:
     return lookups.label(transactions.select(*SALE_COLUMNS), transactions).select(*STAGING_COLUMNS)
 
 
-def usable_sales(transactions: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def usable_sales(
+    transactions: DataFrame,
+    within: Sequence[str] = (),
+    drop_copies: Callable[[DataFrame], DataFrame] = lambda rows: rows.distinct(),
+) -> DataFrame:
     """One of each set of copies with a price above 0, which becomes a number.
 
     Copies are compared before the price is read, so "4.5" and "4.50" both stay.
+
+    Args:
+        drop_copies: keeps one of each set of equal rows, and may add columns on the way.
     """
     return (
         transactions.where(is_usable_price(F.col("price")))
         .select(*SALE_COLUMNS, *within)
-        .distinct()
+        .transform(drop_copies)
         .withColumn("price", F.col("price").try_cast("double"))
     )
 
@@ -44,8 +52,8 @@ def stage(transactions: DataFrame, lookups: Lookups, within: Sequence[str] = ())
     Args:
         within: further columns to keep; rows that differ in them are not repeats.
     """
-    labelled = lookups.cleaned().label(usable_sales(transactions, within), transactions)
-    return labelled.select(*STAGING_COLUMNS, *within)
+    label_distinct = partial(lookups.cleaned().label, skewed_like=transactions, distinct=True)
+    return usable_sales(transactions, within, label_distinct).select(*STAGING_COLUMNS, *within)
 
 
 def as_fact_rows(staged: DataFrame) -> DataFrame:

@@ -12,8 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillgate.filesystem import FileSystem
-from tillgate.operators.joins import estimated_bytes, fits_broadcast, join_lookup, measured
-from tillgate.session import shuffle_partitions
+from tillgate.operators.joins import (
+    estimated_bytes,
+    fits_broadcast,
+    join_lookup,
+    join_sparse,
+    measured,
+)
+from tillgate.session import materialize, shuffle_partitions
 from tillgate.sinks.atomic import AtomicTable
 
 _BUCKET_BYTES = 64 << 20
@@ -31,16 +37,25 @@ class KeyIndex:
         self._table, self._key, self._spark = table, key, table.spark
 
     def unseen_rows(self, incoming: DataFrame) -> DataFrame:
-        """The incoming rows whose key the table lacks. A null key is always new."""
+        """The incoming rows whose key the table lacks. A null key is always new.
+
+        Usually few keys are stored, and in a repeated load few are new. The rows are joined with
+        whichever keys are fewer, so that most of them are never shuffled.
+        """
         stored = self._table.read().select(self._key).dropna()
-        if self._table.folders() and not fits_broadcast(stored):
-            stored = measured(self.matching(incoming))
-        return join_lookup(incoming, stored, [self._key], "left_anti")
+        if not self._table.folders() or fits_broadcast(stored):
+            return join_lookup(incoming, stored, [self._key], "left_anti")
+        keys = materialize(self._marked_keys(incoming))
+        stored, new = (keys.where(test).drop("_stored") for test in ("_stored", "NOT _stored"))
+        n_stored, n_keys = keys.agg(F.count_if("_stored"), F.count("*")).first()
+        if 2 * n_stored <= n_keys:
+            return join_sparse(incoming, measured(stored), self._key, "left_anti")
+        keyless = incoming.where(F.col(self._key).isNull())
+        return keyless.unionByName(join_sparse(incoming, measured(new), self._key, "left_semi"))
 
     def matching(self, incoming: DataFrame) -> DataFrame:
         """The distinct incoming keys that the table has. Only incoming keys are shuffled."""
-        asked = incoming.select(self._key).dropna().distinct()
-        return self.mark_stored(asked).where("_stored").drop("_stored")
+        return self._marked_keys(incoming).where("_stored").drop("_stored")
 
     def mark_stored(self, asked: DataFrame) -> DataFrame:
         """Add the flag ``_stored``, whether the table has the key, to rows of distinct keys.
@@ -70,6 +85,9 @@ class KeyIndex:
             marked = mark(marked, keys)
         return reduce(mark, small, marked)
 
+    def _marked_keys(self, incoming: DataFrame) -> DataFrame:
+        return self.mark_stored(incoming.select(self._key).dropna().distinct())
+
     def _bucketed(self, folder: str, keys: DataFrame) -> tuple[DataFrame, int]:
         """The bucketed copy of a folder's ``keys``, which is written if there is none yet."""
         files = FileSystem(self._spark, self._table.root)
