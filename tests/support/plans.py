@@ -1,6 +1,7 @@
 """What a plan really did when it ran."""
 
 from py4j.java_gateway import JavaObject
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 
@@ -20,3 +21,15 @@ def rows_shuffled_with(rows: DataFrame, column: str) -> int:
 
     rows.collect()
     return below(rows._jdf.queryExecution().executedPlan())
+
+
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """``rows``, and a counter of how many of them have been read in all passes so far."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), reads

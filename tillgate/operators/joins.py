@@ -1,23 +1,38 @@
 """Joins of a large table with a lookup that stay balanced when one key holds most rows."""
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillgate.operators.bloom import build_bloom_table, probe_bloom_table
-from tillgate.session import materialize, shuffle_partitions
+from tillgate.session import in_one_wave, materialize, shuffle_partitions
 
 _MAX_HOT_KEYS = 1000
 _KEYS_TRACKED = 3000
 _MAX_SKETCH_GROUPS = 256
 _BYTES_PER_SKETCH_GROUP = 16 << 30
 _MIN_SALTS = 64
+# For a shuffle whose partitions adaptive execution cannot split, and which must fill evenly.
+_FINE_SALTS_PER_PARTITION = 8
 # The Bloom filter of this many keys has 16 MB of bits.
 _MAX_FILTERED_KEYS = 8_000_000
 
 
+class Skew(NamedTuple):
+    """What would fill over half a shuffle partition. It never affects the result of a join.
+
+    Attributes:
+        hot_keys: the hashes of such keys.
+        mass_of_copies: whether the exact copies of a single row may do so.
+    """
+
+    hot_keys: list[int]
+    mass_of_copies: bool = True
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -37,6 +52,7 @@ def join_lookup(
     how: str = "left",
     *,
     skewed_like: DataFrame | None = None,
+    hot: list[int] | None = None,
 ) -> DataFrame:
     """Join ``rows`` with ``lookup`` on ``keys`` of equal name and type, null matching null.
 
@@ -49,48 +65,52 @@ def join_lookup(
         how: "left", "inner", "left_semi" or "left_anti".
         skewed_like: a table with about the same key frequencies that is cheaper to scan than
             ``rows``, such as the one ``rows`` is computed from. It never affects the result.
+        hot: the hashes of the hot keys if they are known, which saves that pass.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined as {how!r}")
     _check_key_types(rows, lookup, keys)
 
-    key_hash = F.xxhash64(*keys)
-    scanned = rows if skewed_like is None else skewed_like
-    hot = [] if fits_broadcast(lookup) else _hot_values(scanned, key_hash)
+    if fits_broadcast(lookup):
+        hot = []
+    elif hot is None:
+        hot = _scan_for_hot_keys(rows if skewed_like is None else skewed_like, keys)
     if not hot:
         return _join_on_hash(rows, lookup, keys, how)
-
-    spread = max(_MIN_SALTS, shuffle_partitions(rows.sparkSession))
-    salts = F.when(key_hash.isin(hot), spread).otherwise(1)
-    # The salt depends on the row's values alone, so a retried task routes it the same way.
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts).cast("int"))
-    replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return _join_on_hash(salted, replicated, [*keys, "_salt"], how).drop("_salt")
+    return _join_on_hash(*_salted(rows, lookup, keys, hot), [*keys, "_salt"], how).drop("_salt")
 
 
 def join_distinct(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *, skewed_like: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    *,
+    skewed_like: DataFrame | None = None,
+    skew: Skew | None = None,
 ) -> DataFrame:
     """A left ``join_lookup`` of the distinct ``rows``, which shuffles them once instead of twice.
 
-    Copies share their keys, so the shuffle for a large lookup also brings them together. The rows
-    of hot keys, which include any mass of copies, are spread by all their columns instead, and
-    joined with the few lookup rows of those keys.
+    Copies share their keys and their salt, so the shuffle for a large lookup also brings them
+    together. A mass of copies would fill one task. If there may be one, the rows of hot keys are
+    read apart, merged before their shuffle, and joined with the few lookup rows of those keys.
+
+    Args:
+        skew: what ``observe_skew`` has found in ``rows``, or in the table they are computed from.
+            Unless it tells of a mass of copies, they are then read only once.
     """
     if fits_broadcast(lookup):
         return join_lookup(rows.distinct(), lookup, keys)
     _check_key_types(rows, lookup, keys)
 
-    key_hash = F.xxhash64(*keys)
     scanned = rows if skewed_like is None else skewed_like
-    hot = _hot_values(scanned, key_hash)
-    is_hot = key_hash.isin(hot)
-    others = rows.where(~is_hot).withColumn("_hash", key_hash).repartition("_hash").distinct()
-    joined = _join_on_hash(others, lookup, keys, "left", "_hash").drop("_hash")
-    if not hot:
-        return joined
+    hot, mass_of_copies = skew or Skew(_scan_for_hot_keys(scanned, keys))
+    if not (hot and mass_of_copies):
+        return _join_sorted_distinct(rows, lookup, keys, hot)
+
+    is_hot = F.xxhash64(*keys).isin(hot)
+    joined = _join_sorted_distinct(rows.where(~is_hot), lookup, keys, hot=[])
     hot_rows, hot_lookup = rows.where(is_hot).distinct(), measured(lookup.where(is_hot))
-    return joined.unionByName(join_lookup(hot_rows, hot_lookup, keys, skewed_like=scanned))
+    return joined.unionByName(join_lookup(hot_rows, hot_lookup, keys, hot=hot))
 
 
 def join_sparse(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -110,6 +130,27 @@ def join_sparse(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left")
     return probed.where("NOT _passes").drop("_passes").unionByName(joined, allowMissingColumns=True)
 
 
+def observe_skew(
+    store: Callable[[DataFrame], DataFrame],
+    rows: DataFrame,
+    keys: Sequence[str],
+    compared: Sequence[str],
+) -> tuple[DataFrame, Skew]:
+    """Have ``store`` read all ``rows`` once, and find their skew without a pass of its own.
+
+    The pass runs in one wave of tasks, each of which hands in two sketches of a fixed size.
+
+    Args:
+        compared: the columns in which copies are equal.
+    """
+    spark, seen = rows.sparkSession, Observation()
+    hashes = {"_key_hash": F.xxhash64(*keys), "_row_hash": F.xxhash64(*compared)}
+    sketches = (_sketch(spark, F.col(name)).alias(name) for name in hashes)
+    stored = store(in_one_wave(rows).withColumns(hashes).observe(seen, *sketches).drop(*hashes))
+    hot_keys, hot_rows = (_hot_values(spark, [seen.get[name]]) for name in hashes)
+    return stored, Skew(hot_keys, bool(hot_rows))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size by which Spark's optimizer plans with ``rows``."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -140,27 +181,71 @@ def _check_key_types(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) ->
         raise TypeError(f"the two sides differ in the types of {', '.join(keys)}")
 
 
-def _hot_values(rows: DataFrame, value: Column) -> list[int]:
-    """The values that would fill over half a shuffle partition, from a fixed-size sketch.
+def _salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: list[int], per_partition: int = 1
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``_salt``: one of many for a row of a hot key, all for its lookup rows."""
+    spread = max(_MIN_SALTS, per_partition * shuffle_partitions(rows.sparkSession))
+    salts = F.when(F.xxhash64(*keys).isin(hot), spread).otherwise(1)
+    # The salt depends on the row's values alone, so a retried task routes it the same way.
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts).cast("int"))
+    return salted, lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
 
-    A value that it misses holds about a thousandth of the rows at most, and is joined unsalted.
-    The sketches of a large scan are merged in two levels, so it can have any number of tasks.
-    """
+
+def _join_sorted_distinct(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: list[int]
+) -> DataFrame:
+    """Drop the copies in the sort that the join needs anyway, which takes no hash table."""
+    salted, replicated = _salted(rows, lookup, keys, hot, _FINE_SALTS_PER_PARTITION)
+    # Each salt gives a key another hash, so the salt itself need not be shuffled.
+    salted_hash = F.xxhash64(*keys).bitwiseXOR(F.col("_salt"))
+    copies = Window.partitionBy("_hash", *rows.columns).orderBy("_hash")
+    distinct = (
+        salted.select(*rows.columns, salted_hash.alias("_hash"))
+        .repartition("_hash")
+        .withColumn("_copy", F.row_number().over(copies))
+        .where("_copy = 1")
+    )
+    joined = _join_on_hash(distinct, replicated, keys, "left", salted_hash="_hash")
+    return joined.drop("_hash", "_copy", "_salt")
+
+
+def _hot_share(spark: SparkSession) -> float:
+    return 1 / shuffle_partitions(spark) / 2
+
+
+def _sketch(spark: SparkSession, value: Column) -> Column:
+    """Aggregate of a fixed size: the number of rows, and the counts of the notable values."""
     frequent = F.call_function("approx_top_k", value, F.lit(_MAX_HOT_KEYS), F.lit(_KEYS_TRACKED))
-    share = 1 / shuffle_partitions(rows.sparkSession) / 2
+    least = F.count("*") * _hot_share(spark) / 4
+    notable = F.filter(frequent, lambda entry: entry["count"] > least)
+    return F.struct(F.count("*").alias("rows"), notable.alias("notable"))
+
+
+def _scan_for_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The sketches of a large scan are merged in two levels, so it can have any number of tasks."""
+    spark = rows.sparkSession
     n_groups = min(estimated_bytes(rows) // _BYTES_PER_SKETCH_GROUP, _MAX_SKETCH_GROUPS)
     group = [F.spark_partition_id() % n_groups] if n_groups > 1 else []
-    groups = rows.groupBy(group).agg(F.count("*").alias("rows"), frequent.alias("top"))
-    notable = F.filter("top", lambda entry: entry["count"] > F.col("rows") * share / 4)
+    groups = rows.groupBy(group).agg(_sketch(spark, F.xxhash64(*keys)).alias("sketch"))
+    return _hot_values(spark, groups.select("sketch.*").collect())
+
+
+def _hot_values(spark: SparkSession, sketches: Sequence[Row]) -> list[int]:
+    """The values that would fill over half a shuffle partition, from the sketches of all rows.
+
+    A value that they miss holds about a thousandth of the rows at most, and is joined unsalted.
+    """
     total, counts = 0, Counter()
-    for group_rows, entries in groups.select("rows", notable).collect():
+    for group_rows, entries in sketches:
         total += group_rows
         counts.update(dict(entries))
-    return [candidate for candidate, n in counts.most_common(_MAX_HOT_KEYS) if n > total * share]
+    least = total * _hot_share(spark)
+    return [candidate for candidate, n in counts.most_common(_MAX_HOT_KEYS) if n > least]
 
 
 def _join_on_hash(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, left_hash: str | None = None
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, salted_hash: str | None = None
 ) -> DataFrame:
     """Like ``join_null_safe``: pair rows by the hash of their keys, then check the keys themselves.
 
@@ -168,12 +253,15 @@ def _join_on_hash(
     check is a CASE so that it stays a filter on the pairs and is not made a join key again.
 
     Args:
-        left_hash: a column that already holds the hash, and by which ``left`` is partitioned.
+        salted_hash: the column by which ``left`` is partitioned. It holds the hash XOR a salt,
+            which ``right`` has as ``_salt``.
     """
     renamed = {key: f"_right_{key}" for key in keys}
     ours, theirs = ([f"`{name}`" for name in names] for names in (keys, renamed.values()))
-    left_hash = left_hash or f"xxhash64({', '.join(ours)})"
-    tests = [f"{left_hash} = xxhash64({', '.join(theirs)})"] + [
+    our_hash, their_hash = (f"xxhash64({', '.join(names)})" for names in (ours, theirs))
+    if salted_hash:
+        our_hash, their_hash = salted_hash, f"({their_hash} ^ _salt)"
+    tests = [f"{our_hash} = {their_hash}"] + [
         f"CASE WHEN {a} IS NULL THEN {b} IS NULL ELSE {a} = {b} END" for a, b in zip(ours, theirs)
     ]
     condition = F.expr(" AND ".join(tests))

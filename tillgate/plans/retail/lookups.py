@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillgate.functions.text import full_name, recode
-from tillgate.operators.joins import gathered, join_distinct, join_lookup, measured
+from tillgate.operators.joins import Skew, gathered, join_distinct, join_lookup, measured
 from tillgate.plans.master.changes import apply_day, initial_rows, read_sheet_rows
 from tillgate.schemas import DIMENSIONS
 from tillgate.sources.tables import read_table
@@ -76,11 +76,18 @@ class Lookups:
             return self.genders
         return self.sheets.where(F.col("dimension") == dimension).drop("dimension")
 
-    def label(self, rows: DataFrame, skewed_like: DataFrame, distinct: bool = False) -> DataFrame:
+    def label(
+        self,
+        rows: DataFrame,
+        skewed_like: DataFrame,
+        distinct: bool = False,
+        user_skew: Skew | None = None,
+    ) -> DataFrame:
         """Add the five labels. Null matches null, a repeated id multiplies, no match gives null.
 
         Args:
             distinct: label one of each set of equal rows. They meet in the shuffle for the users.
+            user_skew: the skew of that shuffle, if it is known already.
         """
         for dimension in DIMENSIONS:
             key = f"{dimension}_id"
@@ -88,7 +95,7 @@ class Lookups:
                 {"id": key, "label": _LABEL_COLUMNS.get(dimension, dimension)}
             )
             if distinct and dimension == "user":
-                rows = join_distinct(rows, lookup, [key], skewed_like=skewed_like)
+                rows = join_distinct(rows, lookup, [key], skewed_like=skewed_like, skew=user_skew)
             elif "change_date" in lookup.columns:
                 rows = _join_as_of_invoice_date(rows, lookup, key)
             else:

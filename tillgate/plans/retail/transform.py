@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +13,21 @@ from tillgate.functions.prices import (
     parse_price,
     price_status,
 )
+from tillgate.operators.joins import Skew, observe_skew
 from tillgate.plans.retail.lookups import Lookups
 from tillgate.schemas import SALE_COLUMNS, STAGING_COLUMNS
+from tillgate.session import materialize
 from tillgate.sinks.output import OutputFolder
 from tillgate.sources.tables import read_table
 
 
+class Screening(NamedTuple):
+    """What is known of transactions before they are staged."""
+
+    unreadable_prices: DataFrame
+    user_skew: Skew | None = None
+
+
 def enrich(transactions: DataFrame, lookups: Lookups) -> DataFrame:
     """Raw transactions with their five labels. Nothing is removed, cast or recoded."""
     return lookups.label(transactions.select(*SALE_COLUMNS), transactions).select(*STAGING_COLUMNS)
@@ -43,7 +53,12 @@ def usable_sales(
     )
 
 
-def stage(transactions: DataFrame, lookups: Lookups, within: Sequence[str] = ()) -> DataFrame:
+def stage(
+    transactions: DataFrame,
+    lookups: Lookups,
+    within: Sequence[str] = (),
+    user_skew: Skew | None = None,
+) -> DataFrame:
     """The staging rows: labelled, without repeats, recoded and with a positive numeric price.
 
     A join of distinct rows with distinct lookups has no repeats of its own. So both sides are
@@ -51,8 +66,11 @@ def stage(transactions: DataFrame, lookups: Lookups, within: Sequence[str] = ())
 
     Args:
         within: further columns to keep; rows that differ in them are not repeats.
+        user_skew: from ``screen``. It saves up to two passes if the users fit no broadcast.
     """
-    label_distinct = partial(lookups.cleaned().label, skewed_like=transactions, distinct=True)
+    label_distinct = partial(
+        lookups.cleaned().label, skewed_like=transactions, distinct=True, user_skew=user_skew
+    )
     return usable_sales(transactions, within, label_distinct).select(*STAGING_COLUMNS, *within)
 
 
@@ -66,6 +84,16 @@ def unreadable_prices(transactions: DataFrame) -> DataFrame:
     return transactions.where(is_unreadable_price(F.col("price")))
 
 
+def screen(transactions: DataFrame, within: Sequence[str] = ()) -> Screening:
+    """Find the unreadable prices and the hot users in one pass. ``within`` is as in ``stage``."""
+
+    def keep_unreadable(rows: DataFrame) -> DataFrame:
+        return materialize(unreadable_prices(rows))
+
+    compared = [*SALE_COLUMNS, *within]
+    return Screening(*observe_skew(keep_unreadable, transactions, ["user_id"], compared))
+
+
 def collapse_copies(transactions: DataFrame) -> DataFrame:
     """One row per set of copies, with their number and when the first and last were received."""
     return transactions.groupBy(*SALE_COLUMNS).agg(

@@ -8,10 +8,11 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillgate.operators.joins import fits_broadcast
 from tillgate.plans.marts.gender import GenderMart
 from tillgate.plans.retail.lookups import Lookups
 from tillgate.plans.retail.run_log import RunLog
-from tillgate.plans.retail.transform import as_fact_rows, stage, unreadable_prices
+from tillgate.plans.retail.transform import Screening, as_fact_rows, screen, stage, unreadable_prices
 from tillgate.schemas import FACT, INT, LONG, TEXT, TIME, columns
 from tillgate.session import concurrently
 from tillgate.sinks.atomic import AtomicTable, Load
@@ -70,11 +71,16 @@ class LoadTarget(ABC):
         figures: Sequence[Column] = (),
     ) -> Written:
         """Quarantine unreadable prices and replace the staging table."""
+        if fits_broadcast(lookups.cleaned().users):
+            screening = Screening(unreadable_prices(transactions))
+        else:
+            screening = screen(transactions, within)
+        unreadable, skew = screening
         store = partial(self.folder.replace, "staging")
         staged, _ = concurrently(
             self.spark,
-            lambda: counted_write(store, stage(transactions, lookups, within), *figures),
-            lambda: self.quarantine("unreadable_prices", run, unreadable_prices(transactions)),
+            lambda: counted_write(store, stage(transactions, lookups, within, skew), *figures),
+            lambda: self.quarantine("unreadable_prices", run, unreadable),
         )
         return staged
 
