@@ -155,6 +155,53 @@ def test_landed_changes_label_their_own_day_and_run_dates_follow_the_zone(
     assert spark.read.parquet(f"{output}/quarantine/rejected_changes").count() == 2
 
 
+@pytest.fixture
+def landed_load(spark, tmp_path, output) -> retail.LandedRetailLoad:
+    """A load that has a workbook for 1 July and for no other day."""
+    folders = ("initial", "daily/2023-07-01")
+    files = [(f"{folder}/Master_Data.xlsx", master_workbook()) for folder in folders]
+    data_dir = write_tables(tmp_path / "tables", master_files=files)
+    return retail.LandedRetailLoad(
+        Warehouse(spark, output),
+        read_table(spark, data_dir, "master_files"),
+        lambda: read_table(spark, data_dir, "user_responses"),
+    )
+
+
+def test_a_landed_batch_is_read_three_times_and_no_row_is_quarantined_twice(
+    spark, tmp_path, output, landed_load, configure
+):
+    configure("spark.sql.files.maxPartitionBytes", "1m")
+    # The unreadable price is made up for the test.
+    kinds = [("A", "1"), ("A", "1"), (None, "2"), ("B", "n/a"), ("C", None)]
+    days = [None, *range(1, 32)]
+    for day in days:
+        sales = [sale(number, day, price, received_at=at(30, 0)) for number, price in kinds]
+        write_parquet(tmp_path / "landing" / f"{day}.parquet", TRANSACTION, sales)
+    query = landed_load.start(read_arrivals(spark, str(tmp_path / "landing"), TRANSACTION), None)
+    query.awaitTermination()
+
+    def stored(name: str):
+        return spark.read.parquet(f"{output}/{name}")
+
+    loaded = landed_load.appended().select("invoice_no", "price")
+    assert_same_rows(loaded, [("A", 1.0), (None, 2.0)])
+    assert_same_rows(stored("quarantine/unreadable_prices").select("invoice_date"), [(july(1),)])
+    assert stored("quarantine/set_aside").count() == (len(days) - 1) * len(kinds)
+    assert_same_rows(
+        stored("reports/unusable_inputs_by_batch").where("source LIKE 'daily/%'").select("source"),
+        [(f"daily/{july(day)}/Master_Data.xlsx",) for day in range(2, 31)],
+    )
+    # Spark counts a row once for every pass over the batch.
+    assert sum(batch.numInputRows for batch in query.recentProgress) == 3 * len(days) * len(kinds)
+
+
+@pytest.mark.parametrize("sales", [[], [sale("A", None)]], ids=["empty", "undated"])
+def test_a_landed_batch_without_a_due_day_loads_nothing(landed_load, deliver, sales):
+    assert deliver(landed_load, TRANSACTION, sales, replay=False).isEmpty()
+    assert_same_rows(landed_load.batch_reports().read(), [(0, 0)])
+
+
 def test_copies_are_recognised_after_a_restart(spark, output, deliver):
     job = retail.DistinctTransactions(spark, output)
     deliver(job, TRANSACTION, [sale(None, price="1.5"), sale(None, price="1.5")])

stream_retail_landed_load: find a batch's days while screening it

Symptom: Every batch was read in full just to list the days whose workbooks it needs. Spark prunes no columns of a streamed batch, so that pass cost as much as any other.
Fix: The days are collected on the pass that finds unreadable prices and hot users, and staging takes that screening over instead of repeating it. Rows that are set aside still stay out of the price quarantine.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1777 -> 1773 s, shuffle 1.98 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 6.79 -> 5.44 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 8792 -> 7397 s, shuffle 15.92 -> 16.09 GB, spill 0.00 -> 0.00 GB, read 49.33 -> 34.16 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 655 -> 604 MB; with hot keys, at 1 GB of input CPU 1770 -> 1774 s, shuffle 2.00 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 6.67 -> 5.35 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -69,13 +69,16 @@ class LoadTarget(ABC):
         run: str,
         within: Sequence[str] = (),
         figures: Sequence[Column] = (),
+        screening: Screening | None = None,
     ) -> Written:
-        """Quarantine unreadable prices and replace the staging table."""
-        if fits_broadcast(lookups.cleaned().users):
+        """Quarantine unreadable prices and replace the staging table.
+
+        Args:
+            screening: that of ``transactions``, if the caller has made it already.
+        """
+        if screening is None and fits_broadcast(lookups.cleaned().users):
             screening = Screening(unreadable_prices(transactions))
-        else:
-            screening = screen(transactions, within)
-        unreadable, skew = screening
+        unreadable, skew = screening or screen(transactions, within)
         store = partial(self.folder.replace, "staging")
         staged, _ = concurrently(
             self.spark,

@@ -1,10 +1,12 @@
 """The retail load and its companions, over transactions as they arrive."""
 
+import datetime as dt
 from abc import abstractmethod
 from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,7 +21,7 @@ from tillgate.plans.master.changes import daily_changes
 from tillgate.plans.master.files import master_files
 from tillgate.plans.retail.landed import LandedLookups
 from tillgate.plans.retail.lookups import Lookups
-from tillgate.plans.retail.transform import as_fact_rows
+from tillgate.plans.retail.transform import Screening, as_fact_rows, screen
 from tillgate.plans.retail.warehouse import POLL_NOTES, Warehouse, counted_write
 from tillgate.schemas import DATE, DOUBLE, LONG, SALE_COLUMNS, TEXT, TIME, TRANSACTION, columns
 from tillgate.session import concurrently
@@ -38,6 +40,14 @@ def poll_start() -> Column:
     return slot_start(F.col("received_at"), POLL_MINUTES).alias("poll_start")
 
 
+class Admitted(NamedTuple):
+    """The rows that are to be staged, their lookups, and their screening if it has been made."""
+
+    rows: DataFrame
+    lookups: Lookups
+    screening: Screening | None = None
+
+
 class InvoiceStream(StreamJob):
     """Append arriving invoices to the fact and keep the mart fresh.
 
@@ -53,7 +63,7 @@ class InvoiceStream(StreamJob):
         self._newest_poll: tuple[int | None, str] = (None, "")
 
     @abstractmethod
-    def admit(self, batch: DataFrame, run: str) -> tuple[DataFrame, Lookups]:
+    def admit(self, batch: DataFrame, run: str) -> Admitted:
         """The rows of ``batch`` that are to be staged, and the lookups for them."""
 
     def store(self, batch: DataFrame, load: Load) -> None:
@@ -79,7 +89,8 @@ class InvoiceStream(StreamJob):
         # Not in ``prepare``, whose columns every pass over the batch would have to compute.
         batch = batch.select("*", poll_start(), F.col("price").alias("price_text"))
         polls = [F.expr(f"string({end}(poll_start)) AS {end}") for end in ("min", "max")]
-        staged = self.warehouse.stage(*self.admit(batch, run), run, POLL_NOTES.names, polls)
+        admitted, lookups, screening = self.admit(batch, run)
+        staged = self.warehouse.stage(admitted, lookups, run, POLL_NOTES.names, polls, screening)
         rows, first_poll = as_fact_rows(staged.rows), staged.figures["min"]
 
         invoices = KeyIndex(fact, "invoice_no")
@@ -116,8 +127,8 @@ class RetailLoad(InvoiceStream):
         super().__init__(warehouse)
         self._read_lookups = read_lookups
 
-    def admit(self, batch: DataFrame, run: str) -> tuple[DataFrame, Lookups]:
-        return batch, self._read_lookups()
+    def admit(self, batch: DataFrame, run: str) -> Admitted:
+        return Admitted(batch, self._read_lookups())
 
 
 class LandedRetailLoad(InvoiceStream):
@@ -147,11 +158,13 @@ class LandedRetailLoad(InvoiceStream):
         local_time = F.convert_timezone(F.lit("UTC"), F.lit(time_zone), "poll_start")
         self._run_date = local_time.cast("date")
 
-    def admit(self, batch: DataFrame, run: str) -> tuple[DataFrame, Lookups]:
+    def admit(self, batch: DataFrame, run: str) -> Admitted:
         spark, date = self.warehouse.spark, F.col("invoice_date")
-        # One row per calendar day at most.
-        due_days = batch.where(date <= self._run_date).select(date).distinct()
-        days = [day for (day,) in due_days.collect()]
+        # One entry per calendar day at most, as text so that no time zone comes into it.
+        due_days = F.collect_set(F.when(date <= self._run_date, date)).cast("array<string>")
+        seen = Observation()
+        unreadable, skew = screen(batch.observe(seen, due_days.alias("days")), POLL_NOTES.names)
+        days = [dt.date.fromisoformat(day) for day in seen.get["days"]]
         landed = LandedLookups(master_files(spark, self._landing), self._read_responses(), days)
         self.folder.replace(f"reports/unusable_inputs_by_batch/run={run}", landed.unusable_inputs())
         if fault := landed.masters.fault():
@@ -170,7 +183,11 @@ class LandedRetailLoad(InvoiceStream):
             lambda: self.warehouse.quarantine("set_aside", run, set_aside),
             lambda: self.warehouse.quarantine("rejected_changes", run, rejected),
         )
-        return batch.where(reason.isNull()), landed.initial().updated_per_day(accepted)
+        return Admitted(
+            batch.where(reason.isNull()),
+            landed.initial().updated_per_day(accepted),
+            Screening(unreadable.where(reason.isNull()), skew),
+        )
 
     def appended(self) -> DataFrame:
         """The rows that this job has added to the fact, each with its ``run_date``."""
