@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tests.support.builders import frame
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.plans import counting_reads
 from tillgate.operators.bloom import build_bloom_table, probe_bloom_table
 from tillgate.operators.clustering import fit_centres, nearest_centre
-from tillgate.operators.joins import join_lookup, join_sparse
+from tillgate.operators.joins import hot_keys, join_lookup, join_sparse, key_sketch
 from tillgate.operators.new_rows import first_turn_rows, replace_by_key, unseen_rows
 from tillgate.operators.upsert import screen_changes, upsert
 
@@ -50,6 +51,20 @@ def test_a_sparse_join_is_exact_although_its_filter_is_not(spark, how):
     assert_same_rows(join_sparse(rows, lookup, "k", how), rows.join(lookup, "k", how))
 
 
+@pytest.mark.usefixtures("nothing_fits_broadcast")
+def test_a_sparse_join_spreads_known_hot_keys_without_a_pass_to_find_them(spark, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    rows = spark.range(40_000).selectExpr("if(id < 20000, nullif(id, 7), 10) AS k", "id AS n")
+    hot = hot_keys(spark, rows.agg(key_sketch(spark, ["k"])).first()[0])
+    lookup = spark.range(0, 20_000, 10).selectExpr("id AS k", "'a' AS v")
+    counted, reads = counting_reads(rows)
+    joined = join_sparse(counted, lookup, "k", hot=hot)
+    assert reads.value == 0
+    assert_same_rows(joined, rows.join(lookup, "k", "left"))
+    sizes = joined.groupBy(F.spark_partition_id()).count()
+    assert max(count for _, count in rows_of(sizes)) < 40_000 / 8 * 1.6
+
+
 def test_a_lookup_join_refuses_to_keep_unmatched_lookup_rows(spark):
     with pytest.raises(ValueError, match="full"):
         join_lookup(spark.range(1), spark.range(1), ["id"], "full")

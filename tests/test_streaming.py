@@ -18,12 +18,14 @@ from tests.support.builders import (
     write_tables,
 )
 from tests.support.compare import assert_same_rows
+from tests.support.plans import counting_reads
 from tillgate.plans.master.changes import SHEET_ROW
 from tillgate.plans.retail.lookups import Lookups
 from tillgate.plans.retail.warehouse import Warehouse
 from tillgate.plans.toll.layout import PAYMENT, PLAZA, VEHICLE
 from tillgate.schemas import FACT, INPUT_TABLES, TRANSACTION
-from tillgate.sources.tables import read_table
+from tillgate.sinks.atomic import AtomicTable, Load
+from tillgate.sources.tables import literal_rows, read_table
 from tillgate.streaming import master, retail, toll
 from tillgate.streaming.job import StreamJob, read_arrivals
 
@@ -112,6 +114,43 @@ def test_a_poll_may_be_cut_anywhere_and_no_batch_leaves_a_table_behind(
     assert_same_rows(fact.select("invoice_no", "price"), expected)
 
 
+def test_a_poll_that_goes_on_takes_no_further_pass_over_its_batch_or_older_loads(
+    spark, tmp_path, output, monkeypatch
+):
+    lookups = Lookups.from_tables(spark, write_tables(tmp_path / "tables"))
+    job = retail.RetailLoad(Warehouse(spark, output), lambda: lookups)
+    stage, rows_by, staged_reads, searched = job.warehouse.stage, AtomicTable.rows_by, [], []
+
+    def stage_counting_reads(*arguments):
+        staged = stage(*arguments)
+        rows, reads = counting_reads(staged.rows)
+        staged_reads.append((staged.count, reads))
+        return staged._replace(rows=rows)
+
+    def noted_rows_by(*arguments, **options):
+        searched.append(rows_by(*arguments, **options))
+        return searched[-1]
+
+    monkeypatch.setattr(job.warehouse, "stage", stage_counting_reads)
+    monkeypatch.setattr(AtomicTable, "rows_by", noted_rows_by)
+    batches = [
+        [("Z", "1", 0)],
+        [("A", "1", 5), ("A", "2", 5), (None, "7", 5)],
+        [],
+        [("A", "2", 6), ("A", "3", 6), ("A", "9", 10), (None, "7", 6), ("Z", "9", 6)],
+        [("Z", "1", 1), ("Z", "2", 1)],
+    ]
+    for number, batch in enumerate(batches):
+        sales = [sale(no, price=price, received_at=at(1, minute)) for no, price, minute in batch]
+        job.store(literal_rows(spark, sales, TRANSACTION), Load(job.name, number))
+
+    expected = [("Z", 1.0), ("Z", 2.0), ("A", 1.0), ("A", 2.0), ("A", 3.0), (None, 7.0)]
+    assert_same_rows(job.read().select("invoice_no", "price"), expected)
+    assert all(reads.value <= 2 * n_rows for n_rows, reads in staged_reads)
+    # Only the last batch, which is out of order, has to search all loads.
+    assert [rows.count() for rows in searched] == [3, 5]
+
+
 def test_a_new_checkpoint_over_old_tables_fails_instead_of_skipping(
     spark, output, deliver, monkeypatch
 ):

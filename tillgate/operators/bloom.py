@@ -15,9 +15,13 @@ _WORDS = ("word_0", "word_1", "word_2", "word_3")
 _KEYS_PER_BLOCK = 16
 
 
-def build_bloom_table(rows: DataFrame, key: str) -> DataFrame:
-    """Summarise the non-null values of ``key`` in two bytes per row of ``rows``."""
-    blocks = rows.count() // _KEYS_PER_BLOCK + 1
+def build_bloom_table(rows: DataFrame, key: str, n_rows: int | None = None) -> DataFrame:
+    """Summarise the non-null values of ``key`` in two bytes per row of ``rows``.
+
+    Args:
+        n_rows: the number of ``rows``, if they have been counted already.
+    """
+    blocks = _blocks_for(rows.count() if n_rows is None else n_rows)
     return (
         rows.where(F.col(key).isNotNull())
         .groupBy(_block(key, blocks).alias("block"))
@@ -26,24 +30,36 @@ def build_bloom_table(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
-def probe_bloom_table(rows: DataFrame, key: str, summary: DataFrame, flag: str) -> DataFrame:
+def probe_bloom_table(
+    rows: DataFrame, key: str, summary: DataFrame, flag: str, n_summarised: int | None = None
+) -> DataFrame:
     """Add the column ``flag``, which is false only if the key is certainly not in ``summary``.
 
     ``rows`` should hold each key once; hashing then spreads them evenly over the blocks.
+
+    Args:
+        n_summarised: the ``n_rows`` that ``summary`` was built with. Otherwise its size is read.
     """
-    sizing = summary.select("blocks").first()
-    if sizing is None:
+    if n_summarised is not None:
+        blocks = _blocks_for(n_summarised)
+    elif sizing := summary.select("blocks").first():
+        blocks = sizing.blocks
+    else:
         return rows.withColumn(flag, F.lit(False))
     all_set = reduce(
         operator.and_, (F.col(word).bitwiseAND(mask) == mask for word, mask in _masks(key).items())
     )
     return (
-        rows.withColumn("block", _block(key, sizing.blocks))
+        rows.withColumn("block", _block(key, blocks))
         .join(summary, "block", "left")
         .select(*rows.columns, F.coalesce(all_set, F.lit(False)).alias(flag))
     )
 
 
+def _blocks_for(n_rows: int) -> int:
+    return n_rows // _KEYS_PER_BLOCK + 1
+
+
 def _block(key: str, blocks: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(blocks))
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tillgate.functions.prices import is_usable_price, revenue
 from tillgate.functions.times import slot_start
-from tillgate.operators.joins import gathered, join_lookup, measured
+from tillgate.operators.joins import gathered, hot_keys, join_lookup, key_sketch, measured
 from tillgate.operators.new_rows import first_turn_rows
 from tillgate.plans import BUSINESS_TIME_ZONE
 from tillgate.plans.audits.arrivals import days_late
@@ -48,6 +48,13 @@ class Admitted(NamedTuple):
     screening: Screening | None = None
 
 
+class _Poll(NamedTuple):
+    """A poll's start as ISO text, or empty, and if it is known the first batch that staged it."""
+
+    start: str = ""
+    first_batch: int | None = None
+
+
 class InvoiceStream(StreamJob):
     """Append arriving invoices to the fact and keep the mart fresh.
 
@@ -60,7 +67,7 @@ class InvoiceStream(StreamJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse.spark, warehouse.folder.root)
         self.warehouse = warehouse
-        self._newest_poll: tuple[int | None, str] = (None, "")
+        self._newest_poll: tuple[int | None, _Poll] = (None, _Poll())
 
     @abstractmethod
     def admit(self, batch: DataFrame, run: str) -> Admitted:
@@ -85,33 +92,41 @@ class InvoiceStream(StreamJob):
         return self.folder.atomic("reports/batches", _BATCH_REPORT)
 
     def _append(self, fact: AtomicTable, batch: DataFrame, load: Load) -> int:
+        spark = self.warehouse.spark
         run, newest = f"batch-{load.number}", self._newest_loaded_poll(fact)
         # Not in ``prepare``, whose columns every pass over the batch would have to compute.
         batch = batch.select("*", poll_start(), F.col("price").alias("price_text"))
-        polls = [F.expr(f"string({end}(poll_start)) AS {end}") for end in ("min", "max")]
+        figures = [F.expr(f"string({end}(poll_start)) AS {end}") for end in ("min", "max")]
+        figures.append(key_sketch(spark, ["invoice_no"]).alias("numbers"))
         admitted, lookups, screening = self.admit(batch, run)
-        staged = self.warehouse.stage(admitted, lookups, run, POLL_NOTES.names, polls, screening)
-        rows, first_poll = as_fact_rows(staged.rows), staged.figures["min"]
-
-        invoices = KeyIndex(fact, "invoice_no")
-        new = first_turn_rows(rows, "invoice_no", "poll_start", invoices.mark_stored)
-        if first_poll and first_poll <= newest:
+        staged = self.warehouse.stage(admitted, lookups, run, POLL_NOTES.names, figures, screening)
+        rows, hot = as_fact_rows(staged.rows), hot_keys(spark, staged.figures["numbers"])
+        first_poll, last_poll = staged.figures["min"], staged.figures["max"]
+
+        loaded = None
+        if first_poll and first_poll <= newest.start:
+            first_batch = newest.first_batch if first_poll == newest.start else None
+            recent = fact.rows_by(self.name, since=first_batch)
             since = F.col("poll_start") >= F.lit(first_poll).cast(TIME)
-            loaded = measured(fact.rows_by(self.name).where(since).select(_SALE_IN_POLL))
-            begun = loaded.select("invoice_no", "poll_start").dropna()
-            continued = join_lookup(rows, begun, begun.columns, "left_semi")
-            new = join_lookup(new.unionByName(continued), loaded, _SALE_IN_POLL, "left_anti")
+            loaded = measured(recent.where(since).select(_SALE_IN_POLL))
+
+        mark_stored = KeyIndex(fact, "invoice_no").mark_stored
+        new = first_turn_rows(rows, "invoice_no", "poll_start", mark_stored, begun=loaded, hot=hot)
+        if loaded is not None:
+            new = join_lookup(new, loaded, _SALE_IN_POLL, "left_anti", skewed_like=rows)
 
         appended = counted_write(partial(fact.append, load=load), new)
-        self._newest_poll = (load.number, max(newest, staged.figures["max"] or ""))
+        if last_poll and last_poll > newest.start:
+            newest = _Poll(last_poll, load.number)
+        self._newest_poll = (load.number, newest)
         return appended.count
 
-    def _newest_loaded_poll(self, fact: AtomicTable) -> str:
-        """As ISO text, or empty. It is only looked up in the fact after a restart."""
+    def _newest_loaded_poll(self, fact: AtomicTable) -> _Poll:
+        """It is only looked up in the fact after a restart."""
         as_of_batch, newest = self._newest_poll
         if as_of_batch == fact.last_load(self.name):
             return newest
-        return fact.rows_by(self.name).selectExpr("string(max(poll_start))").first()[0] or ""
+        return _Poll(fact.rows_by(self.name).selectExpr("string(max(poll_start))").first()[0] or "")
 
 
 class RetailLoad(InvoiceStream):
